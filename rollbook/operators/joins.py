@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.ordered import last_known, next_known, with_running
@@ -27,14 +27,14 @@ def lookup(
     if hot_keys is None:
         return facts.join(dimension, key, how)
 
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(F.broadcast(hot_keys), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        return marked.select(*rows.columns, salt.alias("_salt"))
+
     salts = F.coalesce("_salts", F.lit(1))
-    salted = facts.join(F.broadcast(hot_keys), key, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*facts.columns), salts)
-    )
-    repeated = dimension.join(F.broadcast(hot_keys), key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return salted.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    salted = with_salt(facts, F.pmod(F.xxhash64(*facts.columns), salts))
+    repeated = with_salt(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(facts: DataFrame, key: str) -> DataFrame | None:
@@ -42,7 +42,7 @@ def _hot_keys(facts: DataFrame, key: str) -> DataFrame | None:
     sample = sample_slices(facts.select(key))
     if sample is None:
         return None
-    sizes = sample.rows.groupBy(key).agg(
+    sizes = sample.rows.groupBy(F.col(key).alias("_hot_key")).agg(
         F.ceil(F.count("*") / sample.rows_per_slice).alias("_salts")
     )
     # Fetched once, so that both sides of the join are salted from the same list.

@@ -265,10 +265,12 @@ def _apply_actions(timelines: OrderedGroups, rows: DataFrame, repair_timeline: b
         .when(expires, F.date_sub("_opened_on", 1))
         .otherwise(F.col("effective_to"))
     )
-    late_version = F.col("_top_version") + 1
+    opened_version = F.when(F.col("_opened_on").isNotNull(), _next_version())
+    top_version = F.greatest("_top_version", opened_version)
+    late_version = top_version + 1
     if repair_timeline:
         end = F.least(end, F.date_sub("_next_late", 1))
-        late_version = (F.col("_top_version") + F.col("_late_place")).cast("int")
+        late_version = (top_version + F.col("_late_place")).cast("int")
     version = F.when(opens, _next_version()).when(late, late_version)
     is_current = F.when(opens, True).when(late | expires, False)
     return rows.withColumns(

@@ -12,7 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
@@ -31,18 +35,17 @@ def explode_objects(table: DataFrame, column: str, fields: Sequence[str]) -> Dat
     # nested values as the only ones without the tag.
     tagged = F.regexp_replace(column, f"{_STRING}|{_BARE_VALUE}", f'"{_TAG}$1$2"')
     # The parser reaches the untagged end marker only if nothing stray follows the array.
-    wrapped = F.concat(F.lit("["), tagged, F.lit(',[{"end":true}]]'))
+    wrapped = F.concat(F.lit('{"arrays":['), tagged, F.lit(',[{"end":true}]]}'))
     declared = "".join(f"`{_TAG}{name}` string, " for name in fields)
-    parsed = F.from_json(wrapped, f"array<array<struct<{declared}end boolean>>>", _STRICT)
+    schema = f"arrays array<array<struct<{declared}end boolean>>>, damage string"
+
+    elements, marker = F.get("_parsed.arrays", 0), F.get(F.get("_parsed.arrays", 1), 0)
+    has_only_objects = F.forall(elements, lambda element: element.isNotNull())
+    is_sound = F.col("_parsed.damage").isNull() & marker["end"] & has_only_objects
+    each = F.posexplode(F.when(is_sound, elements).otherwise(F.array(F.lit(None))))
+    parsed = table.withColumn("_parsed", F.from_json(wrapped, schema, _STRICT))
+    rows = parsed.select(*table.columns, each.alias("_index", "_element"))
 
-    elements, marker = F.get("_parsed", 0), F.get(F.get("_parsed", 1), 0)
-    is_sound = marker["end"] & F.forall(elements, lambda element: element.isNotNull())
-    rows = table.withColumn("_parsed", parsed).select(
-        *table.columns,
-        F.posexplode(F.when(is_sound, elements).otherwise(F.array(F.lit(None)))).alias(
-            "_index", "_element"
-        ),
-    )
     element = F.col("_element")
     values = {name: element[_TAG + name] for name in fields}
     return rows.select(

@@ -21,6 +21,7 @@ HEADER = ",".join(FIELDS)
 # Outcomes of a line that is not rejected. Any other outcome is the reason for rejecting it.
 STAGED, SKIPPED = "staged", "skipped"
 
+_BATCH_FOLDER = "/batch_id="
 _LINE_SCHEMA = "line_text string"
 _LISTING = {"recursiveFileLookup": "true"}
 
@@ -40,14 +41,15 @@ def stream_lines(
 
 
 def _with_landing_path(lines: DataFrame) -> DataFrame:
-    from_batch_on = F.substring_index("_metadata.file_path", "/batch_id=", -1)
-    return lines.select(from_batch_on.alias("landing_path"), "line_text")
+    path = F.col("_metadata.file_path")
+    from_batch_on = F.substring_index(path, _BATCH_FOLDER, -1).alias("landing_path")
+    return lines.where(path.contains(_BATCH_FOLDER)).select(from_batch_on, "line_text")
 
 
 def _decoded(name: Column) -> Column:
-    """Undo the encoding of the path as a URI, then that of the name itself."""
+    """Undo the encoding of the path as a URI, then that of the name itself if it has one."""
     for _ in range(2):
-        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+        name = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
     return F.replace(name, F.lit(NO_VALUE), F.lit(""))
 
 
