@@ -64,7 +64,7 @@ def _nightly(warehouse: Warehouse, args: argparse.Namespace) -> Result:
 
 def _stage(warehouse: Warehouse, args: argparse.Namespace) -> Result:
     """Stage the new reader files of a landing folder."""
-    return f"Staged {staging.stage_files(warehouse, args.landing).row_count} rows."
+    return f"Staged {staging.stage_files(warehouse, args.landing)} rows."
 
 
 def _import(warehouse: Warehouse, args: argparse.Namespace) -> Result:

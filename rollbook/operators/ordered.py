@@ -144,28 +144,50 @@ def _tuple_of(values: Sequence[ColumnOrName]) -> Column:
     return F.struct(*fields or [F.lit(0).alias("_0")])
 
 
+@dataclass(frozen=True)
 class OrderedGroups:
     """The groups of a table in ascending order, for several window steps on one shuffle.
 
     Start from ``rows`` and pass the result of one ``annotate`` to the next; rows may be filtered
-    in between. Nulls sort first and null keys are equal. ``order`` should identify a row within
-    its group, since rows that tie are never cut apart. The table is read more than once, so
-    materialize it first if it is costly.
+    in between. Nulls sort first and null keys are equal.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]):
-        self._group = _tuple_of(keys)
-        self._position = _tuple_of(order)
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[ColumnOrName]
+    _cuts: _Cuts | None = None
+
+    @classmethod
+    def of(
+        cls, table: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+    ) -> OrderedGroups:
+        """Find the table's hot keys and cut them into slices.
+
+        ``order`` should identify a row within its group, since rows that tie are never cut apart.
+        The table is read more than once, so materialize it first if it is costly.
+        """
         place = _tuple_of([*keys, *order])
         # A table without keys is one hot group, however small it is.
-        self._cuts = _find_cuts(table, self._group, place, min_slice_rows=None if keys else 1)
-        self.rows = self._cuts.with_slice(table, place) if self._cuts else table
-        partition = [*keys, _SLICE] if self._cuts else keys
-        self._window = Window.partitionBy(*partition).orderBy(*order)
+        cuts = _find_cuts(table, _tuple_of(keys), place, min_slice_rows=None if keys else 1)
+        return cls(cuts.with_slice(table, place) if cuts else table, keys, order, cuts)
+
+    def apart(self) -> list[OrderedGroups]:
+        """The ordinary keys and, if there are any, the hot ones, to be processed separately."""
+        if not self._cuts:
+            return [self]
+        ordinary = self.rows.where(~self._cuts.is_hot).drop(_SLICE)
+        hot = self.rows.where(self._cuts.is_hot)
+        return [replace(self, rows=ordinary, _cuts=None), replace(self, rows=hot)]
+
+    def settle(self, rows: DataFrame) -> DataFrame:
+        """Break up a long series of steps: with hot keys, each would repeat all before it."""
+        return materialize(rows) if self._cuts else rows
 
     def annotate(self, rows: DataFrame, **values: Running) -> DataFrame:
         """Add one column for each named window function."""
-        own = {name: value.within(self._window) for name, value in values.items()}
+        partition = [*self.keys, _SLICE] if self._cuts else self.keys
+        window = Window.partitionBy(*partition).orderBy(*self.order)
+        own = {name: value.within(window) for name, value in values.items()}
         if not self._cuts:
             return rows.withColumns({name: values[name].finish(own[name]) for name in values})
         carried = F.broadcast(self._carried_values(rows, values))
@@ -174,7 +196,7 @@ class OrderedGroups:
             for name, value in values.items()
         }
         return (
-            rows.withColumns({**own, "_group": self._group})
+            rows.withColumns({**own, "_group": _tuple_of(self.keys)})
             .join(carried, ["_group", _SLICE], "left")
             .withColumns(merged)
             .drop("_group", "_carried")
@@ -182,10 +204,11 @@ class OrderedGroups:
 
     def _carried_values(self, rows: DataFrame, values: dict[str, Running]) -> DataFrame:
         """One row per slice, holding what the other slices of its key contribute."""
+        position = _tuple_of(self.order)
         summaries = (
             rows.where(self._cuts.is_hot)
-            .groupBy(self._group.alias("_group"), _SLICE)
-            .agg(*[value.summary(self._position).alias(name) for name, value in values.items()])
+            .groupBy(_tuple_of(self.keys).alias("_group"), _SLICE)
+            .agg(*[value.summary(position).alias(name) for name, value in values.items()])
         )
         slices = Window.partitionBy("_group").orderBy(_SLICE)
         carried = [value.across(F.col(name), slices).alias(name) for name, value in values.items()]
@@ -202,12 +225,12 @@ class _Cuts:
 
     def with_slice(self, table: DataFrame, place: Column) -> DataFrame:
         """Give the rows of hot keys the number of cuts at or before them, and other rows null."""
-        rows = table.withColumn(_SLICE, F.when(self.is_hot, 0))
+        rows = table.withColumns({_SLICE: F.when(self.is_hot, 0), "_sought": place})
         # A binary search with one projection per step, which keeps it in generated code.
         for step in (2**power for power in reversed(range(self.count.bit_length()))):
-            is_passed = F.get(self.places, F.col(_SLICE) + (step - 1)) <= place
+            is_passed = F.get(self.places, F.col(_SLICE) + (step - 1)) <= F.col("_sought")
             rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.when(is_passed, step).otherwise(0))
-        return rows
+        return rows.drop("_sought")
 
 
 def _find_cuts(
@@ -242,7 +265,7 @@ def with_running(
     table: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **values: Running
 ) -> DataFrame:
     """Add window functions over the groups of ``keys`` in ascending ``order``."""
-    groups = OrderedGroups(table, keys, order)
+    groups = OrderedGroups.of(table, keys, order)
     return groups.annotate(groups.rows, **values).drop(_SLICE)
 
 

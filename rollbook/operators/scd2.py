@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,22 +96,18 @@ def merge_batches(
 
     All records of a key in a batch are rejected if two share a date or two would become current.
 
-    Versions and records are sorted into one sequence per key, and every batch is a few window
-    steps over that sequence, so the history is shuffled once for all batches together.
+    Versions and records are sorted into one sequence per key, and every batch is two window steps
+    over that sequence. Apart from hot keys, the history is shuffled once for all batches together.
     """
     records = records.where(F.col("batch_no").isin(list(batch_numbers)))
-    timelines = _timelines(history, records, dimension)
-    slot = F.struct("effective_from", "batch_no")
-    rows = timelines.annotate(timelines.rows, _previous_slot=previous(slot))
-    rows = rows.withColumn("_shares_date", slot.eqNullSafe(F.col("_previous_slot")))
-    rows = rows.drop("_previous_slot")
-    for batch_no in sorted(batch_numbers):
-        judged = _judge_batch(timelines, rows, batch_no)
-        rows = _apply_actions(timelines, judged, repair_timeline).select(*rows.columns)
-
     history_columns = list(dict.fromkeys([*history.columns, "row_hash"]))
     kept = dict.fromkeys([*history_columns, *records.columns, "action"])
-    return MergeResult(materialize(rows.select(*kept)), history_columns, records.columns)
+    parts = [
+        _merge_in_turn(timelines, sorted(batch_numbers), repair_timeline).select(*kept)
+        for timelines in _timelines(history, records, dimension).apart()
+    ]
+    merged = materialize(reduce(DataFrame.union, parts))
+    return MergeResult(merged, history_columns, records.columns)
 
 
 def preview(history: DataFrame, records: DataFrame, dimension: Dimension) -> DataFrame:
@@ -127,7 +124,7 @@ def preview(history: DataFrame, records: DataFrame, dimension: Dimension) -> Dat
     action = (
         F.when(_is_unknown_key(), NEW)
         .when(_changes_current(), CHANGE)
-        .when(_is_late(F.col("_next_start")), LATE)
+        .when(_is_late(), LATE)
         .otherwise(NONE)
     )
     opens, late = F.col("action").isin(NEW, CHANGE), F.col("action") == LATE
@@ -148,7 +145,7 @@ def build_history(records: DataFrame, dimension: Dimension, arrival: Sequence[st
     """
     start = F.col("effective_from")
     hashed = records.withColumn("row_hash", row_hash(*dimension.tracked))
-    timelines = OrderedGroups(hashed, dimension.keys, [start, *arrival])
+    timelines = OrderedGroups.of(hashed, dimension.keys, [start, *arrival])
 
     rows = timelines.annotate(timelines.rows, _next_start=following(start))
     rows = rows.where(~start.eqNullSafe(F.col("_next_start")))
@@ -185,7 +182,7 @@ def _timelines(history: DataFrame, records: DataFrame, dimension: Dimension) ->
         }
     )
     rows = versions.unionByName(incoming, allowMissingColumns=True)
-    return OrderedGroups(rows, dimension.keys, ["effective_from", "_turn", "_tie"])
+    return OrderedGroups.of(rows, dimension.keys, ["effective_from", "_turn", "_tie"])
 
 
 def _is_version() -> Column:
@@ -194,14 +191,19 @@ def _is_version() -> Column:
 
 def _stored_state() -> dict[str, Running]:
     """What a record needs to know about its key's versions."""
-    current = F.when(F.col("is_current"), F.struct("effective_from", "version_no", "row_hash"))
+    start = F.when(_is_version(), F.col("effective_from"))
     return {
-        "_current": group_max(current),
+        "_current": group_max(F.when(F.col("is_current"), _as_current(F.col("version_no")))),
         "_top_version": group_max("version_no"),
-        "_start_before": max_before(F.when(_is_version(), F.col("effective_from"))),
+        "_last_start": group_max(start),
+        "_start_before": max_before(start),
     }
 
 
+def _as_current(version_no: Column) -> Column:
+    return F.struct("effective_from", version_no.alias("version_no"), "row_hash")
+
+
 def _is_unknown_key() -> Column:
     return F.col("_top_version").isNull()
 
@@ -211,73 +213,87 @@ def _changes_current() -> Column:
     return starts_within & (F.col("row_hash") != F.col("_current.row_hash"))
 
 
-def _is_late(later_start: Column) -> Column:
+def _is_late(opened_on: Column | None = None) -> Column:
     start = F.col("effective_from")
-    return (start < later_start) & ~start.eqNullSafe(F.col("_start_before"))
+    last_start = F.greatest("_last_start", F.lit(opened_on))
+    return (start < last_start) & ~start.eqNullSafe(F.col("_start_before"))
 
 
 def _next_version() -> Column:
     return F.coalesce("_current.version_no", F.lit(0)) + 1
 
 
-def _judge_batch(timelines: OrderedGroups, rows: DataFrame, batch_no: int) -> DataFrame:
-    """Set ``_action`` on the batch's records, and on all rows the key's new current start."""
-    start = F.col("effective_from")
-    in_batch = F.col("batch_no") == batch_no
-    opens = in_batch & (_is_unknown_key() | _changes_current())
-    rows = timelines.annotate(
-        timelines.annotate(rows, **_stored_state()),
-        _openings=group_sum(opens.cast("int")),
-        _opened_on=group_max(F.when(opens, start)),
-        _last_start=group_max(F.when(opens | _is_version(), start)),
-        _date_clash=group_max(in_batch & F.col("_shares_date")),
-    )
-    rejection = F.when(F.col("_date_clash"), SAME_DATE).when(
-        F.col("_openings") > 1, COMPETING_CHANGES
-    )
+def _merge_in_turn(
+    timelines: OrderedGroups, batch_numbers: Sequence[int], repair_timeline: bool
+) -> DataFrame:
+    """Run the same steps for one batch after the other; ``_due`` marks the batch's records."""
+    slot = F.struct("effective_from", "batch_no")
+    rows = timelines.annotate(timelines.rows, **_stored_state(), _previous_slot=previous(slot))
+    rows = rows.withColumn("_shares_date", slot.eqNullSafe(F.col("_previous_slot")))
+    carried = [name for name in rows.columns if name != "_previous_slot"]
+
+    openings, decisions = _deciding_step()
+    neighbours, effects = _applying_step(repair_timeline)
+    for batch_no in batch_numbers:
+        rows = timelines.settle(rows.select(*carried, (F.col("batch_no") == batch_no).alias("_due")))
+        rows = timelines.annotate(rows, **openings).withColumns(decisions)
+        rows = timelines.annotate(rows, **neighbours).withColumns(effects)
+    return rows
+
+
+def _deciding_step() -> tuple[dict[str, Running], dict[str, Column]]:
+    """Gives due records their ``_action``, and all rows the version that ``_opened``, if any."""
+    due = F.col("_due")
+    opens = due & (_is_unknown_key() | _changes_current())
+    openings = {
+        "_openings": group_sum(opens.cast("int")),
+        "_opened": group_max(F.when(opens, _as_current(_next_version()))),
+        "_date_clash": group_max(due & F.col("_shares_date")),
+    }
+    competes = F.col("_openings") > 1
+    rejection = F.when(F.col("_date_clash"), SAME_DATE).when(competes, COMPETING_CHANGES)
     action = (
         rejection.when(_is_unknown_key(), NEW)
         .when(_changes_current(), CHANGE)
-        .when(_is_late(F.col("_last_start")), LATE)
-    )
-    return rows.withColumns(
-        {
-            "_action": F.when(in_batch, action),
-            "_opened_on": F.when(rejection.isNull(), F.col("_opened_on")),
-        }
+        .when(_is_late(F.col("_opened.effective_from")), LATE)
     )
+    opened = F.when(rejection.isNull(), F.col("_opened"))
+    return openings, {"_action": F.when(due, action), "_opened": opened}
 
 
-def _apply_actions(timelines: OrderedGroups, rows: DataFrame, repair_timeline: bool) -> DataFrame:
-    """Turn the judged records into versions and end the versions they displace."""
-    start = F.col("effective_from")
+def _applying_step(repair_timeline: bool) -> tuple[dict[str, Running], dict[str, Column]]:
+    """Turns decided records into versions, ends those they displace and updates the key's state."""
+    start, opened_on = F.col("effective_from"), F.col("_opened.effective_from")
     opens, late = F.col("_action").isin(NEW, CHANGE), F.col("_action") == LATE
-    rows = timelines.annotate(
-        rows,
-        _late_place=running_sum(late.cast("int")),
-        _next_late=next_known(F.when(late, start)),
-        _next_start=next_known(F.when(opens | _is_version(), start)),
-    )
-    expires = F.col("is_current") & F.col("_opened_on").isNotNull()
+    neighbours = {
+        "_late_place": running_sum(F.when(late, 1)),
+        "_late_count": group_sum(F.when(late, 1)),
+        "_next_late": next_known(F.when(late, start)),
+        "_next_start": next_known(F.when(opens | _is_version(), start)),
+        "_added_before": max_before(F.when(opens | late, start)),
+    }
+
+    def numbered(late_records: str) -> Column:
+        count = F.coalesce(late_records, F.lit(0)).cast("int")
+        taken = count if repair_timeline else F.least(count, F.lit(1))
+        return F.greatest("_top_version", "_opened.version_no") + taken
+
+    expires = F.col("is_current") & opened_on.isNotNull()
     end = (
         F.when(opens, open_end())
         .when(late, F.date_sub("_next_start", 1))
-        .when(expires, F.date_sub("_opened_on", 1))
+        .when(expires, F.date_sub(opened_on, 1))
         .otherwise(F.col("effective_to"))
     )
-    opened_version = F.when(F.col("_opened_on").isNotNull(), _next_version())
-    top_version = F.greatest("_top_version", opened_version)
-    late_version = top_version + 1
-    if repair_timeline:
-        end = F.least(end, F.date_sub("_next_late", 1))
-        late_version = (top_version + F.col("_late_place")).cast("int")
-    version = F.when(opens, _next_version()).when(late, late_version)
+    version = F.when(opens, _next_version()).when(late, numbered("_late_place"))
     is_current = F.when(opens, True).when(late | expires, False)
-    return rows.withColumns(
-        {
-            "effective_to": end,
-            "version_no": version.otherwise(F.col("version_no")),
-            "is_current": is_current.otherwise(F.col("is_current")),
-            "action": F.coalesce("_action", "action"),
-        }
-    )
+    return neighbours, {
+        "effective_to": F.least(end, F.date_sub("_next_late", 1)) if repair_timeline else end,
+        "version_no": version.otherwise(F.col("version_no")),
+        "is_current": is_current.otherwise(F.col("is_current")),
+        "action": F.coalesce("_action", "action"),
+        "_current": F.coalesce("_opened", "_current"),
+        "_top_version": numbered("_late_count"),
+        "_last_start": F.greatest("_last_start", opened_on),
+        "_start_before": F.greatest("_start_before", "_added_before"),
+    }

@@ -38,7 +38,7 @@ def run_nightly(
     landing = landing or f"{input_location}/landing"
 
     staged = stage_files(warehouse, landing)
-    logger.info("Staged %d rows from %s", staged.row_count, landing)
+    logger.info("Staged %d rows from %s", staged, landing)
 
     imported = import_backlog(warehouse, source=landing)
     logger.info("Imported %d batches", len(imported.attempts))

@@ -8,43 +8,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup
+from rollbook.plans.import_log import in_ascending_groups
 from rollbook.schemas import LINE_QUARANTINE, PUNCH_RAW, STAGED_FILE
-from rollbook.sources.punch_files import FIELDS, SKIPPED, STAGED, parse_lines, read_lines
+from rollbook.sources import punch_files
+from rollbook.sources.punch_files import FIELDS, SKIPPED, STAGED
 from rollbook.sources.scratch import materialize
-from rollbook.sources.warehouse import Load, Warehouse
+from rollbook.sources.warehouse import Warehouse
 
+FILES_PER_LOAD = 50_000
 
-def stage_files(warehouse: Warehouse, landing: str) -> Load:
-    """Stage the files in the landing folder that have not been staged before."""
-    return stage_lines(warehouse, read_lines(warehouse.spark, landing))
 
+def stage_files(warehouse: Warehouse, landing: str, files_per_load: int = FILES_PER_LOAD) -> int:
+    """Stage all files of the landing folder that are new, and return the number of rows.
 
-def stage_lines(
-    warehouse: Warehouse, lines: DataFrame, marks: Mapping[str, object] | None = None
-) -> Load:
-    """Stage well-formed lines and quarantine the others. Returns the load of staged rows.
-
-    The tally of each file is published with its rows, and files that have one are left out.
+    Files that have been staged may stay in the folder; they are not read again.
     """
+    spark = warehouse.spark
+    new_files = not_yet_staged(warehouse, punch_files.list_files(spark, landing))
+    return sum(
+        stage_lines(warehouse, punch_files.read_lines(spark, paths))
+        for paths in in_ascending_groups(new_files, "path", files_per_load)
+    )
+
+
+def not_yet_staged(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """The files, or lines, whose ``landing_path`` has no tally."""
     tallied = warehouse.read(STAGED_FILE).select("landing_path", "loaded_at")
-    fresh = lookup(lines, tallied, "landing_path").where(F.col("loaded_at").isNull())
-    parsed = materialize(parse_lines(fresh))
+    marked = lookup(rows, tallied, "landing_path")
+    return marked.where(F.col("loaded_at").isNull()).select(*rows.columns)
+
 
+def stage_lines(
+    warehouse: Warehouse, lines: DataFrame, marks: Mapping[str, object] | None = None
+) -> int:
+    """Stage well-formed lines, quarantine the others and tally each file, all in one step."""
+    parsed = materialize(punch_files.parse_lines(lines))
     outcome, is_rejected = F.col("outcome"), F.col("rejected_line").isNotNull()
-    rejected = parsed.where(is_rejected).withColumnsRenamed(
-        {"outcome": "reason", "rejected_line": "line_text"}
-    )
-    tallies = parsed.groupBy("batch_id", "file_name", "landing_path").agg(
+    counts = parsed.groupBy("landing_path").agg(
         F.count_if(outcome == STAGED).alias("staged_lines"),
         F.count_if(is_rejected).alias("rejected_lines"),
         F.count_if(outcome == SKIPPED).alias("skipped_lines"),
         F.min("punch_at").alias("first_punch_at"),
         F.max("punch_at").alias("last_punch_at"),
     )
-    staged = warehouse.write(PUNCH_RAW, parsed.where(outcome == STAGED))
-    quarantined = warehouse.write(LINE_QUARANTINE, rejected)
-    warehouse.publish(staged, quarantined, warehouse.write(STAGED_FILE, tallies), marks=marks)
-    return staged
+    tallies = warehouse.write(STAGED_FILE, punch_files.with_names(counts))
+
+    names = warehouse.read_load(tallies).select("landing_path", "batch_id", "file_name")
+    named = lookup(parsed, names, "landing_path", "inner")
+    rejected = named.where(is_rejected).withColumnsRenamed(
+        {"outcome": "reason", "rejected_line": "line_text"}
+    )
+    staged = warehouse.write(PUNCH_RAW, named.where(outcome == STAGED))
+    warehouse.publish(staged, tallies, warehouse.write(LINE_QUARANTINE, rejected), marks=marks)
+    return staged.row_count
 
 
 def staging_outcomes(warehouse: Warehouse) -> DataFrame:

@@ -16,6 +16,7 @@ from rollbook.functions.text import strip_accents
 from rollbook.operators.components import links_to_smallest
 from rollbook.operators.joins import lookup
 from rollbook.operators.near_matches import deletions
+from rollbook.operators.ordered import number_rows
 from rollbook.reports.people import clean_email, clean_phone
 from rollbook.sources.scratch import materialize
 
@@ -32,26 +33,23 @@ def match_people(users: DataFrame, history: DataFrame, min_score: float = 0.5) -
     Nearly equal names reach the default score alone. A shared email or phone alone does not, since
     families share phones and offices enter placeholder addresses.
     """
-    records = materialize(_records(users, history))
-    blocks = records.select(F.struct("user_id", "name").alias("member"), _blocks().alias("block"))
-    links = (
-        links_to_smallest(materialize(blocks), "block", "member")
-        .where(F.col("member.user_id") != F.col("smallest.user_id"))
-        .distinct()
-    )
-    details = records.select(F.struct("user_id", "name"), F.struct(*_DETAIL_WEIGHTS))
-    pairs = lookup(materialize(links), details.toDF("smallest", "a"), "smallest").join(
-        details.toDF("member", "b"), "member"
+    named = materialize(_records(users, history))
+    records = materialize(number_rows(named, ["user_id", "name"], "record"))
+    blocks = materialize(records.select("record", _blocks().alias("block")))
+    links = materialize(links_to_smallest(blocks, "block", "record").distinct())
+
+    details = records.select("record", F.struct(*named.columns))
+    pairs = lookup(links, details.toDF("smallest", "a"), "smallest").join(
+        details.toDF("record", "b"), "record"
     )
     agreements = [
         F.coalesce(F.max(F.col("a")[name] == F.col("b")[name]), F.lit(False)).alias(f"same_{name}")
         for name in _DETAIL_WEIGHTS
     ]
-    similarity = _similarity(F.col("smallest.name"), F.col("member.name"))
+    similarity = _similarity(F.col("a.name"), F.col("b.name"))
     return (
-        pairs.groupBy(
-            F.col("smallest.user_id").alias("user_a"), F.col("member.user_id").alias("user_b")
-        )
+        pairs.where(F.col("a.user_id") != F.col("b.user_id"))
+        .groupBy(F.col("a.user_id").alias("user_a"), F.col("b.user_id").alias("user_b"))
         .agg(F.round(F.max(similarity), 4).alias("name_similarity"), *agreements)
         .withColumn("score", F.round(_score(), 4))
         .where(F.col("score") >= min_score)
@@ -98,7 +96,7 @@ def _blocks() -> Column:
     return F.explode(
         F.concat(
             spellings,
-            narrowed(spellings, "program"),
+            narrowed(F.array(F.sort_array(name)), "program"),
             narrowed(words_or_none, "email"),
             narrowed(words_or_none, "phone"),
         )

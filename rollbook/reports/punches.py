@@ -14,8 +14,14 @@ from rollbook.functions.dates import (
     timestamp_literal,
 )
 from rollbook.operators.attendance import is_in
-from rollbook.operators.joins import asof_join
-from rollbook.operators.ordered import OrderedGroups, following, last_known, previous, with_running
+from rollbook.operators.ordered import (
+    OrderedGroups,
+    following,
+    last_known,
+    next_known,
+    previous,
+    with_running,
+)
 
 # After this long, an IN is taken to have lost its OUT.
 LONGEST_VISIT_HOURS = 16
@@ -42,7 +48,7 @@ def visits(punches: DataFrame) -> DataFrame:
 def bursts(punches: DataFrame, gap_seconds: int = 60) -> DataFrame:
     """Runs of taps by one user at one reader in one direction, each soon after the one before."""
     keys = ["user_id", "device_id", "direction"]
-    taps = OrderedGroups(punches, keys, ["punch_at"])
+    taps = OrderedGroups.of(punches, keys, ["punch_at"])
     follows = seconds_between("previous_at", "punch_at") <= gap_seconds
     is_followed = seconds_between("punch_at", "next_at") <= gap_seconds
     burst_start = F.when(follows, None).otherwise(F.col("punch_at"))
@@ -85,12 +91,16 @@ def hourly_occupancy(
     )
 
 
-def unanswered_ins(ins: DataFrame, outs: DataFrame, hours: int = LONGEST_VISIT_HOURS) -> DataFrame:
+def unanswered_ins(punches: DataFrame, hours: int = LONGEST_VISIT_HOURS) -> DataFrame:
     """The INs whose user has no OUT from the same second to ``hours`` later."""
-    outs = outs.select("user_id", "punch_at")
-    matched = asof_join(ins, outs, ["user_id"], "punch_at", "punch_at", "forward")
-    wait = seconds_between("punch_at", "match.punch_at")
-    return matched.where(wait.isNull() | (wait > hours * SECONDS_PER_HOUR)).drop("match")
+    order = ["punch_at", ~is_in(), "punch_id"]
+    next_out = next_known(F.when(~is_in(), F.col("punch_at")))
+    wait = seconds_between("punch_at", "out_at")
+    return (
+        with_running(punches, ["user_id"], order, out_at=next_out)
+        .where(is_in() & (wait.isNull() | (wait > hours * SECONDS_PER_HOUR)))
+        .drop("out_at")
+    )
 
 
 def devices_per_user(punches: DataFrame, separator: str = ", ") -> DataFrame:

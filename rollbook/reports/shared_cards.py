@@ -12,19 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.dates import seconds_of_day
+from rollbook.functions.dates import SECONDS_PER_DAY, seconds_of_day
 from rollbook.functions.numbers import whole_quotient
 from rollbook.operators.attendance import is_in
 from rollbook.operators.joins import lookup
 from rollbook.sources.scratch import materialize
 
+_SPOT = ["slot", "device_id"]
+
 # A card at more crowded spots than this in a day is a shared pass. Pairing its spots would cost
 # more than comparing it with each crowd directly.
 _MOST_SPOTS_PER_DAY = 16
 
 
 def pairs_punching_together(
-    punches: DataFrame, gap_seconds: int = 10, min_days: int = 5, crowd: int = 128
+    punches: DataFrame, gap_seconds: int = 10, min_days: int = 5, crowd: int = 64
 ) -> DataFrame:
     """Pairs with INs at most ``gap_seconds`` apart at one reader, on ``min_days`` days or more.
 
@@ -33,14 +35,16 @@ def pairs_punching_together(
     spots = _spots(punches, gap_seconds)
     crowded = spots.groupBy("spot").count().where(F.col("count") > crowd)
     if min_days < 2 or crowded.isEmpty():
-        meetings = _meetings(spots, spots, gap_seconds).where(F.col("a") < F.col("b"))
+        compared = _side(spots, "a").join(_side(spots, "b"), _SPOT)
+        meetings = _meetings(compared.where(F.col("a") < F.col("b")), gap_seconds)
     else:
         meetings = _meetings_with_crowds(spots, crowded, gap_seconds, min_days)
-    return _days_together(meetings).where(F.col("days_together") >= min_days)
+    pairs = _days_together(meetings).where(F.col("days_together") >= min_days)
+    return pairs.withColumnsRenamed({"a": "user_a", "b": "user_b"})
 
 
 def _spots(punches: DataFrame, gap_seconds: int) -> DataFrame:
-    """A user's INs in one short cell of time, listed at the two spots that the cell is part of."""
+    """A user's INs in one short cell of time, listed at the two spots that the cell is half of."""
     second = seconds_of_day("punch_at")
     cells = materialize(
         punches.where(is_in())
@@ -52,33 +56,33 @@ def _spots(punches: DataFrame, gap_seconds: int) -> DataFrame:
         )
         .agg(F.min(second).alias("first"), F.max(second).alias("last"))
     )
-    listed = cells.withColumn("half", F.explode(F.lit([0, 1])))
-    spot = F.struct("day", "device_id", (F.col("cell") + F.col("half")).alias("number"))
-    return listed.select("user_id", spot.alias("spot"), "half", "first", "last")
+    slot = F.unix_date("day").cast("bigint") * (SECONDS_PER_DAY + 1) + F.col("cell") + F.col("half")
+    return (
+        cells.withColumn("half", F.explode(F.lit([0, 1])))
+        .withColumn("slot", slot)
+        .withColumn("spot", F.xxhash64(*_SPOT))
+        .drop("cell")
+    )
 
 
 def _side(spots: DataFrame, name: str) -> DataFrame:
-    times = F.struct("half", "first", "last").alias(f"{name}_times")
-    return spots.select("spot", F.col("user_id").alias(name), times)
-
-
-def _close_enough(pairs: DataFrame, gap_seconds: int) -> DataFrame:
-    a, b = F.col("a_times"), F.col("b_times")
-    is_close = F.greatest(a["first"] - b["last"], b["first"] - a["last"]) <= gap_seconds
-    is_second_listing = a["half"] + b["half"] == 2
-    meetings = pairs.where((F.col("a") != F.col("b")) & is_close & ~is_second_listing)
-    return meetings.select("a", "b", "spot.day")
+    details = {column: f"{name}_{column}" for column in spots.columns if column not in _SPOT}
+    return spots.withColumnsRenamed({**details, "user_id": name})
 
 
-def _meetings(some: DataFrame, others: DataFrame, gap_seconds: int) -> DataFrame:
-    return _close_enough(_side(some, "a").join(_side(others, "b"), "spot"), gap_seconds)
+def _meetings(pairs: DataFrame, gap_seconds: int) -> DataFrame:
+    """Of two users at one spot, those close enough in time, as ``a < b`` and their ``day``."""
+    gap = F.greatest(F.col("a_first") - F.col("b_last"), F.col("b_first") - F.col("a_last"))
+    is_second_listing = F.col("a_half") + F.col("b_half") == 2
+    return pairs.where((gap <= gap_seconds) & ~is_second_listing).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.col("a_day").alias("day")
+    )
 
 
 def _days_together(meetings: DataFrame) -> DataFrame:
-    pair = [F.least("a", "b").alias("user_a"), F.greatest("a", "b").alias("user_b")]
     # Nearly all pairs meet once, so aggregating before the shuffle would shrink nothing.
-    days = meetings.select(*pair, "day").repartition("user_a", "user_b").distinct()
-    return days.groupBy("user_a", "user_b").agg(
+    days = meetings.repartition("a", "b").distinct()
+    return days.groupBy("a", "b").agg(
         F.count("*").alias("days_together"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
@@ -88,50 +92,48 @@ def _days_together(meetings: DataFrame) -> DataFrame:
 def _meetings_with_crowds(
     spots: DataFrame, crowded: DataFrame, gap_seconds: int, min_days: int
 ) -> DataFrame:
-    """All meetings outside crowds, and those inside crowds for every pair that could qualify.
+    """All meetings of every pair that could qualify.
 
     Days are dealt into ``classes``. A qualifying pair either has ``min_days - classes`` meetings
     outside crowds, or more than ``classes`` inside them, two of which then fall into one class.
     """
     classes = max(min_days - 2, 1)
     spots = materialize(_mark_crowds(spots, crowded))
-    in_crowd = spots.where("in_crowd")
-    direct = materialize(_meetings(spots.where(~F.col("in_crowd")), spots, gap_seconds))
+    inside, outside = spots.where("in_crowd"), spots.where(~F.col("in_crowd"))
+
+    compared = _side(outside, "a").join(_side(spots, "b"), _SPOT)
+    once = (F.col("a") < F.col("b")) | F.col("b_in_crowd")
+    direct = _meetings(compared.where(once), gap_seconds)
     often_direct = _days_together(direct).where(F.col("days_together") >= min_days - classes)
-    candidates = (
-        _sharing_two_spots(in_crowd, classes)
-        .union(often_direct.select("user_a", "user_b"))
-        .distinct()
+    candidates = materialize(
+        _sharing_two_spots(inside, classes).union(often_direct.select("a", "b")).distinct()
     )
-    pairs = candidates.join(_side(in_crowd, "a"), "a").join(_side(in_crowd, "b"), ["b", "spot"])
-    return direct.unionByName(_close_enough(pairs, gap_seconds))
+    in_crowds = candidates.join(_side(inside, "a"), "a").join(_side(inside, "b"), ["b", *_SPOT])
+    return _meetings(in_crowds, gap_seconds).union(direct.join(candidates, ["a", "b"], "left_semi"))
 
 
 def _mark_crowds(spots: DataFrame, crowded: DataFrame) -> DataFrame:
-    rows = lookup(spots, materialize(crowded), "spot").withColumn(
-        "user_day", F.struct("user_id", "spot.day")
-    )
+    """Set ``in_crowd`` at crowded spots, except for shared passes."""
+    rows = lookup(spots, materialize(crowded), "spot").withColumn("stay", F.struct("user_id", "day"))
     is_crowded = F.col("count").isNotNull()
-    busy_days = (
+    busy_stays = (
         rows.where(is_crowded)
-        .groupBy("user_day")
+        .groupBy("stay")
         .agg(F.count("*").alias("spots"))
         .where(F.col("spots") > _MOST_SPOTS_PER_DAY)
     )
-    in_crowd = is_crowded & F.col("spots").isNull()
-    marked = lookup(rows, materialize(busy_days), "user_day")
-    return marked.select(*spots.columns, in_crowd.alias("in_crowd"))
+    marked = lookup(rows, materialize(busy_stays), "stay")
+    return marked.select(*spots.columns, (is_crowded & F.col("spots").isNull()).alias("in_crowd"))
 
 
 def _sharing_two_spots(spots: DataFrame, classes: int) -> DataFrame:
     """Pairs ``a < b`` that share a spot on each of two days of one class."""
-    day_class = F.pmod(F.unix_date("spot.day"), F.lit(classes))
-    visits = spots.select("user_id", day_class, "spot.day", F.xxhash64("spot"))
+    visits = spots.select("user_id", F.pmod(F.unix_date("day"), F.lit(classes)), "day", "spot")
     routes = (
-        visits.toDF("user_id", "class", "day", "place")
-        .join(visits.toDF("user_id", "class", "later_day", "later_place"), ["user_id", "class"])
+        visits.toDF("user_id", "class", "day", "spot")
+        .join(visits.toDF("user_id", "class", "later_day", "later_spot"), ["user_id", "class"])
         .where(F.col("day") < F.col("later_day"))
-        .select("user_id", F.xxhash64("place", "later_place"))
+        .select("user_id", F.xxhash64("spot", "later_spot"))
     )
     pairs = routes.toDF("a", "route").join(routes.toDF("b", "route"), "route")
     return pairs.where(F.col("a") < F.col("b")).select("a", "b")

@@ -7,6 +7,9 @@ them. Files must appear whole, for example by a rename, and not change afterward
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +29,15 @@ _LINE_SCHEMA = "line_text string"
 _LISTING = {"recursiveFileLookup": "true"}
 
 
-def read_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """Every ``line_text`` in the landing folder, with the ``landing_path`` of its file."""
-    return _with_landing_path(spark.read.schema(_LINE_SCHEMA).options(**_LISTING).text(landing))
+def list_files(spark: SparkSession, landing: str) -> DataFrame:
+    """The ``path`` and ``landing_path`` of every delivered file. No file is opened."""
+    return _with_landing_path(spark.read.format("binaryFile").load(landing, **_LISTING), "path")
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every ``line_text`` of some listed files, with the ``landing_path`` of its file."""
+    literal_paths = [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) for path in paths]
+    return _with_landing_path(spark.read.schema(_LINE_SCHEMA).text(literal_paths), "line_text")
 
 
 def stream_lines(
@@ -37,13 +46,14 @@ def stream_lines(
     """The same as ``read_lines``, as a stream of the files that arrive."""
     options = {**_LISTING, **file_stream_options(files_per_increment)}
     reader = spark.readStream.schema(_LINE_SCHEMA).options(**options)
-    return _with_landing_path(reader.text(landing))
+    return _with_landing_path(reader.text(landing), "line_text")
 
 
-def _with_landing_path(lines: DataFrame) -> DataFrame:
+def _with_landing_path(rows: DataFrame, column: str) -> DataFrame:
+    """Name each row's file from its batch on, which stays the same if the landing folder moves."""
     path = F.col("_metadata.file_path")
     from_batch_on = F.substring_index(path, _BATCH_FOLDER, -1).alias("landing_path")
-    return lines.where(path.contains(_BATCH_FOLDER)).select(from_batch_on, "line_text")
+    return rows.where(path.contains(_BATCH_FOLDER)).select(from_batch_on, column)
 
 
 def _decoded(name: Column) -> Column:
@@ -53,8 +63,15 @@ def _decoded(name: Column) -> Column:
     return F.replace(name, F.lit(NO_VALUE), F.lit(""))
 
 
+def with_names(files: DataFrame) -> DataFrame:
+    """Add the ``batch_id`` and ``file_name`` that a ``landing_path`` stands for."""
+    batch_folder = F.substring_index("landing_path", "/", 1)
+    delivery = F.regexp_extract("landing_path", "/(?:file_name=)?([^/]*)", 1)
+    return files.withColumns({"batch_id": _decoded(batch_folder), "file_name": _decoded(delivery)})
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Give each line its ``batch_id``, ``file_name`` and ``outcome``.
+    """Give each line its ``outcome``.
 
     Staged lines get their four typed fields and rejected ones keep their text as
     ``rejected_line``. Empty lines and headers, wherever they stand, are skipped. Every comma
@@ -78,14 +95,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumn("outcome", outcome)
     )
 
-    batch_folder = F.substring_index("landing_path", "/", 1)
-    delivery = F.regexp_extract("landing_path", "/(?:file_name=)?([^/]*)", 1)
     is_staged = F.col("outcome") == STAGED
     typed = {**value, "punch_at": F.col("punch_at")}
     return judged.select(
         "landing_path",
-        _decoded(batch_folder).alias("batch_id"),
-        _decoded(delivery).alias("file_name"),
         "outcome",
         *[F.when(is_staged, typed[name]).alias(name) for name in FIELDS],
         F.when(~F.col("outcome").isin(STAGED, SKIPPED), line).alias("rejected_line"),

@@ -54,17 +54,16 @@ def _apply(warehouse: Warehouse, increment: Increment) -> None:
     # A visit is shorter than a day. New OUTs can therefore answer only INs of their own day or the
     # one before, and the INs still waiting lie equally close to the clock's last position.
     days = _with_neighbours((moment.date() for moment in times), -1)
-    new_outs = punches.where(~is_in()).select(*RECEIVED_OUT.columns)
-    outs = warehouse.read(RECEIVED_OUT, _with_neighbours(days, 1)).select(*new_outs.columns)
-    new_ins = punches.where(is_in()).select(*_ALERT_COLUMNS)
-    ins = warehouse.read(UNANSWERED_IN, days).select(*_ALERT_COLUMNS)
+    ins = warehouse.read(UNANSWERED_IN, days).withColumn("direction", F.lit("IN"))
+    outs = warehouse.read(RECEIVED_OUT, _with_neighbours(days, 1))
+    known = ins.unionByName(outs.withColumn("direction", F.lit("OUT")), allowMissingColumns=True)
+    columns = [*_ALERT_COLUMNS, "direction"]
 
     deadline = timestamp_literal(max(times) - timedelta(hours=LONGEST_VISIT_HOURS))
-    unanswered = unanswered_ins(ins.union(new_ins), outs.union(new_outs)).withColumn(
-        "is_alert", F.col("punch_at") < deadline
-    )
+    unanswered = unanswered_ins(known.select(*columns).union(punches.select(*columns)))
+    unanswered = unanswered.withColumn("is_alert", F.col("punch_at") < deadline)
     warehouse.publish(
-        warehouse.write(RECEIVED_OUT, new_outs),
+        warehouse.write(RECEIVED_OUT, punches.where(~is_in())),
         warehouse.write(UNANSWERED_IN, unanswered, replaces=warehouse.folders(UNANSWERED_IN, days)),
         marks={**increment.marks, _CLOCK: max(times).isoformat()},
     )

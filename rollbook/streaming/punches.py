@@ -14,7 +14,7 @@ from rollbook.operators.attendance import (
 from rollbook.operators.events import valid_events
 from rollbook.plans.import_log import logged_run, without_completed
 from rollbook.plans.imports import IMPORT_ATTENDANCE, write_new_events
-from rollbook.plans.staging import stage_lines
+from rollbook.plans.staging import not_yet_staged, stage_lines
 from rollbook.schemas import DIM_USER, FACT_DAILY_ATTENDANCE, IMPORT_LOG
 from rollbook.sources.warehouse import Warehouse
 from rollbook.streaming.increments import Increment, start_job, write_merged
@@ -28,7 +28,7 @@ def start_staging(
     """Stage each file of ``punch_files.stream_lines`` once, as it arrives."""
 
     def apply(increment: Increment) -> None:
-        stage_lines(warehouse, increment.rows, increment.marks)
+        stage_lines(warehouse, not_yet_staged(warehouse, increment.rows), increment.marks)
 
     return start_job(warehouse, "stage_files", lines, apply, every)
 

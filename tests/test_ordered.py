@@ -57,14 +57,14 @@ def test_every_function_equals_the_plain_window(entries, keys, at_any_size):
 
 
 def test_no_window_holds_much_of_a_hot_key(entries, as_if_large):
-    groups = ordered.OrderedGroups(entries, ["key"], ["at", "id"])
+    groups = ordered.OrderedGroups.of(entries, ["key"], ["at", "id"])
     slice_columns = [name for name in groups.rows.columns if name not in entries.columns]
     sizes = groups.rows.groupBy("key", *slice_columns).count()
     assert sizes.agg(F.max("count")).first()[0] < entries.count() / 15
 
 
 def test_steps_share_one_shuffle_and_may_filter_in_between(entries, at_any_size):
-    groups = ordered.OrderedGroups(entries, ["key"], ["at", "id"])
+    groups = ordered.OrderedGroups.of(entries, ["key"], ["at", "id"])
     first = groups.annotate(groups.rows, place=ordered.row_number()).dropna(subset="value")
     second = groups.annotate(first, earlier=ordered.previous("place"))
 

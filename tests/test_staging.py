@@ -58,12 +58,12 @@ def test_each_line_is_staged_skipped_or_quarantined_with_its_reason(warehouse, l
 
 def test_names_come_from_the_path(warehouse, landing):
     deliver(landing, "batch_id=007/Süd 1+2.csv.gz", GOOD_LINE)
-    deliver(landing, "batch_id=007/100%.csv", GOOD_LINE)
+    deliver(landing, "batch_id=007/100% [a].csv", GOOD_LINE)
     deliver(landing, "batch_id=a%2Fb/file_name=big.csv/part-0", GOOD_LINE)
     deliver(landing, "batch_id=a%2Fb/file_name=big.csv/part-1", GOOD_LINE)
-    stage_files(warehouse, str(landing))
+    assert stage_files(warehouse, str(landing), files_per_load=3) == 4
     assert sorted(listed(file_tallies(warehouse), "batch_id file_name staged_lines")) == [
-        ("007", "100%.csv", 1),
+        ("007", "100% [a].csv", 1),
         ("007", "Süd 1+2.csv.gz", 1),
         ("a/b", "big.csv", 2),
     ]
@@ -71,15 +71,15 @@ def test_names_come_from_the_path(warehouse, landing):
 
 def test_a_file_outside_any_batch_is_left_alone(warehouse, landing):
     deliver(landing, "notes.txt", GOOD_LINE)
-    assert stage_files(warehouse, str(landing)).row_count == 0
+    assert stage_files(warehouse, str(landing)) == 0
 
 
 def test_a_retry_stages_only_new_files(warehouse, landing):
-    assert stage_files(warehouse, str(landing)).row_count == 0
+    assert stage_files(warehouse, str(landing)) == 0
     deliver(landing, "batch_id=B1/a.csv", GOOD_LINE, GOOD_LINE, "junk")
-    assert stage_files(warehouse, str(landing)).row_count == 2
+    assert stage_files(warehouse, str(landing)) == 2
     deliver(landing, "batch_id=B1/b.csv", GOOD_LINE)
-    assert stage_files(warehouse, str(landing)).row_count == 1
+    assert stage_files(warehouse, str(landing)) == 1
 
     assert len(set(listed(warehouse.read(PUNCH_RAW).dropna(), "stg_id"))) == 3
     assert staging_outcomes(warehouse).count() == 4
