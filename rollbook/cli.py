@@ -147,6 +147,11 @@ def _compact(warehouse: Warehouse, args: argparse.Namespace) -> Result:
     return {"actions": upkeep.compact(warehouse, TABLES[args.table], policy, args.what_if)}
 
 
+def _unused(warehouse: Warehouse, args: argparse.Namespace) -> Result:
+    """List the folders that no table uses any more."""
+    return "\n".join(warehouse.unused_folders())
+
+
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> Result:
     """Run a SQL query over the tables, views and functions."""
     register_warehouse(warehouse)
@@ -195,6 +200,7 @@ def build_parser() -> argparse.ArgumentParser:
     for layout in (command("health", _health), compacting):
         layout.add_argument("table", choices=sorted(TABLES))
         layout.add_argument("--rows-per-file", type=int, required=True)
+    command("unused", _unused)
     command("sql", _sql, "statement")
     return parser
 

@@ -14,7 +14,7 @@ def whole_quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
     return F.call_function("div", as_column(dividend), F.lit(divisor))
 
 
-def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
+def percent(part: ColumnOrName, whole: ColumnOrName, digits: int = 9) -> Column:
     """``100 * part / whole`` to two places, halves away from zero; 0 if ``whole`` is 0.
 
     Dividing decimals would round twice and turn 0.124999999 into 0.13. The quotient is therefore
@@ -22,7 +22,7 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """
     part, whole = (as_column(value).cast("decimal(30,2)") for value in (part, whole))
     thousandths = whole_quotient(part * 100_000, whole).cast("decimal(19,0)")
-    return F.when(whole == 0, 0).otherwise(thousandths / 1000).cast("decimal(9,2)")
+    return F.when(whole == 0, 0).otherwise(thousandths / 1000).cast(f"decimal({digits},2)")
 
 
 def money_total(amount: ColumnOrName) -> Column:

@@ -66,7 +66,7 @@ def punch_bounds(punches: DataFrame) -> DataFrame:
 
 
 def summarize_days(bounds: DataFrame, rules: AttendanceRules = STANDARD_RULES) -> DataFrame:
-    """Merge rows of one user and day into their earliest IN and latest OUT, and judge the day.
+    """Merge rows of one user and day into their earliest IN and latest OUT, and set the status.
 
     The result can be merged again with later punches, in any order and any number of times.
     """

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import json_image
 from rollbook.operators.ordered import previous, with_running
+from rollbook.sources.scratch import materialize
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -69,7 +70,7 @@ def replay_changes(
     details = ["change_id", "changed_at", "changed_by"]
     writes = feed.select(*keys, *details, F.when(F.col("op") != DELETE, image).alias("after"))
     # The stored row has no time, so it sorts before all changes of its key.
-    states = writes.distinct().unionByName(
+    states = materialize(writes.distinct()).unionByName(
         table.select(*keys, image.alias("after")), allowMissingColumns=True
     )
     return (

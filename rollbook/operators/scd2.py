@@ -235,7 +235,8 @@ def _merge_in_turn(
     openings, decisions = _deciding_step()
     neighbours, effects = _applying_step(repair_timeline)
     for batch_no in batch_numbers:
-        rows = timelines.settle(rows.select(*carried, (F.col("batch_no") == batch_no).alias("_due")))
+        is_due = F.col("batch_no") == batch_no
+        rows = timelines.settle(rows.select(*carried, is_due.alias("_due")))
         rows = timelines.annotate(rows, **openings).withColumns(decisions)
         rows = timelines.annotate(rows, **neighbours).withColumns(effects)
     return rows

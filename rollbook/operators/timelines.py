@@ -19,7 +19,7 @@ def _is_empty() -> Column:
 
 
 def check_timelines(history: DataFrame, dimension: Dimension) -> DataFrame:
-    """One row per key with overlaps, gaps, empty versions, reused numbers or not one current row."""
+    """The keys with overlaps, gaps, empty versions, reused numbers or not one current row."""
     reach = max_before(F.when(~_is_empty(), F.col("effective_to")))
     order = ["effective_from", dimension.surrogate_key]
     days_after_reach = F.when(~_is_empty(), F.datediff("effective_from", "reach"))

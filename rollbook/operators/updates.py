@@ -8,9 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def unseen_rows(candidates: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The candidates whose key is not stored yet. Appending them is safe to repeat."""
-    return candidates.join(stored.select(*keys), list(keys), "left_anti")
+def unseen_rows(
+    candidates: DataFrame, stored: DataFrame, keys: Sequence[str], nulls_equal: bool = False
+) -> DataFrame:
+    """The candidates whose key is not stored yet. Appending them is safe to repeat.
+
+    Set ``nulls_equal`` if keys can be null; it keeps Spark from reusing a shuffle on them.
+    """
+    if not nulls_equal:
+        return candidates.join(stored.select(*keys), list(keys), "left_anti")
+    known = stored.select(F.struct(*keys).alias("_stored_key"))
+    return candidates.join(known, F.struct(*keys) == F.col("_stored_key"), "left_anti")
 
 
 def update_where(table: DataFrame, condition: Column, values: Mapping[str, object]) -> DataFrame:

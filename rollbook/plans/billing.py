@@ -62,9 +62,10 @@ def issue_term_invoices(warehouse: Warehouse, term: Term) -> Load:
 
     billed = series.where(F.col("invoice_date") == term.invoice_date)
     students = warehouse.read(DIM_USER).where(is_student()).select("user_id", "program_id")
-    unbilled = number_rows(unseen_rows(students, billed, ["user_id"]), ["user_id"], "n")
+    unbilled = materialize(unseen_rows(students, billed, ["user_id"]))
+    numbered = number_rows(unbilled, ["user_id"], "n")
     number = zero_pad(F.col("n") + last_serial, term.number_digits)
-    invoices = with_fee(unbilled, warehouse.read(DIM_PROGRAM), term).select(
+    invoices = with_fee(numbered, warehouse.read(DIM_PROGRAM), term).select(
         (F.col("n") + warehouse.last_id(FACT_INVOICE)).alias("invoice_id"),
         "user_id",
         F.concat(F.lit(term.number_prefix), number).alias("invoice_no"),
@@ -83,7 +84,9 @@ def post_payments(warehouse: Warehouse) -> Posting:
     ``updated_at`` moves to the latest of them, so posting again changes nothing.
     """
     invoices = warehouse.read(FACT_INVOICE)
-    payments = warehouse.read(FACT_PAYMENT).select("payment_id", "invoice_id", "amount", "created_at")
+    payments = warehouse.read(FACT_PAYMENT).select(
+        "payment_id", "invoice_id", "amount", "created_at"
+    )
     unposted = materialize(
         lookup(payments, invoices.select("invoice_id", "updated_at"), "invoice_id", "inner")
         .where(F.col("created_at") > F.col("updated_at"))

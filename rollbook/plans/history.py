@@ -62,7 +62,8 @@ def load_initial_history(warehouse: Warehouse, snapshots: DataFrame) -> Load:
     """Replace the history with the one that the whole snapshot archive gives."""
     parsed = materialize(parse_snapshots(snapshots))
     arrival = ["batch_no", "payload_id", "position"]
-    history = _write_history(warehouse, scd2.build_history(valid_records(parsed), STUDENTS, arrival))
+    versions = scd2.build_history(valid_records(parsed), STUDENTS, arrival)
+    history = _write_history(warehouse, versions)
     warehouse.publish(history, _write_quarantine(warehouse, _unusable(parsed)))
     return history
 
@@ -78,7 +79,8 @@ def _merge_together(
     warehouse: Warehouse, snapshots: DataFrame, batch_numbers: Sequence[int], repair_timeline: bool
 ) -> list[Attempt]:
     with logged_run(warehouse, MERGE_STUDENTS, [str(number) for number in batch_numbers]) as run:
-        parsed = materialize(parse_snapshots(snapshots.where(F.col("batch_no").isin(batch_numbers))))
+        payloads = snapshots.where(F.col("batch_no").isin(batch_numbers))
+        parsed = materialize(parse_snapshots(payloads))
         stored = warehouse.read(DIM_STUDENT_SCD2)
         merged = scd2.merge_batches(
             stored, valid_records(parsed), STUDENTS, batch_numbers, repair_timeline

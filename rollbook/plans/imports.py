@@ -71,7 +71,8 @@ def write_new_events(
 ) -> Load:
     """Write the staged events that are not stored yet, for the caller to publish.
 
-    An event's time is part of its key, so only the stored days that were staged are read.
+    The write gives them their id, hash and time. Since ``punch_at`` is part of an event's key,
+    only the stored days that were staged are read.
     """
     stored = warehouse.read(FACT_PUNCH, punch_days(staged))
     valid = events.valid_events(staged, users)
@@ -198,9 +199,8 @@ def recover_late_cards(warehouse: Warehouse, label: str = "late-cards") -> Impor
 
 
 def backfill_punch_hashes(warehouse: Warehouse) -> Load:
-    """Store the punch table with every row's hash, laid out by day."""
-    hashed = warehouse.read(FACT_PUNCH).withColumn("row_hash", events.punch_hash())
-    return warehouse.replace(FACT_PUNCH, hashed)
+    """Rewrite the punch table, laid out by day; the write gives every row its hash."""
+    return warehouse.replace(FACT_PUNCH, warehouse.read(FACT_PUNCH).drop("row_hash"))
 
 
 def _rows_per_batch(warehouse: Warehouse, load: Load, batch_ids: Sequence[str]) -> dict[str, int]:

@@ -32,10 +32,14 @@ def folder_health(
     ``partition`` names the folder levels to report by; by default, all of them.
     """
     data_files = spark.read.format("binaryFile").load(folder).drop(*_FILE_COLUMNS)
+    rows = spark.read.schema(data_files.schema).parquet(folder)
     partition = partition or data_files.columns
-    rows = spark.read.parquet(folder).select(*partition, F.lit(True).alias("is_row"))
+    # A folder without files has no levels yet.
+    levels = {} if data_files.columns else dict.fromkeys(partition, F.lit(None))
     counts = (
-        rows.union(data_files.select(*partition, F.lit(False)))
+        rows.withColumn("is_row", F.lit(True))
+        .unionByName(data_files.withColumn("is_row", F.lit(False)))
+        .withColumns(levels)
         .groupBy(*partition)
         .agg(
             F.count_if("is_row").alias("row_count"),
@@ -46,9 +50,9 @@ def folder_health(
 
 
 def table_health(warehouse: Warehouse, table: Table, policy: LayoutPolicy) -> DataFrame:
-    """Report on the partitions of a partitioned warehouse table."""
-    counts = _count_files(warehouse, table, _partition_folders(warehouse, table))
-    return health_report(counts, [table.partition_by], policy)
+    """Report on the partitions of a warehouse table; without any, the table counts as one."""
+    counts = _count_files(warehouse, table, _compactable(warehouse, table))
+    return health_report(counts, [_partition_column(table)], policy)
 
 
 def compact(
@@ -61,7 +65,7 @@ def compact(
     stop midway loses nothing. Returns each partition's ``action`` and its files before and after.
     With ``what_if`` nothing is written, and the files after are the planned number.
     """
-    partition, folders = table.partition_by, _partition_folders(warehouse, table)
+    partition, folders = _partition_column(table), _compactable(warehouse, table)
     is_due = (F.col("recommendation") != OK) & (F.col("row_count") >= policy.min_rows)
     plan = grade_layout(_count_files(warehouse, table, folders), policy).select(
         partition,
@@ -80,7 +84,7 @@ def compact(
     if not actions:
         return plan
 
-    due = [folder for folder in folders if folder.partition in actions]
+    due = [folder for folder in folders if folder.partition in actions or not table.partition_by]
     load = _write_compacted(warehouse, table, due, actions, policy.rows_per_file)
     warehouse.publish(load)
     stored = _count_files(warehouse, table, load.folders)
@@ -89,17 +93,27 @@ def compact(
     return untouched.unionByName(rewritten.withColumnRenamed("file_count", "files_after"))
 
 
-def _partition_folders(warehouse: Warehouse, table: Table) -> list[Folder]:
+def _partition_column(table: Table) -> str:
+    return table.partition_by or "whole_table"
+
+
+def _compactable(warehouse: Warehouse, table: Table) -> list[Folder]:
     """All folders of the table, except adopted ones that mix its partitions."""
-    if not table.partition_by:
-        raise ValueError(f"The table {table.name} is not partitioned.")
-    return [folder for folder in warehouse.folders(table) if folder.partition is not None]
+    folders = warehouse.folders(table)
+    return [folder for folder in folders if folder.partition is not None or not table.partition_by]
 
 
-def _count_files(warehouse: Warehouse, table: Table, folders: Sequence[Folder]) -> DataFrame:
+def _stored_rows(warehouse: Warehouse, table: Table, folders: Sequence[Folder]) -> DataFrame:
     rows = warehouse.read_folders(table, folders, with_origin=True)
-    per_file = rows.groupBy(table.partition_by, "_file").count()
-    return per_file.groupBy(table.partition_by).agg(
+    if table.partition_by:
+        return rows
+    return rows.withColumn(_partition_column(table), F.lit(table.name))
+
+
+def _count_files(warehouse: Warehouse, table: Table, folders: Sequence[Folder]) -> DataFrame:
+    partition = _partition_column(table)
+    per_file = _stored_rows(warehouse, table, folders).groupBy(partition, "_file").count()
+    return per_file.groupBy(partition).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("file_count")
     )
 
@@ -111,9 +125,9 @@ def _write_compacted(
     actions: Mapping[str, str],
     rows_per_file: int,
 ) -> Load:
+    partition, rows = _partition_column(table), _stored_rows(warehouse, table, folders)
     to_sort = [value for value, action in actions.items() if action == REBUILD]
-    is_sorted = F.col(table.partition_by).cast("string").isin(to_sort)
+    is_sorted = F.col(partition).cast("string").isin(to_sort)
     order = [*(F.when(is_sorted, F.col(name)) for name in table.key), "_file", "_row"]
-    rows = warehouse.read_folders(table, folders, with_origin=True)
-    arranged = arrange_in_files(rows, [table.partition_by], order, rows_per_file)
+    arranged = arrange_in_files(rows, [partition], order, rows_per_file)
     return warehouse.write(table, arranged, folders, rows_per_file)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 
-def percent_sql(part: str, whole: str) -> str:
+def percent_sql(part: str, whole: str, digits: int = 9) -> str:
     """A percentage to two places, halves away from zero, in integer arithmetic on hundredths."""
     part, whole = (f"CAST(({value}) * 100 AS HUGEINT)" for value in (part, whole))
     hundredths = f"(20000 * abs({part}) + abs({whole})) // nullif(2 * abs({whole}), 0)"
     signed = f"CAST(sign({part}) * sign({whole}) * ({hundredths}) AS BIGINT)"
-    return f"CAST(CASE WHEN {whole} = 0 THEN 0 ELSE {signed} * 0.01 END AS DECIMAL(9,2))"
+    return f"CAST(CASE WHEN {whole} = 0 THEN 0 ELSE {signed} * 0.01 END AS DECIMAL({digits},2))"
 
 
 def hash_sql(text: str) -> str:

@@ -157,7 +157,8 @@ def normalized_directions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NORMALIZED_DIRECTIONS_SQL = """
-SELECT stg_id, direction, upper(trim(direction, ' ')) AS normalized FROM punch_raw
+SELECT stg_id, direction, upper(replace(trim(direction, ' '), 'ß', 'SS')) AS normalized
+FROM punch_raw
 """
 
 
@@ -342,12 +343,13 @@ FROM fact_invoice
 
 def invoice_paid_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of each invoice that has been collected; 0 for an amount of 0."""
-    share = percent(F.col("amount") - F.col("balance"), "amount")
+    share = percent(F.col("amount") - F.col("balance"), "amount", digits=18)
     return read(spark, data_dir, FACT_INVOICE).select("invoice_id", share.alias("collected_pct"))
 
 
 INVOICE_PAID_SHARES_SQL = f"""
-SELECT invoice_id, {percent_sql("amount - balance", "amount")} AS collected_pct FROM fact_invoice
+SELECT invoice_id, {percent_sql("amount - balance", "amount", digits=18)} AS collected_pct
+FROM fact_invoice
 """
 
 

@@ -207,6 +207,20 @@ ORDER BY log_id DESC LIMIT 5
 """
 
 
+def import_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each logged batch, the rows that the log claims beside the punches that are stored."""
+    return imports.reconcile_imports(*read_all(spark, data_dir, FACT_PUNCH, IMPORT_LOG))
+
+
+IMPORT_RECONCILIATION_SQL = """
+SELECT batch_id, (SELECT count(*) FROM fact_punch p WHERE p.batch_id = l.batch_id) AS fact_rows,
+    (sum(rows_affected) FILTER (status = 'COMPLETED'))::BIGINT AS rows_affected,
+    count(*) FILTER (status = 'COMPLETED') AS completed_attempts,
+    count(*) FILTER (status = 'FAILED') AS failed_attempts
+FROM import_log l WHERE operation = 'IMPORT_ATTENDANCE' GROUP BY batch_id
+"""
+
+
 def punch_hash_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every punch with its content hash and return the stored hashes."""
     warehouse = trial_warehouse(spark, data_dir)

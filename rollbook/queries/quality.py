@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.constraints import count_violations
 from rollbook.operators.quality import Link, find_duplicates, find_orphans, sweep_links
-from rollbook.queries.setting import read_all
+from rollbook.queries.setting import read_all, trial_warehouse
 from rollbook.reports.students import history_drift
 from rollbook.rules import DELIVERY_RULES, warehouse_links, warehouse_rules
 from rollbook.schemas import DIM_PROGRAM, DIM_STUDENT_SCD2, DIM_USER, FACT_DAILY_ATTENDANCE, TABLES
@@ -93,6 +93,12 @@ UNION ALL SELECT 'payload_not_null', 'student_snapshots', count(*),
 """
 
 
+def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of every rule that the warehouse declares for the extract's tables."""
+    warehouse = trial_warehouse(spark, data_dir)
+    return count_violations(warehouse, warehouse_rules(warehouse.table_names()))
+
+
 def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and orphaned rows for every link between the extract's tables."""
     return sweep_links(Extract(spark, data_dir), _EXTRACT_LINKS)

@@ -57,11 +57,11 @@ LEFT JOIN (VALUES ('UG', 2500), ('PG', 3200), ('Diploma', 1800)) AS fees(program
 
 
 def append_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the feed's new users, leaving ``is_active`` and the stamps to their defaults."""
+    """Append the feed's new users, leaving their time stamps to the table's defaults."""
     warehouse = trial_warehouse(spark, data_dir)
     latest = latest_changes(warehouse.read(USER_CHANGES), DIM_USER.key).where(F.col("op") != DELETE)
     new_users = unseen_rows(latest, warehouse.read(DIM_USER), DIM_USER.key)
-    warehouse.append(DIM_USER, new_users.drop("is_active"))
+    warehouse.append(DIM_USER, new_users)
     is_stamped = F.col("created_at").isNotNull().alias("is_stamped")
     return warehouse.read(DIM_USER).select("user_id", "full_name", "is_active", is_stamped)
 
@@ -70,7 +70,8 @@ APPEND_NEW_USERS_SQL = f"""
 WITH {LATEST_CHANGES}
 SELECT user_id, full_name, is_active, true AS is_stamped FROM dim_user
 UNION ALL
-SELECT user_id, full_name, true, true FROM latest ANTI JOIN dim_user USING (user_id) WHERE op <> 'D'
+SELECT user_id, full_name, is_active, true
+FROM latest ANTI JOIN dim_user USING (user_id) WHERE op <> 'D'
 """
 
 

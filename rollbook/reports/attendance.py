@@ -190,12 +190,13 @@ def rolling_absenteeism(
     )
     by_day = Window.partitionBy("program_id").orderBy("work_date")
     recent = by_day.rowsBetween(1 - span, Window.currentRow)
+    rate = percent(F.sum("absences").over(recent), F.sum("expected").over(recent))
     return with_program(daily, programs, how="inner").select(
         "program_code",
         "work_date",
         "expected",
         "absences",
-        percent(F.sum("absences").over(recent), F.sum("expected").over(recent)).alias("rolling_pct"),
+        rate.alias("rolling_pct"),
         (F.col("absences") - F.lag("absences").over(by_day)).alias("absences_change"),
     )
 

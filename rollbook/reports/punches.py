@@ -68,7 +68,8 @@ def hourly_occupancy(
     start = datetime.combine(from_date, time())
     hours = max((to_date - from_date).days + 1, 0) * 24
     earliest, latest = (start + timedelta(hours=n) for n in (-visit_hours, hours - 1))
-    next_full_hour = F.ceil(seconds_between(timestamp_literal(start), "punch_at") / SECONDS_PER_HOUR)
+    elapsed = seconds_between(timestamp_literal(start), "punch_at")
+    next_full_hour = F.ceil(elapsed / SECONDS_PER_HOUR)
     # Only a user's last punch before each hour matters, which bounds their rows by the window.
     states = (
         punches.where(F.col("punch_at").between(*map(timestamp_literal, (earliest, latest))))

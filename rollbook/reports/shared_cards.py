@@ -108,13 +108,26 @@ def _meetings_with_crowds(
     candidates = materialize(
         _sharing_two_spots(inside, classes).union(often_direct.select("a", "b")).distinct()
     )
-    in_crowds = candidates.join(_side(inside, "a"), "a").join(_side(inside, "b"), ["b", *_SPOT])
-    return _meetings(in_crowds, gap_seconds).union(direct.join(candidates, ["a", "b"], "left_semi"))
+    in_crowds = _meetings(_at_common_spots(candidates, inside), gap_seconds)
+    return in_crowds.union(direct.join(candidates, ["a", "b"], "left_semi"))
+
+
+def _at_common_spots(pairs: DataFrame, spots: DataFrame) -> DataFrame:
+    """Each pair at the spots that both have. A user has only a few spots in crowds per day."""
+    visited = spots.groupBy("user_id").agg(F.collect_list("spot"))
+    return (
+        pairs.join(visited.toDF("a", "a_spots"), "a")
+        .join(visited.toDF("b", "b_spots"), "b")
+        .select("a", "b", F.explode(F.array_intersect("a_spots", "b_spots")).alias("a_spot"))
+        .join(_side(spots, "a"), ["a", "a_spot"])
+        .join(_side(spots, "b"), ["b", *_SPOT])
+    )
 
 
 def _mark_crowds(spots: DataFrame, crowded: DataFrame) -> DataFrame:
     """Set ``in_crowd`` at crowded spots, except for shared passes."""
-    rows = lookup(spots, materialize(crowded), "spot").withColumn("stay", F.struct("user_id", "day"))
+    rows = lookup(spots, materialize(crowded), "spot")
+    rows = rows.withColumn("stay", F.struct("user_id", "day"))
     is_crowded = F.col("count").isNotNull()
     busy_stays = (
         rows.where(is_crowded)

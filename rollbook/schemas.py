@@ -20,6 +20,7 @@ class Table:
         key: The columns that identify a row.
         id_column: Numbered above all earlier ids when written rows lack it.
         stamps: Set to the time of the write when written rows lack them.
+        hashed: The columns whose hash becomes ``row_hash`` when written rows lack it.
         defaults: Values for other columns that written rows lack; the rest become null.
         partition_by: The column whose values get a folder each.
         partition_value: SQL that derives ``partition_by`` if it is not one of ``columns``.
@@ -31,6 +32,7 @@ class Table:
     key: tuple[str, ...] = ()
     id_column: str | None = None
     stamps: tuple[str, ...] = ()
+    hashed: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
     partition_by: str | None = None
     partition_value: str | None = None
@@ -227,6 +229,7 @@ FACT_PUNCH = Table(
     key=("punch_id",),
     id_column="punch_id",
     stamps=("ingested_at",),
+    hashed=EVENT_KEY,
     partition_by="punch_date",
     partition_value="CAST(punch_at AS DATE)",
 )

@@ -2,7 +2,8 @@
 
 A delivery is a file in a batch's folder, or a folder there that holds the parts of a large file.
 Names may be percent-encoded, and a folder's name may start with ``file_name=``, as Spark writes
-them. Files must appear whole, for example by a rename, and not change afterwards.
+them. Files must appear whole, for example by a rename, and not change afterwards. They are UTF-8,
+with or without a byte order mark, and may be compressed.
 """
 
 from __future__ import annotations

@@ -9,6 +9,8 @@ their log entry. Existing files are never changed or removed.
 from __future__ import annotations
 
 import json
+import logging
+import posixpath
 import threading
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -21,11 +23,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import timestamp_literal, utc_now
+from rollbook.functions.text import row_hash
 from rollbook.schemas import TABLES, Table
 from rollbook.sources import files
 from rollbook.sources.extract import Extract
 from rollbook.sources.values import literal_rows
 
+logger = logging.getLogger(__name__)
+
+_LOAD = "_load"
 _ORIGIN = ("xxhash64(_metadata.file_path) AS _file", "_metadata.row_index AS _row")
 _NO_ORIGIN = ("0L AS _file", "0L AS _row")
 
@@ -142,6 +148,20 @@ class Warehouse:
         """
         return F.monotonically_increasing_id() + (self.last_id(table) + 1)
 
+    def unused_folders(self) -> list[str]:
+        """Folders that were replaced or never published. Removing them is left to the operator.
+
+        Ask only while no job is writing, and wait for readers that started before the last publish.
+        """
+        tables = self._listing["folders"].values()
+        used = {Folder(*entry).path for entries in tables for entry in entries}
+        partly_used = {posixpath.dirname(path) for path in used}
+        loads = files.matching(self.spark, f"{self.root}/*/{_LOAD}=*")
+        partitions = files.matching(self.spark, f"{self.root}/*/{_LOAD}=*/*=*")
+        candidates = [path for path in loads if path not in partly_used]
+        candidates += [path for path in partitions if posixpath.dirname(path) in partly_used]
+        return sorted(set(candidates) - used)
+
     def adopt(self, table: Table, path: str) -> Load:
         """Describe existing Parquet files as a load of ``table``, without copying them."""
         path = files.absolute(self.spark, path)
@@ -158,6 +178,7 @@ class Warehouse:
 
         Rows are spread so that a large partition is written by many tasks and a small one makes
         one file. With ``rows_per_file``, the caller's own partitioning and order are kept.
+        Publish a load before writing to its table again, since new ids follow the published ones.
         """
         partition = [table.partition_by] if table.partition_by else []
         rows = with_partition_column(table, rows)
@@ -169,7 +190,7 @@ class Warehouse:
         written = Observation()
         highest_id = F.max(table.id_column or F.lit(0)).alias("last_id")
         base_path = f"{self.root}/{table.name}"
-        path = f"{base_path}/_load=v{self._listing['version'] + 1}-{uuid.uuid4().hex[:12]}"
+        path = f"{base_path}/{_LOAD}=v{self._listing['version'] + 1}-{uuid.uuid4().hex[:12]}"
         (
             rows.observe(written, F.count("*").alias("rows"), highest_id)
             .write.option("maxRecordsPerFile", rows_per_file or 0)
@@ -202,6 +223,9 @@ class Warehouse:
             except FileExistsError as error:
                 raise ConcurrentWriteError(f"{self.root} was changed by another job.") from error
             self._listing = listing
+        for load in loads:
+            if load.row_count is not None:
+                logger.info("Published %d rows of %s", load.row_count, load.table.name)
 
     def append(self, table: Table, rows: DataFrame) -> Load:
         """Add rows to a table and publish them."""
@@ -253,6 +277,8 @@ class Warehouse:
                 return self.new_id(table)
             if name in table.stamps:
                 return timestamp_literal(now)
+            if name == "row_hash" and table.hashed:
+                return row_hash(*map(value, table.hashed))
             return F.lit(table.defaults.get(name))
 
         return [

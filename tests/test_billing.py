@@ -18,7 +18,8 @@ PAYMENT = "payment_id invoice_id paid_at amount"
 def test_a_retry_bills_only_new_students_and_continues_the_numbers(warehouse):
     term = replace(TERM, number_digits=1)
     store(warehouse, DIM_PROGRAM, "program_id program_type", [(1, "PG")])
-    store(warehouse, DIM_USER, "user_id role", [(20, "Student"), *((n, "student") for n in range(9))])
+    students = [(n, "student") for n in range(9)]
+    store(warehouse, DIM_USER, "user_id role", [(20, "Student"), *students])
     assert billing.issue_term_invoices(warehouse, term).row_count == 9
     assert billing.issue_term_invoices(reopen(warehouse), term).row_count == 0
 
@@ -83,7 +84,10 @@ def test_the_first_full_payment_settles_even_if_it_is_reversed(at_any_size):
         part_of(FACT_PAYMENT, PAYMENT, payments),
         BusinessCalendar(frozenset({day("2026-05-12")})),
     )
-    assert listed(settled.sort("invoice_id")) == [(1, moment("2026-05-13"), 2, 2), (2, None, None, None)]
+    assert listed(settled.sort("invoice_id")) == [
+        (1, moment("2026-05-13"), 2, 2),
+        (2, None, None, None),
+    ]
 
 
 def test_the_ledger_of_a_sponsor_account_runs_through_all_its_entries(at_any_size):

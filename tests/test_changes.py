@@ -54,7 +54,8 @@ def test_each_change_is_audited_once_as_what_it_really_did(warehouse, feed, at_a
     assert audit.audit_feed(warehouse, DIM_USER, feed).row_count == 0
 
     entries = warehouse.read(ROW_AUDIT).sort("change_id").collect()
-    assert {entry.change_id: entry.op for entry in entries} == {1: "U", 2: "U", 3: "D", 5: "I", 6: "U"}
+    operations = {entry.change_id: entry.op for entry in entries}
+    assert operations == {1: "U", 2: "U", 3: "D", 5: "I", 6: "U"}
     assert len({entry.audit_id for entry in entries}) == 5
     assert entries[1].before_json == entries[1].after_json == entries[0].before_json
     assert entries[-1].after_json == '{"user_id":9,"full_name":"D \\"i\\"","is_active":false}'
@@ -72,7 +73,8 @@ def test_applying_the_audit_to_the_old_state_gives_the_new(warehouse):
     state = {row[:2]: row for row in before}
     for entry in warehouse.read(ROW_AUDIT).collect():
         key, image = json.loads(entry.pk_json), json.loads(entry.after_json or "null")
-        state[key["shop"], key.get("item")] = image and tuple(map(image.get, ("shop", "item", "note")))
+        row = image and tuple(map(image.get, ("shop", "item", "note")))
+        state[key["shop"], key.get("item")] = row
         assert (entry.happened_by, entry.host_name, entry.program_name) == ("clerk", "desk", "till")
     assert set(state.values()) - {None} == set(after)
     assert bag(warehouse.read(ROW_AUDIT), "op") == {("U",): 3, ("D",): 1, ("I",): 1}
@@ -89,6 +91,6 @@ def test_unchanged_rows_are_audited_only_on_request():
 
 def test_an_audit_needs_two_like_tables_and_a_key():
     rows = part_of(DIM_USER, "user_id role", [])
-    for arguments in [(rows, rows, []), (rows, None, ["user_id"]), (rows, rows.drop("role"), ["user_id"])]:
+    for other, keys in [(rows, []), (None, ["user_id"]), (rows.drop("role"), ["user_id"])]:
         with pytest.raises(ValueError):
-            diff_states(*arguments)
+            diff_states(rows, other, keys)

@@ -42,6 +42,7 @@ def test_a_day_of_warehouse_work(run, small_dir, tmp_path):
         "duplicates dim_user email --limit 1": "dup_count",
         "health fact_punch --rows-per-file 1000": "recommendation",
         "compact fact_punch --rows-per-file 1000 --what-if": "files_after",
+        "unused": "/import_log/",
     }
     for line, expected in steps.items():
         assert expected in run(line), line

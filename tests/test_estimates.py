@@ -58,7 +58,8 @@ def test_column_profile(spark, data_dir, exact):
 
 def test_empty_text_is_a_value_and_null_is_not(spark):
     frame("a string, b double", [("", None), (None, None)]).createOrReplaceTempView("blanks")
-    assert listed(profile_columns(spark, ["blanks"]), "null_count approx_distinct") == [(1, 1), (2, 0)]
+    profile = profile_columns(spark, ["blanks"])
+    assert listed(profile, "null_count approx_distinct") == [(1, 1), (2, 0)]
 
 
 def test_duration_percentiles_have_the_right_rank(spark, data_dir, exact):
@@ -91,19 +92,23 @@ def assert_heavy_hitters_are_within_bounds(found, counts):
 
 def test_heavy_cards(spark, data_dir, exact):
     counts = Counter(exact("SELECT batch_id, user_external_ref FROM punch_raw"))
-    assert_heavy_hitters_are_within_bounds(listed(estimates.approx_heavy_cards(spark, data_dir)), counts)
+    found = listed(estimates.approx_heavy_cards(spark, data_dir))
+    assert_heavy_hitters_are_within_bounds(found, counts)
 
 
 def test_heavy_hitters_among_far_more_items_than_counters(spark):
     item = "CASE WHEN id % 100 = 0 THEN '' WHEN id % 201 = 1 THEN 'rare' ELSE string(id) END"
     rows = spark.range(200_000, numPartitions=8).selectExpr("0 AS batch", f"{item} AS card")
     found = heavy_hitters(rows, ["batch"], "card", share=0.01, tolerance=0.005)
-    assert_heavy_hitters_are_within_bounds(listed(found, "batch card group_rows approx_rows"), bag(rows))
+    reported = listed(found, "batch card group_rows approx_rows")
+    assert_heavy_hitters_are_within_bounds(reported, bag(rows))
 
 
 def test_absences_are_predicted_better_than_by_chance(spark, data_dir, exact):
     found = listed(estimates.predict_absence(spark, data_dir))
-    truth = exact(f"WITH {EXPECTED} SELECT user_id, day, is_absent FROM expected WHERE day(day) >= 23")
+    truth = exact(
+        f"WITH {EXPECTED} SELECT user_id, day, is_absent FROM expected WHERE day(day) >= 23"
+    )
     assert sorted((user, on, absent) for user, on, _, absent in found) == sorted(truth)
 
     _, _, scores, outcomes = zip(*found, strict=True)
@@ -136,9 +141,12 @@ def test_late_payments_are_predicted_better_than_by_chance(spark, data_dir, exac
 
 def test_payment_predictions_see_neither_later_payments_nor_balances(spark, small_dir):
     invoices, payments = read_all(spark, small_dir, FACT_INVOICE, FACT_PAYMENT)
-    invoices, cutoff = invoices.drop("balance", "status", "updated_at"), estimates.PAYMENT_FORECAST_FROM
+    invoices = invoices.drop("balance", "status", "updated_at")
+    cutoff = estimates.PAYMENT_FORECAST_FROM
     earlier = payments.where(F.to_date("paid_at") < cutoff)
-    one, other = (predict_late_payment(invoices, rows, cutoff, AS_OF) for rows in (payments, earlier))
+    one, other = (
+        predict_late_payment(invoices, rows, cutoff, AS_OF) for rows in (payments, earlier)
+    )
     assert bag(one.drop("was_late")) == bag(other.drop("was_late"))
 
 
@@ -168,7 +176,7 @@ def test_five_shift_patterns_explain_much_of_the_variance(spark, data_dir, exact
 @pytest.mark.parametrize("minutes", [[], [480], [480, 480], [480, 60, 480]])
 def test_users_with_equal_habits_share_a_group_however_few_they_are(minutes):
     rows = [(user_id, "2026-04-01 09:00", stay) for user_id, stay in enumerate(minutes)]
-    found = cluster_habits(part_of(FACT_DAILY_ATTENDANCE, "user_id first_in duration_minutes", rows))
-    groups = listed(found, "mean_duration cluster_no")
+    attendance = part_of(FACT_DAILY_ATTENDANCE, "user_id first_in duration_minutes", rows)
+    groups = listed(cluster_habits(attendance), "mean_duration cluster_no")
     assert len(groups) == len(minutes)
     assert len(set(groups)) == len({number for _, number in groups}) == len(set(minutes))

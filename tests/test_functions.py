@@ -142,7 +142,8 @@ def test_only_real_times_in_the_exact_form_are_parsed():
 
 
 def test_times_in_a_daylight_saving_gap_are_not_moved():
-    rows = frame("a timestamp_ntz, b timestamp_ntz", [("2026-03-29 01:30:59", "2026-03-29 02:30:00")])
+    times = ("2026-03-29 01:30:59", "2026-03-29 02:30:00")
+    rows = frame("a timestamp_ntz, b timestamp_ntz", [times])
     with settings({"spark.sql.session.timeZone": "Europe/Berlin"}):
         found = rows.select(
             dates.minutes_between("a", "b"),

@@ -93,7 +93,8 @@ def messy_history(seed):
         current = generator.randint(0, count)
         for n in range(count):
             start = day("2026-01-01") + generator.randrange(0, 160 if key == 0 else 30, 2) * ONE_DAY
-            end = generator.choice([date.max, *(start + d * ONE_DAY for d in (-1, 0, 0, 0, 2, 9, 20))])
+            ends = [start + days * ONE_DAY for days in (-1, 0, 0, 0, 2, 9, 20)]
+            end = generator.choice([date.max, *ends])
             content = (f"S{key}", "Kim", "BTC", generator.choice([None, "", "A"]))
             rows.append((*content, start, end, n == current, generator.randint(1, 6)))
     generator.shuffle(rows)
@@ -142,8 +143,9 @@ def test_merging_the_extract_equals_merging_by_hand(spark, data_dir, query, repa
 
 def snapshots(*batches):
     """One batch per list of (section, date), all about one student."""
+    alice = {"external_ref": "S1", "full_name": "Alice", "program_code": "BTC"}
     payloads = [
-        json.dumps([dict(zip(STUDENT_RECORD, ("S1", "Alice", "BTC", *r), strict=True)) for r in batch])
+        json.dumps([{**alice, "section": section, "effective_from": on} for section, on in batch])
         for batch in batches
     ]
     rows = [(n, n, payload) for n, payload in enumerate(payloads, start=1)]
@@ -176,7 +178,8 @@ def test_a_student_is_added_left_alone_changed_and_corrected(warehouse):
 
 
 def test_without_repair_a_late_record_overlaps_its_predecessor(warehouse):
-    history.merge_snapshots(warehouse, snapshots([FIRST], [MOVE], [CORRECTION]), repair_timeline=False)
+    feed = snapshots([FIRST], [MOVE], [CORRECTION])
+    history.merge_snapshots(warehouse, feed, repair_timeline=False)
     assert [end for _, _, end, _ in timeline_of(warehouse)] == [day("2026-03-31")] * 2 + [date.max]
 
 
@@ -241,7 +244,9 @@ def test_point_in_time_join_equals_a_search_among_all_versions(at_any_size):
     facts = [(f"S{key}", on) for key in range(60) for on in days]
 
     def valid_version(key, on):
-        valid = [(start, sk) for start, sk, end, ref in versions if ref == key and start <= on <= end]
+        valid = [
+            (start, sk) for start, sk, end, ref in versions if ref == key and start <= on <= end
+        ]
         return max(valid)[1] if valid else None
 
     table = frame("external_ref string, dated date", facts)

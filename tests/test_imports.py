@@ -4,18 +4,21 @@ import pytest
 
 from rollbook.operators.constraints import ConstraintViolation
 from rollbook.plans import imports
+from rollbook.plans.appends import append_once
 from rollbook.plans.import_log import latest_attempts
 from rollbook.schemas import (
     DIM_USER,
+    FACT_PAYMENT,
     FACT_PUNCH,
     IMPORT_LOG,
     PUNCH_QUARANTINE,
     PUNCH_RAW,
     USER_CHANGES,
 )
-from tests.helpers import bag, failing_publish, listed, reopen, store
+from tests.helpers import bag, failing_publish, listed, part_of, reopen, store
 
 MORNING, NOON, EVENING = "2026-05-10 09:00", "2026-05-10 12:00", "2026-05-10 17:30"
+MORNING_HASH = "333389e777a98b914bbedd6020390363326c0849958a84687b68077a195c52da"
 
 
 @pytest.fixture(autouse=True)
@@ -29,7 +32,8 @@ def stage(warehouse, batch_id, *punches, card="STU001"):
 
 
 def log_of(warehouse):
-    return listed(reopen(warehouse).read(IMPORT_LOG).sort("log_id"), "batch_id status rows_affected")
+    log = reopen(warehouse).read(IMPORT_LOG)
+    return listed(log.sort("log_id"), "batch_id status rows_affected")
 
 
 def test_a_fresh_batch_is_cleaned_hashed_and_logged(warehouse):
@@ -38,7 +42,7 @@ def test_a_fresh_batch_is_cleaned_hashed_and_logged(warehouse):
 
     first, second = warehouse.read(FACT_PUNCH).sort("punch_at").collect()
     assert (first.direction, second.direction) == ("IN", "OUT")
-    assert first.row_hash.hex() == "333389e777a98b914bbedd6020390363326c0849958a84687b68077a195c52da"
+    assert first.row_hash.hex() == MORNING_HASH
     assert first.punch_id != second.punch_id and first.ingested_at
     (entry,) = warehouse.read(IMPORT_LOG).collect()
     assert (entry.status, entry.rows_affected, entry.source) == ("COMPLETED", 2, "gate.csv")
@@ -52,7 +56,10 @@ def test_a_completed_batch_is_skipped(warehouse):
 
     assert reopen(warehouse).read(FACT_PUNCH).count() == 1
     latest = latest_attempts(reopen(warehouse).read(IMPORT_LOG), imports.IMPORT_ATTENDANCE)
-    assert listed(latest, "status rows_affected") == [("SKIPPED_IDEMPOTENT", None), ("COMPLETED", 1)]
+    assert listed(latest, "status rows_affected") == [
+        ("SKIPPED_IDEMPOTENT", None),
+        ("COMPLETED", 1),
+    ]
 
 
 def test_an_empty_batch_uses_up_its_id(warehouse):
@@ -63,7 +70,8 @@ def test_an_empty_batch_uses_up_its_id(warehouse):
 
 
 def test_only_a_completion_of_the_same_operation_blocks(warehouse):
-    earlier = [("ARCHIVE", "COMPLETED"), *((imports.IMPORT_ATTENDANCE, s) for s in ("FAILED", "RUNNING"))]
+    earlier = [(imports.IMPORT_ATTENDANCE, status) for status in ("FAILED", "RUNNING")]
+    earlier.append(("ARCHIVE", "COMPLETED"))
     store(warehouse, IMPORT_LOG, "batch_id operation status", [("B1", *row) for row in earlier])
     stage(warehouse, "B1", (MORNING, "IN"))
     assert imports.import_batch(warehouse, "B1").attempts[0].rows_affected == 1
@@ -114,7 +122,8 @@ def test_an_attempt_left_running_by_a_dead_process_does_not_block(warehouse):
 def test_every_staged_row_is_accounted_for(warehouse, at_any_size):
     stage(warehouse, "B1", (MORNING, "IN"))
     imports.import_batch(warehouse, "B1")
-    stage(warehouse, "B2", (MORNING, "IN"), (MORNING, "in"), (NOON, "\tIN"), *[(EVENING, "OUT")] * 9)
+    stage(warehouse, "B2", (MORNING, "IN"), (MORNING, "in"), (NOON, "\tIN"))
+    stage(warehouse, "B2", *[(EVENING, "OUT")] * 9)
     stage(warehouse, "B2", (NOON, "?"), card="stu001")
 
     for _ in range(2):
@@ -156,3 +165,19 @@ def test_new_ids_are_unique_and_above_the_stored_ones(campus):
     ids = [key for (key,) in listed(campus.read_folders(FACT_PUNCH, imported.folders), "punch_id")]
     assert len(set(ids)) == len(ids) == sum(attempt.rows_affected for attempt in imported.attempts)
     assert min(ids) > highest
+
+
+def test_any_table_can_be_appended_to_exactly_once(warehouse):
+    def deliver(batch_id, *payments):
+        rows = part_of(FACT_PAYMENT, "invoice_id reference_no amount", payments)
+        append_once(warehouse, FACT_PAYMENT, rows, ["invoice_id", "reference_no"], batch_id)
+
+    deliver("P1", (1, None, "5.00"), (1, None, "5.00"))
+    deliver("P1", (2, None, "5.00"))
+    with pytest.raises(ConstraintViolation):
+        deliver("P2", (3, "X", "5.00"), (3, "X", "6.00"))
+    deliver("P2", (1, None, "5.00"), (3, "X", "6.00"))
+
+    assert sorted(listed(warehouse.read(FACT_PAYMENT), "invoice_id amount")) == [(1, 5), (3, 6)]
+    statuses = [status for _, status, _ in log_of(warehouse)]
+    assert statuses == ["COMPLETED", "SKIPPED_IDEMPOTENT", "FAILED", "COMPLETED"]

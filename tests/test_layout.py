@@ -8,7 +8,7 @@ import pytest
 
 from rollbook.operators.layout import LayoutPolicy, grade_layout
 from rollbook.plans.upkeep import compact, folder_health, table_health
-from rollbook.schemas import FACT_PUNCH
+from rollbook.schemas import FACT_PUNCH, IMPORT_LOG
 from tests.helpers import bag, day, failing_publish, files_under, frame, listed, reopen, store
 
 POLICY = LayoutPolicy(rows_per_file=50)
@@ -80,3 +80,17 @@ def test_compaction_keeps_the_rows_and_leaves_nothing_to_do(fragmented, at_any_s
     compacted = files_under(fragmented.root)
     assert set(listed(compact(fragmented, FACT_PUNCH, POLICY), "action")) == {("NONE",)}
     assert files_under(fragmented.root) == compacted
+
+
+def test_a_table_without_partitions_is_compacted_as_one(warehouse):
+    for first in range(0, 120, 20):
+        store(warehouse, IMPORT_LOG, "log_id", [(first + n,) for n in range(20)])
+    rows = bag(warehouse.read(IMPORT_LOG))
+    assert listed(compact(warehouse, IMPORT_LOG, POLICY), "action files_after") == [("REBUILD", 3)]
+    assert bag(warehouse.read(IMPORT_LOG)) == rows
+    assert len(warehouse.folders(IMPORT_LOG)) == 1
+
+
+def test_nothing_stored_needs_no_upkeep(spark, warehouse, tmp_path):
+    assert folder_health(spark, str(tmp_path), POLICY, ["punch_date"]).count() == 0
+    assert compact(warehouse, FACT_PUNCH, POLICY).count() == 0

@@ -70,11 +70,16 @@ def test_pairs_equal_a_comparison_of_all_punches(crowd, min_days, at_any_size):
     rows |= {(user, 86_400 * date + second, "G", "IN") for user, date, second in shared_passes}
 
     together = defaultdict(set)
-    for (a, at, reader, _), (b, other_at, other_reader, _) in itertools.combinations(sorted(rows), 2):
+    all_pairs = itertools.combinations(sorted(rows), 2)
+    for (a, at, reader, _), (b, other_at, other_reader, _) in all_pairs:
         is_near = abs(at - other_at) <= 10 and at // 86_400 == other_at // 86_400
         if a != b and reader == other_reader and is_near:
             together[a, b].add((START + timedelta(seconds=at)).date())
-    expected = [(*pair, len(d), min(d), max(d)) for pair, d in together.items() if len(d) >= min_days]
+    expected = [
+        (*pair, len(days), min(days), max(days))
+        for pair, days in together.items()
+        if len(days) >= min_days
+    ]
 
     found = pairs_punching_together(table(rows), min_days=min_days, crowd=crowd)
     assert sorted(listed(found)) == sorted(expected)

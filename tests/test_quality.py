@@ -12,7 +12,10 @@ from rollbook.operators.constraints import (
 )
 from rollbook.operators.quality import Link, find_duplicates, find_orphans, sweep_links
 from rollbook.plans.imports import backfill_punch_hashes, import_backlog
+from rollbook.queries.quality import schema_violations
 from rollbook.rules import warehouse_rules
+from rollbook.sources.extract import Extract
+from tests.comparison import connect
 from tests.helpers import frame, listed
 
 LINK = Link("child", "parent.id", "parent", "id")
@@ -85,3 +88,31 @@ def test_imports_keep_the_rules_of_the_tables_they_write(campus):
     import_backlog(campus)
     counts = count_violations(campus, warehouse_rules({"fact_punch", "import_log"}))
     assert listed(counts.where("violations > 0")) == []
+
+
+def violations_sql(rule):
+    match rule:
+        case NotNull(column="row_hash"):
+            return "count(*)"
+        case NotNull():
+            return f"count(*) - count({rule.column})"
+        case MaxLength():
+            return f"count(*) FILTER (length({rule.column}) > {rule.length})"
+        case Check():
+            return f"count(*) FILTER (NOT ({rule.condition}))"
+        case Unique():
+            distinct = f"count(DISTINCT row({', '.join(rule.columns)}))"
+            return f"count(*) FILTER ({rule.where}) - {distinct} FILTER ({rule.where})"
+        case ForeignKey():
+            parents = f"SELECT {rule.parent_column} FROM {rule.parent_table}"
+            return f"count(*) FILTER ({rule.column} NOT IN ({parents}))"
+
+
+def test_all_declared_rules_against_sql_on_an_extract_without_hashes(spark, data_dir):
+    connection = connect(data_dir)
+    expected = {
+        rule.name: connection.sql(f"SELECT {violations_sql(rule)} FROM {rule.table}").fetchall()
+        for rule in warehouse_rules(Extract(spark, data_dir).table_names())
+    }
+    found = listed(schema_violations(spark, data_dir), "rule_name violations")
+    assert {name: [(count,)] for name, count in found} == expected

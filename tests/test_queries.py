@@ -45,7 +45,7 @@ def test_punch_preview_shows_ten_stored_punches(spark, small_dir):
 def test_every_change_gets_the_same_stamp(spark, small_dir):
     stamped = functions.stamped_changes(spark, small_dir)
     stamps = listed(stamped, "happened_at happened_by host_name program_name")
-    assert [(len(stamps),)] == connect(small_dir).sql("SELECT count(*) FROM user_changes").fetchall()
+    assert len(stamps) == len(connect(small_dir).sql("FROM user_changes").fetchall())
     (stamp,) = set(stamps)
     assert all(stamp)
     assert stamp[-1] == spark.sparkContext.appName

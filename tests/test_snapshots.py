@@ -49,7 +49,9 @@ def parse_by_hand(payload):
         raise ValueError(constant)
 
     def text_of(value):
-        return json.dumps(value) if isinstance(value, bool) else value if isinstance(value, str) else None
+        if isinstance(value, bool):
+            return json.dumps(value)
+        return value if isinstance(value, str) else None
 
     try:
         array = json.loads(payload or "", parse_int=str, parse_float=str, parse_constant=refuse)
@@ -86,7 +88,7 @@ def test_randomly_damaged_payloads_are_judged_like_by_a_strict_parser():
 
 
 def test_what_cannot_be_merged_is_quarantined_once(warehouse):
-    record = {"external_ref": "S1", "full_name": "", "program_code": 7, "effective_from": "2026-01-31"}
+    record = dict(external_ref="S1", full_name="", program_code=7, effective_from="2026-01-31")
     payload = json.dumps(
         [record, {**record, "effective_from": "2026-02-30"}, {**record, "full_name": None}]
     )

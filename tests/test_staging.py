@@ -69,6 +69,12 @@ def test_names_come_from_the_path(warehouse, landing):
     ]
 
 
+def test_a_byte_order_mark_is_not_part_of_the_first_line(warehouse, landing):
+    deliver(landing, "batch_id=B1/a.csv", f"\ufeff{HEADER}")
+    stage_files(warehouse, str(landing))
+    assert listed(file_tallies(warehouse), "skipped_lines") == [(1,)]
+
+
 def test_a_file_outside_any_batch_is_left_alone(warehouse, landing):
     deliver(landing, "notes.txt", GOOD_LINE)
     assert stage_files(warehouse, str(landing)) == 0

@@ -64,14 +64,18 @@ class Job:
 def added_punches(warehouse):
     hashed = warehouse.read(FACT_PUNCH).dropna(subset="row_hash")
     increments = warehouse.read(IMPORT_LOG).where(f"operation = '{punches.STREAM_ATTENDANCE}'")
-    counts = [count for (count,) in listed(increments.where("status = 'COMPLETED'"), "rows_affected")]
+    counts = [row.rows_affected for row in increments.where("status = 'COMPLETED'").collect()]
     assert (len(counts), sum(counts)) == (3, hashed.count())
     return hashed.withColumn("row_hash", hex_text("row_hash"))
 
 
 JOBS = {
     "import": Job(
-        punches.start_import, PUNCH_RAW, FACT_PUNCH, streams.STREAM_IMPORT_PUNCHES_SQL, added_punches
+        punches.start_import,
+        PUNCH_RAW,
+        FACT_PUNCH,
+        streams.STREAM_IMPORT_PUNCHES_SQL,
+        added_punches,
     ),
     "attendance": Job(
         punches.start_daily_attendance,

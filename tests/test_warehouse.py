@@ -75,7 +75,8 @@ def test_an_extract_is_shared_but_never_changed(spark, tmp_path):
     rows = [(1, "2026-05-01", "late"), (1, "2026-05-02", "absent")]
     columns = "user_id attendance_date status"
     extract = Extract(spark, str(tmp_path / "extract"))
-    part_of(FACT_DAILY_ATTENDANCE, columns, rows).write.parquet(extract.path("fact_daily_attendance"))
+    closed = part_of(FACT_DAILY_ATTENDANCE, columns, rows)
+    closed.write.parquet(extract.path(FACT_DAILY_ATTENDANCE.name))
     before = files_under(extract.folder)
 
     warehouse = Warehouse.from_extract(extract, str(tmp_path / "copy"))
@@ -88,6 +89,19 @@ def test_an_extract_is_shared_but_never_changed(spark, tmp_path):
     assert files_under(extract.folder) == before
 
 
+def test_replaced_and_unpublished_folders_are_listed_as_unused(warehouse):
+    table, first = FACT_DAILY_ATTENDANCE, day("2026-05-01")
+    store(warehouse, table, "attendance_date", [(first,), ("2026-05-02",)])
+    store(warehouse, PUNCH_RAW, "batch_id", [("a/b c%",)])
+    store(warehouse, HOLIDAY, "holiday_date", [(first,)])
+    assert warehouse.unused_folders() == []
+
+    replaced = warehouse.folders(table, [first])
+    warehouse.replace_partitions(table, warehouse.read(table, [first]), [first])
+    unpublished = warehouse.write(DIM_USER, part_of(DIM_USER, "user_id", [(1,)])).folders
+    assert reopen(warehouse).unused_folders() == [folder.path for folder in unpublished + replaced]
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(3)).inputFiles()
     assert stored
