@@ -25,8 +25,12 @@ def attendance_habits(attendance: DataFrame) -> DataFrame:
     )
 
 
-def cluster_habits(attendance: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
-    """Each user's habits and ``cluster_no``, by k-means on the standardized features."""
+def cluster_habits(attendance: DataFrame, clusters: int = 5, starts: int = 3) -> DataFrame:
+    """Each user's habits and ``cluster_no``, by k-means on the standardized features.
+
+    K-means can get stuck with a whole group spent on a shared card, so the best of several
+    ``starts`` is kept.
+    """
     habits = materialize(attendance_habits(attendance))
     moments = habits.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES]).first()
     if not any(deviation for _, deviation in moments):
@@ -37,5 +41,7 @@ def cluster_habits(attendance: DataFrame, clusters: int = 5, seed: int = 0) -> D
         for name, (mean, deviation) in zip(FEATURES, moments, strict=True)
     ]
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster_no").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=clusters, tol=0.01, predictionCol="cluster_no")
+    models = [k_means.setSeed(seed).fit(points) for seed in range(starts)]
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")

@@ -37,6 +37,12 @@ def lookup(
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def without_keys(facts: DataFrame, excluded: DataFrame, key: str) -> DataFrame:
+    """The facts whose ``key`` is not among the distinct ``excluded`` ones, joined as a lookup."""
+    marked = lookup(facts, excluded.select(key, F.lit(True).alias("_excluded")), key)
+    return marked.where(F.col("_excluded").isNull()).select(*facts.columns)
+
+
 def _hot_keys(facts: DataFrame, key: str) -> DataFrame | None:
     """The keys that fill more than one slice, with their number of slices: a few per task."""
     sample = sample_slices(facts.select(key))

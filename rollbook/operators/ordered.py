@@ -195,8 +195,9 @@ class OrderedGroups:
             name: value.finish(value.combine(F.col(name), F.col("_carried")[name]))
             for name, value in values.items()
         }
+        hot_group = F.when(F.col(_SLICE).isNotNull(), _tuple_of(self.keys))
         return (
-            rows.withColumns({**own, "_group": _tuple_of(self.keys)})
+            rows.withColumns({**own, "_group": hot_group})
             .join(carried, ["_group", _SLICE], "left")
             .withColumns(merged)
             .drop("_group", "_carried")
@@ -225,8 +226,11 @@ class _Cuts:
 
     def with_slice(self, table: DataFrame, place: Column) -> DataFrame:
         """Give the rows of hot keys the number of cuts at or before them, and other rows null."""
-        rows = table.withColumns({_SLICE: F.when(self.is_hot, 0), "_sought": place})
-        # A binary search with one projection per step, which keeps it in generated code.
+        rows = table.withColumns(
+            {_SLICE: F.when(self.is_hot, 0), "_sought": F.when(self.is_hot, place)}
+        )
+        # A binary search with one projection per step, which keeps it in generated code. Filter on
+        # ``is_hot``, never on the slice: pushing that filter down would inline every step.
         for step in (2**power for power in reversed(range(self.count.bit_length()))):
             is_passed = F.get(self.places, F.col(_SLICE) + (step - 1)) <= F.col("_sought")
             rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.when(is_passed, step).otherwise(0))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import utc_now
+from rollbook.operators.joins import without_keys
 from rollbook.rules import TEXT_LIMITS
 from rollbook.schemas import IMPORT_LOG
 from rollbook.sources.values import literal_rows
@@ -130,7 +131,7 @@ def completed_batches(log: DataFrame, operation: str) -> DataFrame:
 
 def without_completed(rows: DataFrame, log: DataFrame, operation: str) -> DataFrame:
     """The rows whose ``batch_id`` is still pending for the operation."""
-    return rows.join(completed_batches(log, operation), "batch_id", "left_anti")
+    return without_keys(rows, completed_batches(log, operation), "batch_id")
 
 
 def still_pending(warehouse: Warehouse, operation: str, batch_ids: Sequence[str]) -> list[str]:

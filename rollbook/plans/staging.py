@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, without_keys
 from rollbook.plans.import_log import in_ascending_groups
 from rollbook.schemas import LINE_QUARANTINE, PUNCH_RAW, STAGED_FILE
 from rollbook.sources import punch_files
@@ -33,9 +33,7 @@ def stage_files(warehouse: Warehouse, landing: str, files_per_load: int = FILES_
 
 def not_yet_staged(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """The files, or lines, whose ``landing_path`` has no tally."""
-    tallied = warehouse.read(STAGED_FILE).select("landing_path", "loaded_at")
-    marked = lookup(rows, tallied, "landing_path")
-    return marked.where(F.col("loaded_at").isNull()).select(*rows.columns)
+    return without_keys(rows, warehouse.read(STAGED_FILE), "landing_path")
 
 
 def stage_lines(

@@ -16,6 +16,7 @@ from rollbook.schemas import (
     FACT_DAILY_ATTENDANCE,
     FACT_INVOICE,
     HOLIDAY,
+    TABLES,
 )
 from rollbook.sources.warehouse import Load, Warehouse
 
@@ -31,8 +32,8 @@ def store_date_dimension(
 
 
 def register_warehouse(warehouse: Warehouse, as_of: date | None = None) -> None:
-    """Register every table and view under its name, as published now, and the SQL functions."""
-    for name in warehouse.table_names():
+    """Register the campus tables and views by name, as published now, and the SQL functions."""
+    for name in TABLES.keys() & warehouse.table_names():
         warehouse.table(name).createOrReplaceTempView(name)
 
     users, programs = warehouse.read(DIM_USER), warehouse.read(DIM_PROGRAM)

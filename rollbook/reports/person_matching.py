@@ -23,8 +23,8 @@ from rollbook.sources.scratch import materialize
 # How strongly each kind of agreement, taken alone, suggests one person.
 _NAME_WEIGHT = 0.7
 _DETAIL_WEIGHTS = {"email": 0.45, "phone": 0.4, "program": 0.05}
-# Unrelated names often agree in up to half of their letters.
-_CHANCE_SIMILARITY = 0.5
+# Names of unrelated people reach this similarity just by sharing one of two words.
+_CHANCE_SIMILARITY = 0.6
 
 
 def match_people(users: DataFrame, history: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -66,8 +66,8 @@ def _records(users: DataFrame, history: DataFrame) -> DataFrame:
         F.col("program_id").alias("program"),
         _words("full_name").alias("name"),
     )
-    former = history.select("external_ref", _words("full_name").alias("name")).distinct()
-    aliases = former.join(people.drop("name"), "external_ref")
+    former = history.select("student_sk", "external_ref", _words("full_name").alias("name"))
+    aliases = lookup(former, people.drop("name"), "external_ref", "inner").drop("student_sk")
     return people.unionByName(aliases).drop("external_ref").distinct()
 
 

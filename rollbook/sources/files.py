@@ -61,10 +61,19 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def create_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder with a new random name, which is removed when this application ends."""
-    folder = f"{parent}/intermediate-{uuid.uuid4().hex}"
-    system, location = _open(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A folder made under a new random name, and removed at the latest when the application ends.
+
+    It is the only thing that this library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/intermediate-{uuid.uuid4().hex}"
+        self._system, self._location = _open(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

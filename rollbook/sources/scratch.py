@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,8 @@ from rollbook.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[files.TemporaryFolder] | None] = ContextVar("made", default=None)
+
 
 @cache
 def _single_machine_folder() -> str:
@@ -42,6 +47,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     application ends.
     """
     spark = rows.sparkSession
-    path = f"{files.create_temporary_folder(spark, shared_folder(spark))}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    if (made_in_block := _made_in_block.get()) is not None:
+        made_in_block.append(folder)
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
+@contextmanager
+def discarding_intermediates() -> Iterator[None]:
+    """Remove what this thread materializes in the block when it ends, as a long stream must."""
+    folders: list[files.TemporaryFolder] = []
+    token = _made_in_block.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in folders:
+            folder.remove()

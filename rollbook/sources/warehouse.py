@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -80,11 +80,11 @@ class Warehouse:
     def from_extract(cls, extract: Extract, root: str) -> Warehouse:
         """Open a warehouse whose tables start as copies of the extract's.
 
-        The copies share the extract's files instead of rewriting them, so those must stay in
-        place. Tables that the warehouse already has are left as they are.
+        The copies share the extract's files instead of rewriting them, so those must stay as
+        they are. Tables that the warehouse already has are left alone.
         """
         warehouse = cls(extract.spark, root)
-        names = set(extract.table_names()) & set(TABLES) - set(warehouse.table_names())
+        names = (set(extract.table_names()) & set(TABLES)) - set(warehouse.table_names())
         if names:
             loads = [warehouse.adopt(TABLES[name], extract.path(name)) for name in sorted(names)]
             warehouse.publish(*loads)
@@ -94,7 +94,7 @@ class Warehouse:
         """The tables that have been published."""
         return sorted(self._listing["folders"])
 
-    def mark(self, name: str, default=None):
+    def mark(self, name: str, default: Any = None) -> Any:
         """A value that a job published with its rows to record how far it has got."""
         return self._listing["marks"].get(name, default)
 
@@ -153,14 +153,19 @@ class Warehouse:
 
         Ask only while no job is writing, and wait for readers that started before the last publish.
         """
+
+        def name(path: str) -> str:
+            # Load names are unique, and the same under whichever path the warehouse is opened.
+            return path.rpartition(f"/{_LOAD}=")[2]
+
         tables = self._listing["folders"].values()
-        used = {Folder(*entry).path for entries in tables for entry in entries}
-        partly_used = {posixpath.dirname(path) for path in used}
+        used = {name(Folder(*entry).path) for entries in tables for entry in entries}
+        partly_used = set(map(posixpath.dirname, used))
         loads = files.matching(self.spark, f"{self.root}/*/{_LOAD}=*")
         partitions = files.matching(self.spark, f"{self.root}/*/{_LOAD}=*/*=*")
-        candidates = [path for path in loads if path not in partly_used]
-        candidates += [path for path in partitions if posixpath.dirname(path) in partly_used]
-        return sorted(set(candidates) - used)
+        candidates = [path for path in loads if name(path) not in partly_used]
+        candidates += [path for path in partitions if posixpath.dirname(name(path)) in partly_used]
+        return sorted(path for path in candidates if name(path) not in used)
 
     def adopt(self, table: Table, path: str) -> Load:
         """Describe existing Parquet files as a load of ``table``, without copying them."""
@@ -265,7 +270,7 @@ class Warehouse:
                 rows = rows.fillna("", [table.partition_by])
         derived = [table.partition_by] if table.partition_value else []
         origin = (_ORIGIN if paths else _NO_ORIGIN) if with_origin else ()
-        return rows.select(*table.columns, *derived, *map(F.expr, origin))
+        return rows.selectExpr(*(f"`{name}`" for name in (*table.columns, *derived)), *origin)
 
     def _stored_columns(self, table: Table, rows: DataFrame) -> list[Column | str]:
         given, now = dict(rows.dtypes), utc_now()

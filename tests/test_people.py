@@ -17,7 +17,7 @@ from tests.helpers import frame, listed, part_of
 
 # The people below, with their addresses and numbers, are made up for the tests.
 PERSON = "user_id external_ref full_name email phone program_id"
-NO_HISTORY = "external_ref full_name", []
+FORMER_NAME = "student_sk external_ref full_name"
 
 
 @cache
@@ -85,7 +85,7 @@ def test_planted_duplicates_are_found_and_strangers_are_not(at_any_size):
     copies = [(1000 + n, f"D{n}", next(disguises)(people[n][2]), None, None, 9) for n in range(150)]
 
     matches = match_people(
-        part_of(DIM_USER, PERSON, people + copies), part_of(DIM_STUDENT_SCD2, *NO_HISTORY)
+        part_of(DIM_USER, PERSON, people + copies), part_of(DIM_STUDENT_SCD2, FORMER_NAME, [])
     )
     assert sorted(listed(matches, "user_a user_b")) == [(n, 1000 + n) for n in range(150)]
 
@@ -100,7 +100,7 @@ def test_former_names_and_shared_details_count_as_evidence():
         (6, "C6", "?", None, None, None),
         (7, "C7", "", None, None, None),
     ]
-    history = part_of(DIM_STUDENT_SCD2, "external_ref full_name", [("C1", "Mira Quill")])
+    history = part_of(DIM_STUDENT_SCD2, FORMER_NAME, [(1, "C1", "Mira Quill")])
     matches = match_people(part_of(DIM_USER, PERSON, people), history)
     scores = {(a, b): score for a, b, score in listed(matches, "user_a user_b score")}
     assert set(scores) == {(1, 2), (3, 4), (3, 5), (4, 5)}

@@ -1,13 +1,15 @@
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from rollbook.schemas import DIM_USER, FACT_DAILY_ATTENDANCE, FACT_PUNCH, HOLIDAY, PUNCH_RAW
 from rollbook.sources.extract import Extract
-from rollbook.sources.scratch import materialize, shared_folder
+from rollbook.sources.scratch import discarding_intermediates, materialize, shared_folder
 from rollbook.sources.warehouse import ConcurrentWriteError, Warehouse
 from tests.helpers import day, files_under, listed, part_of, reopen, store
 
@@ -89,12 +91,14 @@ def test_an_extract_is_shared_but_never_changed(spark, tmp_path):
     assert files_under(extract.folder) == before
 
 
-def test_replaced_and_unpublished_folders_are_listed_as_unused(warehouse):
+def test_replaced_and_unpublished_folders_are_listed_as_unused(spark, warehouse, tmp_path):
     table, first = FACT_DAILY_ATTENDANCE, day("2026-05-01")
     store(warehouse, table, "attendance_date", [(first,), ("2026-05-02",)])
     store(warehouse, PUNCH_RAW, "batch_id", [("a/b c%",)])
     store(warehouse, HOLIDAY, "holiday_date", [(first,)])
+    (tmp_path / "alias").symlink_to(tmp_path / "warehouse")
     assert warehouse.unused_folders() == []
+    assert Warehouse(spark, str(tmp_path / "alias")).unused_folders() == []
 
     replaced = warehouse.folders(table, [first])
     warehouse.replace_partitions(table, warehouse.read(table, [first]), [first])
@@ -108,6 +112,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored)
 
 
+def test_a_block_discards_only_its_own_intermediate_results(spark):
+    earlier = materialize(spark.range(3))
+    with discarding_intermediates():
+        (path,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
+        assert Path(urlparse(path).path).exists()
+    assert not Path(urlparse(path).path).exists()
+    assert earlier.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
