@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.columns import array_literal
 from rollbook.functions.dates import minutes_between, seconds_of_day, within_days
 
+# The statuses of a user's day.
 PRESENT, LATE, HALF_DAY, ABSENT = "present", "late", "half-day", "absent"
 
 

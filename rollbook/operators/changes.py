@@ -20,7 +20,9 @@ from rollbook.functions.text import json_image
 from rollbook.operators.ordered import previous, with_running
 from rollbook.sources.scratch import materialize
 
+# The operations in feeds and in the row audit.
 INSERT, UPDATE, DELETE = "I", "U", "D"
+
 CHANGE_ORDER = ("changed_at", "change_id")
 
 

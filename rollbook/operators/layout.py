@@ -12,6 +12,7 @@ from rollbook.functions.columns import ColumnOrName
 from rollbook.functions.numbers import percent, whole_quotient
 from rollbook.operators.ordered import row_number, with_running
 
+# The upkeep that a partition needs, from least to most.
 OK, REORGANIZE, REBUILD = "OK", "REORGANIZE", "REBUILD"
 
 

@@ -22,6 +22,9 @@ from rollbook.functions.columns import ColumnOrName, as_column
 from rollbook.operators.skew import sample_slices
 from rollbook.sources.scratch import materialize
 
+# A table without keys is one hot group, and is cut at least this often however small it is.
+_SLICES_WITHOUT_KEYS = 8
+
 _SLICE = "_slice"
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -167,8 +170,7 @@ class OrderedGroups:
         The table is read more than once, so materialize it first if it is costly.
         """
         place = _tuple_of([*keys, *order])
-        # A table without keys is one hot group, however small it is.
-        cuts = _find_cuts(table, _tuple_of(keys), place, min_slice_rows=None if keys else 1)
+        cuts = _find_cuts(table, _tuple_of(keys), place, 1 if keys else _SLICES_WITHOUT_KEYS)
         return cls(cuts.with_slice(table, place) if cuts else table, keys, order, cuts)
 
     def apart(self) -> list[OrderedGroups]:
@@ -218,10 +220,10 @@ class OrderedGroups:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """Where hot keys are cut: a sorted constant array of ``count`` key and order values."""
+    """Where hot keys are cut: key and order values in ascending order, each as a JSON object."""
 
-    places: Column
-    count: int
+    places: Sequence[str]
+    place_type: DataType
     is_hot: Column
 
     def with_slice(self, table: DataFrame, place: Column) -> DataFrame:
@@ -231,38 +233,35 @@ class _Cuts:
         )
         # A binary search with one projection per step, which keeps it in generated code. Filter on
         # ``is_hot``, never on the slice: pushing that filter down would inline every step.
-        for step in (2**power for power in reversed(range(self.count.bit_length()))):
-            is_passed = F.get(self.places, F.col(_SLICE) + (step - 1)) <= F.col("_sought")
+        for level in reversed(range(len(self.places).bit_length())):
+            step = 2**level
+            midpoints = ",".join(self.places[step - 1 :: 2 * step])
+            constant = F.from_json(F.lit(f"[{midpoints}]"), ArrayType(self.place_type))
+            is_passed = F.get(constant, F.shiftright(_SLICE, level + 1)) <= F.col("_sought")
             rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.when(is_passed, step).otherwise(0))
         return rows.drop("_sought")
 
 
-def _find_cuts(
-    table: DataFrame, group: Column, place: Column, min_slice_rows: int | None
-) -> _Cuts | None:
+def _find_cuts(table: DataFrame, group: Column, place: Column, min_slices: int) -> _Cuts | None:
     """Pick evenly spaced rows from the sample of each key; small keys have none to give."""
     group_hash = F.xxhash64(group)
     places = table.select(group_hash.alias("group_hash"), place.alias("place"))
-    sample = sample_slices(places, min_slice_rows)
+    sample = sample_slices(places, min_slices)
     if sample is None:
         return None
     in_order = F.sort_array(F.collect_list("place"))
     spaced = F.filter(in_order, lambda _, index: (index > 0) & (index % sample.rows_per_slice == 0))
-    cuts = (
+    all_places = F.sort_array(F.flatten(F.collect_list("places")))
+    hot_hashes, cut_places = (
         sample.rows.groupBy("group_hash")
         .agg(spaced.alias("places"))
-        .select("group_hash", F.explode("places").alias("place"))
-        .select("group_hash", F.to_json("place").alias("place"))
-        .collect()
+        .where(F.size("places") > 0)
+        .agg(F.collect_list("group_hash"), F.transform(all_places, lambda cut: F.to_json(cut)))
+        .first()
     )
-    if not cuts:
+    if not hot_hashes:
         return None
-    as_json = F.lit("[" + ",".join(cut.place for cut in cuts) + "]")
-    return _Cuts(
-        places=F.sort_array(F.from_json(as_json, ArrayType(places.schema["place"].dataType))),
-        count=len(cuts),
-        is_hot=group_hash.isin({cut.group_hash for cut in cuts}),
-    )
+    return _Cuts(cut_places, places.schema["place"].dataType, group_hash.isin(hot_hashes))
 
 
 def with_running(

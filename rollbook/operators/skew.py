@@ -35,13 +35,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, int(initial or 0), spark.sparkContext.defaultParallelism)
 
 
-def sample_slices(rows: DataFrame, min_slice_rows: int | None = None) -> SliceSample | None:
-    """Sample about 128 rows per task, or return None if all rows fit into one slice."""
-    spark = rows.sparkSession
-    if min_slice_rows is None:
-        min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    total = rows.count()
-    slice_rows = max(min_slice_rows, math.ceil(total / (_SLICES_PER_TASK * parallelism(spark))))
+def sample_slices(rows: DataFrame, min_slices: int = 1) -> SliceSample | None:
+    """Sample at most about 128 rows per task, or return None if all rows fit into one slice."""
+    spark, total = rows.sparkSession, rows.count()
+    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+    even_share = math.ceil(total / (_SLICES_PER_TASK * parallelism(spark)))
+    slice_rows = min(max(smallest, even_share), math.ceil(total / min_slices))
     if total <= slice_rows:
         return None
     sampled = min(_SAMPLES_PER_SLICE, slice_rows)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import socket
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -76,6 +77,30 @@ def audit_states(
     return _append(warehouse, audit_entries(changes, keys, table_schema, table_name), context)
 
 
+@contextmanager
+def auditing(
+    warehouse: Warehouse, table: Table, context: AuditContext | None = None
+) -> Iterator[None]:
+    """Audit the net effect on a table of whatever jobs the block runs, even if it then fails.
+
+    Only the folders that were replaced or added are compared, so the cost follows the change.
+    """
+    if not table.key:
+        raise ValueError(f"The table {table.name} has no key to audit it by.")
+    before = set(warehouse.folders(table))
+    try:
+        yield
+    finally:
+        after = set(warehouse.folders(table))
+        if after != before:
+            old, new = (
+                warehouse.read_folders(table, list(folders)).select(*table.columns)
+                for folders in (before - after, after - before)
+            )
+            names = table.namespace, table.name
+            audit_states(warehouse, old, new, table.key, *names, context=context)
+
+
 def _append(warehouse: Warehouse, entries: DataFrame, context: AuditContext | None) -> Load:
     context = context or AuditContext.current(warehouse.spark)
     return warehouse.append(ROW_AUDIT, context.stamp(entries))

@@ -21,6 +21,7 @@ from rollbook.sources.scratch import materialize
 from rollbook.sources.values import literal_rows
 from rollbook.sources.warehouse import Load, Warehouse
 
+# The statuses of an invoice.
 OPEN, PARTIAL, OVERDUE, PAID, CANCELLED = "open", "partial", "overdue", "paid", "cancelled"
 
 

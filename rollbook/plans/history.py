@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import timestamp_literal, utc_now
 from rollbook.operators import scd2
-from rollbook.operators.constraints import require_unique
+from rollbook.operators.constraints import ConstraintViolation, require_unique
 from rollbook.operators.timelines import repair_timelines
 from rollbook.operators.updates import unseen_rows
 from rollbook.plans.import_log import Attempt, in_ascending_groups, logged_run, without_completed
@@ -35,27 +35,33 @@ def merge_snapshots(
     warehouse: Warehouse,
     snapshots: DataFrame,
     repair_timeline: bool = True,
+    refuse_conflicts: bool = False,
     batches_per_load: int = BATCHES_PER_LOAD,
 ) -> list[Attempt]:
     """Merge all snapshot batches that the log does not have as merged, in ascending order.
 
-    See ``scd2.merge_batches`` for the rules and for ``repair_timeline``.
+    See ``scd2.merge_batches`` for the rules and for ``repair_timeline``. A student's records that
+    contradict each other go into quarantine, unless ``refuse_conflicts`` makes them an error.
     """
     batches = snapshots.select("batch_no", F.col("batch_no").cast("string").alias("batch_id"))
     pending = without_completed(batches.distinct(), warehouse.read(IMPORT_LOG), MERGE_STUDENTS)
-    return [
-        attempt
-        for batch_numbers in in_ascending_groups(pending, "batch_no", batches_per_load)
-        for attempt in _merge_together(warehouse, snapshots, batch_numbers, repair_timeline)
-    ]
+    attempts = []
+    for numbers in in_ascending_groups(pending, "batch_no", batches_per_load):
+        due = snapshots.where(F.col("batch_no").isin(numbers))
+        attempts += _merge_together(warehouse, due, numbers, repair_timeline, refuse_conflicts)
+    return attempts
 
 
 def merge_snapshot_batch(
-    warehouse: Warehouse, snapshots: DataFrame, batch_no: int, repair_timeline: bool = True
+    warehouse: Warehouse,
+    snapshots: DataFrame,
+    batch_no: int,
+    repair_timeline: bool = True,
+    refuse_conflicts: bool = False,
 ) -> list[Attempt]:
     """Merge a single batch, unless it has been merged."""
     batch = snapshots.where(F.col("batch_no") == batch_no)
-    return merge_snapshots(warehouse, batch, repair_timeline)
+    return merge_snapshots(warehouse, batch, repair_timeline, refuse_conflicts)
 
 
 def load_initial_history(warehouse: Warehouse, snapshots: DataFrame) -> Load:
@@ -76,15 +82,20 @@ def repair_history(warehouse: Warehouse) -> DataFrame:
 
 
 def _merge_together(
-    warehouse: Warehouse, snapshots: DataFrame, batch_numbers: Sequence[int], repair_timeline: bool
+    warehouse: Warehouse,
+    snapshots: DataFrame,
+    batch_numbers: Sequence[int],
+    repair_timeline: bool,
+    refuse_conflicts: bool,
 ) -> list[Attempt]:
     with logged_run(warehouse, MERGE_STUDENTS, [str(number) for number in batch_numbers]) as run:
-        payloads = snapshots.where(F.col("batch_no").isin(batch_numbers))
-        parsed = materialize(parse_snapshots(payloads))
+        parsed = materialize(parse_snapshots(snapshots))
         stored = warehouse.read(DIM_STUDENT_SCD2)
         merged = scd2.merge_batches(
             stored, valid_records(parsed), STUDENTS, batch_numbers, repair_timeline
         )
+        if refuse_conflicts and (conflict := merged.rejected.first()):
+            raise ConstraintViolation(f"A student has conflicting records: {conflict.asDict()}")
         versions = merged.history.withColumns(
             {
                 "student_sk": F.coalesce("student_sk", warehouse.new_id(DIM_STUDENT_SCD2)),
@@ -109,8 +120,8 @@ def _write_history(warehouse: Warehouse, versions: DataFrame) -> Load:
 
 
 def _write_quarantine(warehouse: Warehouse, rows: DataFrame) -> Load:
-    listed = warehouse.read(SNAPSHOT_QUARANTINE)
-    return warehouse.write(SNAPSHOT_QUARANTINE, unseen_rows(rows, listed, SNAPSHOT_QUARANTINE.key))
+    unlisted = unseen_rows(rows, warehouse.read(SNAPSHOT_QUARANTINE), SNAPSHOT_QUARANTINE.key)
+    return warehouse.write(SNAPSHOT_QUARANTINE, unlisted)
 
 
 def _unusable(parsed: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from rollbook.schemas import IMPORT_LOG
 from rollbook.sources.values import literal_rows
 from rollbook.sources.warehouse import Load, Warehouse
 
+# The statuses of an attempt.
 RUNNING, COMPLETED, SKIPPED, FAILED = "RUNNING", "COMPLETED", "SKIPPED_IDEMPOTENT", "FAILED"
 
 

@@ -39,9 +39,11 @@ from rollbook.schemas import (
 from rollbook.sources.scratch import materialize
 from rollbook.sources.warehouse import Folder, Load, Warehouse
 
+# The names of these jobs in the import log.
 IMPORT_ATTENDANCE = "IMPORT_ATTENDANCE"
 RECOVER_PUNCHES = "RECOVER_PUNCHES"
 
+# A longer backlog is published in several steps, which also bounds the lists of batch ids.
 BATCHES_PER_LOAD = 500
 
 

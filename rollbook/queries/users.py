@@ -126,11 +126,8 @@ DELETED_USER_IMAGES_SQL = f"{AUDIT_STATE_DIFF_SQL} AND op = 'D'"
 def audit_status_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the invoice statuses, audit what that changed, and return the stored entries."""
     warehouse = trial_warehouse(spark, data_dir)
-    table = FACT_INVOICE
-    before = warehouse.read(table)
-    billing.refresh_invoice_status(warehouse, AS_OF)
-    after = warehouse.read(table)
-    audit.audit_states(warehouse, before, after, table.key, table.namespace, table.name)
+    with audit.auditing(warehouse, FACT_INVOICE):
+        billing.refresh_invoice_status(warehouse, AS_OF)
     return warehouse.read(ROW_AUDIT).select(*_ENTRY_COLUMNS)
 
 

@@ -24,6 +24,7 @@ class Table:
         defaults: Values for other columns that written rows lack; the rest become null.
         partition_by: The column whose values get a folder each.
         partition_value: SQL that derives ``partition_by`` if it is not one of ``columns``.
+        is_sparse: Its rows are the few that a filter leaves of many, so writes gather them.
     """
 
     name: str
@@ -36,6 +37,7 @@ class Table:
     defaults: Mapping[str, object] = field(default_factory=dict)
     partition_by: str | None = None
     partition_value: str | None = None
+    is_sparse: bool = False
 
     @property
     def ddl(self) -> str:
@@ -201,6 +203,7 @@ LINE_QUARANTINE = Table(
     },
     namespace="dq",
     stamps=("quarantined_at",),
+    is_sparse=True,
 )
 
 PUNCH_QUARANTINE = Table(
@@ -209,6 +212,7 @@ PUNCH_QUARANTINE = Table(
     namespace="dq",
     key=("stg_id",),
     stamps=("quarantined_at",),
+    is_sparse=True,
 )
 
 # The columns that make two punches the same event.
@@ -333,6 +337,7 @@ SNAPSHOT_QUARANTINE = Table(
     namespace="dq",
     key=("payload_id", "position"),
     stamps=("quarantined_at",),
+    is_sparse=True,
 )
 
 IMPORT_LOG = Table(

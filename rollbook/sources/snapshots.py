@@ -5,7 +5,7 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import parse_date
@@ -17,6 +17,15 @@ VALID, INVALID, BAD_PAYLOAD = "valid", "invalid", "bad_payload"
 _REQUIRED = [name for name in STUDENT_RECORD if name != "section"]
 
 
+def read_snapshot_files(spark: SparkSession, path: str, batch_no: int) -> DataFrame:
+    """A batch of snapshots from JSON files; each file is one payload."""
+    return spark.read.text(path, wholetext=True).select(
+        F.xxhash64("_metadata.file_path", F.lit(batch_no)).alias("payload_id"),
+        F.lit(batch_no).alias("batch_no"),
+        F.col("value").alias("payload"),
+    )
+
+
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """One typed row per record, with its ``payload_id``, ``position``, ``batch_no``, ``outcome``.
 

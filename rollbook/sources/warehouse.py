@@ -187,7 +187,7 @@ class Warehouse:
         """
         partition = [table.partition_by] if table.partition_by else []
         rows = with_partition_column(table, rows)
-        if partition and not rows_per_file:
+        if (partition or table.is_sparse) and not rows_per_file:
             rows = rows.hint("rebalance", *partition)
         derived = partition if table.partition_value else []
         rows = rows.select(*self._stored_columns(table, rows), *derived)
@@ -246,15 +246,13 @@ class Warehouse:
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Sequence) -> Load:
         """Publish ``rows`` as the given partitions; one that gets no rows becomes empty."""
-        replaced = self.folders(table, partitions)
+        replaced, carried_over = self.folders(table, partitions), []
         if mixed := [folder for folder in replaced if folder.partition is None]:
             # Adopted files without partition folders hold other partitions' rows too.
-            others = self.read_folders(table, mixed)
-            others = others.where(~F.col(table.partition_by).isin(list(partitions)))
-            rows = rows.select(*self._stored_columns(table, rows))
-            rows = rows.unionByName(others.select(*table.columns))
+            is_other = ~F.col(table.partition_by).isin(list(partitions))
+            carried_over.append(self.write(table, self.read_folders(table, mixed).where(is_other)))
         load = self.write(table, rows, replaces=replaced)
-        self.publish(load)
+        self.publish(*carried_over, load)
         return load
 
     def _scan(

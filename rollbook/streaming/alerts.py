@@ -45,6 +45,7 @@ def _with_neighbours(days: Iterable[date], step: int) -> list[date]:
 def _apply(warehouse: Warehouse, increment: Increment) -> None:
     punches = increment.rows
     per_day = punches.groupBy(F.to_date("punch_at")).agg(F.max("punch_at").alias("latest"))
+    # One time per day is enough to know both the days touched and the new clock.
     times = [row.latest for row in per_day.collect()]
     if not times:
         return

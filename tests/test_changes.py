@@ -80,6 +80,17 @@ def test_applying_the_audit_to_the_old_state_gives_the_new(warehouse):
     assert bag(warehouse.read(ROW_AUDIT), "op") == {("U",): 3, ("D",): 1, ("I",): 1}
 
 
+def test_whatever_a_block_publishes_is_audited_even_if_it_then_fails(warehouse, feed):
+    with audit.auditing(warehouse, DIM_USER):
+        store(warehouse, DIM_USER, "user_id", [(20,)])
+    with pytest.raises(OSError), audit.auditing(warehouse, DIM_USER):
+        users.upsert_users(warehouse, feed)
+        raise OSError
+    entries = listed(warehouse.read(ROW_AUDIT), "pk_json op")
+    found = sorted((json.loads(key)["user_id"], op) for key, op in entries)
+    assert found == [(1, "U"), (2, "D"), (9, "I"), (20, "I")]
+
+
 def test_unchanged_rows_are_audited_only_on_request():
     rows = frame("id int, at timestamp_ntz, fee decimal(9,2)", [(1, "2026-05-01 09:00", "1.50")])
     assert diff_states(rows, rows, ["id"]).count() == 0

@@ -24,6 +24,7 @@ from rollbook.schemas import (
     Dimension,
 )
 from rollbook.sources.extract import Extract
+from rollbook.sources.snapshots import read_snapshot_files
 from tests.helpers import bag, day, failing_publish, frame, listed, part_of, reopen, store
 
 RECORD = " ".join(STUDENT_RECORD)
@@ -204,6 +205,19 @@ def test_a_restart_applies_no_batch_twice_and_shows_none_in_part(warehouse):
     assert listed(completed, "rows_affected") == [(1,), (0,), (1,), (0,)]
 
 
+def test_json_files_are_merged_and_conflicts_can_be_refused(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number, payload in listed(snapshots([FIRST], [MOVE]), "payload_id payload"):
+        (inbox / f"{number}.json").write_text(json.dumps(json.loads(payload), indent=2))
+
+    both = read_snapshot_files(spark, str(inbox), 1)
+    with pytest.raises(ConstraintViolation, match="competing_changes"):
+        history.merge_snapshots(warehouse, both, refuse_conflicts=True)
+    history.merge_snapshots(warehouse, read_snapshot_files(spark, str(inbox / "1.json"), 1))
+    assert timeline_of(warehouse) == [(1, "A", date.max, True)]
+
+
 def test_a_history_with_two_current_rows_is_not_published(warehouse):
     broken = [("S2", "Bo", "BTC", "A", "2026-01-01", date.max, True, n) for n in (1, 2)]
     store(warehouse, DIM_STUDENT_SCD2, VERSION, broken)
