@@ -48,13 +48,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a small file appear whole. Raises ``FileExistsError`` if the name is taken."""
     system, location = _open(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):

@@ -39,6 +39,14 @@ def new_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """A new folder inside the shared one that lasts until the application ends."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    if (made_in_block := _made_in_block.get()) is not None:
+        made_in_block.append(folder)
+    return folder.path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table in the shared folder, and read that table.
 
@@ -46,12 +54,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     pruning, cheap counts and a true size for choosing joins. The table lasts until the
     application ends.
     """
-    spark = rows.sparkSession
-    folder = files.TemporaryFolder(spark, shared_folder(spark))
-    if (made_in_block := _made_in_block.get()) is not None:
-        made_in_block.append(folder)
-    rows.write.parquet(f"{folder.path}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    path = f"{temporary_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -224,7 +224,7 @@ class Warehouse:
             }
             path = f"{self.root}/_published/{listing['version']:012d}.json"
             try:
-                files.create_text(self.spark, path, json.dumps(listing))
+                files.create(self.spark, path, json.dumps(listing).encode())
             except FileExistsError as error:
                 raise ConcurrentWriteError(f"{self.root} was changed by another job.") from error
             self._listing = listing
