@@ -148,8 +148,8 @@ def _character_kinds() -> np.ndarray:
     characters = np.arange(0x3002, dtype=np.uint32).view("U1")
     kinds = np.full(len(characters), _OTHER, np.uint8)
     kinds[ord("!") : ord("~") + 1] = _SIGN
-    # Latin, Greek and Cyrillic letters, on which all versions of Unicode in use agree.
-    kinds[:0x500][np.char.isalpha(characters[:0x500])] = _LETTER
+    # Latin, Greek and Cyrillic letters that stay letters in lower case, which a dotted I does not.
+    kinds[[point for point in range(0x500) if chr(point).lower().isalpha()]] = _LETTER
     kinds[np.char.isspace(characters)] = _WIDE_SPACE
     kinds[list(b" \t\n\r")] = _SPACE
     return kinds
