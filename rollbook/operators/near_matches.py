@@ -3,6 +3,7 @@
 Two texts differ by one replaced character if they are equal once the same position is removed
 from both, and by one inserted character if removing a position from the longer gives the shorter.
 The known texts are summarized per such pattern, so each pattern of a probe meets at most one row.
+Patterns are made only for texts whose length is within one of some length on the other side.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import or_zero
+from rollbook.operators.joins import lookup
+from rollbook.sources.scratch import materialize
 
 # Kinds of pattern. Replacements use the position, counted from 1, as their kind.
 _WHOLE, _SHORTENED = 0, -1
@@ -24,17 +27,22 @@ def deletions(text: Column) -> Column:
     )
 
 
-def _pattern(kind: Column | int, text: Column) -> Column:
-    return F.struct(F.lit(kind).alias("kind"), text.alias("rest"))
+def _near_in_length(texts: DataFrame, others: DataFrame) -> DataFrame:
+    length = F.length("text")
+    near = others.select(F.explode(F.sequence(length - 1, length + 1)).alias("length")).distinct()
+    return lookup(texts.withColumn("length", length), materialize(near), "length", "inner")
 
 
-def _patterns(text: Column, whole_kinds: list[int], shortened_kind: int) -> Column:
-    shorter = deletions(text)
-    return F.concat(
-        F.array(*[_pattern(kind, text) for kind in whole_kinds]),
-        F.transform(F.array_distinct(shorter), lambda rest: _pattern(shortened_kind, rest)),
-        F.transform(shorter, lambda rest, index: _pattern(index + 1, rest)),
-    )
+def _patterns(texts: DataFrame, whole_kinds: list[int], shortened_kind: int) -> DataFrame:
+    """Each text with the ``kind`` and ``rest`` of each of its patterns, made one at a time."""
+    text, at = F.col("text"), F.col("at")
+    # Dropping any letter of a run gives the same text, so only its first counts as shortened.
+    starts_run = (at == 1) | (F.substr(text, at, F.lit(1)) != F.substr(text, at - 1, F.lit(1)))
+    kinds = F.when(at == 0, F.lit(whole_kinds)).when(starts_run, F.array(at, F.lit(shortened_kind)))
+    rest = F.when(at == 0, text).otherwise(F.overlay(text, F.lit(""), at, 1))
+    positions = texts.withColumn("at", F.explode(F.sequence(F.lit(0), "length")))
+    kind = F.explode(kinds.otherwise(F.array(at)))
+    return positions.select("*", kind.alias("kind"), rest.alias("rest"))
 
 
 def nearest_within_one_edit(probes: DataFrame, known: DataFrame) -> DataFrame:
@@ -45,19 +53,17 @@ def nearest_within_one_edit(probes: DataFrame, known: DataFrame) -> DataFrame:
     smallest id.
     """
     text = F.col("text")
+    probes = materialize(probes.select(text).distinct())
     index = (
-        known.select("id", F.inline(_patterns(text, [_WHOLE], _SHORTENED)))
+        _patterns(_near_in_length(known.select("id", text), probes), [_WHOLE], _SHORTENED)
         .groupBy("kind", "rest")
         .agg(F.count("*").alias("rows"), F.min("id").alias("id"))
     )
-    patterns = F.inline(_patterns(text, [_WHOLE, _SHORTENED], _WHOLE))
     is_equal = (F.col("kind") == _WHOLE) & (F.col("rest") == text)
     equal_rows = or_zero(F.sum(F.when(is_equal, F.col("rows"))))
     equal_id = F.min(F.when(is_equal, F.col("id")))
     return (
-        probes.select(text)
-        .distinct()
-        .select(text, patterns)
+        _patterns(_near_in_length(probes, known), [_WHOLE, _SHORTENED], _WHOLE)
         .join(index, ["kind", "rest"])
         .groupBy(text)
         .agg(

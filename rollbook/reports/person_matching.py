@@ -1,62 +1,71 @@
 """Scoring user records that probably describe one person.
 
 Names are compared without case, accents, punctuation or word order, and every name that a user
-has had in the student history counts. Records become candidates by sharing a *block*: a name up
-to one typing error, a contact detail, or a name together with a contact detail or program. Each
-record is linked to the earliest record of its block rather than to all of them, so a very common
-name costs as many links as it has records, and the narrower blocks find the true pairs inside it.
+has had in the student history counts. A score depends only on two names and on which details are
+shared. So users are not compared; *circles* are: all who have one name and agree in some details.
+Every pair of circles that could match is scored. Each member of a circle is then linked to the
+earliest member of each circle that it matches, its own included. A name that a third of all users
+have thus costs one link per user, and any two users who match still end up in one group.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import strip_accents
-from rollbook.operators.components import links_to_smallest
+from rollbook.operators.components import connected_components
 from rollbook.operators.joins import lookup
 from rollbook.operators.near_matches import deletions
-from rollbook.operators.ordered import number_rows
 from rollbook.reports.people import clean_email, clean_phone
 from rollbook.sources.scratch import materialize
 
 # How strongly each kind of agreement, taken alone, suggests one person.
 _NAME_WEIGHT = 0.7
 _DETAIL_WEIGHTS = {"email": 0.45, "phone": 0.4, "program": 0.05}
+_CONTACTS = ("email", "phone")
 # Names of unrelated people reach this similarity just by sharing one of two words.
 _CHANCE_SIMILARITY = 0.6
+# Without a shared contact, names that are more edits apart than this are different names.
+_MOST_TYPOS = 2
+# Similarities and scores are rounded, which can lift a pair over the threshold.
+_ROUNDING_SLACK = 0.001
+
 
+def match_people(
+    users: DataFrame, history: DataFrame, min_score: float = 0.5, placeholder_names: int = 20
+) -> DataFrame:
+    """Links ``user_a < user_b`` with their evidence, a ``score`` from 0 to 1, and their group.
 
-def match_people(users: DataFrame, history: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """Pairs ``user_a < user_b`` with their evidence and a ``score`` between 0 and 1.
+    Users have the same ``group_id``, their smallest id, exactly if a chain of pairs with at least
+    ``min_score`` connects them. Each user's best match is among the links.
 
     Nearly equal names reach the default score alone. A shared email or phone alone does not, since
-    families share phones and offices enter placeholder addresses.
+    families share them. One that is entered with more than ``placeholder_names`` different names
+    is a placeholder and says nothing.
     """
-    named = materialize(_records(users, history))
-    records = materialize(number_rows(named, ["user_id", "name"], "record"))
-    blocks = materialize(records.select("record", _blocks().alias("block")))
-    links = materialize(links_to_smallest(blocks, "block", "record").distinct())
-
-    details = records.select("record", F.struct(*named.columns))
-    pairs = lookup(links, details.toDF("smallest", "a"), "smallest").join(
-        details.toDF("record", "b"), "record"
-    )
-    agreements = [
-        F.coalesce(F.max(F.col("a")[name] == F.col("b")[name]), F.lit(False)).alias(f"same_{name}")
-        for name in _DETAIL_WEIGHTS
-    ]
-    similarity = _similarity(F.col("a.name"), F.col("b.name"))
-    return (
-        pairs.where(F.col("a.user_id") != F.col("b.user_id"))
-        .groupBy(F.col("a.user_id").alias("user_a"), F.col("b.user_id").alias("user_b"))
-        .agg(F.round(F.max(similarity), 4).alias("name_similarity"), *agreements)
-        .withColumn("score", F.round(_score(), 4))
-        .where(F.col("score") >= min_score)
+    if min_score <= _DETAIL_WEIGHTS["program"]:
+        raise ValueError(f"A score of {min_score} would match everyone in a program.")
+    members = materialize(_circle_members(_records(users, history, placeholder_names)))
+    circles = materialize(members.groupBy("circle").agg(F.min("user_id").alias("earliest")))
+    matching = materialize(_scored_pairs(circles, min_score).where(_score() >= min_score))
+
+    evidence = ["name_similarity", *(f"same_{name}" for name in _DETAIL_WEIGHTS)]
+    ends = "user_id", "earliest"
+    links = materialize(
+        lookup(members, matching, "circle", "inner")
+        .where(F.col("user_id") != F.col("earliest"))
+        .groupBy(F.least(*ends).alias("user_a"), F.greatest(*ends).alias("user_b"))
+        .agg(*(F.max(name).alias(name) for name in evidence))
+        .withColumn("score", _score())
     )
+    groups = connected_components(links, "user_a", "user_b").toDF("user_a", "group_id")
+    return lookup(links, groups, "user_a")
 
 
-def _records(users: DataFrame, history: DataFrame) -> DataFrame:
+def _records(users: DataFrame, history: DataFrame, placeholder_names: int) -> DataFrame:
     """One row per user and distinct name, as an array of words, with their cleaned details."""
     people = users.select(
         "user_id",
@@ -68,7 +77,13 @@ def _records(users: DataFrame, history: DataFrame) -> DataFrame:
     )
     former = history.select("student_sk", "external_ref", _words("full_name").alias("name"))
     aliases = lookup(former, people.drop("name"), "external_ref", "inner").drop("student_sk")
-    return people.unionByName(aliases).drop("external_ref").distinct()
+    records = entered = materialize(people.unionByName(aliases).drop("external_ref").distinct())
+    for contact in _CONTACTS:
+        names = entered.groupBy(contact).agg(F.count_distinct("name").alias("names"))
+        marked = lookup(records, names.where(F.col("names") > placeholder_names), contact)
+        personal = F.when(F.col("names").isNull(), F.col(contact))
+        records = marked.withColumn(contact, personal).drop("names")
+    return records
 
 
 def _words(name: str) -> Column:
@@ -76,39 +91,73 @@ def _words(name: str) -> Column:
     return F.array_distinct(letters)
 
 
-def _blocks() -> Column:
-    """A generator of a record's block keys."""
-    name = F.col("name")
+def _circle_members(records: DataFrame) -> DataFrame:
+    """Each record in one ``circle`` per choice of its details: its name and what is ``shared``."""
+    details = list(_DETAIL_WEIGHTS)
+    choices = [
+        F.struct(*(F.when(F.lit(name in chosen), F.col(name)).alias(name) for name in details))
+        for size in range(len(details) + 1)
+        for chosen in combinations(details, size)
+    ]
+    each = records.withColumn("shared", F.explode(F.array_distinct(F.array(*choices))))
+    return each.select("user_id", F.struct("name", "shared").alias("circle"))
+
+
+def _scored_pairs(circles: DataFrame, min_score: float) -> DataFrame:
+    """Each ``circle`` with the ``earliest`` user of each one it could match, and the evidence."""
+    circles = circles.select("circle.*", "earliest")
+    others = circles.withColumnRenamed("name", "other")
+    has_contact = F.coalesce(*(F.col("shared")[name] for name in _CONTACTS)).isNotNull()
+    # A contact that is no placeholder has only a few names, so all of them are compared.
+    with_contact = circles.where(has_contact).drop("earliest")
+    by_contact = with_contact.join(others.where(has_contact), "shared")
+    by_spelling = (
+        circles.where(~has_contact)
+        .drop("earliest")
+        .join(_alike_names(circles.select("name").distinct(), min_score), "name")
+        .join(others.where(~has_contact), ["other", "shared"])
+    )
+    name, other = F.col("name"), F.col("other")
+    letters = F.greatest(F.length(F.concat_ws(" ", name)), F.length(F.concat_ws(" ", other)))
+    similarity = F.round(F.coalesce(1 - F.try_divide("edits", letters), F.lit(0.0)), 4)
+    return (
+        by_contact.unionByName(by_spelling)
+        .withColumn("edits", _edits(name, other))
+        .where(has_contact | (F.col("edits") <= _MOST_TYPOS))
+        .select(
+            F.struct("name", "shared").alias("circle"),
+            "earliest",
+            similarity.alias("name_similarity"),
+            *(F.col("shared")[one].isNotNull().alias(f"same_{one}") for one in _DETAIL_WEIGHTS),
+        )
+    )
+
 
-    def misspellings(word: Column) -> Column:
-        others = F.array_remove(name, word)
-        return F.transform(deletions(word), lambda cut: F.sort_array(F.array_append(others, cut)))
+def _alike_names(names: DataFrame, min_score: float) -> DataFrame:
+    """Each ``name`` with every ``other`` that could match it without a contact, itself included.
 
-    variants = F.array_append(F.flatten(F.transform(name, misspellings)), F.sort_array(name))
-    spellings = F.array_distinct(F.transform(variants, lambda words: F.xxhash64(words)))
+    Texts that are k edits apart become equal when at most k letters are dropped from each.
+    """
+    needed = (1 - (1 - min_score) / (1 - _DETAIL_WEIGHTS["program"])) / _NAME_WEIGHT
+    edit_share = (1 - needed) * (1 - _CHANCE_SIMILARITY) + _ROUNDING_SLACK
+    typos, text = F.length(F.concat_ws(" ", "name")) * edit_share, F.col("spelling")
+    spellings = names.withColumn("spelling", F.explode(F.array(*_orders(F.col("name"))))).distinct()
+    for dropped in range(1, _MOST_TYPOS + 1):
+        shorter = F.when(typos >= dropped, deletions(text)).otherwise(F.array())
+        spellings = spellings.withColumn("spelling", F.explode(F.array_append(shorter, text)))
+    blocks = spellings.select("name", F.xxhash64(text)).distinct()
+    pairs = blocks.toDF("name", "block").join(blocks.toDF("other", "block"), "block")
+    return pairs.select("name", "other").distinct()
 
-    def narrowed(keys: Column, detail: str) -> Column:
-        combined = F.transform(keys, lambda key: F.xxhash64(key, F.lit(detail), detail))
-        return F.when(F.col(detail).isNotNull(), combined).otherwise(F.array())
 
-    # With a shared contact detail, one common word or none at all is enough to be compared.
-    words_or_none = F.array_append(name, "")
-    return F.explode(
-        F.concat(
-            spellings,
-            narrowed(F.array(F.sort_array(name)), "program"),
-            narrowed(words_or_none, "email"),
-            narrowed(words_or_none, "phone"),
-        )
-    )
+def _orders(name: Column) -> list[Column]:
+    """The name as written, with its words reversed, and with them sorted."""
+    return [F.concat_ws(" ", words) for words in (name, F.reverse(name), F.sort_array(name))]
 
 
-def _similarity(one: Column, other: Column) -> Column:
-    """The share of letters that need no edit, in whichever word order fits best."""
-    orders = [(one, other), (one, F.reverse(other)), (F.sort_array(one), F.sort_array(other))]
-    edits = F.least(*[F.levenshtein(F.concat_ws(" ", a), F.concat_ws(" ", b)) for a, b in orders])
-    letters = F.greatest(F.length(F.concat_ws(" ", one)), F.length(F.concat_ws(" ", other)))
-    return F.coalesce(1 - F.try_divide(edits, letters), F.lit(0.0))
+def _edits(one: Column, other: Column) -> Column:
+    """The edit distance of two names, in whichever word orders fit best."""
+    return F.least(*(F.levenshtein(a, b) for a in _orders(one) for b in _orders(other)))
 
 
 def _score() -> Column:
@@ -117,4 +166,4 @@ def _score() -> Column:
     doubt = 1 - _NAME_WEIGHT * F.greatest(above_chance, F.lit(0))
     for name, weight in _DETAIL_WEIGHTS.items():
         doubt = doubt * (1 - weight * F.col(f"same_{name}").cast("int"))
-    return 1 - doubt
+    return F.round(1 - doubt, 4)

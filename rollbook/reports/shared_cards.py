@@ -4,12 +4,13 @@ Time at each reader is cut into overlapping *spots*, so that two INs within the
 share one. At a quiet spot, the few users present are simply compared. A crowded spot, at the main
 gate or a reader whose clock is stuck, would give a number of pairs that grows with the square of
 the crowd, nearly all of which never meet again. There, users are compared only if they also share
-a spot on a second day. No qualifying pair is lost by this; see ``_meetings_with_crowds``.
+a spot on a second day, which makes a *route*, and on a busy route only if they share a third spot.
+No qualifying pair is lost by this; see ``_meetings_with_crowds``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import SECONDS_PER_DAY, seconds_of_day
@@ -38,7 +39,7 @@ def pairs_punching_together(
         compared = _side(spots, "a").join(_side(spots, "b"), _SPOT)
         meetings = _meetings(compared.where(F.col("a") < F.col("b")), gap_seconds)
     else:
-        meetings = _meetings_with_crowds(spots, crowded, gap_seconds, min_days)
+        meetings = _meetings_with_crowds(spots, crowded, gap_seconds, min_days, crowd)
     pairs = _days_together(meetings).where(F.col("days_together") >= min_days)
     return pairs.withColumnsRenamed({"a": "user_a", "b": "user_b"})
 
@@ -90,24 +91,34 @@ def _days_together(meetings: DataFrame) -> DataFrame:
 
 
 def _meetings_with_crowds(
-    spots: DataFrame, crowded: DataFrame, gap_seconds: int, min_days: int
+    spots: DataFrame, crowded: DataFrame, gap_seconds: int, min_days: int, crowd: int
 ) -> DataFrame:
     """All meetings of every pair that could qualify.
 
-    Days are dealt into ``classes``. A qualifying pair either has ``min_days - classes`` meetings
-    outside crowds, or more than ``classes`` inside them, two of which then fall into one class.
+    Days are dealt into ``classes``. A pair with more than ``classes`` meetings in crowds has two in
+    one class, and a pair with more than twice as many has three. So a qualifying pair shares a
+    quiet route, or three spots, or has all its other meetings outside crowds.
     """
-    classes = max(min_days - 2, 1)
+    classes = max((min_days - 1) // 2, 1)
     spots = materialize(_mark_crowds(spots, crowded))
     inside, outside = spots.where("in_crowd"), spots.where(~F.col("in_crowd"))
 
-    compared = _side(outside, "a").join(_side(spots, "b"), _SPOT)
+    def placed(side: DataFrame) -> DataFrame:
+        return side.withColumn("place", F.struct(*_SPOT)).drop(*_SPOT)
+
+    compared = lookup(placed(_side(spots, "b")), placed(_side(outside, "a")), "place", "inner")
     once = (F.col("a") < F.col("b")) | F.col("b_in_crowd")
     direct = _meetings(compared.where(once), gap_seconds)
-    often_direct = _days_together(direct).where(F.col("days_together") >= min_days - classes)
-    candidates = materialize(
-        _sharing_two_spots(inside, classes).union(often_direct.select("a", "b")).distinct()
+
+    on_routes, on_busy_routes = crowd_candidates(inside, classes, crowd, extend=min_days > 2)
+    outside_days, days = _days_together(direct), F.col("days_together")
+    despite_busy_routes = (
+        outside_days.where(days >= min_days - 2 * classes)
+        .join(on_busy_routes.toDF("a"), "a", "left_semi")
+        .join(on_busy_routes.toDF("b"), "b", "left_semi")
     )
+    often_outside = outside_days.where(days >= min_days - classes).unionByName(despite_busy_routes)
+    candidates = materialize(on_routes.union(often_outside.select("a", "b")).distinct())
     in_crowds = _meetings(_at_common_spots(candidates, inside), gap_seconds)
     return in_crowds.union(direct.join(candidates, ["a", "b"], "left_semi"))
 
@@ -139,14 +150,43 @@ def _mark_crowds(spots: DataFrame, crowded: DataFrame) -> DataFrame:
     return marked.select(*spots.columns, (is_crowded & F.col("spots").isNull()).alias("in_crowd"))
 
 
-def _sharing_two_spots(spots: DataFrame, classes: int) -> DataFrame:
-    """Pairs ``a < b`` that share a spot on each of two days of one class."""
+def crowd_candidates(
+    spots: DataFrame, classes: int, crowd: int, extend: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a < b`` that share a quiet route or three spots, and the users of busy routes.
+
+    A route is two spots on days of one class. It is busy if pairing its users would give more rows
+    than extending it by each one's later spots.
+    """
     visits = spots.select("user_id", F.pmod(F.unix_date("day"), F.lit(classes)), "day", "spot")
-    routes = (
-        visits.toDF("user_id", "class", "day", "spot")
-        .join(visits.toDF("user_id", "class", "later_day", "later_spot"), ["user_id", "class"])
-        .where(F.col("day") < F.col("later_day"))
-        .select("user_id", F.xxhash64("spot", "later_spot"))
-    )
-    pairs = routes.toDF("a", "route").join(routes.toDF("b", "route"), "route")
+    visits = visits.toDF("user_id", "class", "day", "route")
+    later = F.rank().over(Window.partitionBy("user_id", "class").orderBy(F.desc("day"))) - 1
+    onward = visits.select("*", later).toDF("user_id", "class", "next_day", "next_spot", "onward")
+
+    def extended(routes: DataFrame) -> DataFrame:
+        steps = routes.select(visits.columns).join(onward, ["user_id", "class"])
+        return materialize(
+            steps.where(F.col("day") < F.col("next_day"))
+            .select("user_id", "class", "next_day", F.xxhash64("route", "next_spot"), "onward")
+            .toDF(*visits.columns, "onward")
+        )
+
+    routes = extended(visits)
+    pairs = F.count("*") * (F.count("*") - 1) / 2
+    busy = routes.groupBy("route").agg(((pairs > F.sum("onward")) & extend).alias("is_busy"))
+    routes = lookup(routes, materialize(busy.where("is_busy")), "route")
+    busy, quiet = routes.where("is_busy"), routes.where(F.col("is_busy").isNull())
+    final = quiet.select("user_id", "route").union(extended(busy).select("user_id", "route"))
+    return _pairs_on(final, crowd), materialize(busy.select("user_id").distinct())
+
+
+def _pairs_on(routes: DataFrame, crowd: int) -> DataFrame:
+    """Pairs ``a < b`` of one route. A route of more than ``crowd`` users is split over tasks."""
+    sizes = routes.groupBy("route").count().where(F.col("count") > 1)
+    shared = lookup(routes, materialize(sizes), "route", "inner")
+    parts = F.ceil(F.col("count") / crowd)
+    in_one = shared.select("user_id", "route", F.pmod(F.xxhash64("user_id"), parts))
+    in_all = shared.select("user_id", "route", F.explode(F.sequence(F.lit(0), parts - 1)))
+    keys = ["route", "part"]
+    pairs = in_one.toDF("a", *keys).join(in_all.toDF("b", *keys), keys)
     return pairs.where(F.col("a") < F.col("b")).select("a", "b")

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 import string
+from collections import Counter
 from functools import cache
 
 import pytest
@@ -13,7 +15,7 @@ from rollbook.plans.users import export_directory
 from rollbook.reports.people import contact_clusters
 from rollbook.reports.person_matching import match_people
 from rollbook.schemas import DIM_STUDENT_SCD2, DIM_USER
-from tests.helpers import frame, listed, part_of
+from tests.helpers import bag, frame, listed, part_of
 
 # The people below, with their addresses and numbers, are made up for the tests.
 PERSON = "user_id external_ref full_name email phone program_id"
@@ -41,6 +43,12 @@ def test_near_matches_equal_a_comparison_of_all_pairs():
     assert sorted(listed(found)) == sorted(expected)
 
 
+def test_a_very_long_text_costs_nothing_without_a_partner_of_its_length():
+    probes = frame("text string", [("ab" * 50_000,), ("xy" * 200,)])
+    known = frame("id int, text string", [(1, "ab"), (2, "xy" * 200 + "z")])
+    assert listed(nearest_within_one_edit(probes, known), "id distance") == [(2, 1)]
+
+
 def test_components_of_long_chains_stars_and_random_links(at_any_size):
     generator = random.Random(14)
     edges = list(itertools.pairwise(range(300)))
@@ -107,6 +115,52 @@ def test_former_names_and_shared_details_count_as_evidence():
     assert scores[4, 5] > scores[3, 5]
 
 
+def test_groups_and_best_matches_equal_a_comparison_of_all_pairs():
+    def score(one, other):
+        orders = [
+            [" ".join(order) for order in (words, words[::-1], sorted(words))]
+            for words in (one[2].split(), other[2].split())
+        ]
+        apart = min(itertools.starmap(edits, itertools.product(*orders)))
+        same = [a is not None and a == b for a, b in zip(one[3:], other[3:])]
+        similarity = round(1 - apart / max(len(one[2]), len(other[2])), 4)
+        doubt = 1 - 0.7 * max(0, similarity - 0.6) / 0.4 * (apart <= 2 or any(same[:2]))
+        return 1 - doubt * math.prod(1 - w * s for w, s in zip((0.45, 0.4, 0.05), same))
+
+    def person(n):
+        name = generator.choice(["al ng", "bea lund", "carmen rossi", "dominic van winterberg"])
+        for _ in range(generator.randrange(5)):
+            at = generator.randrange(1, len(name) - 1)
+            name = name[:at] + generator.choice("xyz") + name[at + generator.randrange(2) :]
+        contacts = (generator.choice([None, str(generator.randrange(12))]) for _ in range(2))
+        name = " ".join(name.split()[:: generator.choice([1, -1])])
+        return n, f"C{n}", name, *contacts, generator.randrange(2)
+
+    generator = random.Random(17)
+    people, best, groups = list(map(person, range(90))), Counter(), {}
+    for one, other in itertools.combinations(people, 2):
+        if (value := score(one, other)) >= 0.5:
+            a, b = one[0], other[0]
+            best |= Counter({a: value, b: value})
+            united = groups.get(a, {a}) | groups.get(b, {b})
+            groups |= dict.fromkeys(united, united)
+
+    found_best, found_groups = Counter(), {}
+    tables = part_of(DIM_USER, PERSON, people), part_of(DIM_STUDENT_SCD2, FORMER_NAME, [])
+    for a, b, value, group in listed(match_people(*tables), "user_a user_b score group_id"):
+        assert value == pytest.approx(score(people[a], people[b]), abs=1e-3)
+        found_best |= Counter({a: value, b: value})
+        found_groups |= {a: group, b: group}
+    assert found_groups == {user: min(group) for user, group in groups.items()}
+    assert dict(found_best) == pytest.approx(dict(best), abs=1e-3)
+
+
+def test_a_name_that_a_third_of_all_users_have_costs_a_link_each(as_if_large):
+    people = [(n, f"C{n}", "?" if n % 3 else "Sam Lee", f"{n}@x", None, 1) for n in range(900)]
+    tables = part_of(DIM_USER, PERSON, people), part_of(DIM_STUDENT_SCD2, FORMER_NAME, [])
+    assert bag(match_people(*tables), "group_id") == {(0,): 299}
+
+
 def test_an_export_never_replaces_an_earlier_one(tmp_path):
     users = part_of(DIM_USER, "user_id full_name role email phone", [(7, "A]", " x", None, None)])
     exported = export_directory(users, str(tmp_path / "badges"), "json")

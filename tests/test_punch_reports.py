@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 
 from rollbook.reports import punches
-from rollbook.reports.shared_cards import pairs_punching_together
+from rollbook.reports.shared_cards import crowd_candidates, pairs_punching_together
 from rollbook.schemas import FACT_PUNCH
 from tests.helpers import day, listed, moment, part_of
 
@@ -83,3 +83,15 @@ def test_pairs_equal_a_comparison_of_all_punches(crowd, min_days, at_any_size):
 
     found = pairs_punching_together(table(rows), min_days=min_days, crowd=crowd)
     assert sorted(listed(found)) == sorted(expected)
+
+
+def test_chance_meetings_in_a_crowd_give_few_candidates(spark):
+    users, days, cells = 4000, 10, 55
+    spots = spark.range(users * days).selectExpr(
+        f"id % {users} AS user_id",
+        f"date_from_unix_date(int(id div {users})) AS day",
+        f"xxhash64(id div {users}, pmod(xxhash64(id), {cells})) AS spot",
+    )
+    candidates, _ = crowd_candidates(spots, classes=2, crowd=64)
+    on_two_spots, _ = crowd_candidates(spots, classes=2, crowd=64, extend=False)
+    assert candidates.count() < on_two_spots.count() / 2
