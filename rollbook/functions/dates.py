@@ -7,7 +7,12 @@ here give the same answer in every zone.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
+from functools import reduce
+from heapq import nlargest
+from itertools import batched, chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +23,7 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 _EPOCH = date(1970, 1, 1)
+_MOST_DAY_RANGES = 32
 _DATE_TEXT = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TIMESTAMP_TEXT = _DATE_TEXT + r"[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?"
 _WHOLE_SECONDS_LENGTH = len("yyyy-MM-dd HH:mm:ss")
@@ -46,10 +52,25 @@ def timestamp_literal(moment: date | datetime) -> Column:
 def within_days(moment: ColumnOrName, first: date, last: date) -> Column:
     """Whether a time falls on one of these days, in a form that Parquet scans can apply."""
     moment = as_column(moment)
-    end = last + timedelta(days=1)
+    end = last + timedelta(days=1) if last < date.max else datetime.max
     return (moment >= timestamp_literal(first)) & (moment < timestamp_literal(end))
 
 
+def on_days(moment: ColumnOrName, days: Iterable[date]) -> Column:
+    """Whether a time falls on any of some days, with a range per run of days for scans to apply.
+
+    If there are very many runs, the ranges bridge the shortest gaps between them.
+    """
+    days = sorted(set(days))
+    if not days:
+        return F.lit(False)
+    gaps = [(last, first) for last, first in pairwise(days) if (first - last).days > 1]
+    widest = sorted(nlargest(_MOST_DAY_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [days[0], *chain.from_iterable(widest), days[-1]]
+    ranges = [within_days(moment, first, last) for first, last in batched(edges, 2)]
+    return reduce(or_, ranges) & F.to_date(moment).isin(days)
+
+
 def parse_date(text: ColumnOrName) -> Column:
     """A real date written exactly yyyy-MM-dd, otherwise null."""
     text = as_column(text)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from rollbook.operators.ordered import last_known, next_known, with_running
 from rollbook.operators.skew import fits_broadcast, sample_slices
 
+_FILTER_WORDS = 1 << 19
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, key: str, how: Literal["left", "inner"] = "left"
@@ -43,6 +45,23 @@ def without_keys(facts: DataFrame, excluded: DataFrame, key: str) -> DataFrame:
     return marked.where(F.col("_excluded").isNull()).select(*facts.columns)
 
 
+def possibly_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys occur in ``others``, nulls being equal, and few more. No row is shuffled.
+
+    ``others`` is summarized as a blocked Bloom filter: a table of 64-bit words, in one of which
+    each key sets three bits. Its size is bounded by construction, so it is safe to broadcast. It
+    lets about 2% of the other rows through at four million keys, and more beyond that.
+    """
+    hashed = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
+    word = F.expr(f"pmod(shiftright({hashed}, 18), {_FILTER_WORDS})")
+    places = (f"int(shiftright({hashed}, {shift}) & 63)" for shift in (0, 6, 12))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    typed = others.select(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+    words = typed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def _hot_keys(facts: DataFrame, key: str) -> DataFrame | None:
     """The keys that fill more than one slice, with their number of slices: a few per task."""
     sample = sample_slices(facts.select(key))

@@ -68,10 +68,13 @@ def arrange_in_files(
     Each file gets a consecutive range of ``order``, and only a partition's last file is short.
     Files, not partitions, are spread over the tasks, so one large partition is written by many.
     """
-    file_no = whole_quotient(F.col("_place") - 1, rows_per_file)
-    return (
-        with_running(rows, partition, order, _place=row_number())
-        .repartition(*partition, file_no)
-        .sortWithinPartitions(*partition, "_place")
-        .drop("_place")
-    )
+    placed = with_running(rows, partition, order, _place=row_number())
+    return fill_files(placed, partition, "_place", rows_per_file)
+
+
+def fill_files(
+    rows: DataFrame, partition: Sequence[str], place: str, rows_per_file: int
+) -> DataFrame:
+    """``arrange_in_files`` in one shuffle, for rows that have their ``place`` from 1 already."""
+    file_no = whole_quotient(F.col(place) - 1, rows_per_file)
+    return rows.repartition(*partition, file_no).sortWithinPartitions(*partition, place).drop(place)

@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from rollbook.functions.columns import ColumnOrName, as_column
 from rollbook.operators.skew import sample_slices

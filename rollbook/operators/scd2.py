@@ -52,6 +52,16 @@ class MergeResult:
         accepted = self.rows.where(F.col("action").isin(NEW, CHANGE, LATE))
         return accepted.select(*self.record_columns, "action")
 
+    def added(self, action: str) -> DataFrame:
+        """The versions that came from records with this action, with their ``batch_no``."""
+        return self.rows.where(F.col("action") == action).select(*self.history_columns, "batch_no")
+
+    @property
+    def expired(self) -> DataFrame:
+        """The versions that stopped being current, with the ``batch_no`` of their successor."""
+        expired = self.rows.dropna(subset="expired_in")
+        return expired.select(*self.history_columns, F.col("expired_in").alias("batch_no"))
+
     @property
     def rejected(self) -> DataFrame:
         """The records that were not merged, with their ``reason``."""
@@ -101,7 +111,7 @@ def merge_batches(
     """
     records = records.where(F.col("batch_no").isin(list(batch_numbers)))
     history_columns = list(dict.fromkeys([*history.columns, "row_hash"]))
-    kept = dict.fromkeys([*history_columns, *records.columns, "action"])
+    kept = dict.fromkeys([*history_columns, *records.columns, "action", "expired_in"])
     parts = [
         _merge_in_turn(timelines, sorted(batch_numbers), repair_timeline).select(*kept)
         for timelines in _timelines(history, records, dimension).apart()
@@ -230,6 +240,7 @@ def _merge_in_turn(
     slot = F.struct("effective_from", "batch_no")
     rows = timelines.annotate(timelines.rows, **_stored_state(), _previous_slot=previous(slot))
     rows = rows.withColumn("_shares_date", slot.eqNullSafe(F.col("_previous_slot")))
+    rows = rows.withColumn("expired_in", F.lit(None).cast("int"))
     carried = [name for name in rows.columns if name != "_previous_slot"]
 
     openings, decisions = _deciding_step()
@@ -237,6 +248,7 @@ def _merge_in_turn(
     for batch_no in batch_numbers:
         is_due = F.col("batch_no") == batch_no
         rows = timelines.settle(rows.select(*carried, is_due.alias("_due")))
+        rows = rows.withColumn("_batch", F.lit(batch_no))
         rows = timelines.annotate(rows, **openings).withColumns(decisions)
         rows = timelines.annotate(rows, **neighbours).withColumns(effects)
     return rows
@@ -293,6 +305,7 @@ def _applying_step(repair_timeline: bool) -> tuple[dict[str, Running], dict[str,
         "version_no": version.otherwise(F.col("version_no")),
         "is_current": is_current.otherwise(F.col("is_current")),
         "action": F.coalesce("_action", "action"),
+        "expired_in": F.when(expires, F.col("_batch")).otherwise(F.col("expired_in")),
         "_current": F.coalesce("_opened", "_current"),
         "_top_version": numbered("_late_count"),
         "_last_start": F.greatest("_last_start", opened_on),

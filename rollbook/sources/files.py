@@ -5,6 +5,7 @@ They go through the session's Hadoop configuration, so any path that Spark can w
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,17 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _open(spark, path)
+    return system.exists(location)
+
+
+def literal(path: str) -> str:
+    """A pattern that matches only this path."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if it does not exist."""
     system, location = _open(spark, folder)
