@@ -1,47 +1,51 @@
-"""Writing the row audit: who changed which row of a table, with its images before and after."""
+"""The row audit: who changed which row of a table, with its images before and after."""
 
 from __future__ import annotations
 
-import socket
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.dates import timestamp_literal, utc_now
+from rollbook.functions.dates import timestamp_literal
 from rollbook.operators.changes import audit_entries, diff_states, replay_changes
 from rollbook.operators.updates import unseen_rows
 from rollbook.schemas import ROW_AUDIT, Table
-from rollbook.sources.warehouse import Load, Warehouse
+from rollbook.sources.row_audit import AuditContext
+from rollbook.sources.warehouse import AUDITED_TABLES, Load, Warehouse
 
 
-@dataclass(frozen=True)
-class AuditContext:
-    """When, by whom, from where and with which application a change is made."""
+def attach_audit(warehouse: Warehouse, *table_names: str) -> None:
+    """Audit every later change to these tables, whichever job or stream makes it.
 
-    happened_at: datetime
-    happened_by: str
-    host_name: str
-    program_name: str
+    The choice is stored. A change and its entries are published in one step, so a stop neither
+    loses nor doubles an entry. Only the folders that a job replaces or adds are compared.
+    """
+    for name in table_names:
+        if name not in warehouse.table_names():
+            raise ValueError(f"There is no stored table named {name!r}.")
+        if name == ROW_AUDIT.name or not warehouse.declaration(name).key:
+            raise ValueError(f"The table {name} has no key to audit it by, or is the audit itself.")
+    _set_audited(warehouse, {*warehouse.mark(AUDITED_TABLES, []), *table_names})
+
+
+def detach_audit(warehouse: Warehouse, *table_names: str) -> None:
+    """Stop auditing these tables. Their entries stay."""
+    _set_audited(warehouse, set(warehouse.mark(AUDITED_TABLES, [])).difference(table_names))
 
-    @classmethod
-    def current(cls, spark: SparkSession) -> AuditContext:
-        """The context of the running job."""
-        context = spark.sparkContext
-        return cls(utc_now(), context.sparkUser(), socket.gethostname(), context.appName)
 
-    def stamp(self, rows: DataFrame) -> DataFrame:
-        """Add those of the four values that the rows do not bring themselves."""
-        stamps = {
-            "happened_at": timestamp_literal(self.happened_at),
-            "happened_by": F.lit(self.happened_by),
-            "host_name": F.lit(self.host_name),
-            "program_name": F.lit(self.program_name),
-        }
-        return rows.withColumns({name: stamps[name] for name in stamps if name not in rows.columns})
+@contextmanager
+def auditing(warehouse: Warehouse, table: Table) -> Iterator[None]:
+    """Audit a table at least while the block runs."""
+    was_attached = table.name in warehouse.mark(AUDITED_TABLES, [])
+    attach_audit(warehouse, table.name)
+    try:
+        yield
+    finally:
+        if not was_attached:
+            detach_audit(warehouse, table.name)
 
 
 def audit_feed(
@@ -49,17 +53,18 @@ def audit_feed(
 ) -> Load:
     """Append one entry for each change in a feed that has not been applied to ``table`` yet.
 
-    Changes that already have an entry get no second one, so the job can be retried.
+    Changes that already have an entry get no second one, so the job can be retried. An entry is
+    filed under the date of its change, so only the feed's dates are searched.
     """
     attributes = [name for name in table.columns if name in feed.columns and name not in table.key]
     changes = replay_changes(warehouse.read(table), feed, table.key, attributes)
     entries = audit_entries(changes, table.key, table.namespace, table.name).withColumnsRenamed(
         {"changed_at": "happened_at", "changed_by": "happened_by"}
     )
-    audited = warehouse.read(ROW_AUDIT).where(
-        (F.col("table_schema") == table.namespace) & (F.col("table_name") == table.name)
-    )
-    return _append(warehouse, unseen_rows(entries, audited, ["change_id"]), context)
+    times = feed.select(F.col("changed_at").alias("happened_at"))
+    filed = warehouse.read_folders(ROW_AUDIT, warehouse.folders_for(ROW_AUDIT, times))
+    unfiled = unseen_rows(entries, _entries_of(table, filed), ["change_id"])
+    return _append(warehouse, unfiled, context)
 
 
 def audit_states(
@@ -77,28 +82,45 @@ def audit_states(
     return _append(warehouse, audit_entries(changes, keys, table_schema, table_name), context)
 
 
-@contextmanager
-def auditing(
-    warehouse: Warehouse, table: Table, context: AuditContext | None = None
-) -> Iterator[None]:
-    """Audit the net effect on a table of whatever jobs the block runs, even if it then fails.
+def state_as_of(
+    table: Table, current: DataFrame, entries: DataFrame, moment: datetime
+) -> DataFrame:
+    """The ``current`` rows and columns of a table as they stood at a moment, by its audit entries.
 
-    Only the folders that were replaced or added are compared, so the cost follows the change.
+    A key's first later entry holds the row as it was, or no row if there was none, and is named as
+    ``source_audit_id``. Changes made in that very second count as done.
     """
-    if not table.key:
-        raise ValueError(f"The table {table.name} has no key to audit it by.")
-    before = set(warehouse.folders(table))
-    try:
-        yield
-    finally:
-        after = set(warehouse.folders(table))
-        if after != before:
-            old, new = (
-                warehouse.read_folders(table, list(folders)).select(*table.columns)
-                for folders in (before - after, after - before)
-            )
-            names = table.namespace, table.name
-            audit_states(warehouse, old, new, table.key, *names, context=context)
+
+    def parsed(json: str, names: Sequence[str]) -> Column:
+        return F.from_json(json, current.select(*names).schema)
+
+    deciding = F.min_by(F.struct("audit_id", "before_json"), F.struct("happened_at", "audit_id"))
+    undone = (
+        _entries_of(table, entries)
+        .where(F.col("happened_at") > timestamp_literal(moment))
+        .groupBy(parsed("pk_json", table.key).alias("key"))
+        .agg(deciding.alias("entry"))
+    )
+    attributes = [name for name in current.columns if name not in table.key]
+    stored = current.select(F.struct(*table.key).alias("key"), F.struct(*attributes).alias("row"))
+    is_unchanged = F.col("entry").isNull()
+    row = F.when(is_unchanged, F.col("row")).otherwise(parsed("entry.before_json", attributes))
+    return (
+        stored.join(undone, "key", "full")
+        .where(is_unchanged | F.col("entry.before_json").isNotNull())
+        .select("key", row.alias("row"), "entry.audit_id")
+        .select("key.*", "row.*", F.col("audit_id").alias("source_audit_id"))
+    )
+
+
+def _entries_of(table: Table, entries: DataFrame) -> DataFrame:
+    is_own = (F.col("table_schema") == table.namespace) & (F.col("table_name") == table.name)
+    return entries.where(is_own)
+
+
+def _set_audited(warehouse: Warehouse, names: set[str]) -> None:
+    if sorted(names) != warehouse.mark(AUDITED_TABLES, []):
+        warehouse.publish(marks={AUDITED_TABLES: sorted(names)})
 
 
 def _append(warehouse: Warehouse, entries: DataFrame, context: AuditContext | None) -> Load:

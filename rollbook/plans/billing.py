@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from rollbook.operators.updates import unseen_rows, update_from, update_where
 from rollbook.reports.programs import with_program
 from rollbook.reports.students import is_student
 from rollbook.schemas import DIM_PROGRAM, DIM_USER, FACT_INVOICE, FACT_PAYMENT, MONEY
+from rollbook.sources.row_audit import named_job
 from rollbook.sources.scratch import materialize
 from rollbook.sources.values import literal_rows
 from rollbook.sources.warehouse import Load, Warehouse
@@ -52,22 +55,29 @@ def with_fee(users: DataFrame, programs: DataFrame, term: Term) -> DataFrame:
     return priced.withColumn("fee", F.coalesce("fee", F.lit(term.default_fee).cast(MONEY)))
 
 
+@named_job("issue_term_invoices")
 def issue_term_invoices(warehouse: Warehouse, term: Term) -> Load:
-    """Bill every student who has no invoice for the term yet, so a retry bills nobody twice.
+    """Bill every student whom no earlier run for this term has billed, in the order of their ids.
 
-    Ids and invoice numbers continue from the highest stored ones without gaps, by ``user_id``.
+    Ids follow the highest stored one and invoice numbers count from 1, both without gaps. Only if
+    that would repeat a stored number do they follow the highest one with the term's prefix. The
+    ids and the last number are stored with the invoices, so a retry bills nobody twice.
     """
-    series = warehouse.read(FACT_INVOICE).where(F.col("invoice_no").startswith(term.number_prefix))
-    serial = F.substr("invoice_no", F.lit(len(term.number_prefix) + 1)).try_cast("bigint")
-    last_serial = series.agg(F.max(serial)).first()[0] or 0
-
-    billed = series.where(F.col("invoice_date") == term.invoice_date)
+    mark = f"term/{term.number_prefix}/{term.invoice_date}"
+    record = warehouse.mark(mark, {"ids": [], "last_number": 0})
+    stored, last_id = warehouse.read(FACT_INVOICE), warehouse.last_id(FACT_INVOICE)
+    in_runs = (F.col("invoice_id").between(first, last) for first, last in record["ids"])
+    is_issued = reduce(or_, in_runs, F.lit(False))
     students = warehouse.read(DIM_USER).where(is_student()).select("user_id", "program_id")
-    unbilled = materialize(unseen_rows(students, billed, ["user_id"]))
+    unbilled = materialize(unseen_rows(students, stored.where(is_issued), ["user_id"]))
+    if not (count := unbilled.count()):
+        return Load(FACT_INVOICE, [], row_count=0)
+
+    base = _number_base(stored, term, record["last_number"], count)
     numbered = number_rows(unbilled, ["user_id"], "n")
-    number = zero_pad(F.col("n") + last_serial, term.number_digits)
+    number = zero_pad(F.col("n") + F.lit(Decimal(base)), term.number_digits)
     invoices = with_fee(numbered, warehouse.read(DIM_PROGRAM), term).select(
-        (F.col("n") + warehouse.last_id(FACT_INVOICE)).alias("invoice_id"),
+        (F.col("n") + last_id).alias("invoice_id"),
         "user_id",
         F.concat(F.lit(term.number_prefix), number).alias("invoice_no"),
         F.lit(term.invoice_date).alias("invoice_date"),
@@ -76,9 +86,24 @@ def issue_term_invoices(warehouse: Warehouse, term: Term) -> Load:
         F.col("fee").alias("balance"),
         F.lit(OPEN).alias("status"),
     )
-    return warehouse.append(FACT_INVOICE, invoices)
+    load = warehouse.write(FACT_INVOICE, invoices)
+    record = {"ids": [*record["ids"], [last_id + 1, last_id + count]], "last_number": base + count}
+    warehouse.publish(load, marks={mark: record})
+    return load
+
 
+def _number_base(invoices: DataFrame, term: Term, wanted: int, count: int) -> int:
+    """``wanted`` if the ``count`` numbers after it are free, else the highest stored number."""
+    digits = F.substr("invoice_no", F.lit(len(term.number_prefix) + 1))
+    in_series = F.col("invoice_no").startswith(term.number_prefix) & digits.rlike(r"\A[0-9]+\z")
+    number = digits.try_cast("decimal(38,0)")
+    is_needed = number.between(Decimal(wanted + 1), Decimal(wanted + count))
+    clashes = F.count_if(is_needed & (zero_pad(number, term.number_digits) == digits))
+    clashing, highest = invoices.where(in_series).agg(clashes, F.max(number)).first()
+    return int(highest) if clashing else wanted
 
+
+@named_job("post_payments")
 def post_payments(warehouse: Warehouse) -> Posting:
     """Credit each invoice with the payments recorded since its last update.
 
@@ -108,7 +133,9 @@ def post_payments(warehouse: Warehouse) -> Posting:
     values = {"balance": balance, "status": status, "updated_at": F.col("source.recorded_at")}
     invoices_updated = unposted.count()
     if invoices_updated:
-        warehouse.replace(FACT_INVOICE, update_from(invoices, unposted, ["invoice_id"], values))
+        _update_buckets(
+            warehouse, unposted, lambda rows: update_from(rows, unposted, ["invoice_id"], values)
+        )
     return Posting(unposted, invoices_updated)
 
 
@@ -126,10 +153,21 @@ def with_fresh_status(invoices: DataFrame, as_of: date) -> DataFrame:
     return invoices
 
 
+@named_job("refresh_invoice_status")
 def refresh_invoice_status(warehouse: Warehouse, as_of: date) -> DataFrame:
     """Store the invoices with fresh statuses. Returns them with whether each one ``changed``."""
     state = F.struct("balance", "status")
     stored = warehouse.read(FACT_INVOICE).withColumn("stored_state", state)
-    refreshed = with_fresh_status(stored, as_of)
-    warehouse.replace(FACT_INVOICE, refreshed)
-    return refreshed.withColumn("changed", state != F.col("stored_state")).drop("stored_state")
+    changed = ~state.eqNullSafe(F.col("stored_state"))
+    refreshed = with_fresh_status(stored, as_of).withColumn("changed", changed).drop("stored_state")
+    _update_buckets(warehouse, refreshed.where("changed"), partial(with_fresh_status, as_of=as_of))
+    return refreshed
+
+
+def _update_buckets(
+    warehouse: Warehouse, changing: DataFrame, update: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Apply an update to the buckets that hold the ``changing`` invoices."""
+    if folders := warehouse.folders_for(FACT_INVOICE, changing):
+        updated = update(warehouse.read_folders(FACT_INVOICE, folders))
+        warehouse.publish(warehouse.write(FACT_INVOICE, updated, folders))

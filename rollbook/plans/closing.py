@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import each_day
 from rollbook.operators.attendance import STANDARD_RULES, AttendanceRules, close_days
-from rollbook.plans.imports import ImportResult
+from rollbook.plans.imports import DAYS_TO_CLOSE
 from rollbook.schemas import DIM_USER, FACT_DAILY_ATTENDANCE, FACT_PUNCH
 from rollbook.sources.warehouse import Load, Warehouse
 
@@ -20,7 +20,9 @@ def close_attendance(
 ) -> Load:
     """Close any set of days in one job and replace exactly those in the attendance table."""
     rows = close_days(warehouse.read(FACT_PUNCH, days), warehouse.read(DIM_USER), days, rules)
-    return warehouse.replace_partitions(FACT_DAILY_ATTENDANCE, rows, days)
+    still_open = sorted(set(warehouse.mark(DAYS_TO_CLOSE, [])).difference(map(str, days)))
+    marks = {DAYS_TO_CLOSE: still_open}
+    return warehouse.replace_partitions(FACT_DAILY_ATTENDANCE, rows, days, marks)
 
 
 def close_day(warehouse: Warehouse, day: date, rules: AttendanceRules = STANDARD_RULES) -> Load:
@@ -36,17 +38,15 @@ def close_range(
 
 
 def reclose_late_days(
-    warehouse: Warehouse,
-    imported: ImportResult,
-    from_date: date,
-    to_date: date,
-    rules: AttendanceRules = STANDARD_RULES,
+    warehouse: Warehouse, from_date: date, to_date: date, rules: AttendanceRules = STANDARD_RULES
 ) -> DataFrame:
-    """Close again those days of a closed window that gained an event in an import.
+    """Close again those days of a window that have gained an event since their last close.
 
-    Returns the rows that are new or have other times than before, with their ``old_status``.
+    Imports store these days with their rows and a close clears them with its own, so a stop in
+    between loses none. Returns the rows that are new or have other times, and their ``old_status``.
     """
-    days = [day for day in imported.days if from_date <= day <= to_date]
+    due = set(warehouse.mark(DAYS_TO_CLOSE, []))
+    days = [day for day in each_day(from_date, to_date) if str(day) in due]
     key, times = list(FACT_DAILY_ATTENDANCE.key), F.struct("first_in", "last_out")
     before = warehouse.read(FACT_DAILY_ATTENDANCE, days).select(
         *key, times.alias("old_times"), F.col("status").alias("old_status")

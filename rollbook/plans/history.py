@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import timestamp_literal, utc_now
+from rollbook.functions.text import row_hash
 from rollbook.operators import scd2
 from rollbook.operators.constraints import ConstraintViolation, require_unique
 from rollbook.operators.timelines import repair_timelines
@@ -16,7 +17,7 @@ from rollbook.plans.import_log import Attempt, in_ascending_groups, logged_run,
 from rollbook.schemas import DIM_STUDENT_SCD2, IMPORT_LOG, SNAPSHOT_QUARANTINE, STUDENTS
 from rollbook.sources.scratch import materialize
 from rollbook.sources.snapshots import VALID, parse_snapshots, valid_records
-from rollbook.sources.warehouse import Load, Warehouse
+from rollbook.sources.warehouse import Folder, Load, Warehouse
 
 MERGE_STUDENTS = "MERGE_STUDENTS"
 
@@ -64,12 +65,20 @@ def merge_snapshot_batch(
     return merge_snapshots(warehouse, batch, repair_timeline, refuse_conflicts)
 
 
+def merges_in_turn(stored: DataFrame, records: DataFrame) -> Iterator[scd2.MergeResult]:
+    """Merge all batches of valid records into a history, a few at a time, and store nothing."""
+    for numbers in list(in_ascending_groups(records, "batch_no", BATCHES_PER_LOAD)) or [[]]:
+        merged = scd2.merge_batches(stored, records, STUDENTS, numbers)
+        stored = merged.history
+        yield merged
+
+
 def load_initial_history(warehouse: Warehouse, snapshots: DataFrame) -> Load:
     """Replace the history with the one that the whole snapshot archive gives."""
     parsed = materialize(parse_snapshots(snapshots))
     arrival = ["batch_no", "payload_id", "position"]
     versions = scd2.build_history(valid_records(parsed), STUDENTS, arrival)
-    history = _write_history(warehouse, versions)
+    history = _write_history(warehouse, versions, warehouse.folders(DIM_STUDENT_SCD2))
     warehouse.publish(history, _write_quarantine(warehouse, _unusable(parsed)))
     return history
 
@@ -90,31 +99,44 @@ def _merge_together(
 ) -> list[Attempt]:
     with logged_run(warehouse, MERGE_STUDENTS, [str(number) for number in batch_numbers]) as run:
         parsed = materialize(parse_snapshots(snapshots))
-        stored = warehouse.read(DIM_STUDENT_SCD2)
-        merged = scd2.merge_batches(
-            stored, valid_records(parsed), STUDENTS, batch_numbers, repair_timeline
-        )
+        records = valid_records(parsed)
+        folders = warehouse.folders_for(DIM_STUDENT_SCD2, records)
+        stored = _of_students(warehouse.read_folders(DIM_STUDENT_SCD2, folders), records)
+        merged = scd2.merge_batches(stored, records, STUDENTS, batch_numbers, repair_timeline)
         if refuse_conflicts and (conflict := merged.rejected.first()):
             raise ConstraintViolation(f"A student has conflicting records: {conflict.asDict()}")
-        versions = merged.history.withColumns(
-            {
-                "student_sk": F.coalesce("student_sk", warehouse.new_id(DIM_STUDENT_SCD2)),
-                "valid_from_dt": F.coalesce("valid_from_dt", timestamp_literal(utc_now())),
-            }
-        )
         set_aside = _unusable(parsed).unionByName(merged.rejected, allowMissingColumns=True)
         added = dict(merged.accepted.groupBy("batch_no").count().collect())
         run.complete(
             {str(number): added.get(number, 0) for number in batch_numbers},
-            _write_history(warehouse, versions),
+            _write_changed_students(warehouse, merged),
             _write_quarantine(warehouse, set_aside),
         )
         return run.attempts
 
 
-def _write_history(warehouse: Warehouse, versions: DataFrame) -> Load:
-    """Write a whole history and verify the written rows, for the caller to publish."""
-    load = warehouse.write(DIM_STUDENT_SCD2, versions, replaces=warehouse.folders(DIM_STUDENT_SCD2))
+def _of_students(versions: DataFrame, records: DataFrame) -> DataFrame:
+    return versions.join(records.select(*STUDENTS.keys), list(STUDENTS.keys), "left_semi")
+
+
+def _write_changed_students(warehouse: Warehouse, merged: scd2.MergeResult) -> Load:
+    """Rewrite only the buckets of the students who gained a version."""
+    folders = warehouse.folders_for(DIM_STUDENT_SCD2, merged.accepted)
+    stored = warehouse.read_folders(DIM_STUDENT_SCD2, folders)
+    versions = _of_students(merged.history, merged.accepted).unionByName(
+        unseen_rows(stored, merged.accepted, STUDENTS.keys)
+    )
+    filled = {
+        "row_hash": F.coalesce("row_hash", row_hash(*STUDENTS.tracked)),
+        "valid_from_dt": F.coalesce("valid_from_dt", timestamp_literal(utc_now())),
+    }
+    return _write_history(warehouse, versions.withColumns(filled), folders)
+
+
+def _write_history(warehouse: Warehouse, versions: DataFrame, replaces: Sequence[Folder]) -> Load:
+    """Write whole buckets and verify the written rows, for the caller to publish."""
+    has_ids = STUDENTS.surrogate_key in versions.columns
+    load = warehouse.write(DIM_STUDENT_SCD2, versions, replaces, fill_ids=has_ids)
     require_unique(warehouse.read_load(load).where("is_current"), STUDENTS.keys, "current version")
     return load
 

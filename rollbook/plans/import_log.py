@@ -14,12 +14,16 @@ from rollbook.functions.dates import utc_now
 from rollbook.operators.joins import without_keys
 from rollbook.rules import TEXT_LIMITS
 from rollbook.schemas import IMPORT_LOG
+from rollbook.sources.row_audit import named_job
 from rollbook.sources.values import literal_rows
 from rollbook.sources.warehouse import Load, Warehouse
 
 # The statuses of an attempt.
 RUNNING, COMPLETED, SKIPPED, FAILED = "RUNNING", "COMPLETED", "SKIPPED_IDEMPOTENT", "FAILED"
 
+# Every run adds a folder to the log. The run that finds this many folds them into one.
+MOST_LOG_FOLDERS = 16
+
 
 @dataclass(frozen=True, kw_only=True)
 class Attempt:
@@ -89,6 +93,8 @@ class LoggedRun:
     def fail(self, error: BaseException) -> None:
         """Log all attempts as FAILED, with as much of the error as the log holds."""
         message = (str(error) or repr(error))[: TEXT_LIMITS["import_log"]["error_message"]]
+        # The error may be that another job has published, which would refuse this entry too.
+        self._warehouse.refresh()
         self._finish([replace(a, status=FAILED, error_message=message) for a in self.attempts])
 
     def _finish(
@@ -99,10 +105,11 @@ class LoggedRun:
     ) -> None:
         now = utc_now()
         attempts = [replace(a, finished_at=max(now, a.started_at)) for a in attempts]
-        entries = self._warehouse.write(
-            IMPORT_LOG, self._as_rows(attempts), replaces=self._running.folders
-        )
-        self._warehouse.publish(*loads, entries, marks=marks)
+        warehouse, rows, replaced = self._warehouse, self._as_rows(attempts), self._running.folders
+        if len(folders := warehouse.folders(IMPORT_LOG)) >= MOST_LOG_FOLDERS:
+            earlier = warehouse.read_folders(IMPORT_LOG, [f for f in folders if f not in replaced])
+            rows, replaced = earlier.unionByName(rows).hint("rebalance"), folders
+        warehouse.publish(*loads, warehouse.write(IMPORT_LOG, rows, replaced), marks=marks)
         self.attempts = attempts
 
     def _as_rows(self, attempts: Sequence[Attempt]) -> DataFrame:
@@ -117,10 +124,14 @@ def logged_run(
     """Log attempts as RUNNING for the block to complete; if it raises, log FAILED and raise on."""
     run = LoggedRun(warehouse, operation, batch_ids, source)
     try:
-        yield run
+        with named_job(operation.lower()):
+            yield run
     except Exception as error:
-        if run.is_running:
-            run.fail(error)
+        try:
+            if run.is_running:
+                run.fail(error)
+        except Exception as second:
+            error.add_note(f"The attempt could not be logged as {FAILED}: {second!r}")
         raise
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators import events
 from rollbook.operators.constraints import require_unique
+from rollbook.operators.joins import possibly_among
 from rollbook.operators.updates import unseen_rows
 from rollbook.plans.import_log import (
     COMPLETED,
@@ -43,6 +44,9 @@ from rollbook.sources.warehouse import Folder, Load, Warehouse
 IMPORT_ATTENDANCE = "IMPORT_ATTENDANCE"
 RECOVER_PUNCHES = "RECOVER_PUNCHES"
 
+# The mark that lists the days which have gained an event since they were last closed.
+DAYS_TO_CLOSE = "days_to_close"
+
 # A longer backlog is published in several steps, which also bounds the lists of batch ids.
 BATCHES_PER_LOAD = 500
 
@@ -74,9 +78,11 @@ def write_new_events(
     """Write the staged events that are not stored yet, for the caller to publish.
 
     The write gives them their id, hash and time. Since ``punch_at`` is part of an event's key,
-    only the stored days that were staged are read.
+    only the stored days that were staged are read. Of those, only the punches whose time and
+    reader were staged too are shuffled.
     """
     stored = warehouse.read(FACT_PUNCH, punch_days(staged))
+    stored = possibly_among(stored, staged, ["punch_at", "device_id"])
     valid = events.valid_events(staged, users)
     if refuse_repeats:
         unseen = unseen_rows(valid, stored, EVENT_KEY)
@@ -84,6 +90,12 @@ def write_new_events(
     return warehouse.write(FACT_PUNCH, events.new_events(valid, stored))
 
 
+def days_to_close(warehouse: Warehouse, load: Load) -> dict[str, list[str]]:
+    """The mark to publish with new events, so that a later close knows which days gained one."""
+    gained = {folder.partition for folder in load.folders}
+    return {DAYS_TO_CLOSE: sorted(gained.union(warehouse.mark(DAYS_TO_CLOSE, [])))}
+
+
 def import_batches(
     warehouse: Warehouse,
     batch_ids: Iterable[str],
@@ -104,7 +116,8 @@ def import_batches(
             return ImportResult(run.attempts)
         staged = warehouse.read(PUNCH_RAW, pending)
         load = write_new_events(warehouse, staged, warehouse.read(DIM_USER), refuse_repeats)
-        run.complete(_rows_per_batch(warehouse, load, pending), load)
+        counts = _rows_per_batch(warehouse, load, pending)
+        run.complete(counts, load, marks=days_to_close(warehouse, load))
         return ImportResult(run.attempts, load.folders)
 
 
@@ -196,7 +209,7 @@ def recover_late_cards(warehouse: Warehouse, label: str = "late-cards") -> Impor
     with logged_run(warehouse, RECOVER_PUNCHES, [label], USER_CHANGES.name) as run:
         cards = events.late_cards(warehouse.read(DIM_USER), warehouse.read(USER_CHANGES))
         load = write_new_events(warehouse, warehouse.read(PUNCH_RAW), materialize(cards))
-        run.complete({label: load.row_count}, load)
+        run.complete({label: load.row_count}, load, marks=days_to_close(warehouse, load))
         return ImportResult(run.attempts, load.folders)
 
 

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup, without_keys
+from rollbook.operators.updates import unseen_rows
 from rollbook.plans.import_log import in_ascending_groups
-from rollbook.schemas import LINE_QUARANTINE, PUNCH_RAW, STAGED_FILE
+from rollbook.schemas import IGNORED_FILE, LINE_QUARANTINE, PUNCH_RAW, STAGED_FILE
 from rollbook.sources import punch_files
 from rollbook.sources.punch_files import FIELDS, SKIPPED, STAGED
 from rollbook.sources.scratch import materialize
 from rollbook.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 FILES_PER_LOAD = 50_000
 
 
@@ -24,6 +28,7 @@ def stage_files(warehouse: Warehouse, landing: str, files_per_load: int = FILES_
     Files that have been staged may stay in the folder; they are not read again.
     """
     spark = warehouse.spark
+    report_ignored_files(warehouse, landing)
     new_files = not_yet_staged(warehouse, punch_files.list_files(spark, landing))
     return sum(
         stage_lines(warehouse, punch_files.read_lines(spark, paths))
@@ -31,6 +36,15 @@ def stage_files(warehouse: Warehouse, landing: str, files_per_load: int = FILES_
     )
 
 
+def report_ignored_files(warehouse: Warehouse, landing: str) -> None:
+    """List in ``ignored_file``, once each, the files that staging passes over, and warn of them."""
+    ignored = punch_files.ignored_files(warehouse.spark, landing)
+    unlisted = unseen_rows(ignored, warehouse.read(IGNORED_FILE), IGNORED_FILE.key)
+    if count := unlisted.count():
+        warehouse.append(IGNORED_FILE, unlisted)
+        logger.warning("Ignored %d files in %s; see %s", count, landing, IGNORED_FILE.name)
+
+
 def not_yet_staged(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """The files, or lines, whose ``landing_path`` has no tally."""
     return without_keys(rows, warehouse.read(STAGED_FILE), "landing_path")

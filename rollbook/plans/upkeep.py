@@ -2,26 +2,42 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import lookup
 from rollbook.operators.layout import (
     OK,
     REBUILD,
+    REORGANIZE,
     LayoutPolicy,
-    arrange_in_files,
+    fill_files,
     grade_layout,
     health_report,
 )
+from rollbook.operators.ordered import row_number, with_running
 from rollbook.schemas import Table
+from rollbook.sources.scratch import materialize
 from rollbook.sources.values import literal_rows
-from rollbook.sources.warehouse import Folder, Load, Warehouse
+from rollbook.sources.warehouse import Folder, Warehouse
+
+logger = logging.getLogger(__name__)
 
 NO_ACTION = "NONE"
 
+# One policy for all tables, or one for each by its name.
+Policies = LayoutPolicy | Mapping[str, LayoutPolicy]
+
 _FILE_COLUMNS = ("path", "modificationTime", "length", "content")
+_REPORT = (
+    "table_name string, partition_value string, files_before bigint, "
+    "fragmentation_pct decimal(9,2), action string, files_after bigint, row_count bigint"
+)
 
 
 def folder_health(
@@ -50,59 +66,131 @@ def folder_health(
 
 
 def table_health(warehouse: Warehouse, table: Table, policy: LayoutPolicy) -> DataFrame:
-    """Report on the partitions of a warehouse table; without any, the table counts as one."""
-    counts = _count_files(warehouse, table, _compactable(warehouse, table))
+    """Report on the partitions of a warehouse table; without any, the table counts as one.
+
+    An adopted file that mixes partitions counts for each of them, and among its ``mixed_files``.
+    """
+    table = warehouse.as_stored(table)
+    counts = _per_partition(table, _per_file(warehouse, table, warehouse.folders(table)))
     return health_report(counts, [_partition_column(table)], policy)
 
 
+def warehouse_health(warehouse: Warehouse, policies: Policies) -> DataFrame:
+    """Every partition of every table, worst first, with the ``action`` that upkeep would take."""
+    return _worst_first(warehouse, [(job.table, job.plan) for job in _jobs(warehouse, policies)])
+
+
+def plan_compaction(warehouse: Warehouse, table: Table, policy: LayoutPolicy) -> DataFrame:
+    """The partitions that ``compact`` would rewrite, and how. No file of the table is touched."""
+    plan = compact(warehouse, table, policy, what_if=True).where(F.col("action") != NO_ACTION)
+    planned = F.col("files_after").alias("files_planned")
+    return plan.select(plan.columns[0], "action", "row_count", "files_before", planned)
+
+
 def compact(
     warehouse: Warehouse, table: Table, policy: LayoutPolicy, what_if: bool = False
 ) -> DataFrame:
     """Rewrite the fragmented partitions of a table into their ideal number of files.
 
     ``REORGANIZE`` keeps the order that rows have in their files and ``REBUILD`` sorts them by the
-    table's key. Other partitions are not touched. The new files replace the old in one step, so a
-    stop midway loses nothing. Returns each partition's ``action`` and its files before and after.
-    With ``what_if`` nothing is written, and the files after are the planned number.
+    table's first column and key. Partitions that share adopted files are rebuilt into folders of
+    their own. Others are not touched. The new files replace the old in one step, so a stop midway
+    loses nothing. Returns each partition's ``action`` and its files before and after. With
+    ``what_if`` nothing is written, and the files after are the planned number.
     """
-    partition, folders = _partition_column(table), _compactable(warehouse, table)
-    is_due = (F.col("recommendation") != OK) & (F.col("row_count") >= policy.min_rows)
-    plan = grade_layout(_count_files(warehouse, table, folders), policy).select(
-        partition,
-        F.when(is_due, F.col("recommendation")).otherwise(NO_ACTION).alias("action"),
-        F.col("file_count").alias("files_before"),
-        F.when(is_due, F.col("ideal_files")).otherwise(F.col("file_count")).alias("files_after"),
-        "row_count",
-    )
-    if what_if:
-        return plan
+    job = _Compaction(warehouse, warehouse.as_stored(table), policy)
+    return (job.plan if what_if else job.run()).drop("fragmentation_pct")
 
-    # One row per partition: no more than the list of folders that is already in memory.
-    steps = plan.collect()
-    plan = literal_rows(warehouse.spark, steps, plan.schema.toDDL())
-    actions = {str(step[partition]): step.action for step in steps if step.action != NO_ACTION}
-    if not actions:
-        return plan
 
-    due = [folder for folder in folders if folder.partition in actions or not table.partition_by]
-    load = _write_compacted(warehouse, table, due, actions, policy.rows_per_file)
-    warehouse.publish(load)
-    stored = _count_files(warehouse, table, load.folders)
-    rewritten = plan.drop("row_count", "files_after").join(stored, partition)
-    untouched = plan.where(F.col("action") == NO_ACTION)
-    return untouched.unionByName(rewritten.withColumnRenamed("file_count", "files_after"))
+def run_upkeep(warehouse: Warehouse, policies: Policies, what_if: bool = False) -> DataFrame:
+    """Grade all tables of a warehouse and log the worst partitions, then ``compact`` each table."""
+    jobs = _jobs(warehouse, policies)
+    health = _worst_first(warehouse, [(job.table, job.plan) for job in jobs])
+    if what_if:
+        return health
+    for row in health.where(F.col("action") != NO_ACTION).collect():
+        logger.info("%s %s has %d files, %s%% fragmented: %s", *row[:5])
+    return _worst_first(warehouse, [(job.table, job.run()) for job in jobs])
+
+
+class _Compaction:
+    """The ``plan`` for one table, made from its stored files, and the means to carry it out."""
+
+    def __init__(self, warehouse: Warehouse, table: Table, policy: LayoutPolicy):
+        self.table, self._warehouse, self._policy = table, warehouse, policy
+        self._partition, self._folders = _partition_column(table), warehouse.folders(table)
+        self._files = materialize(_per_file(warehouse, table, self._folders))
+
+        advice, files = F.col("recommendation"), F.col("file_count")
+        is_fragmented = (advice != OK) & (F.col("row_count") >= policy.min_rows)
+        action = F.when(F.col("mixed_files") > 0, REBUILD).when(is_fragmented, advice)
+        plan = grade_layout(_per_partition(table, self._files), policy).select(
+            self._partition,
+            F.coalesce(action, F.lit(NO_ACTION)).alias("action"),
+            files.alias("files_before"),
+            F.when(action.isNull(), files).otherwise(F.col("ideal_files")).alias("files_after"),
+            "row_count",
+            "fragmentation_pct",
+        )
+        # One row per partition: no more than the list of folders that a table has in memory.
+        self._steps = plan.collect()
+        self.plan = literal_rows(warehouse.spark, self._steps, plan.schema.toDDL())
+
+    def run(self) -> DataFrame:
+        """The plan, with the rewritten partitions' files and rows counted again."""
+        table, partition, size = self.table, self._partition, self._policy.rows_per_file
+        numberings = {REORGANIZE: self._in_file_order, REBUILD: self._in_key_order}
+        placed, replaced = [], []
+        for action, number in numberings.items():
+            if values := [step[partition] for step in self._steps if step.action == action]:
+                folders = self._warehouse.folders(table, values)
+                if table.partition_by and action == REORGANIZE:
+                    folders = [folder for folder in folders if folder.partition is not None]
+                placed.append(number(_stored_rows(self._warehouse, table, folders)))
+                replaced += folders
+        if not placed:
+            return self.plan
+
+        arranged = fill_files(reduce(DataFrame.unionByName, placed), [partition], "_place", size)
+        load = self._warehouse.write(table, arranged, replaced, size)
+        self._warehouse.publish(replace(load, changes_rows=False))
+        stored = _per_partition(table, _per_file(self._warehouse, table, load.folders))
+        rewritten = self.plan.drop("row_count", "files_after").join(stored, partition)
+        rewritten = rewritten.withColumnRenamed("file_count", "files_after").drop("mixed_files")
+        return self.plan.where(F.col("action") == NO_ACTION).unionByName(rewritten)
+
+    def _in_file_order(self, rows: DataFrame) -> DataFrame:
+        """Number each partition's rows from the sizes of its files, which needs no sort."""
+        earlier = Window.partitionBy(self._partition).orderBy("_file")
+        before = F.sum("count").over(earlier) - F.col("count")
+        offsets = self._files.where(~F.col("is_mixed")).select("_file", before.alias("_before"))
+        place = F.col("_before") + F.col("_row") + 1
+        return lookup(rows, offsets, "_file").withColumn("_place", place).drop("_before")
+
+    def _in_key_order(self, rows: DataFrame) -> DataFrame:
+        order = list(dict.fromkeys([rows.columns[0], *self.table.key, "_file", "_row"]))
+        return with_running(rows, [self._partition], order, _place=row_number())
+
+
+def _jobs(warehouse: Warehouse, policies: Policies) -> list[_Compaction]:
+    names = warehouse.table_names()
+    by_name = dict.fromkeys(names, policies) if isinstance(policies, LayoutPolicy) else policies
+    return [_Compaction(warehouse, warehouse.declaration(name), by_name[name]) for name in names]
+
+
+def _worst_first(warehouse: Warehouse, plans: Sequence[tuple[Table, DataFrame]]) -> DataFrame:
+    report = literal_rows(warehouse.spark, [], _REPORT)
+    for table, plan in plans:
+        value = F.col(table.partition_by).cast("string") if table.partition_by else F.lit("")
+        named = plan.withColumns({"table_name": F.lit(table.name), "partition_value": value})
+        report = report.union(named.select(report.columns))
+    return report.orderBy(F.desc("fragmentation_pct"), "table_name", "partition_value")
 
 
 def _partition_column(table: Table) -> str:
     return table.partition_by or "whole_table"
 
 
-def _compactable(warehouse: Warehouse, table: Table) -> list[Folder]:
-    """All folders of the table, except adopted ones that mix its partitions."""
-    folders = warehouse.folders(table)
-    return [folder for folder in folders if folder.partition is not None or not table.partition_by]
-
-
 def _stored_rows(warehouse: Warehouse, table: Table, folders: Sequence[Folder]) -> DataFrame:
     rows = warehouse.read_folders(table, folders, with_origin=True)
     if table.partition_by:
@@ -110,24 +198,21 @@ def _stored_rows(warehouse: Warehouse, table: Table, folders: Sequence[Folder])
     return rows.withColumn(_partition_column(table), F.lit(table.name))
 
 
-def _count_files(warehouse: Warehouse, table: Table, folders: Sequence[Folder]) -> DataFrame:
-    partition = _partition_column(table)
-    per_file = _stored_rows(warehouse, table, folders).groupBy(partition, "_file").count()
-    return per_file.groupBy(partition).agg(
-        F.sum("count").alias("row_count"), F.count("*").alias("file_count")
-    )
+def _per_file(warehouse: Warehouse, table: Table, folders: Sequence[Folder]) -> DataFrame:
+    """The ``count`` of each partition's rows in each ``_file``, and whether that ``is_mixed``."""
+
+    def counted(chosen: Sequence[Folder], is_mixed: bool) -> DataFrame:
+        files = _stored_rows(warehouse, table, chosen).groupBy(_partition_column(table), "_file")
+        return files.count().withColumn("is_mixed", F.lit(is_mixed))
 
+    partitioned = [folder for folder in folders if folder.partition is not None]
+    plain = [folder for folder in folders if folder.partition is None]
+    return counted(partitioned, False).union(counted(plain, bool(table.partition_by)))
 
-def _write_compacted(
-    warehouse: Warehouse,
-    table: Table,
-    folders: Sequence[Folder],
-    actions: Mapping[str, str],
-    rows_per_file: int,
-) -> Load:
-    partition, rows = _partition_column(table), _stored_rows(warehouse, table, folders)
-    to_sort = [value for value, action in actions.items() if action == REBUILD]
-    is_sorted = F.col(partition).cast("string").isin(to_sort)
-    order = [*(F.when(is_sorted, F.col(name)) for name in table.key), "_file", "_row"]
-    arranged = arrange_in_files(rows, [partition], order, rows_per_file)
-    return warehouse.write(table, arranged, folders, rows_per_file)
+
+def _per_partition(table: Table, files: DataFrame) -> DataFrame:
+    return files.groupBy(_partition_column(table)).agg(
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("file_count"),
+        F.count_if("is_mixed").alias("mixed_files"),
+    )

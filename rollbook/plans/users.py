@@ -5,20 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.changes import DELETE, apply_changes, latest_changes
+from rollbook.operators.changes import CHANGE_ORDER, DELETE, apply_changes, latest_changes
+from rollbook.operators.updates import unseen_rows
 from rollbook.plans.import_log import Attempt, logged_run
 from rollbook.reports.people import directory
-from rollbook.schemas import DIM_USER, USER_ATTRIBUTES
+from rollbook.schemas import DIM_USER, USER_ATTRIBUTES, USER_LAST_CHANGE
 from rollbook.sources.scratch import materialize
 from rollbook.sources.warehouse import Load, Warehouse
 
 UPSERT_USERS = "UPSERT_USERS"
 
 
-def write_changed_users(warehouse: Warehouse, latest: DataFrame) -> Load:
-    """Write the user table with each user's deciding change applied, for the caller to publish."""
-    users = apply_changes(warehouse.read(DIM_USER), latest, DIM_USER.key, list(USER_ATTRIBUTES))
-    return warehouse.write(DIM_USER, users, replaces=warehouse.folders(DIM_USER))
+def unapplied_changes(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Each user's last change in the feed, unless that or a later one has been applied.
+
+    The applied change is remembered also after a delete, so an older one that arrives in a later
+    run neither undoes a newer one nor brings the user back.
+    """
+    folders, position = warehouse.folders_for(USER_LAST_CHANGE, feed), F.struct(*CHANGE_ORDER)
+    applied = warehouse.read_folders(USER_LAST_CHANGE, folders)
+    return materialize(
+        latest_changes(feed, DIM_USER.key)
+        .join(applied.select("user_id", position.alias("applied")), "user_id", "left")
+        .where(F.col("applied").isNull() | (position > F.col("applied")))
+        .drop("applied")
+    )
+
+
+def write_changed_users(warehouse: Warehouse, changes: DataFrame) -> tuple[Load, Load]:
+    """Rewrite the buckets that ``unapplied_changes`` touch, for the caller to publish."""
+    folders = warehouse.folders_for(DIM_USER, changes)
+    stored = warehouse.read_folders(DIM_USER, folders)
+    users = apply_changes(stored, changes, DIM_USER.key, list(USER_ATTRIBUTES))
+
+    remembered = warehouse.folders_for(USER_LAST_CHANGE, changes)
+    applied = warehouse.read_folders(USER_LAST_CHANGE, remembered)
+    deciding = unseen_rows(applied, changes, DIM_USER.key).union(changes.select(*applied.columns))
+    return (
+        warehouse.write(DIM_USER, users, folders),
+        warehouse.write(USER_LAST_CHANGE, deciding, remembered),
+    )
 
 
 def upsert_users(warehouse: Warehouse, feed: DataFrame, label: str = "user-feed") -> Attempt:
@@ -27,11 +53,12 @@ def upsert_users(warehouse: Warehouse, feed: DataFrame, label: str = "user-feed"
     The attempt is logged under ``label`` with the number of users written or removed.
     """
     with logged_run(warehouse, UPSERT_USERS, [label]) as run:
-        latest = materialize(latest_changes(feed, DIM_USER.key))
-        is_delete = F.col("op") == DELETE
-        removed = latest.where(is_delete).join(warehouse.read(DIM_USER), "user_id", "left_semi")
-        affected = latest.where(~is_delete).unionByName(removed).count()
-        run.complete({label: affected}, write_changed_users(warehouse, latest))
+        changes = unapplied_changes(warehouse, feed)
+        users, remembered = write_changed_users(warehouse, changes)
+        is_delete, before = F.col("op") == DELETE, warehouse.read_folders(DIM_USER, users.replaces)
+        removed = changes.where(is_delete).join(before, "user_id", "left_semi")
+        affected = changes.where(~is_delete).unionByName(removed).count()
+        run.complete({label: affected}, users, remembered)
         return run.attempts[0]
 
 

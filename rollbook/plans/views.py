@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from rollbook.functions.calendar import FIRST_DAY, LAST_DAY, BusinessCalendar
 from rollbook.functions.sql import register_calendar, register_functions
 from rollbook.reports.attendance import attendance_daily
@@ -45,4 +47,5 @@ def register_warehouse(warehouse: Warehouse, as_of: date | None = None) -> None:
     summary.createOrReplaceTempView(FINANCE_VIEW)
 
     register_functions(warehouse.spark)
-    register_calendar(warehouse.spark, BusinessCalendar.from_holidays(holidays))
+    span = dates.agg(F.min("full_date"), F.max("full_date")).first()
+    register_calendar(warehouse.spark, BusinessCalendar.from_holidays(holidays, *span))

@@ -70,7 +70,8 @@ def reclose_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close the month, import the backlog, and return the rows that closing again corrects."""
     warehouse = trial_warehouse(spark, data_dir)
     closing.close_range(warehouse, *MONTH)
-    return closing.reclose_late_days(warehouse, imports.import_backlog(warehouse), *MONTH)
+    imports.import_backlog(warehouse)
+    return closing.reclose_late_days(warehouse, *MONTH)
 
 
 RECLOSE_LATE_DAYS_SQL = f"""

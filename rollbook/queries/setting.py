@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,9 @@ MONTH = (date(2026, 4, 1), date(2026, 4, 30))
 DAY = date(2026, 4, 15)
 AS_OF = date(2026, 6, 1)
 BATCH_ID = "PB-20260505-A"
+PAYMENT_BATCH_ID = "FEE-2026-06-02"
+BILLING_RUN_AT = datetime(2026, 6, 4, 2)
+LAST_YEAR_END = datetime(2025, 12, 31, 23, 59, 59)
 
 TERM = Term(
     number_prefix="INV-2026-",

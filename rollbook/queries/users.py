@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from rollbook.operators import changes
 from rollbook.plans import audit, billing, users
 from rollbook.queries.fragments import LATEST_CHANGES
-from rollbook.queries.setting import AS_OF, read, read_all, trial_warehouse
+from rollbook.queries.setting import AS_OF, LAST_YEAR_END, read, read_all, trial_warehouse
 from rollbook.reports import people
 from rollbook.reports.person_matching import match_people
 from rollbook.schemas import (
+    AUDIT_ARCHIVE,
     DIM_STUDENT_SCD2,
     DIM_USER,
     FACT_INVOICE,
@@ -61,7 +62,7 @@ def audit_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write an audit entry for every change in the feed and return the entries as stored."""
     warehouse = trial_warehouse(spark, data_dir)
     audit.audit_feed(warehouse, DIM_USER, warehouse.read(USER_CHANGES))
-    return warehouse.read(ROW_AUDIT).drop("audit_id")
+    return warehouse.table(ROW_AUDIT.name).drop("audit_id", "job_name")
 
 
 AUDIT_USER_CHANGES_SQL = f"""
@@ -131,6 +132,34 @@ def audit_status_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(ROW_AUDIT).select(*_ENTRY_COLUMNS)
 
 
+def audit_attached_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach the audit to users and invoices, run three jobs on them, and return its entries."""
+    warehouse = trial_warehouse(spark, data_dir)
+    audit.attach_audit(warehouse, DIM_USER.name, FACT_INVOICE.name)
+    users.upsert_users(warehouse, warehouse.read(USER_CHANGES))
+    billing.post_payments(warehouse)
+    billing.refresh_invoice_status(warehouse, AS_OF)
+    return warehouse.read(ROW_AUDIT).select("audit_id", "job_name", *_ENTRY_COLUMNS)
+
+
+def users_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user table as it stood at the end of last year, rebuilt from the archived audit."""
+    current, archive = read_all(spark, data_dir, DIM_USER, AUDIT_ARCHIVE)
+    return audit.state_as_of(DIM_USER, current.drop(*DIM_USER.stamps), archive, LAST_YEAR_END)
+
+
+_OLD_FIELDS = ", ".join(f"(before_json ->> '{n}')::{kind}" for n, kind in USER_ATTRIBUTES.items())
+
+USERS_AS_OF_SQL = f"""
+WITH undone AS (
+    SELECT (pk_json ->> 'user_id')::BIGINT AS user_id, before_json, audit_id FROM audit_archive
+    WHERE table_schema = 'core' AND table_name = 'dim_user' AND happened_at > '{LAST_YEAR_END}'
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY happened_at, audit_id) = 1)
+SELECT {_ROW}, NULL::BIGINT AS source_audit_id FROM dim_user ANTI JOIN undone USING (user_id)
+UNION ALL SELECT user_id, {_OLD_FIELDS}, audit_id FROM undone WHERE before_json IS NOT NULL
+"""
+
+
 def audit_column_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who changes which user attributes, and how often values get wiped."""
     stored, feed = read_all(spark, data_dir, DIM_USER, USER_CHANGES)
@@ -205,5 +234,5 @@ SELECT user_id, min(member) AS cluster_id, count(*) AS cluster_size FROM reach G
 
 
 def fuzzy_person_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored pairs of user records that probably describe one person."""
+    """Scored links between user records that probably describe one person, and their groups."""
     return match_people(*read_all(spark, data_dir, DIM_USER, DIM_STUDENT_SCD2))

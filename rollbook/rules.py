@@ -39,7 +39,7 @@ OPTIONAL_COLUMNS = {
     "fact_payment": {"reference_no"},
     "dim_student_scd2": {"section"},
     "import_log": {"source", "finished_at", "rows_affected", "error_message"},
-    "row_audit": {"change_id", "before_json", "after_json"},
+    "row_audit": {"change_id", "before_json", "after_json", "job_name"},
 }
 
 CHECKS = (

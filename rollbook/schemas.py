@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(38,2)"
 TIMESTAMP = "timestamp_ntz"
 
+KEY_BUCKET = "key_bucket"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -24,6 +26,7 @@ class Table:
         defaults: Values for other columns that written rows lack; the rest become null.
         partition_by: The column whose values get a folder each.
         partition_value: SQL that derives ``partition_by`` if it is not one of ``columns``.
+        day_of: The timestamp column whose date that is, if it is one.
         is_sparse: Its rows are the few that a filter leaves of many, so writes gather them.
     """
 
@@ -37,6 +40,7 @@ class Table:
     defaults: Mapping[str, object] = field(default_factory=dict)
     partition_by: str | None = None
     partition_value: str | None = None
+    day_of: str | None = None
     is_sparse: bool = False
 
     @property
@@ -44,6 +48,16 @@ class Table:
         """The schema in the form that ``spark.read.schema`` takes."""
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
+    def by_day(self, name: str, timestamp: str) -> Table:
+        """This table with a partition for each date of a timestamp column."""
+        value = f"CAST({timestamp} AS DATE)"
+        return replace(self, partition_by=name, partition_value=value, day_of=timestamp)
+
+    def bucketed(self, column: str, buckets: int = 8) -> Table:
+        """This table partitioned by a hash of its key, so that an update rewrites only a part."""
+        value = f"CAST(pmod(xxhash64({column}), {buckets}) AS INT)"
+        return replace(self, partition_by=KEY_BUCKET, partition_value=value, day_of=None)
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -126,7 +140,7 @@ DIM_USER = Table(
     id_column="user_id",
     stamps=("created_at", "updated_at"),
     defaults={"is_active": True},
-)
+).bucketed("user_id")
 
 USER_CHANGES = Table(
     "user_changes",
@@ -146,7 +160,7 @@ USER_LAST_CHANGE = Table(
     {"user_id": "bigint", "changed_at": TIMESTAMP, "change_id": "bigint"},
     namespace="audit",
     key=("user_id",),
-)
+).bucketed("user_id")
 
 PUNCH_FILE_LINES = Table(
     "punch_file_lines",
@@ -192,6 +206,15 @@ STAGED_FILE = Table(
     stamps=("loaded_at",),
 )
 
+IGNORED_FILE = Table(
+    "ignored_file",
+    {"path": "string", "reason": "string", "noticed_at": TIMESTAMP},
+    namespace="dq",
+    key=("path",),
+    stamps=("noticed_at",),
+    is_sparse=True,
+)
+
 LINE_QUARANTINE = Table(
     "line_quarantine",
     {
@@ -234,9 +257,7 @@ FACT_PUNCH = Table(
     id_column="punch_id",
     stamps=("ingested_at",),
     hashed=EVENT_KEY,
-    partition_by="punch_date",
-    partition_value="CAST(punch_at AS DATE)",
-)
+).by_day("punch_date", "punch_at")
 
 FACT_DAILY_ATTENDANCE = Table(
     "fact_daily_attendance",
@@ -272,7 +293,7 @@ FACT_INVOICE = Table(
     key=("invoice_id",),
     id_column="invoice_id",
     stamps=("created_at", "updated_at"),
-)
+).bucketed("invoice_id")
 
 FACT_PAYMENT = Table(
     "fact_payment",
@@ -290,6 +311,50 @@ FACT_PAYMENT = Table(
     stamps=("created_at",),
 )
 
+PAYMENT_RAW = Table(
+    "payment_raw",
+    {
+        "stg_id": "bigint",
+        "batch_id": "string",
+        "invoice_no": "string",
+        "paid_at": TIMESTAMP,
+        "amount": MONEY,
+        "method": "string",
+        "reference_no": "string",
+        "loaded_at": TIMESTAMP,
+    },
+    namespace="stg",
+    key=("stg_id",),
+    id_column="stg_id",
+    stamps=("loaded_at",),
+    partition_by="batch_id",
+)
+
+PAYMENT_QUARANTINE = Table(
+    "payment_quarantine",
+    {**PAYMENT_RAW.columns, "reason": "string", "quarantined_at": TIMESTAMP},
+    namespace="dq",
+    key=("stg_id",),
+    stamps=("quarantined_at",),
+    is_sparse=True,
+)
+
+ROW_QUARANTINE = Table(
+    "row_quarantine",
+    {
+        "table_name": "string",
+        "batch_id": "string",
+        "row_id": "bigint",
+        "reason": "string",
+        "rule_name": "string",
+        "row_json": "string",
+        "quarantined_at": TIMESTAMP,
+    },
+    namespace="dq",
+    stamps=("quarantined_at",),
+    is_sparse=True,
+)
+
 STUDENT_SNAPSHOTS = Table(
     "student_snapshots",
     {"payload_id": "bigint", "batch_no": "int", "received_at": TIMESTAMP, "payload": "string"},
@@ -319,7 +384,7 @@ DIM_STUDENT_SCD2 = Table(
     key=("student_sk",),
     id_column="student_sk",
     stamps=("valid_from_dt",),
-)
+).bucketed("external_ref")
 
 STUDENTS = Dimension(("external_ref",), ("full_name", "program_code", "section"), "student_sk")
 
@@ -359,11 +424,10 @@ IMPORT_LOG = Table(
     id_column="log_id",
 )
 
-ROW_AUDIT = Table(
-    "row_audit",
+AUDIT_ARCHIVE = Table(
+    "audit_archive",
     {
         "audit_id": "bigint",
-        "change_id": "bigint",
         "happened_at": TIMESTAMP,
         "happened_by": "string",
         "table_schema": "string",
@@ -377,9 +441,16 @@ ROW_AUDIT = Table(
     },
     namespace="audit",
     key=("audit_id",),
-    id_column="audit_id",
 )
 
+ROW_AUDIT = Table(
+    "row_audit",
+    {"audit_id": "bigint", "change_id": "bigint", **AUDIT_ARCHIVE.columns, "job_name": "string"},
+    namespace="audit",
+    key=("audit_id",),
+    id_column="audit_id",
+).by_day("audit_date", "happened_at")
+
 READER_WEEK_SUMMARY = Table(
     "reader_week_summary",
     {"device_id": "string", "week_start": "date", "row_count": "bigint", "sketch": "binary"},
@@ -422,9 +493,7 @@ RECEIVED_OUT = Table(
     "received_out",
     {"user_id": "bigint", "punch_at": TIMESTAMP},
     namespace="stg",
-    partition_by="punch_date",
-    partition_value="CAST(punch_at AS DATE)",
-)
+).by_day("punch_date", "punch_at")
 
 UNANSWERED_IN = Table(
     "unanswered_in",
@@ -437,9 +506,7 @@ UNANSWERED_IN = Table(
     },
     namespace="mart",
     key=("punch_id",),
-    partition_by="punch_date",
-    partition_value="CAST(punch_at AS DATE)",
-)
+).by_day("punch_date", "punch_at")
 
 TABLES = {
     table.name: table
@@ -453,16 +520,21 @@ TABLES = {
         PUNCH_FILE_LINES,
         PUNCH_RAW,
         STAGED_FILE,
+        IGNORED_FILE,
         LINE_QUARANTINE,
         PUNCH_QUARANTINE,
         FACT_PUNCH,
         FACT_DAILY_ATTENDANCE,
         FACT_INVOICE,
         FACT_PAYMENT,
+        PAYMENT_RAW,
+        PAYMENT_QUARANTINE,
+        ROW_QUARANTINE,
         STUDENT_SNAPSHOTS,
         DIM_STUDENT_SCD2,
         SNAPSHOT_QUARANTINE,
         IMPORT_LOG,
+        AUDIT_ARCHIVE,
         ROW_AUDIT,
         READER_WEEK_SUMMARY,
         DEVICE_TRAFFIC,

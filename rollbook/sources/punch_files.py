@@ -8,7 +8,6 @@ with or without a byte order mark, and may be compressed.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +16,8 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import parse_timestamp
 from rollbook.rules import TEXT_LIMITS
 from rollbook.sources.extract import file_stream_options
-from rollbook.sources.files import NO_VALUE
+from rollbook.sources.files import NO_VALUE, literal, matching
+from rollbook.sources.values import literal_rows
 
 FIELDS = ("user_external_ref", "punch_at", "device_id", "direction")
 HEADER = ",".join(FIELDS)
@@ -28,6 +28,8 @@ STAGED, SKIPPED = "staged", "skipped"
 _BATCH_FOLDER = "/batch_id="
 _LINE_SCHEMA = "line_text string"
 _LISTING = {"recursiveFileLookup": "true"}
+_HIDDEN_NAMES = ("[_.]*", "*/[_.]*", "*/*/[_.]*")
+_WRITER_LEFTOVERS = ("/_SUCCESS", ".crc")
 
 
 def list_files(spark: SparkSession, landing: str) -> DataFrame:
@@ -35,9 +37,23 @@ def list_files(spark: SparkSession, landing: str) -> DataFrame:
     return _with_landing_path(spark.read.format("binaryFile").load(landing, **_LISTING), "path")
 
 
+def ignored_files(spark: SparkSession, landing: str) -> DataFrame:
+    """The ``path`` of everything in the landing folder that is no delivery, and the ``reason``.
+
+    Spark reads no name that starts with an underscore or a dot. That lets a file be written under
+    such a name and then renamed, but one that keeps it would otherwise go unnoticed.
+    """
+    patterns = (f"{literal(landing)}/{names}" for names in _HIDDEN_NAMES)
+    paths = (path for pattern in patterns for path in matching(spark, pattern))
+    hidden = [(path, "hidden_name") for path in paths if not path.endswith(_WRITER_LEFTOVERS)]
+    visible = spark.read.format("binaryFile").load(landing, **_LISTING)
+    strays = visible.where(~F.col("path").contains(_BATCH_FOLDER)).select("path", F.lit("no_batch"))
+    return literal_rows(spark, hidden, "path string, reason string").union(strays)
+
+
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Every ``line_text`` of some listed files, with the ``landing_path`` of its file."""
-    literal_paths = [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) for path in paths]
+    literal_paths = [literal(path) for path in paths]
     return _with_landing_path(spark.read.schema(_LINE_SCHEMA).text(literal_paths), "line_text")
 
 

@@ -11,10 +11,12 @@ from __future__ import annotations
 import json
 import logging
 import posixpath
+import re
 import threading
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import Any, NamedTuple
 from urllib.parse import unquote
@@ -22,16 +24,22 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.dates import timestamp_literal, utc_now
+from rollbook.functions.dates import on_days, timestamp_literal, utc_now
 from rollbook.functions.text import row_hash
-from rollbook.schemas import TABLES, Table
+from rollbook.operators.changes import audit_entries, diff_states
+from rollbook.schemas import KEY_BUCKET, ROW_AUDIT, TABLES, Table
 from rollbook.sources import files
 from rollbook.sources.extract import Extract
+from rollbook.sources.row_audit import AuditContext
 from rollbook.sources.values import literal_rows
 
 logger = logging.getLogger(__name__)
 
+# The mark that lists the tables whose changes are audited.
+AUDITED_TABLES = "audited_tables"
+
 _LOAD = "_load"
+_MOST_TASKS = 1 << 20
 _ORIGIN = ("xxhash64(_metadata.file_path) AS _file", "_metadata.row_index AS _row")
 _NO_ORIGIN = ("0L AS _file", "0L AS _row")
 
@@ -57,6 +65,7 @@ class Load:
     replaces: Sequence[Folder] = ()
     row_count: int | None = None
     last_id: int | None = None
+    changes_rows: bool = True
 
 
 class Warehouse:
@@ -70,11 +79,8 @@ class Warehouse:
         self.root = files.absolute(spark, root)
         # Streams that share this object hold the lock from their first read until they publish.
         self.lock = threading.RLock()
-        self._listing = {"version": 0, "folders": {}, "last_ids": {}, "marks": {}}
-        names = files.list_names(spark, f"{self.root}/_published")
-        if published := [name for name in names if name.endswith(".json")]:
-            newest = files.read_text(spark, f"{self.root}/_published/{published[-1]}")
-            self._listing = json.loads(newest)
+        self._listing = {"version": 0, "folders": {}, "last_ids": {}, "marks": {}, "tables": {}}
+        self.refresh()
 
     @classmethod
     def from_extract(cls, extract: Extract, root: str) -> Warehouse:
@@ -90,6 +96,35 @@ class Warehouse:
             warehouse.publish(*loads)
         return warehouse
 
+    def refresh(self) -> None:
+        """See what has been published since, in a number of steps logarithmic in its amount."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._listing_path(version))
+
+        known, step = self._listing["version"], 1
+        if is_missing(known or 1):
+            # Nothing is published, or the operator has removed the oldest listings.
+            names = files.list_names(self.spark, f"{self.root}/_published")
+            known = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        while not is_missing(known + step):
+            known, step = known + step, 2 * step
+        if newest := known + bisect_left(range(known + 1, known + step), True, key=is_missing):
+            text = files.read_text(self.spark, self._listing_path(newest))
+            self._listing = self._listing | json.loads(text)
+
+    def declaration(self, name: str) -> Table:
+        """The declaration that a table was last published with, or else the built-in one."""
+        if fields := self._listing["tables"].get(name):
+            return Table(**{k: tuple(v) if isinstance(v, list) else v for k, v in fields.items()})
+        if name not in TABLES:
+            raise ValueError(f"There is no table named {name!r}.")
+        return TABLES[name]
+
+    def as_stored(self, table: Table) -> Table:
+        """A built-in table in the layout that it has here; any other as it is."""
+        return self.declaration(table.name) if table is TABLES.get(table.name) else table
+
     def table_names(self) -> list[str]:
         """The tables that have been published."""
         return sorted(self._listing["folders"])
@@ -103,21 +138,33 @@ class Warehouse:
         folders = [Folder(*entry) for entry in self._listing["folders"].get(table.name, [])]
         if partitions is None:
             return folders
-        wanted = {None, *map(str, partitions)}
-        return [folder for folder in folders if folder.partition in wanted]
+        wanted = {None, *("" if value is None else str(value) for value in partitions)}
+        return [folder for folder in folders if folder.partition in wanted and len(wanted) > 1]
+
+    def folders_for(self, table: Table, rows: DataFrame) -> list[Folder]:
+        """The folders that may hold rows of the same partitions as ``rows``; none for no rows."""
+        table, folders = self.as_stored(table), self.folders(table)
+        if all(folder.partition is None for folder in folders):
+            return folders if folders and not rows.isEmpty() else []
+        values = with_partition_column(table, rows).select(table.partition_by).distinct()
+        return self.folders(table, [row[0] for row in values.collect()])
 
     def read(self, table: Table, partitions: Sequence | None = None) -> DataFrame:
         """The table's rows, or those of some partitions. A table never written is empty."""
-        rows = self.read_folders(table, self.folders(table, partitions))
+        table, folders = self.as_stored(table), self.folders(table, partitions)
+        rows = self.read_folders(table, folders)
         if partitions is None:
             return rows
-        return rows.where(F.col(table.partition_by).isin(list(partitions)))
+        if table.day_of and any(folder.partition is None for folder in folders):
+            # Adopted files have no folders to prune, but their statistics can skip row groups.
+            return rows.where(on_days(table.day_of, partitions))
+        value = table.partition_by if table.partition_by in rows.columns else table.partition_value
+        return rows.where(F.expr(value).isin(list(partitions)))
 
     def table(self, name: str) -> DataFrame:
         """The declared columns of a table named at run time."""
-        if name not in TABLES:
-            raise ValueError(f"There is no table named {name!r}.")
-        return self.read(TABLES[name]).select(*TABLES[name].columns)
+        table = self.declaration(name)
+        return self.read(table).select(*table.columns)
 
     def read_load(self, load: Load) -> DataFrame:
         """The rows of one load as stored, whether or not it has been published."""
@@ -127,6 +174,7 @@ class Warehouse:
         self, table: Table, folders: Sequence[Folder], with_origin: bool = False
     ) -> DataFrame:
         """The rows in some folders. ``with_origin`` adds an id of their ``_file`` and ``_row``."""
+        table = self.as_stored(table)
         paths: dict[str | None, list[str]] = {} if folders else {None: []}
         for folder in folders:
             paths.setdefault(folder.base_path, []).append(folder.path)
@@ -143,10 +191,14 @@ class Warehouse:
     def new_id(self, table: Table) -> Column:
         """Unique ids above all stored ones, with gaps. Use it after a write's last shuffle.
 
-        Each task counts within its own block of ids and is committed exactly once, so the ids
-        need no extra pass over the rows and stay unique when a task is run again.
+        Tasks take turns in the sequence of ids and are each committed exactly once, so the ids
+        need no extra pass over the rows and stay unique when a task is run again. A write uses up
+        a million ids per row of its largest task, however many tasks it has.
         """
-        return F.monotonically_increasing_id() + (self.last_id(table) + 1)
+        task = F.spark_partition_id().cast("bigint")
+        row = F.monotonically_increasing_id() - F.shiftleft(task, 33)
+        turn = F.when(task < _MOST_TASKS, task).otherwise(F.raise_error("Too many tasks for ids."))
+        return row * _MOST_TASKS + turn + (self.last_id(table) + 1)
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never published. Removing them is left to the operator.
@@ -178,19 +230,29 @@ class Warehouse:
         rows: DataFrame,
         replaces: Sequence[Folder] = (),
         rows_per_file: int | None = None,
+        fill_ids: bool = False,
     ) -> Load:
         """Write rows to a new folder, filling in the columns they lack. Nobody sees them yet.
 
         Rows are spread so that a large partition is written by many tasks and a small one makes
         one file. With ``rows_per_file``, the caller's own partitioning and order are kept.
-        Publish a load before writing to its table again, since new ids follow the published ones.
+        With ``fill_ids``, rows whose id is null get a new one. Publish a load before writing to its
+        table again, since new ids follow the published ones.
         """
+        table = self.as_stored(table)
         partition = [table.partition_by] if table.partition_by else []
-        rows = with_partition_column(table, rows)
+        # Deriving the column that rows are sorted by would make Spark sort again, and unstably.
+        if not (rows_per_file and table.partition_by in rows.columns):
+            rows = with_partition_column(table, rows)
         if (partition or table.is_sparse) and not rows_per_file:
             rows = rows.hint("rebalance", *partition)
+        if fill_ids:
+            rows = rows.withColumn(table.id_column, F.coalesce(table.id_column, self.new_id(table)))
         derived = partition if table.partition_value else []
-        rows = rows.select(*self._stored_columns(table, rows), *derived)
+        is_numbered_now = table.id_column and table.id_column not in rows.columns
+        rows = rows.select(*self.stored_columns(table, rows), *derived)
+        if is_numbered_now and table.partition_by == KEY_BUCKET:
+            rows = with_partition_column(table, rows)
 
         written = Observation()
         highest_id = F.max(table.id_column or F.lit(0)).alias("last_id")
@@ -208,8 +270,15 @@ class Warehouse:
         return Load(table, folders if metrics["rows"] else [], replaces, metrics["rows"], last_id)
 
     def publish(self, *loads: Load, marks: Mapping[str, object] | None = None) -> None:
-        """Show the loads and marks to readers, all at once."""
+        """Show the loads and marks to readers, all at once and with their audit entries."""
         with self.lock:
+            loads += self._write_audit(loads)
+            declared = {
+                load.table.name: asdict(load.table)
+                for load in loads
+                if load.table != TABLES.get(load.table.name)
+                or load.table.name in self._listing["tables"]
+            }
             folders, last_ids = dict(self._listing["folders"]), dict(self._listing["last_ids"])
             for load in loads:
                 name, replaced = load.table.name, set(load.replaces)
@@ -221,10 +290,11 @@ class Warehouse:
                 "folders": folders,
                 "last_ids": last_ids,
                 "marks": {**self._listing["marks"], **(marks or {})},
+                "tables": self._listing["tables"] | declared,
             }
-            path = f"{self.root}/_published/{listing['version']:012d}.json"
+            path = self._listing_path(listing["version"])
             try:
-                files.create(self.spark, path, json.dumps(listing).encode())
+                files.create(self.spark, path, json.dumps(listing, default=str).encode())
             except FileExistsError as error:
                 raise ConcurrentWriteError(f"{self.root} was changed by another job.") from error
             self._listing = listing
@@ -244,7 +314,13 @@ class Warehouse:
         self.publish(load)
         return load
 
-    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Sequence) -> Load:
+    def replace_partitions(
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Sequence,
+        marks: Mapping[str, object] | None = None,
+    ) -> Load:
         """Publish ``rows`` as the given partitions; one that gets no rows becomes empty."""
         replaced, carried_over = self.folders(table, partitions), []
         if mixed := [folder for folder in replaced if folder.partition is None]:
@@ -252,25 +328,11 @@ class Warehouse:
             is_other = ~F.col(table.partition_by).isin(list(partitions))
             carried_over.append(self.write(table, self.read_folders(table, mixed).where(is_other)))
         load = self.write(table, rows, replaces=replaced)
-        self.publish(*carried_over, load)
+        self.publish(*carried_over, load, marks=marks)
         return load
 
-    def _scan(
-        self, table: Table, base_path: str | None, paths: list[str], with_origin: bool
-    ) -> DataFrame:
-        reader = self.spark.read.schema(table.ddl)
-        if base_path is None:
-            rows = reader.parquet(*paths) if paths else literal_rows(self.spark, [], table.ddl)
-            rows = with_partition_column(table, rows)
-        else:
-            rows = reader.option("basePath", base_path).parquet(*paths)
-            if table.columns.get(table.partition_by) == "string":
-                rows = rows.fillna("", [table.partition_by])
-        derived = [table.partition_by] if table.partition_value else []
-        origin = (_ORIGIN if paths else _NO_ORIGIN) if with_origin else ()
-        return rows.selectExpr(*(f"`{name}`" for name in (*table.columns, *derived)), *origin)
-
-    def _stored_columns(self, table: Table, rows: DataFrame) -> list[Column | str]:
+    def stored_columns(self, table: Table, rows: DataFrame) -> list[Column | str]:
+        """The table's columns from those of ``rows``, with ids, stamps, hashes and defaults."""
         given, now = dict(rows.dtypes), utc_now()
 
         def value(name: str) -> Column:
@@ -289,6 +351,43 @@ class Warehouse:
             for name, kind in table.columns.items()
         ]
 
+    def _listing_path(self, version: int) -> str:
+        return f"{self.root}/_published/{version:012d}.json"
+
+    def _write_audit(self, loads: Sequence[Load]) -> tuple[Load, ...]:
+        """The entries for what the loads change in audited tables."""
+        entries = []
+        for name in self.mark(AUDITED_TABLES, []):
+            own = [load for load in loads if load.table.name == name and load.changes_rows]
+            old = [folder for load in own for folder in load.replaces]
+            new = [folder for load in own for folder in load.folders]
+            if old or new:
+                table = own[0].table
+                before = self.read_folders(self.declaration(name), old).select(*table.columns)
+                after = self.read_folders(table, new).select(*table.columns)
+                changes = diff_states(before, after, table.key)
+                entries.append(audit_entries(changes, table.key, table.namespace, name))
+        if not entries:
+            return ()
+        stamped = AuditContext.current(self.spark).stamp(reduce(DataFrame.union, entries))
+        return (self.write(ROW_AUDIT, stamped),)
+
+    def _scan(
+        self, table: Table, base_path: str | None, paths: list[str], with_origin: bool
+    ) -> DataFrame:
+        reader = self.spark.read.schema(table.ddl)
+        if base_path is None:
+            rows = reader.parquet(*paths) if paths else literal_rows(self.spark, [], table.ddl)
+            rows = with_partition_column(table, rows)
+        else:
+            rows = reader.option("basePath", base_path).parquet(*paths)
+            if table.columns.get(table.partition_by) == "string":
+                rows = rows.fillna("", [table.partition_by])
+        is_shown = table.partition_value and (with_origin or table.partition_by != KEY_BUCKET)
+        derived = [table.partition_by] if is_shown else []
+        origin = (_ORIGIN if paths else _NO_ORIGIN) if with_origin else ()
+        return rows.selectExpr(*(f"`{name}`" for name in (*table.columns, *derived)), *origin)
+
     def _partition_folders(self, table: Table, path: str, base_path: str) -> list[Folder]:
         folders = []
         for name in files.list_names(self.spark, path) if table.partition_by else []:
@@ -303,4 +402,12 @@ def with_partition_column(table: Table, rows: DataFrame) -> DataFrame:
     """Add the table's partition column if it is derived from other columns."""
     if not table.partition_value:
         return rows
-    return rows.withColumn(table.partition_by, F.expr(table.partition_value))
+    given, used = dict(rows.dtypes), re.findall(r"\w+", table.partition_value)
+    # A hash depends on the type, so the columns it is derived from get their declared ones first.
+    typed = {
+        name: (F.col(name) if name in given else F.lit(None)).cast(table.columns[name])
+        for name in table.columns.keys() & used
+        if given.get(name) != table.columns[name]
+    }
+    derived = rows.withColumns(typed).withColumn(table.partition_by, F.expr(table.partition_value))
+    return derived.drop(*typed.keys() - given)

@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.operators.changes import CHANGE_ORDER, latest_changes
-from rollbook.operators.updates import unseen_rows
 from rollbook.plans.history import merge_snapshots
-from rollbook.plans.users import write_changed_users
+from rollbook.plans.users import unapplied_changes, write_changed_users
 from rollbook.schemas import DIM_USER, USER_ATTRIBUTES, USER_LAST_CHANGE
-from rollbook.sources.scratch import materialize
 from rollbook.sources.warehouse import Warehouse
 from rollbook.streaming.increments import Increment, start_job
 
@@ -19,33 +16,17 @@ from rollbook.streaming.increments import Increment, start_job
 def start_user_upserts(
     warehouse: Warehouse, feed: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Apply a live change feed to the user table.
-
-    Each user's deciding change is remembered, also after a delete, so an older change that
-    arrives later neither undoes a newer one nor brings the user back.
-    """
+    """Apply a live change feed to the user table, whatever order its changes arrive in."""
 
     def apply(increment: Increment) -> None:
-        applied = warehouse.read(USER_LAST_CHANGE)
-        position = F.struct(*CHANGE_ORDER)
-        newer = materialize(
-            latest_changes(increment.rows, DIM_USER.key)
-            .join(applied.select("user_id", position.alias("applied")), "user_id", "left")
-            .where(F.col("applied").isNull() | (position > F.col("applied")))
-            .drop("applied")
-        )
-        deciding = unseen_rows(applied, newer, DIM_USER.key).union(newer.select(*applied.columns))
-        warehouse.publish(
-            write_changed_users(warehouse, newer),
-            warehouse.write(USER_LAST_CHANGE, deciding, warehouse.folders(USER_LAST_CHANGE)),
-            marks=increment.marks,
-        )
+        changes = unapplied_changes(warehouse, increment.rows)
+        warehouse.publish(*write_changed_users(warehouse, changes), marks=increment.marks)
 
     return start_job(warehouse, "user_upserts", feed, apply, every)
 
 
 def users_with_last_change(warehouse: Warehouse) -> DataFrame:
-    """The current users, each with the id of the streamed change that last set them, if any."""
+    """The current users, each with the id of the change that last set them, if any."""
     users = warehouse.read(DIM_USER).join(warehouse.read(USER_LAST_CHANGE), "user_id", "left")
     return users.select("user_id", *USER_ATTRIBUTES, F.col("change_id").alias("last_change_id"))
 

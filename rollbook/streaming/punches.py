@@ -13,8 +13,8 @@ from rollbook.operators.attendance import (
 )
 from rollbook.operators.events import valid_events
 from rollbook.plans.import_log import logged_run, without_completed
-from rollbook.plans.imports import IMPORT_ATTENDANCE, write_new_events
-from rollbook.plans.staging import not_yet_staged, stage_lines
+from rollbook.plans.imports import IMPORT_ATTENDANCE, days_to_close, write_new_events
+from rollbook.plans.staging import not_yet_staged, report_ignored_files, stage_lines
 from rollbook.schemas import DIM_USER, FACT_DAILY_ATTENDANCE, IMPORT_LOG
 from rollbook.sources.warehouse import Warehouse
 from rollbook.streaming.increments import Increment, start_job, write_merged
@@ -23,11 +23,16 @@ STREAM_ATTENDANCE = "STREAM_ATTENDANCE"
 
 
 def start_staging(
-    warehouse: Warehouse, lines: DataFrame, every: str | None = None
+    warehouse: Warehouse, lines: DataFrame, every: str | None = None, landing: str | None = None
 ) -> StreamingQuery:
-    """Stage each file of ``punch_files.stream_lines`` once, as it arrives."""
+    """Stage each file of ``punch_files.stream_lines`` once, as it arrives.
+
+    Given the ``landing`` folder, each increment also reports the files that the stream ignores.
+    """
 
     def apply(increment: Increment) -> None:
+        if landing:
+            report_ignored_files(warehouse, landing)
         stage_lines(warehouse, not_yet_staged(warehouse, increment.rows), increment.marks)
 
     return start_job(warehouse, "stage_files", lines, apply, every)
@@ -46,7 +51,8 @@ def start_import(
         with logged_run(warehouse, STREAM_ATTENDANCE, [increment.label]) as run:
             rows = without_completed(increment.rows, warehouse.read(IMPORT_LOG), IMPORT_ATTENDANCE)
             load = write_new_events(warehouse, rows, warehouse.read(DIM_USER))
-            run.complete({increment.label: load.row_count}, load, marks=increment.marks)
+            marks = {**increment.marks, **days_to_close(warehouse, load)}
+            run.complete({increment.label: load.row_count}, load, marks=marks)
 
     return start_job(warehouse, "import_punches", staged, apply, every)
 

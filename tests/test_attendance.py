@@ -79,7 +79,9 @@ def test_closing_late_days_again_equals_a_full_close(campus):
     closing.close_range(campus, *april)
     first_close = set(campus.folders(FACT_DAILY_ATTENDANCE))
     imported = imports.import_backlog(campus)
-    closing.reclose_late_days(campus, imported, *april)
+    campus = reopen(campus)
+    closing.reclose_late_days(campus, *april)
+    assert closing.reclose_late_days(campus, *april).isEmpty()
 
     full = close_days(campus.read(FACT_PUNCH), campus.read(DIM_USER), each_day(*april))
     assert bag(campus.read(FACT_DAILY_ATTENDANCE).drop("closed_at")) == bag(full)

@@ -1,14 +1,19 @@
 from __future__ import annotations
 
 import json
+from unittest import mock
 
 import pytest
 
 from rollbook.operators.changes import audit_entries, diff_states
 from rollbook.plans import audit, users
 from rollbook.schemas import DIM_USER, IMPORT_LOG, ROW_AUDIT, USER_CHANGES
+from rollbook.sources.extract import stream_parquet
+from rollbook.streaming.dimensions import start_user_upserts
 from tests.helpers import bag, failing_publish, frame, listed, moment, part_of, reopen, store
 
+CHANGE = "change_id changed_at op user_id full_name"
+
 
 @pytest.fixture
 def feed(warehouse):
@@ -41,6 +46,49 @@ def test_the_last_change_decides_and_a_second_run_changes_nothing(warehouse, fee
     assert bag(warehouse.read(DIM_USER)) == bag(once)
 
 
+def test_an_upsert_rewrites_one_bucket_and_an_older_change_none(campus):
+    def rewritten_by(change_id: int, changed_at: str, name: str) -> int:
+        before = set(campus.folders(DIM_USER))
+        change = (change_id, changed_at, "U", 1, name)
+        campus.replace(USER_CHANGES, part_of(USER_CHANGES, CHANGE, [change]))
+        users.upsert_users(campus, campus.read(USER_CHANGES))
+        return len(before - set(campus.folders(DIM_USER)))
+
+    campus.replace(DIM_USER, campus.read(DIM_USER))
+    others = bag(campus.read(DIM_USER).where("user_id != 1"))
+    assert rewritten_by(1, "2026-05-20", "Newer") == 1 < len(campus.folders(DIM_USER))
+    assert rewritten_by(2, "2026-05-02", "Older") == 0
+    assert listed(campus.read(DIM_USER).where("user_id = 1"), "full_name") == [("Newer",)]
+    assert bag(campus.read(DIM_USER).where("user_id != 1")) == others
+
+
+def test_the_audit_of_a_stream_leads_back_to_the_old_table(spark, warehouse, feed, tmp_path):
+    before = bag(warehouse.read(DIM_USER))
+    audit.attach_audit(warehouse, DIM_USER.name)
+    feed.write.parquet(f"{tmp_path}/inbox")
+    changes = stream_parquet(spark, f"{tmp_path}/inbox", USER_CHANGES)
+    start_user_upserts(reopen(warehouse), changes).awaitTermination()
+
+    current, entries = map(reopen(warehouse).read, (DIM_USER, ROW_AUDIT))
+    assert bag(entries, "job_name") == {("stream_user_upserts",): 3}
+    rebuilt = audit.state_as_of(DIM_USER, current, entries, moment("2020-01-01"))
+    assert bag(rebuilt.drop("source_audit_id")) == before != bag(current)
+
+
+@pytest.mark.parametrize("name", ["nowhere", "fact_invoice", "user_changes"])
+def test_only_a_stored_table_with_a_key_can_be_audited(warehouse, feed, name):
+    with pytest.raises(ValueError, match=name):
+        audit.attach_audit(warehouse, name)
+
+
+def test_a_feed_is_compared_only_with_the_entries_of_its_dates(warehouse, feed):
+    store(warehouse, ROW_AUDIT, "happened_at", [("2025-01-01",), ("2026-05-03",)])
+    with mock.patch.object(warehouse, "write", wraps=warehouse.write) as write:
+        audit.audit_feed(warehouse, DIM_USER, feed)
+    (path,) = (path for path in write.call_args.args[1].inputFiles() if "audit_date" in path)
+    assert "audit_date=2026-05-03" in path
+
+
 def test_a_failed_upsert_leaves_the_old_users(warehouse, feed):
     before = bag(warehouse.read(DIM_USER))
     with failing_publish(DIM_USER, OSError()), pytest.raises(OSError):

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 import pytest
 
 from rollbook.operators.constraints import ConstraintViolation
+from rollbook.operators.joins import possibly_among
 from rollbook.plans import imports
 from rollbook.plans.appends import append_once
-from rollbook.plans.import_log import latest_attempts
+from rollbook.plans.import_log import latest_attempts, logged_run
 from rollbook.schemas import (
     DIM_USER,
     FACT_PAYMENT,
@@ -15,7 +18,8 @@ from rollbook.schemas import (
     PUNCH_RAW,
     USER_CHANGES,
 )
-from tests.helpers import bag, failing_publish, listed, part_of, reopen, store
+from rollbook.sources.warehouse import ConcurrentWriteError
+from tests.helpers import bag, failing_publish, listed, part_of, plan_of, reopen, store
 
 MORNING, NOON, EVENING = "2026-05-10 09:00", "2026-05-10 12:00", "2026-05-10 17:30"
 MORNING_HASH = "333389e777a98b914bbedd6020390363326c0849958a84687b68077a195c52da"
@@ -181,3 +185,34 @@ def test_any_table_can_be_appended_to_exactly_once(warehouse):
     assert sorted(listed(warehouse.read(FACT_PAYMENT), "invoice_id amount")) == [(1, 5), (3, 6)]
     statuses = [status for _, status, _ in log_of(warehouse)]
     assert statuses == ["COMPLETED", "SKIPPED_IDEMPOTENT", "FAILED", "COMPLETED"]
+
+
+def test_an_attempt_that_another_writer_overtakes_is_logged_as_failed(warehouse):
+    with pytest.raises(ConcurrentWriteError), logged_run(warehouse, "COUNT", ["B1"]) as run:
+        store(reopen(warehouse), DIM_USER, "user_id", [(2,)])
+        run.complete({"B1": 0})
+    assert log_of(warehouse) == [("B1", "FAILED", None)]
+    assert reopen(warehouse).read(DIM_USER).count() == 2
+
+
+def test_the_first_error_is_raised_even_if_it_cannot_be_logged(warehouse):
+    with ExitStack() as later, pytest.raises(KeyError), logged_run(warehouse, "COUNT", ["B1"]):
+        later.enter_context(failing_publish(IMPORT_LOG, OSError()))
+        raise KeyError
+
+
+def test_the_log_keeps_all_attempts_in_a_few_folders(warehouse, monkeypatch):
+    monkeypatch.setattr("rollbook.plans.import_log.MOST_LOG_FOLDERS", 3)
+    for number in range(7):
+        with logged_run(warehouse, "COUNT", [f"B{number}"]) as run:
+            run.complete({f"B{number}": number})
+    assert len(warehouse.folders(IMPORT_LOG)) < 3
+    assert log_of(warehouse) == [(f"B{number}", "COMPLETED", number) for number in range(7)]
+
+
+def test_only_stored_rows_that_could_match_reach_a_shuffle(spark, as_if_large):
+    stored = spark.range(100_000).selectExpr("id", "nullif(id % 7, 0) AS part")
+    staged = stored.where("id % 100 = 0").selectExpr("int(id) AS id", "part")
+    kept = possibly_among(stored, staged, ["id", "part"])
+    assert set(listed(staged)) <= set(listed(kept)) and kept.count() < 1010
+    assert "Exchange" not in plan_of(kept).partition("BroadcastExchange")[0]

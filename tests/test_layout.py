@@ -2,14 +2,25 @@ from __future__ import annotations
 
 import random
 from decimal import Decimal
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from rollbook.operators.layout import LayoutPolicy, grade_layout
-from rollbook.plans.upkeep import compact, folder_health, table_health
-from rollbook.schemas import FACT_PUNCH, IMPORT_LOG
-from tests.helpers import bag, day, failing_publish, files_under, frame, listed, reopen, store
+from rollbook.plans.upkeep import compact, folder_health, run_upkeep, table_health
+from rollbook.schemas import FACT_PUNCH, IMPORT_LOG, Table
+from tests.helpers import (
+    bag,
+    day,
+    failing_publish,
+    files_under,
+    frame,
+    listed,
+    plan_of,
+    reopen,
+    store,
+)
 
 POLICY = LayoutPolicy(rows_per_file=50)
 TIDY, UNTIDY, SCATTERED, TINY = (day(f"2026-04-0{n}") for n in (1, 2, 3, 4))
@@ -94,3 +105,44 @@ def test_a_table_without_partitions_is_compacted_as_one(warehouse):
 def test_nothing_stored_needs_no_upkeep(spark, warehouse, tmp_path):
     assert folder_health(spark, str(tmp_path), POLICY, ["punch_date"]).count() == 0
     assert compact(warehouse, FACT_PUNCH, POLICY).count() == 0
+
+
+def test_rebuilt_files_are_sorted_even_when_sorts_spill(spark, fragmented):
+    conf = spark._jvm.org.apache.spark.SparkEnv.get().conf()
+    setting = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    conf.set(setting, "7")
+    try:
+        compact(fragmented, FACT_PUNCH, POLICY)
+    finally:
+        conf.remove(setting)
+    for path in fragmented.read(FACT_PUNCH, [SCATTERED]).inputFiles():
+        ids = pq.ParquetFile(path).read()["punch_id"].to_pylist()
+        assert ids == sorted(ids)
+
+
+def test_reorganizing_shuffles_the_rows_once(fragmented):
+    with mock.patch.object(fragmented, "write", wraps=fragmented.write) as write:
+        actions = compact(fragmented, FACT_PUNCH, LayoutPolicy(50, rebuild_from_pct=100))
+    assert bag(actions, "action files_after")["REORGANIZE", 3] == 2
+    rows, _, _ = plan_of(write.call_args.args[1]).partition("BroadcastExchange")
+    assert rows.count("Exchange") == 1 and "Window" not in rows
+
+
+def test_upkeep_finds_every_table_and_lays_out_adopted_files(spark, warehouse, small_dir, tmp_path):
+    punches = spark.read.parquet(f"{small_dir}/fact_punch.parquet")
+    punches.repartition(6).write.parquet(f"{tmp_path}/mixed")
+    warehouse.publish(warehouse.adopt(FACT_PUNCH, f"{tmp_path}/mixed"))
+    warehouse.append(Table("own", {"id": "bigint"}), spark.range(200, numPartitions=4))
+    warehouse, policy = reopen(warehouse), LayoutPolicy(1000)
+    rows, before = bag(warehouse.read(FACT_PUNCH)), files_under(tmp_path)
+
+    health = table_health(warehouse, FACT_PUNCH, policy)
+    assert set(listed(health, "mixed_files recommendation")) == {(6, "REBUILD")}
+    planned = bag(run_upkeep(warehouse, policy, what_if=True))
+    assert files_under(tmp_path) == before
+
+    done = run_upkeep(warehouse, policy)
+    assert bag(done) == planned and bag(warehouse.read(FACT_PUNCH)) == rows
+    assert set(listed(done, "table_name files_after")) == {("fact_punch", 1), ("own", 1)}
+    assert all(folder.partition for folder in warehouse.folders(FACT_PUNCH))
+    assert set(listed(run_upkeep(warehouse, policy), "action")) == {("NONE",)}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import itertools
 import json
 import pkgutil
 
@@ -59,3 +60,30 @@ def test_audit_of_the_status_refresh_lists_exactly_the_changed_invoices(spark, d
         (key, str(balance), status) for key, balance, status, changed in refreshed if changed
     )
     assert {(entry.table_name, entry.op) for entry in entries} == {("fact_invoice", "U")}
+
+
+def test_replaying_the_entries_of_attached_tables_gives_what_the_jobs_store(spark, data_dir):
+    database = connect(data_dir)
+
+    def rows_of(sql: str) -> dict:
+        rows = database.sql(sql).to_arrow_table().to_pylist()
+        text = json.dumps(rows, default=lambda value: str(value).replace(" ", "T"))
+        images = [{k: v for k, v in row.items() if v is not None} for row in json.loads(text)]
+        return {next(iter(image.values())): image for image in images}
+
+    tables = {name: rows_of(f"FROM {name}") for name in ("dim_user", "fact_invoice")}
+    entries = users.audit_attached_tables(spark, data_dir).sort("audit_id").collect()
+    for entry in entries:
+        (key,) = json.loads(entry.pk_json).values()
+        before, after = (json.loads(text or "null", parse_float=str) for text in entry[-2:])
+        assert tables[entry.table_name].pop(key, None) == before != after
+        tables[entry.table_name] |= {key: after} if after else {}
+
+    jobs = [job for job, _ in itertools.groupby(entry.job_name for entry in entries)]
+    assert jobs == ["upsert_users", "post_payments", "refresh_invoice_status"]
+    assert tables["dim_user"] == rows_of(users.UPSERT_USERS_SQL)
+    due_dates = "SELECT invoice_id, due_date FROM fact_invoice"
+    posted = f"({finance.POST_PAYMENTS_SQL}) NATURAL JOIN ({due_dates})"
+    refreshed = rows_of(finance.REFRESH_INVOICE_STATUS_SQL.replace("fact_invoice", posted))
+    for key, image in tables["fact_invoice"].items():
+        assert all(image[name] == refreshed[key][name] for name in ("balance", "status"))

@@ -127,3 +127,14 @@ def test_a_nightly_run_restarted_after_each_stage_ends_with_the_same_tables(
             run("restarted")
         assert not Warehouse(spark, str(tmp_path / "restarted")).folders(FACT_DAILY_ATTENDANCE)
     assert run("restarted") == run("undisturbed") == run("undisturbed")
+
+
+def test_files_that_are_not_staged_are_reported_once(warehouse, landing):
+    for name in ("batch_id=B/a.csv", "batch_id=B/_gate.csv", "batch_id=B/_SUCCESS", "stray.csv"):
+        deliver(landing, name, GOOD_LINE)
+    assert [stage_files(warehouse, str(landing)) for _ in range(2)] == [1, 0]
+    reported = listed(warehouse.table("ignored_file").sort("path"), "path reason")
+    assert [(path.rpartition("/")[2], reason) for path, reason in reported] == [
+        ("_gate.csv", "hidden_name"),
+        ("stray.csv", "no_batch"),
+    ]

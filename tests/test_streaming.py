@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -28,7 +29,7 @@ from rollbook.schemas import (
     USER_CHANGES,
     Table,
 )
-from rollbook.sources.extract import stream_parquet
+from rollbook.sources.extract import Extract, stream_parquet
 from rollbook.sources.warehouse import Warehouse
 from rollbook.streaming import alerts, dimensions, punches, totals
 from tests.comparison import assert_matches_sql
@@ -148,6 +149,16 @@ def test_an_older_change_does_not_bring_a_deleted_user_back(warehouse, tmp_path)
     assert reopen(warehouse).read(DIM_USER).count() == 0
 
 
+def test_a_new_checkpoint_is_an_error_and_not_a_silent_skip(spark, warehouse, small_dir, tmp_path):
+    staged = Extract(spark, small_dir).stream(PUNCH_RAW)
+    totals.start_device_traffic(warehouse, staged).awaitTermination()
+    without_checkpoints = shutil.ignore_patterns("_streams")
+    shutil.copytree(tmp_path / "warehouse", tmp_path / "restored", ignore=without_checkpoints)
+    with pytest.raises(Exception, match="CheckpointMismatch"):
+        restored = Warehouse(spark, str(tmp_path / "restored"))
+        totals.start_device_traffic(restored, staged).awaitTermination()
+
+
 def test_streams_can_keep_running_side_by_side(spark, campus, small_dir, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

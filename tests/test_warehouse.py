@@ -1,17 +1,30 @@
 from __future__ import annotations
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from rollbook.schemas import DIM_USER, FACT_DAILY_ATTENDANCE, FACT_PUNCH, HOLIDAY, PUNCH_RAW
+from rollbook.sources import files
 from rollbook.sources.extract import Extract
 from rollbook.sources.scratch import discarding_intermediates, materialize, shared_folder
 from rollbook.sources.warehouse import ConcurrentWriteError, Warehouse
-from tests.helpers import day, files_under, listed, part_of, reopen, store
+from tests.helpers import (
+    day,
+    files_under,
+    frame,
+    listed,
+    part_of,
+    plan_of,
+    reopen,
+    settings,
+    store,
+)
 
 
 def test_a_table_that_was_never_written_is_empty(warehouse):
@@ -102,8 +115,48 @@ def test_replaced_and_unpublished_folders_are_listed_as_unused(spark, warehouse,
 
     replaced = warehouse.folders(table, [first])
     warehouse.replace_partitions(table, warehouse.read(table, [first]), [first])
-    unpublished = warehouse.write(DIM_USER, part_of(DIM_USER, "user_id", [(1,)])).folders
-    assert reopen(warehouse).unused_folders() == [folder.path for folder in unpublished + replaced]
+    unpublished = warehouse.write(HOLIDAY, warehouse.read(HOLIDAY)).folders
+    assert reopen(warehouse).unused_folders() == [folder.path for folder in replaced + unpublished]
+
+
+def test_new_ids_do_not_grow_with_the_number_of_tasks(spark, warehouse):
+    ids = listed(spark.range(400, numPartitions=200).select(warehouse.new_id(DIM_USER)))
+    assert len(set(ids)) == 400 and max(ids) < (2**21,)
+
+
+def test_opening_takes_a_few_lookups_after_many_publishes(warehouse, tmp_path):
+    warehouse.publish()
+    for version in range(2, 20_001):
+        listing = json.dumps({"version": version, "marks": {"seen": version}})
+        (tmp_path / f"warehouse/_published/{version:012d}.json").write_text(listing)
+    with (
+        mock.patch.object(files, "exists", wraps=files.exists) as lookups,
+        mock.patch.object(files, "list_names") as listings,
+    ):
+        assert reopen(warehouse).mark("seen") == 20_000
+    assert lookups.call_count < 40 and not listings.called
+
+
+def test_days_of_an_adopted_table_reach_its_scan_as_ranges(campus):
+    days = [day("2026-04-07"), day("2026-04-08"), day("2026-04-21")]
+    with settings({"spark.sql.maxMetadataStringLength": "2000"}):
+        pushed = plan_of(campus.read(FACT_PUNCH, days)).partition("PushedFilters")[2]
+    for bound in ("OrEqual(punch_at,2026-04-07T", "LessThan(punch_at,2026-04-09T", "2026-04-22T"):
+        assert bound in pushed
+    scattered = [day(f"2026-{month:02d}-{n:02d}") for month in range(1, 13) for n in (1, 9, 16, 28)]
+    wanted = campus.read(FACT_PUNCH).where(F.col("punch_date").isin(scattered))
+    assert campus.read(FACT_PUNCH, [*scattered, day("9999-12-31")]).count() == wanted.count() > 0
+
+
+def test_rows_land_in_the_bucket_of_their_key_under_the_stored_layout(warehouse):
+    warehouse.replace(DIM_USER.bucketed("user_id", 3), part_of(DIM_USER, "user_id", [(1,)]))
+    warehouse = reopen(warehouse)
+    warehouse.append(DIM_USER, frame("user_id int", [(n,) for n in range(2, 20)]))
+    store(warehouse, DIM_USER, "full_name", [("numbered by the write",)] * 20)
+    for bucket in range(3):
+        rows = warehouse.read_folders(DIM_USER, warehouse.folders(DIM_USER, [bucket]))
+        assert set(listed(rows.selectExpr("pmod(xxhash64(user_id), 3)"))) == {(bucket,)}
+    assert warehouse.read(DIM_USER, [0, 1, 2]).count() == 39
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
