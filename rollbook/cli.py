@@ -5,17 +5,30 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from dataclasses import dataclass
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.calendar import BusinessCalendar
+from rollbook.functions.dates import utc_now
 from rollbook.operators.constraints import count_violations
 from rollbook.operators.layout import LayoutPolicy
 from rollbook.operators.quality import DEFAULT_LIMIT, Link, find_duplicates, find_orphans
-from rollbook.plans import billing, closing, history, imports, staging, upkeep, users
+from rollbook.plans import (
+    audit,
+    billing,
+    closing,
+    history,
+    imports,
+    payments,
+    staging,
+    upkeep,
+    users,
+)
+from rollbook.plans.gate import load_checked
 from rollbook.plans.import_log import Attempt
-from rollbook.plans.nightly import run_nightly
+from rollbook.plans.nightly import run_billing, run_nightly
 from rollbook.plans.views import register_warehouse, store_date_dimension
 from rollbook.reports import attendance, finance
 from rollbook.rules import warehouse_rules
@@ -25,6 +38,7 @@ from rollbook.schemas import (
     FACT_DAILY_ATTENDANCE,
     FACT_INVOICE,
     HOLIDAY,
+    ROW_AUDIT,
     STUDENT_SNAPSHOTS,
     TABLES,
     USER_CHANGES,
@@ -32,13 +46,27 @@ from rollbook.schemas import (
 )
 from rollbook.session import build_session
 from rollbook.sources.extract import Extract
-from rollbook.sources.warehouse import Warehouse
+from rollbook.sources.snapshots import read_snapshot_files
+from rollbook.sources.warehouse import AUDITED_TABLES, Warehouse
 
 # A command answers with a message, or with reports by name.
 Result = str | dict[str, DataFrame]
 Handler = Callable[[Warehouse, argparse.Namespace], Result]
 
 
+@dataclass(frozen=True)
+class _AnyTable:
+    """Tables by name: those of the warehouse, Parquet paths, and those of the session's catalog."""
+
+    warehouse: Warehouse
+
+    def table(self, name: str) -> DataFrame:
+        if name in TABLES or name in self.warehouse.table_names():
+            return self.warehouse.table(name)
+        spark = self.warehouse.spark
+        return spark.read.parquet(name) if "/" in name else spark.table(name)
+
+
 def _describe(attempts: Sequence[Attempt]) -> str:
     lines = [f"{a.batch_id}: {a.status}, {a.rows_affected or 0} rows" for a in attempts]
     return "\n".join(lines) or "Nothing is pending."
@@ -81,7 +109,11 @@ def _close(warehouse: Warehouse, args: argparse.Namespace) -> Result:
 
 def _merge_history(warehouse: Warehouse, args: argparse.Namespace) -> Result:
     """Merge pending snapshot batches into the student history."""
-    snapshots = _delivery(warehouse, STUDENT_SNAPSHOTS, args.snapshots)
+    if args.json:
+        path, batch_no = args.json
+        snapshots = read_snapshot_files(warehouse.spark, path, int(batch_no))
+    else:
+        snapshots = _delivery(warehouse, STUDENT_SNAPSHOTS, args.snapshots)
     return _describe(history.merge_snapshots(warehouse, snapshots, not args.keep_overlaps))
 
 
@@ -90,6 +122,38 @@ def _upsert_users(warehouse: Warehouse, args: argparse.Namespace) -> Result:
     return _describe([users.upsert_users(warehouse, _delivery(warehouse, USER_CHANGES, args.feed))])
 
 
+def _load(warehouse: Warehouse, args: argparse.Namespace) -> Result:
+    """Load Parquet rows into a table through its rules, and quarantine those that break one."""
+    table, rows = warehouse.declaration(args.table), warehouse.spark.read.parquet(args.rows)
+    options = {"replace": args.replace, "strict": args.strict}
+    return _describe([load_checked(warehouse, table, rows, args.batch_id, **options)])
+
+
+def _audit(warehouse: Warehouse, args: argparse.Namespace) -> Result:
+    """Audit every later change to these tables, or stop doing so."""
+    (audit.detach_audit if args.detach else audit.attach_audit)(warehouse, *args.tables)
+    return f"Audited: {', '.join(warehouse.mark(AUDITED_TABLES, [])) or 'nothing'}"
+
+
+def _as_of(warehouse: Warehouse, args: argparse.Namespace) -> Result:
+    """Rebuild a table as it stood at a past time from its audit entries."""
+    current, entries = warehouse.table(args.table), _AnyTable(warehouse).table(args.entries)
+    table, moment = warehouse.declaration(args.table), datetime.fromisoformat(args.time)
+    return {args.table: audit.state_as_of(table, current, entries, moment)}
+
+
+def _import_payments(warehouse: Warehouse, args: argparse.Namespace) -> Result:
+    """Import the named deliveries of payments, or all staged ones."""
+    if args.batch_ids:
+        return _describe(payments.import_payment_batches(warehouse, args.batch_ids, args.source))
+    return _describe(payments.import_staged_payments(warehouse, args.source))
+
+
+def _billing(warehouse: Warehouse, args: argparse.Namespace) -> Result:
+    """Import and post all payments, and report collection and aging by program."""
+    return {"collection_by_program": run_billing(warehouse.spark, warehouse.root, args.at)}
+
+
 def _post_payments(warehouse: Warehouse, args: argparse.Namespace) -> Result:
     """Post new payments to their invoices, then refresh all statuses."""
     posting = billing.post_payments(warehouse)
@@ -125,26 +189,31 @@ def _check(warehouse: Warehouse, args: argparse.Namespace) -> Result:
 
 
 def _orphans(warehouse: Warehouse, args: argparse.Namespace) -> Result:
-    """List the most frequent child values that have no parent."""
+    """List the most frequent child values that have no parent. A table may be a Parquet path."""
     link = Link(args.child_table, args.child_column, args.parent_table, args.parent_column)
-    return {"orphans": find_orphans(warehouse, link, args.limit)}
+    return {"orphans": find_orphans(_AnyTable(warehouse), link, args.limit)}
 
 
 def _duplicates(warehouse: Warehouse, args: argparse.Namespace) -> Result:
     """List the most repeated combinations of comma-separated key columns."""
-    return {"duplicates": find_duplicates(warehouse, args.table, args.keys, args.limit)}
+    return {"duplicates": find_duplicates(_AnyTable(warehouse), args.table, args.keys, args.limit)}
 
 
 def _health(warehouse: Warehouse, args: argparse.Namespace) -> Result:
-    """Report which partitions of a table have too many small files."""
+    """Report which partitions of a table, or of all tables, have too many small files."""
     policy = LayoutPolicy(args.rows_per_file)
-    return {"health": upkeep.table_health(warehouse, TABLES[args.table], policy)}
+    if not args.table:
+        return {"health": upkeep.warehouse_health(warehouse, policy)}
+    return {"health": upkeep.table_health(warehouse, warehouse.declaration(args.table), policy)}
 
 
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> Result:
-    """Compact the fragmented partitions of a table."""
+    """Compact the fragmented partitions of a table, or of all tables."""
     policy = LayoutPolicy(args.rows_per_file)
-    return {"actions": upkeep.compact(warehouse, TABLES[args.table], policy, args.what_if)}
+    if not args.table:
+        return {"actions": upkeep.run_upkeep(warehouse, policy, args.what_if)}
+    table = warehouse.declaration(args.table)
+    return {"actions": upkeep.compact(warehouse, table, policy, args.what_if)}
 
 
 def _unused(warehouse: Warehouse, args: argparse.Namespace) -> Result:
@@ -177,12 +246,23 @@ def build_parser() -> argparse.ArgumentParser:
     command("init", _init, "input")
     command("nightly", _nightly, "input", window=True).add_argument("--landing")
     command("stage", _stage, "landing")
-    importing = command("import", _import)
-    importing.add_argument("batch_ids", nargs="*")
-    importing.add_argument("--source", help="a label for the log")
+    for importing in (command("import", _import), command("import-payments", _import_payments)):
+        importing.add_argument("batch_ids", nargs="*")
+        importing.add_argument("--source", help="a label for the log")
+    billing_run = command("billing", _billing)
+    billing_run.add_argument("--at", type=datetime.fromisoformat, default=utc_now())
+    loading = command("load", _load, "table", "rows", "batch_id")
+    loading.add_argument("--replace", action="store_true", help="replace the table's rows")
+    loading.add_argument("--strict", action="store_true", help="refuse all rows if one is bad")
+    attaching = command("audit", _audit)
+    attaching.add_argument("tables", nargs="*")
+    attaching.add_argument("--detach", action="store_true")
+    command("as-of", _as_of, "table", "time").add_argument("--entries", default=ROW_AUDIT.name)
     command("close", _close, window=True)
     merging = command("merge-history", _merge_history)
-    merging.add_argument("--snapshots", help="Parquet payloads; by default the stored ones")
+    delivery = merging.add_mutually_exclusive_group()
+    delivery.add_argument("--snapshots", help="Parquet payloads; by default the stored ones")
+    delivery.add_argument("--json", nargs=2, metavar=("PATH", "BATCH_NO"), help="JSON files")
     merging.add_argument("--keep-overlaps", action="store_true")
     command("upsert-users", _upsert_users).add_argument("--feed", help="by default the stored one")
     command("absenteeism", _absenteeism, window=True)
@@ -198,7 +278,7 @@ def build_parser() -> argparse.ArgumentParser:
     compacting = command("compact", _compact)
     compacting.add_argument("--what-if", action="store_true", help="only show the plan")
     for layout in (command("health", _health), compacting):
-        layout.add_argument("table", choices=sorted(TABLES))
+        layout.add_argument("table", nargs="?")
         layout.add_argument("--rows-per-file", type=int, required=True)
     command("unused", _unused)
     command("sql", _sql, "statement")

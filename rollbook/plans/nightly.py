@@ -1,18 +1,29 @@
-"""The nightly run: from reader files to absenteeism by program."""
+"""The nightly runs: from reader files to absenteeism, and from payments to collection."""
 
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.calendar import BusinessCalendar
+from rollbook.plans.audit import attach_audit
+from rollbook.plans.billing import post_payments
 from rollbook.plans.closing import close_attendance
 from rollbook.plans.imports import import_backlog
+from rollbook.plans.payments import import_staged_payments
 from rollbook.plans.staging import stage_files
 from rollbook.reports.attendance import absenteeism_by_program
-from rollbook.schemas import DIM_PROGRAM, DIM_USER, FACT_DAILY_ATTENDANCE, HOLIDAY
+from rollbook.reports.finance import collection_by_program
+from rollbook.schemas import (
+    DIM_PROGRAM,
+    DIM_USER,
+    FACT_DAILY_ATTENDANCE,
+    FACT_INVOICE,
+    FACT_PAYMENT,
+    HOLIDAY,
+)
 from rollbook.sources.extract import Extract
 from rollbook.sources.warehouse import Warehouse
 
@@ -55,3 +66,22 @@ def run_nightly(
         from_date,
         to_date,
     )
+
+
+def run_billing(spark: SparkSession, location: str, run_at: datetime) -> DataFrame:
+    """Import all payment deliveries, post them to audited invoices, and report by program.
+
+    ``run_at`` is when new payments count as recorded, and the day that ages count to. The first
+    stage that fails stops the run, and a restart still credits each payment once.
+    """
+    warehouse = Warehouse(spark, location)
+    attach_audit(warehouse, FACT_INVOICE.name)
+
+    attempts = import_staged_payments(warehouse, recorded_at=run_at)
+    logger.info("Imported %d payments", sum(attempt.rows_affected or 0 for attempt in attempts))
+
+    posting = post_payments(warehouse)
+    logger.info("Posted payments to %d invoices", posting.invoices_updated)
+
+    tables = map(warehouse.read, (FACT_INVOICE, FACT_PAYMENT, DIM_USER, DIM_PROGRAM))
+    return collection_by_program(*tables, run_at.date())

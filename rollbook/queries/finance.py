@@ -5,14 +5,18 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.functions.dates import month_ends
-from rollbook.plans import billing
+from rollbook.plans import billing, payments
+from rollbook.plans.nightly import run_billing
 from rollbook.plans.views import FINANCE_VIEW
 from rollbook.queries.fragments import CALENDAR_WORKING_DAYS, aging_bucket_sql, percent_sql
 from rollbook.queries.setting import (
     AS_OF,
+    BILLING_RUN_AT,
     MONTH,
+    PAYMENT_BATCH_ID,
     TERM,
     business_calendar,
     read,
@@ -101,6 +105,56 @@ FROM students
 """
 
 
+def imported_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import one delivery of payments and return those it adds, as stored."""
+    warehouse = trial_warehouse(spark, data_dir)
+    is_new = F.col("payment_id") > warehouse.last_id(FACT_PAYMENT)
+    payments.import_payment_batch(warehouse, PAYMENT_BATCH_ID)
+    return warehouse.read(FACT_PAYMENT).where(is_new).drop("created_at")
+
+
+def _new_payments_sql(batches: str) -> str:
+    return f"""
+SELECT invoice_id, paid_at, amount, lower(trim(r.method, ' ')) AS method, reference_no
+FROM payment_raw r
+JOIN (SELECT invoice_no, min(invoice_id) AS invoice_id FROM fact_invoice GROUP BY 1)
+    USING (invoice_no)
+ANTI JOIN (FROM import_log WHERE operation = 'IMPORT_FEES' AND status = 'COMPLETED')
+    USING (batch_id)
+WHERE {batches} AND amount > 0 AND lower(trim(r.method, ' ')) IN {payments.METHODS}
+EXCEPT SELECT invoice_id, paid_at, amount, lower(trim(method, ' ')), reference_no FROM fact_payment
+"""
+
+
+IMPORTED_PAYMENTS_SQL = _new_payments_sql(f"batch_id = '{PAYMENT_BATCH_ID}'")
+
+
+def billing_nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import and post all payment deliveries, then report collection and aging by program."""
+    return run_billing(spark, trial_warehouse(spark, data_dir).root, BILLING_RUN_AT)
+
+
+BILLING_NIGHTLY_RUN_SQL = f"""
+WITH paid AS (
+    SELECT invoice_id, amount AS paid, created_at AS recorded_at FROM fact_payment
+    UNION ALL SELECT invoice_id, amount, TIMESTAMP '{BILLING_RUN_AT}'
+    FROM ({_new_payments_sql("true")})),
+posted AS (
+    SELECT invoice_id, user_id, amount, DATE '{BILLING_RUN_AT.date()}' - due_date AS age,
+        count(paid) AS n, balance - coalesce(sum(paid) FILTER (recorded_at > updated_at), 0) AS rest
+    FROM fact_invoice LEFT JOIN paid USING (invoice_id)
+    GROUP BY invoice_id, user_id, amount, due_date, balance)
+SELECT program_code, sum(n)::BIGINT AS payment_count, sum(amount) AS invoiced,
+    sum(amount - rest) AS collected, {percent_sql("collected", "invoiced")} AS collection_pct,
+    sum(if(rest > 0 AND age <= 30, rest, 0)) AS owed_0_30,
+    sum(if(rest > 0 AND age BETWEEN 31 AND 60, rest, 0)) AS owed_31_60,
+    sum(if(rest > 0 AND age BETWEEN 61 AND 90, rest, 0)) AS owed_61_90,
+    sum(if(rest > 0 AND age > 90, rest, 0)) AS owed_over_90
+FROM posted LEFT JOIN dim_user USING (user_id) LEFT JOIN dim_program USING (program_id)
+GROUP BY program_code
+"""
+
+
 def post_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post the new payments and return every invoice as stored, with how many it received."""
     warehouse = trial_warehouse(spark, data_dir)

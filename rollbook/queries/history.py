@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,21 +109,13 @@ def merged_history_with_overlaps(spark: SparkSession, data_dir: str) -> DataFram
     return as_listing(warehouse.read(DIM_STUDENT_SCD2), *VERSION_COLUMNS)
 
 
-def _judged_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = materialize(snapshot_records(spark, data_dir))
-    return scd2.preview(read(spark, data_dir, DIM_STUDENT_SCD2), records, STUDENTS)
-
-
-def _records_merged_as(spark: SparkSession, data_dir: str, action: str) -> DataFrame:
-    chosen = _judged_records(spark, data_dir).where(F.col("action") == action)
-    return as_listing(chosen, *STUDENT_RECORD, "effective_to", "version_no")
-
-
 def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each snapshot record would do to the stored history, judged alone."""
     record = ["payload_id", "position", "external_ref", "effective_from"]
     effect = ["action", "version_no", "effective_to", "row_hash"]
-    return as_listing(_judged_records(spark, data_dir), *record, *effect)
+    records = materialize(snapshot_records(spark, data_dir))
+    judged = scd2.preview(read(spark, data_dir, DIM_STUDENT_SCD2), records, STUDENTS)
+    return as_listing(judged, *record, *effect)
 
 
 _JUDGED = f"""{_RECORDS},
@@ -150,34 +144,31 @@ SELECT payload_id, position, external_ref, effective_from, action, version_no, e
 FROM judged
 """
 
-_JUDGED_VERSIONS = f"""
-WITH {_JUDGED}
-SELECT external_ref, full_name, program_code, section, effective_from, effective_to, version_no
-FROM judged"""
-
 
-def first_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The version 1 that each record of an unknown student would become."""
-    return _records_merged_as(spark, data_dir, scd2.NEW)
+def _from_each_merge(
+    spark: SparkSession, data_dir: str, versions: Callable[[scd2.MergeResult], DataFrame]
+) -> DataFrame:
+    """Some versions of each merge that the snapshot batches go through, with their batch."""
+    records = materialize(snapshot_records(spark, data_dir))
+    merges = history.merges_in_turn(read(spark, data_dir, DIM_STUDENT_SCD2), records)
+    return as_listing(reduce(DataFrame.union, map(versions, merges)), "batch_no", *VERSION_COLUMNS)
 
 
-FIRST_VERSIONS_SQL = f"{_JUDGED_VERSIONS} WHERE action = 'new'"
+def first_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one version 1 that the merge gives each unknown student."""
+    return _from_each_merge(spark, data_dir, lambda merged: merged.added(scd2.NEW))
 
 
 def changed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new current version that each record with other content would become."""
-    return _records_merged_as(spark, data_dir, scd2.CHANGE)
-
-
-CHANGED_VERSIONS_SQL = f"{_JUDGED_VERSIONS} WHERE action = 'change'"
+    """For each change that the merge makes, two rows: the expired version and its successor."""
+    return _from_each_merge(
+        spark, data_dir, lambda merged: merged.expired.union(merged.added(scd2.CHANGE))
+    )
 
 
 def late_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The past version that each late record would become."""
-    return _records_merged_as(spark, data_dir, scd2.LATE)
-
-
-LATE_VERSIONS_SQL = f"{_JUDGED_VERSIONS} WHERE action = 'late'"
+    """The past versions that the merge inserts for late records."""
+    return _from_each_merge(spark, data_dir, lambda merged: merged.added(scd2.LATE))
 
 
 def initial_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,34 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rollbook.operators.constraints import count_violations
+from rollbook.operators.constraints import MaxLength, count_violations
+from rollbook.operators.events import resolve_cards
 from rollbook.operators.quality import Link, find_duplicates, find_orphans, sweep_links
+from rollbook.plans.gate import ORIGIN, load_checked
 from rollbook.queries.setting import read_all, trial_warehouse
 from rollbook.reports.students import history_drift
 from rollbook.rules import DELIVERY_RULES, warehouse_links, warehouse_rules
-from rollbook.schemas import DIM_PROGRAM, DIM_STUDENT_SCD2, DIM_USER, FACT_DAILY_ATTENDANCE, TABLES
+from rollbook.schemas import (
+    DIM_PROGRAM,
+    DIM_STUDENT_SCD2,
+    DIM_USER,
+    EVENT_KEY,
+    FACT_DAILY_ATTENDANCE,
+    FACT_INVOICE,
+    FACT_PAYMENT,
+    FACT_PUNCH,
+    PUNCH_RAW,
+    ROW_QUARANTINE,
+    TABLES,
+)
 from rollbook.sources.extract import Extract
+from rollbook.sources.scratch import new_location
+from rollbook.sources.warehouse import Warehouse
 
 # The rules of the warehouse that other systems, not only these jobs, are responsible for.
 _UPSTREAM_RULES = {
@@ -138,3 +157,71 @@ SELECT external_ref,
     user_name, history_name, user_program, history_program
 FROM registered FULL JOIN recorded USING (external_ref) WHERE finding <> ''
 """
+
+
+def load_with_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load five tables and the uncleaned punches through their rules, and count the outcomes."""
+    extract = Extract(spark, data_dir)
+    warehouse = Warehouse(spark, new_location(spark, "warehouse"))
+    rules = [rule for rule in warehouse_rules() if not isinstance(rule, MaxLength)]
+    loaded = {}
+    for table in (DIM_PROGRAM, DIM_USER, FACT_INVOICE, FACT_PAYMENT, FACT_PUNCH):
+        load_checked(warehouse, table, extract.table(table.name), table.name, rules)
+        loaded[table.name] = warehouse.read(table)
+
+    holders = extract.read(DIM_USER).groupBy("external_ref").agg(F.min("user_id").alias("user_id"))
+    staged = resolve_cards(extract.read(PUNCH_RAW).withColumn(ORIGIN, F.struct("*")), holders)
+    is_staged = F.col("punch_id") > warehouse.last_id(FACT_PUNCH)
+    events = staged.select(*EVENT_KEY, "batch_id", ORIGIN)
+    load_checked(warehouse, FACT_PUNCH, events, PUNCH_RAW.name, rules)
+    loaded[PUNCH_RAW.name] = warehouse.read(FACT_PUNCH).where(is_staged)
+
+    refused = warehouse.read(ROW_QUARANTINE).select("batch_id", "reason", "row_id")
+    stored = (loaded[name].select(F.lit(name), F.lit("loaded"), F.lit(None)) for name in loaded)
+    outcomes = reduce(DataFrame.union, stored, refused.toDF("source_table", "outcome", "row_id"))
+    return outcomes.groupBy("source_table", "outcome").agg(
+        F.count("*").alias("row_count"), F.min("row_id").alias("first_refused_id")
+    )
+
+
+def _judged_sql(rows: str, row_id: str, faults: str, key: str) -> str:
+    return f"""(
+    SELECT *, {row_id} AS id, coalesce(fault, if(
+        row_number() OVER (PARTITION BY fault, {key} ORDER BY source, {row_id}) = 1,
+        'loaded', 'unique')) AS outcome
+    FROM (SELECT *, CASE {faults} END AS fault FROM ({rows})))"""
+
+
+def _source_sql(table: str) -> str:
+    return f"SELECT *, '{table}' AS source FROM {table}"
+
+
+def _orphan_sql(column: str, parent: str) -> str:
+    loaded = f"SELECT {column} FROM {parent} WHERE outcome = 'loaded'"
+    return f"WHEN {column} IS NOT NULL AND {column} NOT IN ({loaded}) THEN 'foreign_key'"
+
+
+_ALL_PUNCHES = f"""{_source_sql("fact_punch")} UNION ALL BY NAME
+    SELECT *, stg_id AS punch_id FROM ({_source_sql("punch_raw")})
+    LEFT JOIN (SELECT external_ref, min(user_id) AS user_id FROM dim_user GROUP BY 1)
+        ON external_ref = user_external_ref"""
+_USER_FAULTS = _orphan_sql("program_id", "programs")
+_INVOICE_FAULTS = f"WHEN amount < 0 THEN 'check' {_orphan_sql('user_id', 'users')}"
+_PAYMENT_FAULTS = f"WHEN amount <= 0 THEN 'check' {_orphan_sql('invoice_id', 'invoices')}"
+_PUNCH_FAULTS = f"""WHEN user_id IS NULL THEN 'not_null'
+    WHEN direction NOT IN ('IN', 'OUT') THEN 'check' {_orphan_sql("user_id", "users")}"""
+_JUDGED = {
+    "programs": (_source_sql("dim_program"), "program_id", "WHEN false THEN ''", "program_code"),
+    "users": (_source_sql("dim_user"), "user_id", _USER_FAULTS, "external_ref"),
+    "invoices": (_source_sql("fact_invoice"), "invoice_id", _INVOICE_FAULTS, "invoice_no"),
+    "payments": (_source_sql("fact_payment"), "payment_id", _PAYMENT_FAULTS, "payment_id"),
+    "punches": (_ALL_PUNCHES, "punch_id", _PUNCH_FAULTS, ", ".join(EVENT_KEY)),
+}
+
+LOAD_WITH_CONSTRAINTS_SQL = f"""
+WITH {", ".join(f"{name} AS {_judged_sql(*parts)}" for name, parts in _JUDGED.items())}
+SELECT source AS source_table, outcome, count(*) AS row_count,
+    min(id) FILTER (outcome <> 'loaded') AS first_refused_id
+FROM ({" UNION ALL ".join(f"SELECT source, outcome, id FROM {name}" for name in _JUDGED)})
+GROUP BY ALL
+"""

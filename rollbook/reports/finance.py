@@ -89,6 +89,32 @@ def top_outstanding(
     )
 
 
+def collection_by_program(
+    invoices: DataFrame, payments: DataFrame, users: DataFrame, programs: DataFrame, as_of: date
+) -> DataFrame:
+    """Per program, with null for none: payments, collection, and what is owed by age."""
+    bucket = aging_bucket(F.datediff(F.lit(as_of), "due_date"))
+    names = ("owed_0_30", "owed_31_60", "owed_61_90", "owed_over_90")
+    owed = {
+        name: F.when(is_open() & (bucket == label), F.col("balance")).otherwise(0)
+        for name, label in zip(names, AGING_BUCKETS, strict=True)
+    }
+    amounts = {"invoiced": F.col("amount"), "collected": _collected(), **owed}
+    per_user = (
+        invoices.join(payments.groupBy("invoice_id").count(), "invoice_id", "left")
+        .groupBy("user_id")
+        .agg(F.sum("count").alias("payments"), *(F.sum(amounts[n]).alias(n) for n in amounts))
+    )
+    totals = (money_total(name).alias(name) for name in amounts)
+    rate = percent("collected", "invoiced").alias("collection_pct")
+    return (
+        with_program(per_user.join(users, "user_id", "left"), programs)
+        .groupBy("program_code")
+        .agg(or_zero(F.sum("payments")).alias("payment_count"), *totals)
+        .select("program_code", "payment_count", "invoiced", "collected", rate, *owed)
+    )
+
+
 def finance_summary(
     invoices: DataFrame, users: DataFrame, programs: DataFrame, as_of: date | None = None
 ) -> DataFrame:

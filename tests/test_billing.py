@@ -7,9 +7,17 @@ import pytest
 
 from rollbook.functions.calendar import BusinessCalendar
 from rollbook.plans import billing
+from rollbook.plans.payments import import_payment_batch
 from rollbook.queries.setting import AS_OF, TERM
 from rollbook.reports import finance
-from rollbook.schemas import DIM_PROGRAM, DIM_USER, FACT_INVOICE, FACT_PAYMENT
+from rollbook.schemas import (
+    DIM_PROGRAM,
+    DIM_USER,
+    FACT_INVOICE,
+    FACT_PAYMENT,
+    PAYMENT_QUARANTINE,
+    PAYMENT_RAW,
+)
 from tests.helpers import bag, day, failing_publish, listed, moment, part_of, reopen, store
 
 PAYMENT = "payment_id invoice_id paid_at amount"
@@ -29,6 +37,47 @@ def test_a_retry_bills_only_new_students_and_continues_the_numbers(warehouse):
     assert listed(issued, "invoice_id user_id invoice_no amount") == [(10, 30, "INV-2026-10", 3200)]
 
 
+@pytest.mark.parametrize(
+    ("stored", "first"),
+    [
+        (["LIBRARY", "900000", "1", "000002", "+0001"], 1),
+        (["00002", "77", "9x", " 99"], 78),
+        (["00001", "9" * 25], 10**25),
+    ],
+)
+def test_other_invoices_change_the_numbers_only_if_they_clash(warehouse, stored, first):
+    store(warehouse, DIM_USER, "user_id role", [(1, "student"), (2, "student")])
+    others = [(n, 1, f"INV-2026-{rest}", TERM.invoice_date) for n, rest in enumerate(stored)]
+    store(warehouse, FACT_INVOICE, "invoice_id user_id invoice_no invoice_date", others)
+    issued = warehouse.read_load(billing.issue_term_invoices(warehouse, TERM))
+    wanted = [(n + 1, f"INV-2026-{first + n:05d}") for n in range(2)]
+    assert sorted(listed(issued, "user_id invoice_no")) == wanted
+    assert billing.issue_term_invoices(reopen(warehouse), TERM).row_count == 0
+
+
+def test_each_staged_payment_is_stored_once_or_quarantined(warehouse):
+    store(warehouse, FACT_INVOICE, "invoice_id invoice_no", [(2, "A"), (1, "A")])
+    store(warehouse, FACT_PAYMENT, f"{PAYMENT} method", [(7, 1, "2026-06-01", "5.00", " Cash")])
+    staged = [
+        ("A", "5.00", "cash", None),
+        ("A", "5.00", "CASH ", ""),
+        ("A", "5.00", "cash", ""),
+        (None, "5.00", "cash", None),
+        ("A", "-5.00", "cash", None),
+        ("A", "0.00", "cash", None),
+        ("A", "5.00", "cash\t", None),
+    ]
+    columns = "batch_id paid_at invoice_no amount method reference_no"
+    store(warehouse, PAYMENT_RAW, columns, [("B", "2026-06-01", *row) for row in staged])
+
+    attempts = [import_payment_batch(warehouse, batch_id) for batch_id in ("B", "B", "empty")]
+    assert [attempt.rows_affected for attempt in attempts] == [1, None, 0]
+    added = warehouse.read(FACT_PAYMENT).where("payment_id > 7")
+    assert listed(added, "invoice_id method reference_no") == [(1, "cash", "")]
+    reasons = sorted(reason for (reason,) in listed(warehouse.read(PAYMENT_QUARANTINE), "reason"))
+    assert reasons == ["no_amount", "reversal", "unknown_invoice", "unknown_method"]
+
+
 def test_posting_changes_only_what_it_reports_and_only_once(campus):
     before = campus.read(FACT_INVOICE)
     with failing_publish(FACT_INVOICE, OSError()), pytest.raises(OSError):

@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+import json
 import shlex
 
 import pytest
 
 from rollbook.cli import main
+from rollbook.plans.views import register_warehouse, store_date_dimension
+from rollbook.schemas import STUDENT_RECORD
+from tests.helpers import day
 
 APRIL = "--from 2026-04-01 --to 2026-04-30"
 
@@ -61,6 +65,37 @@ def test_sql_sees_tables_views_and_functions(spark, run, small_dir, tmp_path):
     }
 
 
+def test_audits_payments_checked_loads_and_upkeep(run, small_dir, tmp_path):
+    record = ("NEW001", "Kim Park", "BTC", "A", "2026-06-01")
+    (tmp_path / "delivery.json").write_text(json.dumps([dict(zip(STUDENT_RECORD, record))]))
+    days_off, orders = f"{small_dir}/holiday.parquet", f"{small_dir}/orders.parquet"
+    steps = {
+        f"init {small_dir}": "payment_raw",
+        "audit dim_user holiday": "Audited: dim_user, holiday",
+        "audit dim_user --detach": "Audited: holiday",
+        "import-payments FEE-2026-06-02 --source desk": "FEE-2026-06-02: COMPLETED",
+        "billing --at 2026-06-04T02:00": "owed_over_90",
+        "import-payments": "FEE-2026-06-02: SKIPPED_IDEMPOTENT",
+        "as-of dim_user 2025-12-31 --entries audit_archive": "source_audit_id",
+        f"load holiday {days_off} again": "again: COMPLETED, 0 rows",
+        f"load holiday {days_off} anew --replace --strict": "anew: COMPLETED, 60 rows",
+        f"merge-history --json {tmp_path}/delivery.json 9": "9: COMPLETED, 1 rows",
+        f"duplicates {orders} o_custkey": "dup_count",
+        f"orphans {orders} o_custkey dim_user user_id": "orphan_value",
+        "health --rows-per-file 1000": "fact_payment",
+        "compact --rows-per-file 1000 --what-if": "REBUILD",
+    }
+    for line, expected in steps.items():
+        assert expected in run(line), line
+
+
+def test_sql_counts_business_days_over_the_stored_calendar(spark, campus):
+    store_date_dimension(campus, day("2020-01-01"), day("2030-12-31"))
+    register_warehouse(campus)
+    week = "SELECT business_days_between(DATE '2030-03-04', DATE '2030-03-10')"
+    assert spark.sql(week).first()[0] == 5
+
+
 def test_a_mistyped_warehouse_is_an_error_not_an_empty_report(run):
     with pytest.raises(SystemExit):
         run(f"absenteeism {APRIL}")

@@ -278,3 +278,37 @@ def test_a_repaired_history_has_no_overlaps_or_gaps_and_stays_so(warehouse, at_a
     faults = timelines.check_timelines(repaired, STUDENTS)
     assert faults.where("overlap_count + gap_count > 0").count() == 0
     assert history.repair_history(warehouse).where("repaired").count() == 0
+
+
+def test_a_merge_rewrites_only_the_buckets_of_changed_students(campus):
+    def rewritten_by(batch_no: int) -> int:
+        before = set(campus.folders(DIM_STUDENT_SCD2))
+        delivery = (batch_no, batch_no, json.dumps([record]))
+        history.merge_snapshots(
+            campus, part_of(STUDENT_SNAPSHOTS, "payload_id batch_no payload", [delivery])
+        )
+        return len(before - set(campus.folders(DIM_STUDENT_SCD2)))
+
+    versions = campus.replace(DIM_STUDENT_SCD2, campus.read(DIM_STUDENT_SCD2)).row_count
+    card = campus.read(DIM_STUDENT_SCD2).where("is_current").first().external_ref
+    record = dict(zip(STUDENT_RECORD, (card, "New Name", "BTC", "A", "2030-01-01")))
+    assert [rewritten_by(1), rewritten_by(2)] == [1, 0]
+    assert campus.read(DIM_STUDENT_SCD2).count() == versions + 1
+
+
+def test_the_three_steps_together_are_the_whole_merge(spark, small_dir):
+    new, changed, late = (
+        query(spark, small_dir).collect()
+        for query in (queries.first_versions, queries.changed_versions, queries.late_versions)
+    )
+    assert {row.version_no for row in new} == {1} and not any(row.is_current for row in late)
+    assert len({row.external_ref for row in new}) == len(new)
+
+    changed.sort(key=lambda row: (row.external_ref, row.batch_no, row.version_no))
+    for old, successor in zip(changed[::2], changed[1::2], strict=True):
+        assert old[:2] == successor[:2] and successor.version_no == old.version_no + 1
+        assert not old.is_current and old.effective_to < str(successor.effective_from)
+
+    last_key = max(listed(Extract(spark, small_dir).read(DIM_STUDENT_SCD2), "student_sk"))[0]
+    added = queries.merged_history(spark, small_dir).where(f"student_sk > {last_key}")
+    assert Counter(row[1:] for row in new + changed[1::2] + late) == bag(added.drop("student_sk"))
