@@ -64,7 +64,7 @@ class _State:
 
 
 def infer_automaton(examples: Iterable[str], significance: float = 0.01) -> Automaton:
-    """Learn the format of strings over ``ALPHABET``. A lower ``significance`` merges more states."""
+    """Learn the format of strings over ``ALPHABET``. A lower ``significance`` merges more."""
     kept = [_prefix_tree(examples)]
     tolerance = math.sqrt(math.log(2 / significance) / 2)
     while fringe := [

@@ -47,9 +47,8 @@ def find_contamination(
     and repeated items count once. Either table may be empty.
     """
     checked = _check(documents.select("doc_id", "text"), benchmark, window, broadcast_bytes)
-    return checked.select(
-        "row.doc_id", "n_words", tasks.covered("spans").alias("n_hit"), "spans", "item_ids"
-    )
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    return checked.select("row.doc_id", "n_words", n_hit.alias("n_hit"), "spans", "item_ids")
 
 
 def drop_contaminated(
@@ -131,11 +130,12 @@ class _Items:
             for part in arrays.slices_within(counts, _HITS_AT_ONCE):
                 hit = np.repeat(joined[part], counts[part])
                 partner = arrays.ranges(first[joined[part]], counts[part])
-                text, here, item, there = texts[hit], positions[hit], items[partner], places[partner]
+                text, here = texts[hit], positions[hit]
+                item, there = items[partner], places[partner]
                 # A longer match has further fingerprints, so one window each way is enough.
                 behind = np.minimum(here - bounds[text], there - self._bounds[item])
                 ahead = np.minimum(bounds[text + 1] - here, self._bounds[item + 1] - there)
-                left = self._agreeing(codes, here - 1, there - 1, -1, behind.clip(max=length - gram))
+                left = self._agreeing(codes, here - 1, there - 1, -1, behind.clip(max=length))
                 right = self._agreeing(codes, here, there, 1, ahead.clip(max=length))
                 long = left + right >= length
                 pair = text * len(self._bounds) + item
@@ -207,7 +207,8 @@ def _check_by_join(rows: DataFrame, items: DataFrame, window: int, id_type: str)
         f"key binary, item_id {id_type}, start bigint, end bigint",
     )
     found = matches.groupBy("key").agg(
-        F.collect_set(F.struct("start", "end")).alias("spans"), F.collect_set("item_id").alias("ids")
+        F.collect_set(F.struct("start", "end")).alias("spans"),
+        F.collect_set("item_id").alias("ids"),
     )
     summary = tasks.text_function(_summarize_spans, f"struct<n_words bigint, spans {_SPANS}>")
     return (
@@ -217,7 +218,9 @@ def _check_by_join(rows: DataFrame, items: DataFrame, window: int, id_type: str)
     )
 
 
-def _fingerprint_rows(window: int, lengths: list[int] | None, rows: pa.RecordBatch) -> tasks.Columns:
+def _fingerprint_rows(
+    window: int, lengths: list[int] | None, rows: pa.RecordBatch
+) -> tasks.Columns:
     """Fingerprints for all the given window lengths, or for each text's own if there are none."""
     words = _words(rows["text"])
     own, symbols = np.minimum(np.diff(words.bounds), window), words.hashes()

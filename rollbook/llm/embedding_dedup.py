@@ -32,6 +32,9 @@ from rollbook.operators.joins import lookup
 _PLANES = 40
 _AUDITED_AT_ONCE = 1 << 11
 
+# The numeric columns of the vectors that are compared together.
+Tile = dict[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -93,7 +96,7 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
 
 
 def _identity(label: str, vector: str) -> tuple[Column, Column]:
-    """The ``space`` of vectors that a row is compared with, and a 128-bit ``key`` if it can link."""
+    """The ``space`` that a row is compared within, and a 128-bit ``key`` if it can link."""
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = F.col(label).isNotNull() & finite & F.exists(vector, lambda x: x != 0)
     halves = (F.xxhash64(F.lit(half), label, vector).alias(half) for half in ("high", "low"))
@@ -211,7 +214,7 @@ def _best_lists(offers: DataFrame, descent: Descent) -> DataFrame:
 
 
 def _listed_links(graph: DataFrame, vectors: DataFrame, descent: Descent) -> DataFrame:
-    """For each linked node, the rows that its ``listed`` links stand for, and if it is ``crowded``."""
+    """Each linked node, the rows that its ``listed`` links stand for, and if it is ``crowded``."""
     links = graph.where(F.col("cosine") >= descent.threshold).select("node", "neighbour", "crowded")
     weights = vectors.select(F.col("node").alias("neighbour"), "copies")
     return (
@@ -223,8 +226,8 @@ def _listed_links(graph: DataFrame, vectors: DataFrame, descent: Descent) -> Dat
 
 def _audit(vectors: DataFrame, links: DataFrame, descent: Descent) -> float:
     """The mean share of its true links, as far as a list can hold them, that a probe has."""
-    probes = vectors.orderBy("key").limit(descent.audit_vectors)
-    probes = probes.select("node", "space", "embedding").toArrow()
+    is_probe = tasks.draw("key") * vectors.count() < descent.audit_vectors
+    probes = vectors.where(is_probe).select("node", "space", "embedding").toArrow()
 
     def true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
         by_space = {
@@ -253,14 +256,15 @@ def _compare(
     groups: DataFrame,
     vectors: DataFrame,
     descent: Descent,
-    report: Callable[[Descent, dict[str, np.ndarray], np.ndarray], tasks.Columns],
+    report: Callable[[Descent, Tile, np.ndarray], tasks.Columns],
     schema: str,
 ) -> DataFrame:
     """What ``report`` makes of the cosines within each ``group`` of nodes.
 
     A large group is cut into blocks, and every two blocks meet in a tile of their own.
     """
-    sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / descent.block_vectors).alias("blocks"))
+    blocks = F.ceil(F.count("*") / descent.block_vectors)
+    sizes = groups.groupBy("group").agg(blocks.alias("blocks"))
     members = lookup(groups, tasks.settle(sizes.where(F.col("blocks") > 1)), "group")
     blocks = F.coalesce("blocks", F.lit(1))
     members = members.select(
@@ -288,7 +292,7 @@ def _compare(
     return tasks.map_many_groups(members, "tile", in_tiles, schema)
 
 
-def _offers(descent: Descent, tile: dict[str, np.ndarray], cosines: np.ndarray) -> tasks.Columns:
+def _offers(descent: Descent, tile: Tile, cosines: np.ndarray) -> tasks.Columns:
     """Each member's best partners that beat its list, and a bridge to one it is connected to.
 
     Bridges have NaN for a cosine. They keep components whole where full lists turn links away.
@@ -310,7 +314,7 @@ def _offers(descent: Descent, tile: dict[str, np.ndarray], cosines: np.ndarray)
     }
 
 
-def _link_counts(descent: Descent, tile: dict[str, np.ndarray], cosines: np.ndarray) -> tasks.Columns:
+def _link_counts(descent: Descent, tile: Tile, cosines: np.ndarray) -> tasks.Columns:
     return {"node": tile["node"], "links": (cosines >= descent.threshold) @ tile["copies"]}
 
 

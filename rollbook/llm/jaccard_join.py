@@ -235,7 +235,7 @@ def _summarize(join: JaccardJoin, tile: pa.RecordBatch) -> tasks.Columns:
     """For each linked text of a tile, the rows it links with and one text it is connected to."""
     left, right, _ = _verify(join, tile)
     copies = tile["copies"].to_numpy()
-    links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
+    links = np.bincount(np.append(left, right), copies[np.append(right, left)])
     linked = np.flatnonzero(links)
     roots = arrays.component_roots(len(tile), left, right)[linked]
     members = tile["member"]

@@ -110,8 +110,7 @@ def fit_languages(labelled: DataFrame, documents_per_language: int = 50_000) ->
     if languages:
         shares = F.lit([documents_per_language / size["count"] for size in sizes])
         number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
-        draw = F.pmod(F.xxhash64("text"), F.lit(1 << 53)) / (1 << 53)
-        sample = rows.where(draw < shares[number])
+        sample = rows.where(tasks.draw("text") < shares[number])
         features = tasks.map_partitions(
             sample.select(number.alias("language"), tasks.valid_text().alias("text")),
             _count_features,
@@ -130,7 +129,9 @@ def fit_languages(labelled: DataFrame, documents_per_language: int = 50_000) ->
     )
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
     """The rows, unchanged, whose ``text`` has a language of the model with at least that score."""
     found = documents.select(F.struct("*").alias("row"), model.identify().alias("found"))
     accepted = (F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= min_score)
@@ -269,4 +270,5 @@ def _identify(model: LanguageModel, penalty: float, values: pa.Array) -> pa.Arra
     spans = arrays.structs(
         lang=names.take(language), start=words.starts[first] - origin, end=words.ends[last] - origin
     )
-    return arrays.structs(lang=names.take(winner), score=score, spans=arrays.lists(text, count, spans))
+    by_text = arrays.lists(text, count, spans)
+    return arrays.structs(lang=names.take(winner), score=score, spans=by_text)

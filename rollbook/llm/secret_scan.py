@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import arrays, tasks
@@ -73,7 +73,8 @@ class SecretScanner:
                 for row, spans in enumerate(found)
                 if spans
             ]
-            return pc.replace_with_mask(texts, list(map(bool, found)), pa.array(changed, texts.type))
+            has_spans = list(map(bool, found))
+            return pc.replace_with_mask(texts, has_spans, pa.array(changed, texts.type))
 
         return tasks.text_function(redact, "string")(F.make_valid_utf8(text))
 
@@ -109,9 +110,9 @@ def fit_scanner(
 
     ``credentials`` has a ``kind`` and a ``value``; without it, the matches of ``PATTERNS`` in the
     documents are used. A kind is learned from at most ``examples_per_kind`` distinct values, chosen
-    by hash among those of at most ``longest_example`` characters of ``ALPHABET``. Nulls are skipped.
-    With no examples, the scanner finds only what the patterns find. More than ``MAX_KINDS`` kinds
-    raise a ``ValueError``.
+    by hash among those of at most ``longest_example`` characters of ``ALPHABET``. Nulls are
+    skipped. With no examples, the scanner finds only what the patterns find. More than
+    ``MAX_KINDS`` kinds raise a ``ValueError``.
     """
     observed = tasks.map_partitions(
         documents.select(tasks.valid_text().alias("text")),
@@ -132,7 +133,10 @@ def fit_scanner(
 def redact_secrets(
     documents: DataFrame, scanner: SecretScanner, length_column: str = "n_chars"
 ) -> DataFrame:
-    """All rows with their ``text`` redacted. Where it changes, ``length_column``, if any, follows."""
+    """All rows with their ``text`` redacted. Where it changes, ``length_column``, if any, follows.
+
+    Rows are scanned one by one, repeated ones too, and all other columns pass through unchanged.
+    """
     rows = documents.select(F.struct("*").alias("row"), scanner.redacted().alias("text"))
     row = F.col("row").withField("text", F.col("text"))
     if length_column in documents.columns:
@@ -145,15 +149,20 @@ def redact_secrets(
 def _examples(credentials: DataFrame, per_kind: int, longest: int) -> dict[str, list[str]]:
     # Candidates end before padding and full stops, so examples do too.
     values = credentials.select("kind", F.btrim("value", F.lit(".=")).alias("value")).dropna()
-    usable = values.where(F.col("value").rlike(rf"\A[{re.escape(ALPHABET)}]{{1,{longest}}}\z"))
-    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
-    chosen = usable.distinct().withColumn("place", place).where(F.col("place") <= per_kind)
-    examples = defaultdict(list)
-    for row in chosen.orderBy("place").take(MAX_KINDS * per_kind + 1):
-        examples[row.kind].append(row.value)
-    if len(examples) > MAX_KINDS:
+    is_usable = F.col("value").rlike(rf"\A[{re.escape(ALPHABET)}]{{1,{longest}}}\z")
+    usable = values.where(is_usable).distinct()
+    sizes = usable.groupBy("kind").count().take(MAX_KINDS + 1)
+    if len(sizes) > MAX_KINDS:
         raise ValueError(f"A scanner learns at most {MAX_KINDS} kinds of credentials.")
-    return examples
+    examples = defaultdict(list)
+    if sizes:
+        # About twice as many as are wanted leave the tasks, and the lowest draws of those count.
+        kinds, shares = zip(*((kind, 2 * per_kind / size) for kind, size in sizes))
+        share = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(shares)))[F.col("kind")]
+        drawn = usable.select(tasks.draw("value").alias("draw"), "kind", "value")
+        for _, kind, value in sorted(drawn.where(F.col("draw") < share).collect()):
+            examples[kind].append(value)
+    return {kind: values[:per_kind] for kind, values in examples.items()}
 
 
 def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -65,6 +66,11 @@ def covered(spans: Column | str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
 
 
+def draw(value: Column | str) -> Column:
+    """A number from 0 to 1 that looks random and is the same for equal values."""
+    return F.pmod(F.xxhash64(value), F.lit(1 << 53)) / (1 << 53)
+
+
 def group_count(rows: DataFrame, size: Column, group_size: int) -> int:
     """How many groups of ``group_size`` the summed ``size`` of all rows fills; at least one."""
     return int(rows.agg(F.sum(size)).first()[0] or 0) // group_size + 1
@@ -72,13 +78,19 @@ def group_count(rows: DataFrame, size: Column, group_size: int) -> int:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files that led to them."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each of the block's queries as soon as it ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -138,9 +150,12 @@ def map_groups(
 
 
 def map_many_groups(
-    rows: DataFrame, key: str, function: Callable[[pa.RecordBatch, np.ndarray], Columns], schema: str
+    rows: DataFrame,
+    key: str,
+    function: Callable[[pa.RecordBatch, np.ndarray], Columns],
+    schema: str,
 ) -> DataFrame:
-    """Like ``map_groups`` for very small groups: ``function`` gets many at once, and their bounds."""
+    """Like ``map_groups`` for tiny groups: ``function`` gets many at once, and their bounds."""
 
     def in_whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         last: list[pa.RecordBatch] = []

@@ -68,9 +68,10 @@ def write_archives(
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select("page_id", F.make_valid_utf8("url").alias("url"), payload.alias("payload"))
     rows = rows.withColumn("key", tasks.content_key("payload"))
-    large = tasks.settle(rows.where(F.length("payload") >= min_revisit_bytes).select("key", "page_id"))
-    responses = large.groupBy("key").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
-    responses = tasks.settle(responses.where(F.col("n") > 1).dropna().drop("n"))
+    large = rows.where(F.length("payload") >= min_revisit_bytes)
+    large = tasks.settle(large.select("key", "page_id"))
+    copies = large.groupBy("key").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
+    responses = tasks.settle(copies.where(F.col("n") > 1).dropna().drop("n"))
 
     # Payloads are joined by page, so that the copies of one payload do not meet in one task.
     page = F.struct("key", "page_id").alias("page")
@@ -101,9 +102,10 @@ def locate_records(archives: DataFrame) -> DataFrame:
     """
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+        names = "archive", "offset", "length", "gzipped", "url"
         paths = (path for batch in batches for path in batch["archive"].to_pylist())
         for rows in batched(chain.from_iterable(map(_locations, paths)), _BATCH_ROWS):
-            yield dict(zip(("archive", "offset", "length", "gzipped", "url"), map(list, zip(*rows))))
+            yield dict(zip(names, map(list, zip(*rows))))
 
     paths = archives.select("archive").dropna().repartition(parallelism(archives.sparkSession))
     schema = "archive string, offset bigint, length bigint, gzipped boolean, url string"
@@ -150,7 +152,7 @@ def archived_pages(records: DataFrame) -> DataFrame:
 
 
 def resolve_revisits(pages: DataFrame) -> DataFrame:
-    """The ``archived_pages`` with each revisit's ``payload`` filled in, if its response is there."""
+    """The ``archived_pages`` with the ``payload`` of each revisit whose response is among them."""
     pages = tasks.settle(pages)
     responses = pages.where(F.col("record_type") == "response")
     payloads = responses.select("response_id", "payload").dropDuplicates(["response_id"])
@@ -181,7 +183,9 @@ def _write(
         yield {"archive": [path]}
 
 
-def _fill(package: zipfile.ZipFile, pages: Iterator[dict], captured_at: datetime, limit: int) -> None:
+def _fill(
+    package: zipfile.ZipFile, pages: Iterator[dict], captured_at: datetime, limit: int
+) -> None:
     """Add pages until the package has ``limit`` bytes, then its index, page list and manifest."""
     date, timestamp = f"{captured_at:%Y-%m-%dT%H:%M:%SZ}", f"{captured_at:%Y%m%d%H%M%S}"
     index, listing, checksum, offset = [], ['{"format": "json-pages-1.0"}\n'], hashlib.sha256(), 0
@@ -257,8 +261,8 @@ def _locations(path: str) -> Iterator[tuple[str, int, int, bool, str | None]]:
             if member.method != STORED:
                 raise ArchiveError(f"{member.name} of {path} is compressed as a whole.")
             base, gzipped = member.data_offset(file), member.name.endswith(".gz")
-            places, covered = indexed.get(basename(member.name), {}), 0
-            for offset, (length, url) in [*sorted(places.items()), (member.stored_bytes, (0, None))]:
+            places, covered = sorted(indexed.get(basename(member.name), {}).items()), 0
+            for offset, (length, url) in [*places, (member.stored_bytes, (0, None))]:
                 if offset < covered:
                     raise ArchiveError(f"The index of {path} does not fit {member.name}.")
                 if offset > covered:
@@ -307,7 +311,9 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
         yield _columns(pending)
 
 
-def _records_in(archive: str, gzipped: bool, offset: list[int], length: list[int]) -> Iterator[Record]:
+def _records_in(
+    archive: str, gzipped: bool, offset: list[int], length: list[int]
+) -> Iterator[Record]:
     starts = np.array(offset)
     _, starts, ends = arrays.merge_spans(np.zeros_like(starts), starts, starts + length)
     system, location = _file_system(archive)

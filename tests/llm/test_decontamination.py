@@ -79,10 +79,11 @@ def test_clean_rows_stay_unchanged_and_are_not_shuffled():
 
 
 def test_the_query_digests_the_items(spark, data_dir):
+    def digest(ids: tuple[int, ...]) -> str:
+        return sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
+
     rows = stored(data_dir, "documents", "doc_id text")
-    wanted = Counter(
-        (doc_id, n, hit, len(ids), sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), hit > 0)
-        for doc_id, n, hit, ids in every_window(rows, stored(data_dir, "benchmark", "item_id text"), 10)
-    )
+    found = every_window(rows, stored(data_dir, "benchmark", "item_id text"), 10)
+    wanted = Counter((i, n, hit, len(ids), digest(ids), hit > 0) for i, n, hit, ids in found)
     assert bag(queries.benchmark_contamination(spark, data_dir)) == wanted
     assert any(row[-1] for row in wanted)

@@ -37,7 +37,8 @@ def clustered_rows(sizes: list[int], noise: float):
     centres = np.repeat(generator.normal(size=(len(sizes), 32)) + 1, sizes, axis=0)
     vectors = centres + noise * generator.normal(size=centres.shape)
     labels = np.repeat(np.arange(len(sizes)) % 2, sizes)
-    return list(zip(generator.permutation(len(vectors)).tolist(), vectors.tolist(), labels.tolist()))
+    ids = generator.permutation(len(vectors))
+    return list(zip(ids.tolist(), vectors.tolist(), labels.tolist()))
 
 
 def test_pairs_groups_and_a_crowd_beyond_the_longest_list():
@@ -62,7 +63,7 @@ def test_odd_vectors_link_with_nothing():
     rows = [(n, vector, 1) for n, vector in enumerate(unusable)]
     rows += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0], 2)]
     rows += [(23, [1.0, 1.0, 0.0], 1)]
-    linked = [(31, [1.0, 1.0], 1), (31, [1.0, 1.0], 1), (30, [3e38, 3e38], 1), (None, [2.0, 2.1], 1)]
+    linked = [(31, [1.0, 1.0], 1)] * 2 + [(30, [3e38, 3e38], 1), (None, [2.0, 2.1], 1)]
     wanted = [(vec_id, 0, vec_id, True) for vec_id, *_ in rows]
     wanted += [(vec_id, 3, 30, vec_id == 30) for vec_id, *_ in linked]
     assert bag(near_duplicate_vectors(embeddings(rows + linked)), RESULT) == Counter(wanted)

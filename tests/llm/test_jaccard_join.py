@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import random
 from collections import Counter
 from itertools import combinations
@@ -35,10 +34,8 @@ def all_pairs(rows: Rows) -> Counter:
             for row in united:
                 classes[row] = united
     ids = [doc_id for doc_id, _ in rows]
-    return Counter(
-        (ids[row], min((ids[r] for r in united), key=lambda i: math.inf if i is None else i), links[row])
-        for row, united in enumerate(classes)
-    )
+    firsts = [min({ids[row] for row in united} - {None}, default=None) for united in classes]
+    return Counter((ids[row], firsts[row], links[row]) for row in range(len(rows)))
 
 
 def edited(text: str, edits: int, generator: random.Random) -> str:

@@ -16,7 +16,8 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 
 
 def corpus(rows, folder):
-    docs = with_clashes(frame(DOCUMENTS, [(*row, "en" if row[0] else None, None, 0) for row in rows]))
+    labelled = [(doc_id, text, "en" if doc_id else None, None, 0) for doc_id, text in rows]
+    docs = with_clashes(frame(DOCUMENTS, labelled))
     docs.write.parquet(f"{folder}/documents.parquet")
     items = frame("item_id bigint, text string", [(1, prose("question", 20))])
     items.write.parquet(f"{folder}/benchmark.parquet")
@@ -33,7 +34,11 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     ]
     given = docs = corpus(rows, tmp_path)
     wanted = [doc_id for doc_id, _ in rows]
-    gone = {"language_id": [901, 902, 903, None], "near_duplicates": [2, 904], "decontamination": [3]}
+    gone = {
+        "language_id": [901, 902, 903, None],
+        "near_duplicates": [2, 904],
+        "decontamination": [3],
+    }
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = settle(stage(spark, docs, str(tmp_path)))
         for doc_id in gone.get(name, []):

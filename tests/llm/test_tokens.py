@@ -171,10 +171,10 @@ def test_a_word_keeps_the_separator_before_its_field():
 
 
 def test_paragraphs_add_up_to_their_documents(spark, small_dir):
-    tokenizer = Tokenizer.from_str(BYTES)
+    tokenizer, given_rows = Tokenizer.from_str(BYTES), stored(small_dir, "documents", "doc_id text")
     for rows, found in [
         (odd_rows(), count_section_tokens(documents(odd_rows()), BYTES)),
-        (stored(small_dir, "documents", "doc_id text"), queries.section_token_counts(spark, small_dir)),
+        (given_rows, queries.section_token_counts(spark, small_dir)),
     ]:
         wanted, allocated = Counter(), Counter()
         for doc_id, text in rows:

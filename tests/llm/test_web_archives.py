@@ -46,7 +46,8 @@ def resource(url: str, content: bytes) -> bytes:
 def test_pages_come_back_exactly(as_if_large, tmp_path):
     large, tricky = "é" * 500, "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"
     texts = [*odd_rows(), (None, large), (1, "x" * 999), (2, "x" * 999), (3, tricky)]
-    texts += [(n, large) for n in (*range(10, 40), 39, 10)] + [(n, prose(n, 300)) for n in range(50, 90)]
+    texts += [(n, large) for n in (*range(10, 40), 39, 10)]
+    texts += [(n, prose(n, 300)) for n in range(50, 90)]
     rows = [(i, None if i == 3 else f"http://example.org/é/{i}", html) for i, html in texts]
     written = archives.write_archives(pages(rows), f"{tmp_path}/a b", archive_bytes=20_000)
     found = archives.archived_pages(archives.read_records(archives.locate_records(written), 4096))
