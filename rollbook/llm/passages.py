@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import arrays, tasks
+from rollbook.llm.relay import Relay
 from rollbook.llm.texts import Bytes, Words
 from rollbook.operators.joins import lookup
 
@@ -54,6 +55,7 @@ class Sharding:
     shard_symbols: int = 1 << 18
     common_anchor: int = 1 << 6
     hot_anchor: int = 1 << 15
+    fan_out: int = 1 << 12
 
 
 def search_shards(
@@ -71,7 +73,7 @@ def search_shards(
 
     gram = max(1, window * 3 // 5)
     anchors = 2 * homes * sharding.home_bytes // (unit.TYPICAL_BYTES * (window - gram + 2))
-    router = _Router(unit, window, gram, anchors // sharding.bucket_anchors + 1, sharding)
+    router = _Router(unit, window, gram, homes, anchors // sharding.bucket_anchors + 1, sharding)
     passages = tasks.settle(_passages(rows, router))
     found = tasks.settle(_search(passages, search, sharding))
 
@@ -109,21 +111,12 @@ def _with_homes(rows: DataFrame, homes: int, sharding: Sharding) -> DataFrame:
 def _passages(rows: DataFrame, router: _Router) -> DataFrame:
     """Every passage of every home. Both passes over the texts read the same shuffle."""
     at_home = rows.repartition("home")
-    counted = tasks.map_groups(
-        at_home,
-        ["home"],
-        router.count_anchors,
-        "home bigint, bucket bigint, tags binary, counts binary, holders binary",
-    )
-    routed = tasks.map_groups(
-        counted,
-        ["bucket"],
-        router.route_anchors,
-        "home bigint, bucket bigint, tags binary, routes binary",
-    )
+    out, back = router.to_buckets, router.to_homes
+    counted = tasks.map_groups(at_home, ["home"], router.count_anchors, out.schema)
+    routed = tasks.map_groups(out.deliver(counted), ["stop"], router.route_anchors, back.schema)
     passages = tasks.map_cogroups(
         at_home.toDF(*at_home.columns),
-        routed,
+        back.deliver(routed).withColumnRenamed("stop", "home"),
         "home",
         router.cut_passages,
         "home bigint, key binary, first_id bigint, copies bigint, offset bigint, length bigint, "
@@ -176,56 +169,55 @@ class _Router:
     unit: Unit
     window: int
     gram: int
+    homes: int
     buckets: int
     sharding: Sharding
 
+    @property
+    def to_buckets(self) -> Relay:
+        return Relay(("tag", "origin", "count", "holder"), self.buckets, self.sharding.fan_out)
+
+    @property
+    def to_homes(self) -> Relay:
+        return Relay(("bucket", "tag", "route"), self.homes, self.sharding.fan_out)
+
     def count_anchors(self, rows: pa.RecordBatch) -> tasks.Columns:
-        """Each distinct anchor of a home, with its count and lowest holder, packed by bucket."""
+        """Send each distinct anchor of a home to its bucket, with its count and lowest holder."""
         home = _Home(rows, self.unit)
         text, start, _, anchor = map(np.concatenate, zip(*self._runs(home.texts)))
         stretch = (start - home.texts.bounds[text]) // _STRETCH_SYMBOLS
-        text_hashes = arrays.unpack(home.keys, np.int64)[0][::2]
+        text_hashes = home.keys.view(np.int64)[::2]
         holder = arrays.mix(text_hashes[text] ^ stretch).astype(np.uint32)
 
         order = np.argsort(anchor)
         first = arrays.run_bounds(anchor[order])[:-1]
         anchor = anchor[order[first]]
         counts = np.add.reduceat(np.minimum(home.copies, 2)[text[order]], first)
-        blocks = arrays.run_bounds(anchor >> 32)
-        return {
-            "home": np.full(len(blocks) - 1, home.number),
-            "bucket": anchor[blocks[:-1]] >> 32,
-            "tags": arrays.pack(anchor.astype(np.uint32), blocks),
-            "counts": arrays.pack(counts.astype(np.uint32), blocks),
-            "holders": arrays.pack(np.minimum.reduceat(holder[order], first), blocks),
-        }
+        holders = np.minimum.reduceat(holder[order], first)
+        origins = np.full(len(first), home.number)
+        return self.to_buckets.send(home.number, anchor >> 32, anchor, origins, counts, holders)
 
     def route_anchors(self, blocks: pa.RecordBatch) -> tasks.Columns:
         """Tell each home the routes of those of its anchors in this bucket that repeat."""
-        tags, bounds = arrays.unpack(blocks["tags"], np.uint32)
+        tags, origins, counts, holders = self.to_buckets.receive(blocks)
         distinct, anchor = np.unique(tags, return_inverse=True)
-        counts = np.bincount(anchor, arrays.unpack(blocks["counts"], np.uint32)[0])
+        counts = np.bincount(anchor, counts)
         routes = np.full(len(distinct), np.iinfo(np.uint32).max, np.uint32)
-        np.minimum.at(routes, anchor, arrays.unpack(blocks["holders"], np.uint32)[0])
+        np.minimum.at(routes, anchor, holders)
         routes = np.where(counts > self.sharding.common_anchor, distinct, routes) | 1
         routes[counts > self.sharding.hot_anchor] = _BY_WINDOW
 
-        repeated = np.flatnonzero((counts > 1)[anchor])
-        bounds = np.searchsorted(repeated, bounds)
-        return {
-            "home": blocks["home"],
-            "bucket": blocks["bucket"],
-            "tags": arrays.pack(tags[repeated], bounds),
-            "routes": arrays.pack(routes[anchor[repeated]], bounds),
-        }
+        bucket, repeated = blocks["stop"][0].as_py(), np.flatnonzero((counts > 1)[anchor])
+        replies = np.full(len(repeated), bucket), tags[repeated], routes[anchor[repeated]]
+        return self.to_homes.send(bucket, origins[repeated], *replies)
 
     def cut_passages(self, rows: pa.RecordBatch, blocks: pa.RecordBatch) -> tasks.Columns:
         """The passages of a home, given the routes of its repeated anchors."""
-        home, blocks = _Home(rows, self.unit), blocks.sort_by("bucket")
-        tags, bounds = arrays.unpack(blocks["tags"], np.uint32)
-        anchors = np.repeat(blocks["bucket"].to_numpy(), np.diff(bounds)) << 32 | tags
-        anchors = np.append(anchors, self.buckets << 32)
-        routes = arrays.unpack(blocks["routes"], np.uint32)[0]
+        home = _Home(rows, self.unit)
+        buckets, tags, routes = self.to_homes.receive(blocks)
+        anchors = buckets.astype(np.int64) << 32 | tags
+        order = np.argsort(anchors)
+        anchors, routes = np.append(anchors[order], self.buckets << 32), routes[order]
 
         parts = (self._join(home.texts, runs, anchors, routes) for runs in self._runs(home.texts))
         text, start, end, route = map(np.concatenate, zip(*parts))

@@ -17,8 +17,8 @@ from rollbook.llm.suffix_dedup import remove_earlier_bytes
 from tests.helpers import bag, listed
 from tests.llm.corpus import Rows, documents, odd_rows, prose, stored
 
-# Many homes, buckets and shards, and anchors of all three kinds, on a few kilobytes.
-TINY = Sharding(1 << 12, 1 << 8, 1 << 11, common_anchor=3, hot_anchor=12)
+# Many homes, buckets, relay stops and shards, and anchors of all three kinds, on a few kilobytes.
+TINY = Sharding(1 << 12, 1 << 8, 1 << 11, common_anchor=3, hot_anchor=12, fan_out=3)
 
 
 def kept_words(rows: Rows, window: int) -> list[tuple]:
