@@ -17,8 +17,9 @@ from rollbook.llm.language import fit_languages, keep_identified
 from rollbook.llm.packing import pack_documents
 from rollbook.llm.queries import END_OF_DOCUMENT, PIECE_COLUMNS, TRAINING_TOKENIZER
 from rollbook.llm.secret_scan import fit_scanner, redact_secrets
-from rollbook.llm.tasks import settle
+from rollbook.llm.tasks import freeing_shuffles
 from rollbook.sources.extract import Extract
+from rollbook.sources.scratch import discarding_intermediates, temporary_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,6 +64,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table. Each result is stored in the shared folder."""
     docs = Extract(spark, sf_dir).table("documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = f"{temporary_folder(spark)}/{name}"
+        with discarding_intermediates(), freeing_shuffles(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
