@@ -17,13 +17,16 @@ from rollbook.plans.import_log import Attempt, in_ascending_groups, logged_run,
 from rollbook.schemas import DIM_STUDENT_SCD2, IMPORT_LOG, SNAPSHOT_QUARANTINE, STUDENTS
 from rollbook.sources.scratch import materialize
 from rollbook.sources.snapshots import VALID, parse_snapshots, valid_records
-from rollbook.sources.warehouse import Folder, Load, Warehouse
+from rollbook.sources.warehouse import Load, Warehouse
 
 MERGE_STUDENTS = "MERGE_STUDENTS"
 
 # Batches merged together share one shuffle and one rewrite, but each makes the plan longer.
 BATCHES_PER_LOAD = 8
 
+# The mark that lists the folders in which no student has two current versions.
+_VERIFIED = "verified_history"
+
 
 def screen_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     """Parse payloads without merging them, and quarantine bad payloads and invalid records."""
@@ -78,8 +81,9 @@ def load_initial_history(warehouse: Warehouse, snapshots: DataFrame) -> Load:
     parsed = materialize(parse_snapshots(snapshots))
     arrival = ["batch_no", "payload_id", "position"]
     versions = scd2.build_history(valid_records(parsed), STUDENTS, arrival)
-    history = _write_history(warehouse, versions, warehouse.folders(DIM_STUDENT_SCD2))
-    warehouse.publish(history, _write_quarantine(warehouse, _unusable(parsed)))
+    history = warehouse.write(DIM_STUDENT_SCD2, versions, warehouse.folders(DIM_STUDENT_SCD2))
+    set_aside = _write_quarantine(warehouse, _unusable(parsed))
+    warehouse.publish(history, set_aside, marks=_verify(warehouse, history))
     return history
 
 
@@ -107,10 +111,12 @@ def _merge_together(
             raise ConstraintViolation(f"A student has conflicting records: {conflict.asDict()}")
         set_aside = _unusable(parsed).unionByName(merged.rejected, allowMissingColumns=True)
         added = dict(merged.accepted.groupBy("batch_no").count().collect())
+        history = _write_changed_students(warehouse, merged)
         run.complete(
             {str(number): added.get(number, 0) for number in batch_numbers},
-            _write_changed_students(warehouse, merged),
+            history,
             _write_quarantine(warehouse, set_aside),
+            marks=_verify(warehouse, history),
         )
         return run.attempts
 
@@ -130,15 +136,21 @@ def _write_changed_students(warehouse: Warehouse, merged: scd2.MergeResult) -> L
         "row_hash": F.coalesce("row_hash", row_hash(*STUDENTS.tracked)),
         "valid_from_dt": F.coalesce("valid_from_dt", timestamp_literal(utc_now())),
     }
-    return _write_history(warehouse, versions.withColumns(filled), folders)
+    return warehouse.write(DIM_STUDENT_SCD2, versions.withColumns(filled), folders, fill_ids=True)
+
 
+def _verify(warehouse: Warehouse, load: Load) -> dict[str, list[str]]:
+    """Raise unless each student has at most one current version once the load is published.
 
-def _write_history(warehouse: Warehouse, versions: DataFrame, replaces: Sequence[Folder]) -> Load:
-    """Write whole buckets and verify the written rows, for the caller to publish."""
-    has_ids = STUDENTS.surrogate_key in versions.columns
-    load = warehouse.write(DIM_STUDENT_SCD2, versions, replaces, fill_ids=has_ids)
-    require_unique(warehouse.read_load(load).where("is_current"), STUDENTS.keys, "current version")
-    return load
+    Only the buckets that have changed since the last time are read. Returns the mark for that.
+    """
+    folders = set(warehouse.folders(DIM_STUDENT_SCD2)).difference(load.replaces).union(load.folders)
+    verified = set(warehouse.mark(_VERIFIED, []))
+    if changed := {folder.partition for folder in folders if folder.path not in verified}:
+        due = [f for f in folders if None in changed or f.partition in {None, *changed}]
+        current = warehouse.read_folders(DIM_STUDENT_SCD2, due).where("is_current")
+        require_unique(current, STUDENTS.keys, "current version")
+    return {_VERIFIED: sorted(folder.path for folder in folders)}
 
 
 def _write_quarantine(warehouse: Warehouse, rows: DataFrame) -> Load:
