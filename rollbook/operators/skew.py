@@ -36,7 +36,12 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def sample_slices(rows: DataFrame, min_slices: int = 1) -> SliceSample | None:
-    """Sample at most about 128 rows per task, or return None if all rows fit into one slice."""
+    """Sample at most about 128 rows per task, or return None if all rows fit into one slice.
+
+    Rows that are few enough to send to every task also fit into one, and are not even counted.
+    """
+    if min_slices == 1 and fits_broadcast(rows):
+        return None
     spark, total = rows.sparkSession, rows.count()
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
     even_share = math.ceil(total / (_SLICES_PER_TASK * parallelism(spark)))

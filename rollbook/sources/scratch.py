@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -35,8 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_location(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. What is written there goes when the application ends."""
+    return f"{temporary_folder(spark)}/{purpose}"
 
 
 def temporary_folder(spark: SparkSession) -> str:
