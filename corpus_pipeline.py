@@ -3,10 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything the stage before it kept. All but
 the last return the columns that they were given. Any stage may be given no rows, and then returns
 none; texts of any length are processed whole, and further columns pass through untouched.
+
+As a script: ``spark-submit corpus_pipeline.py <folder of tables> <new output folder>``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,7 @@ from rollbook.llm.packing import pack_documents
 from rollbook.llm.queries import END_OF_DOCUMENT, PIECE_COLUMNS, TRAINING_TOKENIZER
 from rollbook.llm.secret_scan import fit_scanner, redact_secrets
 from rollbook.llm.tasks import freeing_shuffles
+from rollbook.session import build_session
 from rollbook.sources.extract import Extract
 from rollbook.sources.scratch import discarding_intermediates, temporary_folder
 
@@ -70,3 +75,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the pieces of the sequences")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.tables).write.parquet(arguments.output)
