@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -214,7 +215,8 @@ def _ship_library(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _sources(resources.files(package), package):
             archive.writestr(name, source)
-    path = f"{files.TemporaryFolder(spark, shared_folder(spark)).path}/{package}-tasks.zip"
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    path = f"{folder.path}/{package}-{uuid.uuid4().hex}.zip"
     files.create(spark, path, content.getvalue())
     context.addPyFile(files.absolute(spark, path))
 

@@ -57,3 +57,10 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     corpus([], tmp_path)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_every_stage_takes_odd_rows_without_the_stages_before_it(spark, tmp_path):
+    docs = corpus(odd_rows(), tmp_path)
+    results = {name: stage(spark, docs, str(tmp_path)) for name, stage in corpus_pipeline.STAGES}
+    assert results.pop("packing").where("start = 0").count() == 10
+    assert [result.count() for result in results.values()] == [6, 9, 10, 10]
