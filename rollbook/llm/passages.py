@@ -13,6 +13,7 @@ content alone, and is indexed only there:
    their own hashes, so that no route outgrows a shard.
 4. Consecutive windows with one route form a *passage*. Each distinct passage is indexed once,
    together with its number of copies and its first document.
+5. What the index finds in a passage goes back to each home that has it, and is cut out there.
 
 Hashes only choose where a window is compared. A collision costs work but changes no result.
 """
@@ -26,7 +27,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import arrays, tasks
@@ -38,11 +39,12 @@ _BLOCK_WINDOWS = 1 << 16
 _STRETCH_SYMBOLS = 1 << 12
 _HOT_PASSAGE_WINDOWS = 1 << 8
 _BY_WINDOW = 0
+_SPAN = np.dtype([("start", np.int32), ("end", np.int32), ("first_id", np.int64)])
 
 Unit = type[Bytes] | type[Words]
 
 # Takes a shard's ``passage``, ``copies`` and ``first_id``. Returns spans of the passages as four
-# arrays: the passage's number, start, end, and the first document known to hold the span.
+# arrays: the passage's rising number, start, end, and the first document known to hold the span.
 ShardSearch = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
 
@@ -58,12 +60,18 @@ class Sharding:
     fan_out: int = 1 << 12
 
 
-def search_shards(
-    documents: DataFrame, unit: Unit, window: int, search: ShardSearch, sharding: Sharding
+def cut_repeats(
+    documents: DataFrame,
+    unit: Unit,
+    window: int,
+    search: ShardSearch,
+    sharding: Sharding,
+    spare_first: bool,
 ) -> DataFrame:
-    """Each row's ``doc_id`` and ``text``, with the ``spans`` that ``search`` reports in that text.
+    """Cut the spans that ``search`` reports out of every text, or of all but their first holder.
 
-    A span is a struct of ``start``, ``end`` and ``first_id``, counted in ``unit``.
+    Each row gives its ``doc_id``, the ``kept`` bytes, and its ``length``, ``n_removed`` and maximal
+    ``removed`` spans, all counted in ``unit``.
     """
     if window < 1:
         raise ValueError(f"A window must have a positive length, not {window}.")
@@ -77,24 +85,15 @@ def search_shards(
     passages = tasks.settle(_passages(rows, router))
     found = tasks.settle(_search(passages, search, sharding))
 
-    span = F.struct(
-        (F.col("offset") + F.col("start")).alias("start"),
-        (F.col("offset") + F.col("end")).alias("end"),
-        "first_id",
-    )
-    places = passages.select("home", "key", "offset", "passage_key")
-    spans = (
-        lookup(places, found, "passage_key", "inner")
-        .groupBy("home", "key")
-        .agg(F.collect_list(span).alias("spans"))
+    places = lookup(passages.select("home", "passage_key", "places"), found, "passage_key", "inner")
+    return tasks.map_cogroups(
+        rows,
+        places.drop("passage_key"),
+        "home",
+        partial(_cut_out, unit, spare_first),
+        "doc_id bigint, kept binary, length bigint, n_removed bigint, "
+        "removed array<struct<start bigint, end bigint>>",
     )
-    return rows.join(spans, ["home", "key"], "left").select("doc_id", "text", "spans")
-
-
-def without_spans(unit: Unit, text: Column | str, spans: Column | str) -> Column:
-    """A struct of the text's ``length`` in ``unit``, the united ``spans`` and the ``kept`` bytes."""
-    returns = "struct<length bigint, spans array<struct<start bigint, end bigint>>, kept binary>"
-    return tasks.text_function(partial(_cut_out, unit), returns)(text, spans)
 
 
 def _with_homes(rows: DataFrame, homes: int, sharding: Sharding) -> DataFrame:
@@ -109,7 +108,7 @@ def _with_homes(rows: DataFrame, homes: int, sharding: Sharding) -> DataFrame:
 
 
 def _passages(rows: DataFrame, router: _Router) -> DataFrame:
-    """Every passage of every home. Both passes over the texts read the same shuffle."""
+    """The distinct passages of each home. Both passes over the texts read the same shuffle."""
     at_home = rows.repartition("home")
     out, back = router.to_buckets, router.to_homes
     counted = tasks.map_groups(at_home, ["home"], router.count_anchors, out.schema)
@@ -119,38 +118,39 @@ def _passages(rows: DataFrame, router: _Router) -> DataFrame:
         back.deliver(routed).withColumnRenamed("stop", "home"),
         "home",
         router.cut_passages,
-        "home bigint, key binary, first_id bigint, copies bigint, offset bigint, length bigint, "
-        "route bigint, passage binary",
+        "home bigint, route bigint, passage binary, length bigint, first_id bigint, copies bigint, "
+        "places binary",
     )
     return passages.withColumn("passage_key", tasks.content_key("passage"))
 
 
 def _search(passages: DataFrame, search: ShardSearch, sharding: Sharding) -> DataFrame:
     def in_shard(shard: pa.RecordBatch) -> tasks.Columns:
-        passage, start, end, first_id = search(shard)
-        keys = shard["passage_key"].take(passage)
-        return {"passage_key": keys, "start": start, "end": end, "first_id": first_id}
+        passage, *spans = search(shard)
+        bounds = arrays.run_bounds(passage)
+        keys = shard["passage_key"].take(passage[bounds[:-1]])
+        return {"passage_key": keys, "spans": arrays.pack(np.rec.fromarrays(spans, _SPAN), bounds)}
 
     shards = tasks.group_count(passages, F.col("length"), sharding.shard_symbols)
     distinct = passages.groupBy(
         F.pmod(F.xxhash64("route"), F.lit(shards)).alias("shard"), "passage_key", "passage"
     ).agg(F.min("first_id").alias("first_id"), F.sum("copies").alias("copies"))
-    schema = "passage_key binary, start bigint, end bigint, first_id bigint"
-    return tasks.map_groups(distinct, ["shard"], in_shard, schema)
+    return tasks.map_groups(distinct, ["shard"], in_shard, "passage_key binary, spans binary")
 
 
 class _Home:
-    """The distinct texts of one home."""
+    """The distinct texts of one home, in an order that does not depend on that of its rows."""
 
     def __init__(self, rows: pa.RecordBatch, unit: Unit):
-        text = rows["key"].dictionary_encode().indices.to_numpy()
-        _, first_row, self.copies = np.unique(text, return_index=True, return_counts=True)
+        keys = arrays.unpack(rows["key"], "V16")[0]
+        self.keys, first_row, self.text_of_row, self.copies = np.unique(
+            keys, return_index=True, return_inverse=True, return_counts=True
+        )
         self.number = rows["home"][0].as_py()
-        self.keys = rows["key"].take(first_row)
         self.texts = unit(rows["text"].take(first_row))
-        ids = rows["doc_id"].cast(pa.int64()).fill_null(tasks.LAST_ID).to_numpy()
-        self.first_ids = ids[first_row]
-        np.minimum.at(self.first_ids, text, ids)
+        self.ids = rows["doc_id"].cast(pa.int64()).fill_null(tasks.LAST_ID).to_numpy()
+        self.first_ids = self.ids[first_row]
+        np.minimum.at(self.first_ids, self.text_of_row, self.ids)
 
 
 class _Runs(NamedTuple):
@@ -212,7 +212,7 @@ class _Router:
         return self.to_homes.send(bucket, origins[repeated], *replies)
 
     def cut_passages(self, rows: pa.RecordBatch, blocks: pa.RecordBatch) -> tasks.Columns:
-        """The passages of a home, given the routes of its repeated anchors."""
+        """Each distinct passage of a home with its ``places``, given the routes of its anchors."""
         home = _Home(rows, self.unit)
         buckets, tags, routes = self.to_homes.receive(blocks)
         anchors = buckets.astype(np.int64) << 32 | tags
@@ -223,15 +223,18 @@ class _Router:
         text, start, end, route = map(np.concatenate, zip(*parts))
         content = home.texts.data.tobytes()
         spans = map(slice, *(edges.tolist() for edges in home.texts.byte_spans(start, end)))
+        passages = pa.array([content[span] for span in spans], pa.binary()).dictionary_encode()
+        order = np.argsort(passages.indices.to_numpy(), kind="stable")
+        bounds = arrays.bounds_of(np.bincount(passages.indices.to_numpy()))
+        text, first = text[order], order[bounds[:-1]]
         return {
-            "home": np.full(len(text), home.number),
-            "key": home.keys.take(text),
-            "first_id": home.first_ids[text],
-            "copies": home.copies[text],
-            "offset": start - home.texts.bounds[text],
-            "length": end - start,
-            "route": route,
-            "passage": pa.array([content[span] for span in spans], pa.binary()),
+            "home": np.full(len(first), home.number),
+            "route": route[first],
+            "passage": passages.dictionary,
+            "length": (end - start)[first],
+            "first_id": np.minimum.reduceat(home.first_ids[text], bounds[:-1]),
+            "copies": np.add.reduceat(home.copies[text], bounds[:-1]),
+            "places": arrays.pack(start[order], bounds),
         }
 
     def _runs(self, texts: Bytes | Words) -> Iterator[_Runs]:
@@ -275,15 +278,40 @@ class _Router:
         return text[first], start[first], start[last] + self.window, route[first]
 
 
-def _cut_out(unit: Unit, values: pa.Array, spans: pa.Array) -> pa.Array:
-    texts = unit(values)
-    text, start, end = arrays.merge_spans(*arrays.flatten_spans(spans))
-    first, last = texts.byte_spans(texts.bounds[text] + start, texts.bounds[text] + end)
-    lengths = np.diff(np.column_stack([first, last]).ravel(), prepend=0, append=len(texts.data))
-    kept = texts.data[np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)]
-    removed = arrays.bounds_of(np.bincount(text, last - first, len(values)))
-    return arrays.structs(
-        length=np.diff(texts.bounds),
-        spans=arrays.lists(text, len(values), arrays.structs(start=start, end=end)),
-        kept=arrays.pack(kept, texts.byte_bounds - removed),
-    )
+def _cut_out(
+    unit: Unit, spare_first: bool, rows: pa.RecordBatch, found: pa.RecordBatch
+) -> tasks.Columns:
+    """Cut the spans found in a home's passages out of every row that has one of their places."""
+    home = _Home(rows, unit)
+    texts, text = home.texts, home.text_of_row
+    places, place_bounds = arrays.unpack(found["places"], np.int64)
+    spans, span_bounds = arrays.unpack(found["spans"], _SPAN)
+
+    order = np.argsort(places)
+    first = np.searchsorted(places[order], texts.bounds)
+    counts = np.diff(first)[text]
+    row, place = arrays.owners(counts), order[arrays.ranges(first[text], counts)]
+    passage = arrays.owners(np.diff(place_bounds))[place]
+    counts = np.diff(span_bounds)[passage]
+    row, origin = np.repeat(row, counts), np.repeat(places[place], counts)
+    spans = spans[arrays.ranges(span_bounds[passage], counts)]
+    if spare_first:
+        later = spans["first_id"] < home.ids[row]
+        row, origin, spans = row[later], origin[later], spans[later]
+    row, start, end = arrays.merge_spans(row, origin + spans["start"], origin + spans["end"])
+
+    data, byte_bounds = arrays.byte_view(rows["text"])
+    shift = (byte_bounds[:-1] - texts.byte_bounds[text])[row, None]
+    cuts = np.column_stack(texts.byte_spans(start, end)) + shift
+    lengths = np.diff(cuts.ravel(), prepend=0, append=len(data))
+    kept = data[np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)]
+    cut_bytes = arrays.bounds_of(np.bincount(row, lengths[1::2], len(rows)))
+    origin = texts.bounds[text[row]]
+    removed = arrays.structs(start=start - origin, end=end - origin)
+    return {
+        "doc_id": rows["doc_id"],
+        "kept": arrays.pack(kept, byte_bounds - cut_bytes),
+        "length": np.diff(texts.bounds)[text],
+        "n_removed": np.bincount(row, end - start, len(rows)),
+        "removed": arrays.lists(row, len(rows), removed),
+    }

@@ -11,12 +11,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.llm import arrays
 from rollbook.llm.burrows_wheeler import WaveletTree, common_prefixes, suffix_array, terminated
-from rollbook.llm.passages import Sharding, search_shards, without_spans
-from rollbook.llm.tasks import covered
+from rollbook.llm.passages import Sharding, cut_repeats
 from rollbook.llm.texts import Words
 
 # Long passages are streamed as overlapping lanes of this many windows, all in step.
@@ -37,13 +35,8 @@ def remove_repeated_words(
     length is searched whole, and no rows give no rows.
     """
     search = partial(_repeated_spans, window)
-    found = search_shards(documents, Words, window, search, sharding)
-    return found.select("doc_id", without_spans(Words, "text", "spans").alias("cut")).select(
-        "doc_id",
-        F.col("cut.kept").cast("string").alias("text"),
-        F.col("cut.length").alias("n_words"),
-        covered("cut.spans").alias("n_removed"),
-        F.col("cut.spans").alias("removed"),
+    return cut_repeats(documents, Words, window, search, sharding, spare_first=False).selectExpr(
+        "doc_id", "string(kept) AS text", "length AS n_words", "n_removed", "removed"
     )
 
 

@@ -12,12 +12,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.llm import arrays
 from rollbook.llm.burrows_wheeler import WaveletTree, common_prefixes, suffix_array, terminated
-from rollbook.llm.passages import Sharding, search_shards, without_spans
-from rollbook.llm.tasks import covered, ordered_id
+from rollbook.llm.passages import Sharding, cut_repeats
 from rollbook.llm.texts import Bytes
 
 
@@ -35,15 +33,8 @@ def remove_earlier_bytes(
     length is searched whole, and no rows give no rows.
     """
     search = partial(_first_holders, min_length)
-    found = search_shards(documents, Bytes, min_length, search, sharding)
-    earlier = F.filter("spans", lambda span: span.first_id < ordered_id("doc_id"))
-    return found.select("doc_id", without_spans(Bytes, "text", earlier).alias("cut")).select(
-        "doc_id",
-        "cut.kept",
-        F.col("cut.length").alias("n_bytes"),
-        covered("cut.spans").alias("n_removed"),
-        F.col("cut.spans").alias("removed"),
-    )
+    cut = cut_repeats(documents, Bytes, min_length, search, sharding, spare_first=True)
+    return cut.withColumnRenamed("length", "n_bytes")
 
 
 def _first_holders(length: int, shard: pa.RecordBatch) -> tuple[np.ndarray, ...]:

@@ -62,11 +62,6 @@ def row_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
 
 
-def covered(spans: Column | str) -> Column:
-    """The summed lengths of an array of spans."""
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
-
-
 def draw(value: Column | str) -> Column:
     """A number from 0 to 1 that looks random and is the same for equal values."""
     return F.pmod(F.xxhash64(value), F.lit(1 << 53)) / (1 << 53)
@@ -178,12 +173,12 @@ def map_cogroups(
     function: Callable[[pa.RecordBatch, pa.RecordBatch], Columns],
     schema: str,
 ) -> DataFrame:
-    """Like ``map_groups``, for the keys that have rows on both sides."""
+    """Like ``map_groups``, for the groups of ``left`` and the rows that ``right`` has for each."""
     as_batch = _batch_maker(left, schema)
     nothing = to_arrow_schema(DataType.fromDDL(schema)).empty_table()
 
     def on_both(one, other):
-        if not (one.num_rows and other.num_rows):
+        if not one.num_rows:
             return nothing
         return pa.table(as_batch(function(_whole(one), _whole(other))))
 
