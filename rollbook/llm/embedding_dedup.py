@@ -14,10 +14,11 @@ generic similarity measures" (2011). Every distinct vector has a short list of i
 
 from __future__ import annotations
 
+import math
 import warnings
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -43,7 +44,8 @@ class Descent:
     threshold: float = 0.98
     neighbours: int = 8
     max_neighbours: int = 32
-    tables: int = 6
+    tables: int | None = None
+    """Sets of hyperplanes per seeding; by default as many as the target recall calls for."""
     bucket_vectors: int = 64
     block_vectors: int = 512
     audit_vectors: int = 2_000
@@ -52,6 +54,12 @@ class Descent:
     """A pass that adds at most this share of all listed links leads to an audit."""
     max_passes: int = 12
 
+    def tables_for(self, planes: int) -> int:
+        """How many tables of that many planes miss a quarter of the links that may be missed."""
+        apart = 1 - (1 - math.acos(self.threshold) / math.pi) ** planes
+        allowed = max(1 - self.target_recall, 1e-4) / 4
+        return self.tables or (math.ceil(math.log(allowed, apart)) if apart else 1)
+
 
 def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent()) -> DataFrame:
     """Link rows with an equal ``label`` whose ``embedding`` has a cosine of at least the threshold.
@@ -178,7 +186,7 @@ def _buckets(centred: DataFrame, descent: Descent, seed: int) -> DataFrame:
         for rows in _spaces(batches):
             offsets = _units(rows["embedding"]) - rows["centre"][0].values.to_numpy()
             count = min(_PLANES, (rows["size"][0].as_py() // descent.bucket_vectors).bit_length())
-            for table in range(descent.tables):
+            for table in range(descent.tables_for(count)):
                 planes = np.random.default_rng([seed, table]).normal(size=(count, offsets.shape[1]))
                 sides = (offsets @ planes.T > 0) @ (1 << np.arange(count)) | table << _PLANES
                 yield {"node": rows["node"], "space": rows["space"], "sides": sides}
@@ -239,14 +247,14 @@ def _audit(vectors: DataFrame, links: DataFrame, descent: Descent) -> float:
             for first in range(0, len(rows), _AUDITED_AT_ONCE):
                 part = rows[first : first + _AUDITED_AT_ONCE]
                 linked = units @ _units(part["embedding"]).T >= descent.threshold
-                others = nodes[:, None] != part["node"].to_numpy()
-                yield {"node": nodes, "links": (linked & others).sum(axis=1)}
+                counts = (linked & (nodes[:, None] != part["node"].to_numpy())).sum(axis=1)
+                yield {"node": nodes[counts > 0], "links": counts[counts > 0]}
 
     counted = tasks.map_partitions(
         vectors.select("node", "space", "embedding"), true_links, "node bigint, links bigint"
     )
     wanted = F.least(F.sum("links"), F.lit(descent.max_neighbours)).alias("wanted")
-    truth = counted.where(F.col("links") > 0).groupBy("node").agg(wanted)
+    truth = counted.groupBy("node").agg(wanted)
     found = truth.join(links.where(F.col("place") == 1), "node", "left")
     recall = F.avg(F.coalesce("links", F.lit(0)) / F.col("wanted"))
     return found.agg(F.coalesce(recall, F.lit(1.0))).first()[0]

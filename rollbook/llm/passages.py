@@ -58,6 +58,8 @@ class Sharding:
     common_anchor: int = 1 << 6
     hot_anchor: int = 1 << 15
     fan_out: int = 1 << 12
+    gram_share: float = 0.6
+    """An anchor's part of a window. Longer ones are more to count, but repeat less by chance."""
 
 
 def cut_repeats(
@@ -79,7 +81,7 @@ def cut_repeats(
     homes = tasks.group_count(rows, tasks.row_bytes(), sharding.home_bytes)
     rows = _with_homes(rows, homes, sharding)
 
-    gram = max(1, window * 3 // 5)
+    gram = min(max(1, round(window * sharding.gram_share)), window)
     anchors = 2 * homes * sharding.home_bytes // (unit.TYPICAL_BYTES * (window - gram + 2))
     router = _Router(unit, window, gram, homes, anchors // sharding.bucket_anchors + 1, sharding)
     passages = tasks.settle(_passages(rows, router))
