@@ -88,11 +88,11 @@ def load_checked(
 
 def _first_broken(rules: Sequence[Rule], conditions: Sequence[Column]) -> Column:
     """The ``reason`` and ``rule_name`` of the first rule whose condition holds, or null."""
-    verdicts = [
+    findings = [
         F.when(condition, F.struct(F.lit(REASONS[type(rule)]), F.lit(rule.name)))
         for rule, condition in zip(rules, conditions, strict=True)
     ]
-    return F.coalesce(*verdicts, F.lit(None)).cast("struct<reason string, rule_name string>")
+    return F.coalesce(*findings, F.lit(None)).cast("struct<reason string, rule_name string>")
 
 
 def _judge_alone(

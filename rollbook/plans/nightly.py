@@ -71,8 +71,9 @@ def run_nightly(
 def run_billing(spark: SparkSession, location: str, run_at: datetime) -> DataFrame:
     """Import all payment deliveries, post them to audited invoices, and report by program.
 
-    ``run_at`` is when new payments count as recorded, and the day that ages count to. The first
-    stage that fails stops the run, and a restart still credits each payment once.
+    ``run_at`` is when new payments count as recorded, and the day that ages count to. It must be
+    later than that of the last finished run. The first stage that fails stops the run, and a
+    restart still credits each payment once.
     """
     warehouse = Warehouse(spark, location)
     attach_audit(warehouse, FACT_INVOICE.name)

@@ -240,6 +240,9 @@ class Warehouse:
         table again, since new ids follow the published ones.
         """
         table = self.as_stored(table)
+        if any(folder.partition is not None for folder in {*self.folders(table)} - {*replaces}):
+            if table.partition_value != self.declaration(table.name).partition_value:
+                raise ValueError(f"A new layout must replace all partitions of {table.name}.")
         partition = [table.partition_by] if table.partition_by else []
         # Deriving the column that rows are sorted by would make Spark sort again, and unstably.
         if not (rows_per_file and table.partition_by in rows.columns):

@@ -157,6 +157,8 @@ def test_rows_land_in_the_bucket_of_their_key_under_the_stored_layout(warehouse)
         rows = warehouse.read_folders(DIM_USER, warehouse.folders(DIM_USER, [bucket]))
         assert set(listed(rows.selectExpr("pmod(xxhash64(user_id), 3)"))) == {(bucket,)}
     assert warehouse.read(DIM_USER, [0, 1, 2]).count() == 39
+    with pytest.raises(ValueError, match="new layout"):
+        warehouse.append(DIM_USER.bucketed("user_id", 5), warehouse.read(DIM_USER))
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
