@@ -2,10 +2,12 @@
 
 1. Copies of a text are joined as one, with their number as its weight.
 2. Texts that agree on a band of MinHash values fall into one bucket, and are candidates.
-3. A bucket is never expanded into pairs. Each text follows the lowest text that it shares a bucket
-   with, the followers of one text are cut into *cells* of bounded size, and two cells that share a
-   bucket, or a cell and itself, form a *tile*. Every candidate pair lies in exactly one tile.
-4. A task verifies the candidates of a tile on their full n-gram sets, as one matrix product, and
+3. A candidate with too many n-grams that no other candidate has cannot reach the threshold, and is
+   set aside. That is the fate of the many texts that only have some boilerplate in common.
+4. A bucket is never expanded into pairs. Each text follows the lowest text near it, and the
+   followers of one text are cut into *cells* of bounded size. The texts of two cells that share
+   buckets, or those of one cell, form a *tile*. Every candidate pair lies in exactly one tile.
+5. A task verifies the candidates of a tile on their full n-gram sets, as one matrix product, and
    returns a row per text. So a text is shuffled once per tile and not once per pair.
 
 Exact link counts for a crowd of n different near copies take on the order of n^2 comparisons. These
@@ -25,11 +27,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import arrays, tasks
+from rollbook.llm.relay import Relay
 from rollbook.llm.texts import Words
 from rollbook.operators.components import connected_components
 from rollbook.operators.joins import lookup
 
 _SIGNED_BYTES = 1 << 19
+_SENT_BYTES = 1 << 22
 _GRAMS_PER_PRODUCT = 1 << 11
 
 
@@ -143,7 +147,7 @@ def _signatures(documents: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _distinct_texts(rows: DataFrame) -> DataFrame:
-    """One row per text with words. Its short ``tag`` only places it, so tags may collide."""
+    """One row per text with words. Its short ``tag`` stands for it in the buckets."""
     texts = rows.where(F.size("bands") > 0).groupBy("key").agg(
         F.min(_member(F.col("key"))).alias("member"),
         F.count("*").alias("copies"),
@@ -155,29 +159,76 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
 
 def _tiles(documents: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
     """The texts of each tile, which is named by its ``low`` and ``high`` cell."""
-    slots = texts.select("tag", F.explode("bands").alias("band"))
-    buckets = slots.groupBy("band").agg(F.min("tag").alias("lowest"), F.count("*").alias("size"))
-    buckets = tasks.settle(buckets.where(F.col("size") > 1).drop("size"))
-    shared = tasks.settle(lookup(slots, buckets, "band", "inner"))
+    lowest = F.min("label"), F.min("found")
+    sharing = _over_buckets(texts.withColumn("label", F.col("tag")), *lowest)
+    rows = documents.select(_member(_key()).alias("member"), tasks.valid_text().alias("text"))
+    candidates = texts.join(sharing, "tag", "left_semi").join(rows, "member")
+    candidates = tasks.settle(candidates.dropDuplicates(["member"]))
 
-    followers = shared.groupBy("tag").agg(F.min("lowest").alias("leader")).join(texts, "tag")
-    followers = tasks.settle(followers)
+    remaining = sharing.join(tasks.settle(_too_distinct(candidates, join)), "tag", "left_anti")
+    followers = _over_buckets(remaining.withColumn("label", F.col("around")), *lowest)
     parts = F.greatest(F.count("*") / join.cell_texts, F.sum("bytes") / join.cell_bytes)
-    leaders = followers.groupBy("leader").agg(F.ceil(parts).alias("parts"))
-    cell = F.xxhash64("leader", F.pmod("tag", "parts"))
-    cells = tasks.settle(lookup(followers, leaders, "leader", "inner").withColumn("cell", cell))
-
-    present = shared.join(cells, "tag").select("band", "cell").distinct()
-    tiles = (
-        present.toDF("band", "cell")
-        .join(present.toDF("band", "other"), "band")
-        .select("cell", F.least("cell", "other").alias("low"), F.greatest("cell", "other"))
-        .toDF("cell", "low", "high")
-        .distinct()
+    leaders = tasks.settle(followers.groupBy("around").agg(F.ceil(parts).alias("parts")))
+    cell = F.xxhash64("around", F.pmod("tag", "parts"))
+    cells = lookup(followers, leaders, "around", "inner").withColumn("label", cell)
+
+    all_cells = F.array_distinct(F.flatten(F.collect_list("found")))
+    visits = _over_buckets(cells, F.collect_set("label"), all_cells)
+    return (
+        candidates.join(visits.select("tag", F.col("label").alias("cell"), "around"), "tag")
+        .select("member", "copies", "bands", "text", "cell", F.explode("around").alias("other"))
+        .withColumns({"low": F.least("cell", "other"), "high": F.greatest("cell", "other")})
     )
-    rows = documents.select(_member(_key()).alias("member"), tasks.valid_text().alias("text"))
-    candidates = cells.select("member", "copies", "bands", "cell").join(rows, "member")
-    return candidates.dropDuplicates(["member"]).join(tiles, "cell")
+
+
+def _over_buckets(texts: DataFrame, in_bucket: Column, of_text: Column) -> DataFrame:
+    """The texts that share a bucket, with only those ``bands`` and the labels ``around`` them.
+
+    ``in_bucket`` aggregates a bucket's ``label`` values, and ``of_text`` what was ``found`` so in
+    each bucket of a text.
+    """
+    slots = texts.select("tag", "bytes", "label", F.explode("bands").alias("band"))
+    buckets = slots.groupBy("band").agg(in_bucket.alias("found"), F.count("*").alias("size"))
+    shared = lookup(slots, tasks.settle(buckets.where(F.col("size") > 1)), "band", "inner")
+    gathered = F.collect_list("band").alias("bands"), of_text.alias("around")
+    return tasks.settle(shared.groupBy("tag", "bytes", "label").agg(*gathered))
+
+
+def _too_distinct(candidates: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The ``tag`` of each candidate that shares too few n-grams with all the others together."""
+    targets = tasks.group_count(candidates, F.col("bytes"), join.cell_bytes)
+    out = Relay(("gram", "high", "low", "size"), targets)
+    back = Relay(("high", "low", "size", "own"), targets)
+
+    def send_grams(rows: pa.RecordBatch) -> tasks.Columns:
+        grams, holder = _distinct_grams(join.words, rows["text"])
+        bounds, tags = arrays.run_bounds(grams), rows["tag"].to_numpy()
+        gram, first = grams[bounds[:-1]], holder[bounds[:-1]]
+        # An n-gram that is shared within the batch is sent once, with no size to be charged to.
+        size = np.bincount(holder)[first] * (np.diff(bounds) == 1)
+        target = (gram >> 32).astype(np.int64) % targets
+        return out.send(tags[0].item(), target, gram, tags[first] >> 32, tags[first], size)
+
+    def totals(*records: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        high, low, size, own = records
+        tags = high.astype(np.int64) << 32 | low
+        tags, first, text = np.unique(tags, return_index=True, return_inverse=True)
+        return tags, size[first], np.bincount(text, own)
+
+    def find_unshared(blocks: pa.RecordBatch) -> tasks.Columns:
+        grams, high, low, size = out.receive(blocks)
+        _, first, senders = np.unique(grams, return_index=True, return_counts=True)
+        alone = first[(senders == 1) & (size[first] > 0)]
+        tags, size, own = totals(high[alone], low[alone], size[alone], None)
+        return back.send(blocks["stop"][0].as_py(), tags % targets, tags >> 32, tags, size, own)
+
+    def judge(blocks: pa.RecordBatch) -> tasks.Columns:
+        tags, size, own = totals(*back.receive(blocks))
+        return {"tag": tags[(size - own) / size < join.threshold]}
+
+    grams = tasks.map_texts(candidates.select("tag", "text"), send_grams, out.schema, _SENT_BYTES)
+    unshared = tasks.map_groups(out.deliver(grams), ["stop"], find_unshared, back.schema)
+    return tasks.map_groups(back.deliver(unshared), ["stop"], judge, "tag bigint")
 
 
 def _grams(words_per_gram: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -191,6 +242,15 @@ def _grams(words_per_gram: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray
     return arrays.mix(arrays.gram_hashes(symbols, words_per_gram)[starts]), counts
 
 
+def _distinct_grams(words_per_gram: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the text of each n-gram that a text has, sorted by hash."""
+    grams, counts = _grams(words_per_gram, texts)
+    order = np.argsort(grams, kind="stable")
+    grams, holder = grams[order], arrays.owners(counts)[order]
+    distinct = arrays.run_bounds(grams, holder)[:-1]
+    return grams[distinct], holder[distinct]
+
+
 def _band_hashes(words_per_gram: int, bands: int, rows: int, texts: pa.Array) -> pa.Array:
     grams, counts = _grams(words_per_gram, texts)
     worded = np.flatnonzero(counts)
@@ -206,11 +266,7 @@ def _band_hashes(words_per_gram: int, bands: int, rows: int, texts: pa.Array) ->
 
 def _verify(join: JaccardJoin, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The two rows and the similarity of each of a tile's candidates that is similar enough."""
-    grams, counts = _grams(join.words, tile["text"])
-    order = np.argsort(grams, kind="stable")
-    grams, holder = grams[order], arrays.owners(counts)[order]
-    distinct = arrays.run_bounds(grams, holder)[:-1]
-    grams, holder = grams[distinct], holder[distinct]
+    grams, holder = _distinct_grams(join.words, tile["text"])
     sizes, holders = np.bincount(holder), np.diff(arrays.run_bounds(grams))
     holder, gram = holder[np.repeat(holders > 1, holders)], arrays.owners(holders[holders > 1])
 

@@ -5,17 +5,18 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import pytest
 
-from rollbook.llm import queries
+from rollbook.llm import queries, tasks
 from rollbook.llm.jaccard_join import (
     JaccardJoin,
     drop_near_duplicates,
     near_duplicate_classes,
     similar_pairs,
 )
-from tests.helpers import bag
+from tests.helpers import bag, listed
 from tests.llm.corpus import Rows, documents, odd_rows, prose, stored
 
 
@@ -60,10 +61,19 @@ def test_crowds_chains_and_odd_rows_in_small_cells(as_if_large):
     texts += ["Too short", "too  SHORT", "too short too", *(prose(n, 30) for n in range(30))]
     generator.shuffle(texts)
     rows = [*enumerate(texts), *odd_rows(), (None, crowd), (999, prose("long", 69_000))]
-    found = near_duplicate_classes(documents(rows), JaccardJoin(cell_texts=16))
+    found = near_duplicate_classes(documents(rows), JaccardJoin(cell_texts=16, cell_bytes=1 << 17))
     assert bag(found) == all_pairs(rows)
 
 
+def test_texts_that_share_only_boilerplate_reach_no_tile():
+    rows = [(n, f"{prose('notice', 140)} {prose(n, 60)}") for n in range(300)]
+    rows.append((300, f"{rows[0][1]} more"))
+    with mock.patch.object(tasks, "map_groups", wraps=tasks.map_groups) as grouped:
+        pairs = similar_pairs(documents(rows))
+    assert listed(pairs, "left_id right_id") == [(0, 300)]
+    assert grouped.call_args.args[0].count() == 2
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked():
     rows = [(1, prose(1, 14)), (2, prose(1, 12)), (3, prose(1, 14)), (4, prose(1, 10))]
     assert bag(similar_pairs(documents(rows))) == Counter([(1, 2, 0.8)])
