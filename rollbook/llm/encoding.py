@@ -12,10 +12,12 @@ import json
 import os
 import re
 from functools import cache, lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from rollbook.llm import arrays
@@ -23,7 +25,7 @@ from rollbook.llm.texts import Characters
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_REMEMBERED_TOKENS = 3_000_000
+_REMEMBERED_TOKENS = 7_000_000
 _BYTES_PER_CALL = 1 << 15
 
 # The steps of a tokenizer file under which the cuts below leave all tokens the same.
@@ -73,9 +75,13 @@ class Tokens:
 
 
 class Encoder:
-    """A tokenizer that adds no special tokens, never truncates, and remembers pieces."""
+    """A tokenizer that adds no special tokens, never truncates, and remembers pieces.
 
-    def __init__(self, definition: str):
+    Spans triple the memory of a token, so they are kept only ``with_spans``.
+    """
+
+    def __init__(self, definition: str, with_spans: bool):
+        self._with_spans = with_spans
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -86,14 +92,16 @@ class Encoder:
 
     def encode(self, texts: Characters) -> Tokens:
         """What the tokenizer gives for each whole text."""
-        if self._bounds[-1] + len(self._numbers) > _REMEMBERED_TOKENS or not self._may_cut:
+        if self._bounds[-1] + len(self._pieces) > _REMEMBERED_TOKENS or not self._may_cut:
             self._forget()
         cuts = self._cuts(texts)
         pieces = arrays.pack(texts.data, texts.byte_at[cuts]).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        numbers = np.array([self._numbers.get(piece, -1) for piece in distinct], np.int64)
+        # Arrow hashes the side that is searched, so the remembered pieces search the batch's few.
+        places = pc.index_in(self._pieces, pieces.dictionary)
+        numbers = np.full(len(pieces.dictionary), -1)
+        numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid())
         unknown = numbers < 0
-        numbers[unknown] = self._learn(distinct[unknown].tolist())
+        numbers[unknown] = self._learn(pieces.dictionary.filter(unknown))
 
         first, used = self._bounds[numbers], pieces.indices.to_numpy()
         counts = (self._bounds[numbers + 1] - first)[used]
@@ -115,31 +123,35 @@ class Encoder:
         cut[texts.bounds] = True
         return np.flatnonzero(cut)
 
-    def _learn(self, pieces: list[bytes]) -> range:
+    def _learn(self, pieces: pa.Array) -> np.ndarray:
         """Encode new pieces and return their numbers."""
-        numbers = range(len(self._numbers), len(self._numbers) + len(pieces))
         tables, counts = [self._table], np.zeros(len(pieces), np.int64)
-        for part in arrays.slices_within(np.array(list(map(len, pieces)), int), _BYTES_PER_CALL):
-            words = [piece.decode() for piece in pieces[part]]
+        for part in arrays.slices_within(pc.binary_length(pieces).to_numpy(), _BYTES_PER_CALL):
+            words = pieces[part].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
             found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            spans = np.array(found.offsets, np.int32).reshape(-1, 2)
-            tables.append(np.vstack([np.array(found.ids, np.int32), spans.T]))
+            rows = [np.array(found.ids, np.int32)]
+            if self._with_spans:
+                edges = np.fromiter(chain.from_iterable(found.offsets), np.int32)
+                rows += [edges[::2], edges[1::2]]
+            tables.append(np.stack(rows))
             counts[part] = np.bincount(np.array(found.word_ids, int), minlength=len(words))
         self._table = np.hstack(tables)
         self._bounds = np.append(self._bounds, self._bounds[-1] + np.cumsum(counts))
-        self._numbers.update(zip(pieces, numbers))
-        return numbers
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
+        # Arrow's pool would otherwise hold on to every earlier, slightly shorter copy.
+        pa.default_memory_pool().release_unused()
+        return np.arange(len(self._pieces) - len(pieces), len(self._pieces))
 
     def _forget(self) -> None:
-        self._numbers: dict[bytes, int] = {}
+        self._pieces = pa.array([], pa.binary())
         self._bounds = np.zeros(1, np.int64)
-        self._table = np.zeros((3, 0), np.int32)
+        self._table = np.zeros((3 if self._with_spans else 1, 0), np.int32)
 
 
 @lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
+def encoder_for(definition: str, with_spans: bool = False) -> Encoder:
     """The encoder that this worker keeps from task to task."""
-    return Encoder(definition)
+    return Encoder(definition, with_spans)
 
 
 @cache

@@ -99,7 +99,7 @@ def _matches(pattern: re.Pattern[str], texts: pa.Array) -> pa.Array:
 
 def _count(tokenizer: str, crossing: Crossing, values: pa.Array, sections: pa.Array) -> pa.Array:
     texts = Characters(values)
-    tokens = encoder_for(tokenizer).encode(texts)
+    tokens = encoder_for(tokenizer, with_spans=True).encode(texts)
     text, sections = arrays.flatten(sections)
     fields = dict(zip(sections.type.names, sections.flatten()))
     origin, length = texts.bounds[text], np.diff(texts.bounds)[text]

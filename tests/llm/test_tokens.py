@@ -43,7 +43,7 @@ def with_prefix_space(definition: str) -> str:
     "definition", [WORDS, BYTES, with_prefix_space(BYTES)], ids=["words", "bytes", "uncut"]
 )
 def test_remembered_pieces_give_the_tokens_of_whole_texts(definition):
-    encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
+    encoder, tokenizer = Encoder(definition, with_spans=True), Tokenizer.from_str(definition)
 
     @settings(deadline=None, derandomize=True, database=None, max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=6))
