@@ -8,13 +8,16 @@ from collections import Counter
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.operators.components import connected_components
 from rollbook.operators.near_matches import nearest_within_one_edit
 from rollbook.plans.users import export_directory
+from rollbook.reports import person_matching
 from rollbook.reports.people import contact_clusters
 from rollbook.reports.person_matching import match_people
 from rollbook.schemas import DIM_STUDENT_SCD2, DIM_USER
+from rollbook.sources.extract import Extract
 from tests.helpers import bag, frame, listed, part_of
 
 # The people below, with their addresses and numbers, are made up for the tests.
@@ -155,6 +158,22 @@ def test_groups_and_best_matches_equal_a_comparison_of_all_pairs():
     assert dict(found_best) == pytest.approx(dict(best), abs=1e-3)
 
 
+def test_no_matching_pair_of_the_extract_is_left_out_of_a_group(spark, data_dir):
+    tables = [Extract(spark, data_dir).read(table) for table in (DIM_USER, DIM_STUDENT_SCD2)]
+    links = listed(match_people(*tables), "user_a user_b group_id")
+    groups = {user: group for *pair, group in links for user in pair}
+
+    one, other = (person_matching._records(*tables, 20).alias(side) for side in "ab")
+    letters = F.greatest(*(F.length(F.concat_ws(" ", f"{side}.name")) for side in "ab"))
+    share = F.try_divide(person_matching._edits(F.col("a.name"), F.col("b.name")), letters)
+    details = "email", "phone", "program"
+    evidence = {f"same_{name}": F.expr(f"(a.{name} = b.{name}) IS TRUE") for name in details}
+    evidence["name_similarity"] = F.coalesce(1 - share, F.lit(0))
+    pairs = one.join(other, F.expr("a.user_id < b.user_id")).withColumns(evidence)
+    matching = listed(pairs.where(person_matching._score() >= 0.5), "a.user_id b.user_id")
+    assert matching and all(groups[a] == groups[b] for a, b in matching)
+
+
 def test_a_name_that_a_third_of_all_users_have_costs_a_link_each(as_if_large):
     people = [(n, f"C{n}", "?" if n % 3 else "Sam Lee", f"{n}@x", None, 1) for n in range(900)]
     tables = part_of(DIM_USER, PERSON, people), part_of(DIM_STUDENT_SCD2, FORMER_NAME, [])
