@@ -45,7 +45,8 @@ def _all_stars(edges: DataFrame) -> bool:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    # Stored, since Spark can split a skewed join only if neither side ends in an aggregation.
+    return materialize(edges.groupBy("high").agg(F.min("low").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
