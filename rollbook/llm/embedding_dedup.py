@@ -85,7 +85,7 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
     summary = placed.groupBy("component").agg(
         F.min("first_id").alias("component_id"), F.max("crowded").alias("has_crowd")
     )
-    placed = tasks.settle(lookup(placed, summary, "component"))
+    placed = tasks.settle(lookup(placed, tasks.settle(summary), "component"))
 
     crowds = placed.where("has_crowd").select(F.col("component").alias("group"), "node")
     exact = _compare(crowds, vectors, descent, _link_counts, "node bigint, links bigint")
