@@ -12,6 +12,7 @@ import math
 import string
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 
@@ -33,6 +34,7 @@ END = len(ALPHABET)
 # For each byte, its place in the alphabet, or END if it has none.
 SYMBOL_OF = bytes(ALPHABET.find(chr(byte)) % (END + 1) for byte in range(256))
 
+_STEPS_TOGETHER = 256
 _CLASS_SIZES = np.array([*map(len, CLASSES), 1])
 _CLASS_OF = np.repeat(np.arange(len(_CLASS_SIZES)), _CLASS_SIZES)
 
@@ -49,11 +51,19 @@ class Automaton:
         order = np.argsort(start - end)
         first, lengths = start[order], (end - start)[order]
         state, total = np.zeros(len(order), np.int64), np.zeros(len(order))
-        unfinished = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
-        for step, count in enumerate(unfinished.tolist()):
+        *unfinished, long = np.searchsorted(-lengths, -np.arange(_STEPS_TOGETHER + 1)).tolist()
+        for step, count in enumerate(filter(None, unfinished)):
             cell = state[:count] * (END + 1) + symbols[first[:count] + step]
             total[:count] += self.log_probability.take(cell)
             state[:count] = self.next_state.take(cell)
+
+        # For the few very long strings, a plain loop is faster than array steps.
+        moves = self.next_state.tolist() if long else []
+        for one in range(long):
+            rest = symbols[first[one] + _STEPS_TOGETHER : first[one] + lengths[one]]
+            path = accumulate(rest.tobytes(), lambda at, read: moves[at][read], initial=state[one])
+            *before, state[one] = path
+            total[one] += self.log_probability[before, rest].sum()
         return (total + self.log_probability[state, END])[np.argsort(order)]
 
 

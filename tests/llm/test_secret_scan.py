@@ -49,6 +49,21 @@ def test_merging_keeps_a_prefix_and_generalizes_the_rest():
     assert likelihood(unseen) > likelihood(unseen.replace("demo", "fast")) + 20
 
 
+def test_strings_of_any_length_are_scored_as_if_walked_one_by_one():
+    def walked(text: str) -> float:
+        state, total = 0, 0.0
+        for symbol in f"{text} ".encode().translate(SYMBOL_OF):
+            total += automaton.log_probability[state, symbol]
+            state = automaton.next_state[state, symbol]
+        return total
+
+    automaton, text = infer_automaton(map(made_up_key, range(50))), made_up_key(99) * 40
+    symbols = np.frombuffer(text.encode().translate(SYMBOL_OF), np.uint8)
+    ends = np.array([12, 1000, 256, 0, 257, 29])
+    found = automaton.log_likelihood(symbols, np.zeros_like(ends), ends)
+    assert found == pytest.approx([walked(text[:end]) for end in ends])
+
+
 def test_patterns_match_leftmost_and_drop_short_values():
     generator = random.Random(0)
     parts = ["token", "PassWd", "api_key", "apiKEY", "toKen", "ſecret", "AKIA", "AKIA0Z"]
