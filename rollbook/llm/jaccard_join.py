@@ -64,7 +64,7 @@ def near_duplicate_classes(documents: DataFrame, join: JaccardJoin = JaccardJoin
     """For each row its ``doc_id``, its ``n_links`` to other rows, and its ``class_id``.
 
     The class id is the smallest ``doc_id`` that links lead to. Words are what ASCII white space
-    separates, in lower case, and a text with fewer than an n-gram has is one n-gram.
+    separates, in lower case, and a text with too few for an n-gram counts as one.
 
     A text without words, null included, links with nothing. Repeated rows link with each other,
     and rows that share only an id are separate documents. A null id comes after all others. Texts
@@ -159,39 +159,41 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
 
 def _tiles(documents: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
     """The texts of each tile, which is named by its ``low`` and ``high`` cell."""
-    lowest = F.min("label"), F.min("found")
-    sharing = _over_buckets(texts.withColumn("label", F.col("tag")), *lowest)
+    sharing = _over_buckets(texts, F.min("tag"), F.min("found"))
     rows = documents.select(_member(_key()).alias("member"), tasks.valid_text().alias("text"))
     candidates = texts.join(sharing, "tag", "left_semi").join(rows, "member")
     candidates = tasks.settle(candidates.dropDuplicates(["member"]))
 
-    remaining = sharing.join(tasks.settle(_too_distinct(candidates, join)), "tag", "left_anti")
-    followers = _over_buckets(remaining.withColumn("label", F.col("around")), *lowest)
+    remaining = sharing.join(_too_distinct(candidates, join), "tag", "left_anti")
+    followers = _over_buckets(tasks.settle(remaining), F.min("around"), F.min("found"))
+    followers = tasks.settle(followers.join(candidates.select("tag", "bytes"), "tag"))
     parts = F.greatest(F.count("*") / join.cell_texts, F.sum("bytes") / join.cell_bytes)
     leaders = tasks.settle(followers.groupBy("around").agg(F.ceil(parts).alias("parts")))
-    cell = F.xxhash64("around", F.pmod("tag", "parts"))
-    cells = lookup(followers, leaders, "around", "inner").withColumn("label", cell)
+    cell = F.xxhash64("around", F.pmod("tag", "parts")).alias("cell")
+    cells = tasks.settle(lookup(followers, leaders, "around").select("tag", "bands", cell))
 
     all_cells = F.array_distinct(F.flatten(F.collect_list("found")))
-    visits = _over_buckets(cells, F.collect_set("label"), all_cells)
+    visits = _over_buckets(cells, F.collect_set("cell"), all_cells)
     return (
-        candidates.join(visits.select("tag", F.col("label").alias("cell"), "around"), "tag")
+        candidates.join(cells.drop("bands"), "tag")
+        .join(visits.drop("bands"), "tag")
         .select("member", "copies", "bands", "text", "cell", F.explode("around").alias("other"))
         .withColumns({"low": F.least("cell", "other"), "high": F.greatest("cell", "other")})
     )
 
 
 def _over_buckets(texts: DataFrame, in_bucket: Column, of_text: Column) -> DataFrame:
-    """The texts that share a bucket, with only those ``bands`` and the labels ``around`` them.
+    """The ``tag`` of each text that shares a bucket, those ``bands``, and what is ``around`` it.
 
-    ``in_bucket`` aggregates a bucket's ``label`` values, and ``of_text`` what was ``found`` so in
-    each bucket of a text.
+    ``in_bucket`` aggregates the texts of a bucket, and ``of_text`` what was ``found`` that way in
+    all buckets of a text.
     """
-    slots = texts.select("tag", "bytes", "label", F.explode("bands").alias("band"))
+    slots = texts.withColumn("band", F.explode("bands"))
     buckets = slots.groupBy("band").agg(in_bucket.alias("found"), F.count("*").alias("size"))
-    shared = lookup(slots, tasks.settle(buckets.where(F.col("size") > 1)), "band", "inner")
+    buckets = tasks.settle(buckets.where(F.col("size") > 1).drop("size"))
+    shared = lookup(slots.select("tag", "band"), buckets, "band", "inner")
     gathered = F.collect_list("band").alias("bands"), of_text.alias("around")
-    return tasks.settle(shared.groupBy("tag", "bytes", "label").agg(*gathered))
+    return tasks.settle(shared.groupBy("tag").agg(*gathered))
 
 
 def _too_distinct(candidates: DataFrame, join: JaccardJoin) -> DataFrame:
