@@ -19,6 +19,7 @@ from rollbook.functions.text import strip_accents
 from rollbook.operators.components import connected_components
 from rollbook.operators.joins import lookup
 from rollbook.operators.near_matches import deletions
+from rollbook.operators.skew import parallelism
 from rollbook.reports.people import clean_email, clean_phone
 from rollbook.sources.scratch import materialize
 
@@ -141,13 +142,17 @@ def _alike_names(names: DataFrame, min_score: float) -> DataFrame:
     needed = (1 - (1 - min_score) / (1 - _DETAIL_WEIGHTS["program"])) / _NAME_WEIGHT
     edit_share = (1 - needed) * (1 - _CHANCE_SIMILARITY) + _ROUNDING_SLACK
     typos, text = F.length(F.concat_ws(" ", "name")) * edit_share, F.col("spelling")
-    spellings = names.withColumn("spelling", F.explode(F.array(*_orders(F.col("name"))))).distinct()
+    orders = F.explode(F.array_distinct(F.array(*_orders(F.col("name")))))
+    # Spark would size these tasks by the names, not by the hundreds of spellings that each gives.
+    names = names.repartition(parallelism(names.sparkSession), "name")
+    spellings = names.withColumn("spelling", orders)
     for dropped in range(1, _MOST_TYPOS + 1):
         shorter = F.when(typos >= dropped, deletions(text)).otherwise(F.array())
         spellings = spellings.withColumn("spelling", F.explode(F.array_append(shorter, text)))
-    blocks = spellings.select("name", F.xxhash64(text)).distinct()
-    pairs = blocks.toDF("name", "block").join(blocks.toDF("other", "block"), "block")
-    return pairs.select("name", "other").distinct()
+    blocks = materialize(spellings.select("name", F.xxhash64(text).alias("block")).distinct())
+    pairs = blocks.join(blocks.toDF("other", "block"), "block")
+    different = pairs.where(F.col("name") != F.col("other")).select("name", "other").distinct()
+    return different.union(names.select("name", "name"))
 
 
 def _orders(name: Column) -> list[Column]:
@@ -157,7 +162,8 @@ def _orders(name: Column) -> list[Column]:
 
 def _edits(one: Column, other: Column) -> Column:
     """The edit distance of two names, in whichever word orders fit best."""
-    return F.least(*(F.levenshtein(a, b) for a in _orders(one) for b in _orders(other)))
+    distances = (F.levenshtein(a, b) for a in _orders(one) for b in _orders(other))
+    return F.when(one == other, 0).otherwise(F.least(*distances))
 
 
 def _score() -> Column:
