@@ -6,7 +6,8 @@ fingerprint. Two texts that share a window choose the same gram in it, so joinin
 every shared window. Each hit is then extended word by word, which makes the result exact.
 
 A benchmark of checked size is sent to every task, and documents are not shuffled at all. A larger
-one is joined to the documents on fingerprints.
+one is joined to the documents on its distinct fingerprints. Each hit is extended to the windows
+that chose it, and those are joined on their words, so a common phrase never pairs texts with items.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import arrays, tasks
 from rollbook.llm.texts import Words
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, possibly_among
 
 # Words are made of ASCII letters and digits and of everything outside ASCII.
 _IN_WORD = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
@@ -55,7 +56,8 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window: int = 10, broadcast_bytes: int = 1 << 23
 ) -> DataFrame:
     """The rows, unchanged, in which ``find_contamination`` hits no word."""
-    checked = _check(documents, benchmark, window, broadcast_bytes)
+    unnamed = benchmark.select(F.lit(None).cast("long").alias("item_id"), "text")
+    checked = _check(documents, unnamed, window, broadcast_bytes)
     return checked.where(F.size("spans") == 0).select("row.*")
 
 
@@ -186,26 +188,23 @@ def _summary(words: Words, text: np.ndarray, start: np.ndarray, end: np.ndarray)
 
 
 def _check_by_join(rows: DataFrame, items: DataFrame, window: int, id_type: str) -> DataFrame:
-    """Bring each distinct text together with the items that share a fingerprint with it."""
-
-    def fingerprints(table: DataFrame, lengths: list[int] | None) -> DataFrame:
-        schema = "key binary, length int, fingerprint bigint"
-        return tasks.map_texts(table, partial(_fingerprint_rows, window, lengths), schema)
+    """Like ``_check``, for a benchmark of any size. Copies of a text are checked once."""
+    schema = f"item_id {id_type}, length int, fingerprint bigint, words binary"
+    tested = tasks.settle(tasks.map_texts(items, partial(_item_windows, window), schema).distinct())
+    lengths = [row.length for row in tested.select("length").distinct().collect()]
+    wanted = tasks.settle(tested.select("fingerprint").distinct())
 
     rows = rows.withColumn("key", tasks.content_key("row.text"))
     texts = tasks.settle(rows.select("key", "row.text").distinct())
-    items = items.withColumn("key", tasks.content_key("text")).distinct()
-    tested = tasks.settle(fingerprints(items, None).withColumnRenamed("key", "item_key"))
-    lengths = [row.length for row in tested.select("length").distinct().collect()]
-    trained = fingerprints(texts, lengths)
-    sharing = trained.join(tested, ["length", "fingerprint"]).select("key", "item_key").distinct()
-
-    pairs = sharing.join(items.toDF("item_id", "item_text", "item_key"), "item_key")
-    matches = tasks.map_texts(
-        pairs.join(texts, "key"),
-        partial(_match_pairs, window),
-        f"key binary, item_id {id_type}, start bigint, end bigint",
-    )
+    schema = "key binary, fingerprint bigint"
+    trained = tasks.map_texts(texts, partial(_text_fingerprints, window, lengths), schema)
+    trained = tasks.settle(possibly_among(trained, wanted, ["fingerprint"]))
+    hits = lookup(trained, wanted, "fingerprint", "inner")
+    hits = hits.groupBy("key").agg(F.collect_set("fingerprint").alias("hits")).join(texts, "key")
+
+    schema = "key binary, start bigint, end bigint, words binary"
+    extended = tasks.settle(tasks.map_texts(hits, partial(_hit_windows, window, lengths), schema))
+    matches = lookup(extended, tested.select("words", "item_id"), "words", "inner")
     found = matches.groupBy("key").agg(
         F.collect_set(F.struct("start", "end")).alias("spans"),
         F.collect_set("item_id").alias("ids"),
@@ -218,31 +217,48 @@ def _check_by_join(rows: DataFrame, items: DataFrame, window: int, id_type: str)
     )
 
 
-def _fingerprint_rows(
-    window: int, lengths: list[int] | None, rows: pa.RecordBatch
-) -> tasks.Columns:
-    """Fingerprints for all the given window lengths, or for each text's own if there are none."""
-    words = _words(rows["text"])
-    own, symbols = np.minimum(np.diff(words.bounds), window), words.hashes()
-    parts = [np.zeros((3, 0), np.int64)]
-    for length in np.unique(own[own > 0]).tolist() if lengths is None else lengths:
-        text, _, hashes = _fingerprints(symbols, words.bounds, length, _gram(length, window))
-        part = np.stack([text, np.full(len(text), length), hashes.view(np.int64)])
-        parts.append(part[:, own[text] == length] if lengths is None else part)
-    text, length, fingerprint = np.hstack(parts)
-    return {"key": rows["key"].take(text), "length": length, "fingerprint": fingerprint}
-
-
-def _match_pairs(window: int, pairs: pa.RecordBatch) -> tasks.Columns:
-    def distinct(*names: str) -> pa.RecordBatch:
-        numbered = pa.table(pairs).append_column("number", [np.arange(len(pairs))])
-        first = numbered.group_by(names).aggregate([("number", "min")])["number_min"]
-        return pairs.take(first.to_numpy())
-
-    texts, items = distinct("key"), distinct("item_key", "item_id")
-    text, item, start, end = _Items(items["item_text"], window).matches(_words(texts["text"]))
-    keys, ids = texts["key"].take(text), items["item_id"].take(item)
-    return {"key": keys, "item_id": ids, "start": start, "end": end}
+def _windows(words: Words, window: int, lengths: list[int]) -> np.ndarray:
+    """Four rows: the text, position, length and fingerprint of each window of those lengths."""
+    symbols, parts = words.hashes(), [np.zeros((4, 0), np.int64)]
+    for length in lengths:
+        gram = _gram(length, window)
+        lowest = arrays.sliding_min(arrays.gram_hashes(symbols, gram), length - gram + 1)
+        counts = np.maximum(np.diff(words.bounds) - length + 1, 0)
+        at = arrays.ranges(words.bounds[:-1], counts)
+        fingerprints = (lowest[at] + length).view(np.int64)
+        parts.append(np.stack([arrays.owners(counts), at, np.full(len(at), length), fingerprints]))
+    return np.hstack(parts)
+
+
+def _spelled(words: Words, at: np.ndarray, length: np.ndarray) -> pa.Array:
+    """The words of each window, joined by spaces."""
+    values = words.values().take(arrays.ranges(at, length))
+    return pc.binary_join(arrays.lists(arrays.owners(length), len(at), values), b" ")
+
+
+def _item_windows(window: int, items: pa.RecordBatch) -> tasks.Columns:
+    words = _words(items["text"])
+    own = np.minimum(np.diff(words.bounds), window)
+    found = _windows(words, window, np.unique(own[own > 0]).tolist())
+    item, at, length, fingerprint = found[:, own[found[0]] == found[2]]
+    ids, spelled = items["item_id"].take(item), _spelled(words, at, length)
+    return {"item_id": ids, "length": length, "fingerprint": fingerprint, "words": spelled}
+
+
+def _text_fingerprints(window: int, lengths: list[int], texts: pa.RecordBatch) -> tasks.Columns:
+    """A row for each run of windows with one fingerprint."""
+    text, _, _, fingerprint = _windows(_words(texts["text"]), window, lengths)
+    first = arrays.run_bounds(text, fingerprint)[:-1]
+    return {"key": texts["key"].take(text[first]), "fingerprint": fingerprint[first]}
+
+
+def _hit_windows(window: int, lengths: list[int], texts: pa.RecordBatch) -> tasks.Columns:
+    """The windows whose fingerprint is among the ``hits``."""
+    words = _words(texts["text"])
+    found = _windows(words, window, lengths)
+    text, at, length, _ = found[:, np.isin(found[3], texts["hits"].flatten().to_numpy())]
+    start, spelled = at - words.bounds[text], _spelled(words, at, length)
+    return {"key": texts["key"].take(text), "start": start, "end": start + length, "words": spelled}
 
 
 def _summarize_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:

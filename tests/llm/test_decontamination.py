@@ -6,10 +6,11 @@ import random
 import re
 from collections import Counter, defaultdict
 from hashlib import sha256
+from unittest import mock
 
 import pytest
 
-from rollbook.llm import queries
+from rollbook.llm import queries, tasks
 from rollbook.llm.decontamination import drop_contaminated, find_contamination
 from tests.helpers import bag, frame, listed, plan_of
 from tests.llm.corpus import Rows, documents, odd_rows, prose, stored
@@ -72,6 +73,16 @@ def test_either_table_may_be_empty(limit):
     assert_found([(1, "one two")], [], 10, limit)
 
 
+def test_a_phrase_that_all_texts_and_items_share_pairs_none_of_them(as_if_large):
+    rows = [(n, f"{prose('phrase', 9)} {prose(n, 20)}") for n in range(200)]
+    items = [(n, f"{prose('phrase', 9)} item{n}") for n in range(200)] + [(200, rows[7][1])]
+    with mock.patch.object(tasks, "map_texts", wraps=tasks.map_texts) as mapped:
+        assert_found(rows, items, 10, 1)
+    assert max(call.args[0].count() for call in mapped.call_args_list) == len(items)
+    kept = drop_contaminated(documents(rows), benchmark(items), broadcast_bytes=1)
+    assert bag(kept, "doc_id text") == Counter(rows[:7] + rows[8:])
+
+
 def test_clean_rows_stay_unchanged_and_are_not_shuffled():
     rows = frame("doc_id bigint, text string, row int", [(1, "Two, one!", 7), (2, "a One-two", 8)])
     kept = drop_contaminated(rows, benchmark([(1, "one two")]))
