@@ -9,9 +9,12 @@
    buckets, or those of one cell, form a *tile*. Every candidate pair lies in exactly one tile.
 5. A task verifies the candidates of a tile on their full n-gram sets, as one matrix product, and
    returns a row per text. So a text is shuffled once per tile and not once per pair.
+6. Followers that fill several cells are a *crowd*. Each is first compared with the crowd's majority
+   n-grams. Those close enough to them provably link with each other, so the cells of this *core*
+   never meet, and its links are counted by one sum.
 
-Exact link counts for a crowd of n different near copies take on the order of n^2 comparisons. These
-are spread over tiles, so no task or result grows with the crowd.
+A crowd thus costs work in proportion to its size times the number of its texts outside the core.
+That work is spread over tiles, so no task or result grows with the crowd.
 """
 
 from __future__ import annotations
@@ -35,11 +38,15 @@ from rollbook.operators.joins import lookup
 _SIGNED_BYTES = 1 << 19
 _SENT_BYTES = 1 << 22
 _GRAMS_PER_PRODUCT = 1 << 11
+_MEMBER = "struct<id bigint, key binary>"
+
+# Slack, in n-grams, that is too small to be told from a rounding error.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """What counts as similar, and how surely it is found. The cell sizes change no result."""
+    """What counts as similar, and how surely it is found. No cell size can lose a link."""
 
     words: int = 5
     threshold: float = 0.8
@@ -70,12 +77,13 @@ def near_duplicate_classes(documents: DataFrame, join: JaccardJoin = JaccardJoin
     and rows that share only an id are separate documents. A null id comes after all others. Texts
     of any length are compared whole, and no rows give no rows.
     """
-    return _classes(documents, join).select("doc_id", "class_id", "n_links")
+    return _classes(documents, join, count_links=True).select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One unchanged row of each of the ``near_duplicate_classes``: one with the smallest id."""
-    firsts = _classes(documents, join).where("is_first").select("member").distinct()
+    classes = _classes(documents, join, count_links=False)
+    firsts = classes.where("is_first").select("member").distinct()
     rows = documents.select(F.struct("*").alias("row"), _member(_key()).alias("member"))
     return rows.join(tasks.settle(firsts), "member").dropDuplicates(["member"]).select("row.*")
 
@@ -92,7 +100,8 @@ def similar_pairs(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
         ids = tile["member"].field("id")
         return {"one": ids.take(left), "other": ids.take(right), "jaccard": jaccard}
 
-    tiles = _tiles(documents, _distinct_texts(_signatures(documents, join)), join)
+    texts = _distinct_texts(_signatures(documents, join))
+    tiles = _tiles(*_candidates(documents, texts, join))
     found = tasks.map_groups(tiles, ["low", "high"], pairs, "one long, other long, jaccard double")
     return found.select(
         tasks.restored_id(F.least("one", "other")).alias("left_id"),
@@ -110,16 +119,11 @@ def _member(key: Column) -> Column:
     return F.struct(tasks.ordered_id("doc_id").alias("id"), key.alias("key"))
 
 
-def _classes(documents: DataFrame, join: JaccardJoin) -> DataFrame:
+def _classes(documents: DataFrame, join: JaccardJoin, count_links: bool) -> DataFrame:
+    """Each row's class. Its ``n_links`` mean something only with ``count_links``."""
     rows = _signatures(documents, join)
     texts = _distinct_texts(rows)
-    verified = tasks.map_groups(
-        _tiles(documents, texts, join),
-        ["low", "high"],
-        partial(_summarize, join),
-        "member struct<id bigint, key binary>, root struct<id bigint, key binary>, links bigint",
-    )
-    verified = tasks.settle(verified)
+    verified = tasks.settle(_links(*_candidates(documents, texts, join), join, count_links))
     components = connected_components(verified, "member", "root")
     facts = (
         texts.select("member.key", F.col("member").alias("first"), F.expr("copies - 1 AS links"))
@@ -157,8 +161,10 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
     return tasks.settle(texts.withColumn("tag", F.xxhash64("key")).drop("key"))
 
 
-def _tiles(documents: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The texts of each tile, which is named by its ``low`` and ``high`` cell."""
+def _candidates(
+    documents: DataFrame, texts: DataFrame, join: JaccardJoin
+) -> tuple[DataFrame, DataFrame]:
+    """The texts that share a bucket, and the cells of those among them that may have a link."""
     sharing = _over_buckets(texts, F.min("tag"), F.min("found"))
     rows = documents.select(_member(_key()).alias("member"), tasks.valid_text().alias("text"))
     candidates = texts.join(sharing, "tag", "left_semi").join(rows, "member")
@@ -166,19 +172,118 @@ def _tiles(documents: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFra
 
     remaining = sharing.join(_too_distinct(candidates, join), "tag", "left_anti")
     followers = _over_buckets(tasks.settle(remaining), F.min("around"), F.min("found"))
-    followers = tasks.settle(followers.join(candidates.select("tag", "bytes"), "tag"))
+    followers = followers.join(candidates.select("tag", "bytes"), "tag").select(
+        "tag", "bands", "bytes", F.col("around").alias("group"), F.lit(False).alias("in_core")
+    )
+    return candidates, _cells(tasks.settle(followers), join)
+
+
+def _cell(group: Column | str, part: Column | str) -> Column:
+    return F.xxhash64(group, part)
+
+
+def _cells(followers: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Cut each ``group`` into ``parts`` of bounded size, and give each follower its ``cell``."""
     parts = F.greatest(F.count("*") / join.cell_texts, F.sum("bytes") / join.cell_bytes)
-    leaders = tasks.settle(followers.groupBy("around").agg(F.ceil(parts).alias("parts")))
-    cell = F.xxhash64("around", F.pmod("tag", "parts")).alias("cell")
-    cells = tasks.settle(lookup(followers, leaders, "around").select("tag", "bands", cell))
+    groups = tasks.settle(followers.groupBy("group").agg(F.ceil(parts).alias("parts")))
+    cells = lookup(followers, groups, "group")
+    return tasks.settle(cells.withColumn("cell", _cell("group", F.pmod("tag", "parts"))))
+
+
+def _links(
+    candidates: DataFrame, cells: DataFrame, join: JaccardJoin, count_links: bool
+) -> DataFrame:
+    """Rows of a ``member``, a ``root`` that it is connected to, and a part of its ``links``."""
+
+    def in_tiles(cells: DataFrame) -> DataFrame:
+        schema = f"member {_MEMBER}, root {_MEMBER}, links bigint"
+        summarize = partial(_summarize, join)
+        return tasks.map_groups(_tiles(candidates, cells), ["low", "high"], summarize, schema)
+
+    crowds = cells.where(F.col("parts") > 1)
+    if crowds.isEmpty():
+        return in_tiles(cells)
+    core = _cores(_slack(candidates, crowds, join), count_links)
+    totals = core.groupBy("group").agg(F.min("member").alias("root"), F.sum("copies").alias("rows"))
+    proven = lookup(core, tasks.settle(totals), "group")
+
+    marked = cells.join(core.select("tag", F.xxhash64("group").alias("core")), "tag", "left")
+    regrouped = marked.select(
+        "tag",
+        "bands",
+        "bytes",
+        F.coalesce("core", "group").alias("group"),
+        F.col("core").isNotNull().alias("in_core"),
+    )
+    compared = in_tiles(_cells(tasks.settle(regrouped), join))
+    return compared.union(proven.select("member", "root", F.col("rows") - F.col("copies")))
+
+
+def _slack(candidates: DataFrame, crowds: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The ``slack`` of each text of a crowd: two link if theirs add up to more than zero.
+
+    Let two texts lack a and b of some p n-grams, and have x and y others. They then share at least
+    p - a - b of at most p + x + y, which reaches a threshold t if a + tx + b + ty <= (1 - t)p. This
+    holds for any p n-grams. Those that most texts of the crowd's first cell have make it tight.
+    """
 
-    all_cells = F.array_distinct(F.flatten(F.collect_list("found")))
-    visits = _over_buckets(cells, F.collect_set("cell"), all_cells)
+    def majority(cell: pa.RecordBatch) -> tasks.Columns:
+        grams, holders = np.unique(_distinct_grams(join.words, cell["text"])[0], return_counts=True)
+        common = grams[2 * holders > len(cell)]
+        return {"group": cell["group"][:1], "parts": cell["parts"][:1], "grams": [common.tobytes()]}
+
+    def measure(cell: pa.RecordBatch, pivot: pa.RecordBatch) -> tasks.Columns:
+        common, _ = arrays.unpack(pivot["grams"], np.uint64)
+        grams, holder = _distinct_grams(join.words, cell["text"])
+        held = np.bincount(holder, np.isin(grams, common))
+        departure = len(common) - held + join.threshold * (np.bincount(holder) - held)
+        slack = (1 - join.threshold) * len(common) / 2 - departure
+        return {name: cell[name] for name in cell.column_names} | {"slack": slack}
+
+    def with_texts(cells: DataFrame) -> DataFrame:
+        texts = candidates.select("tag", "member", "copies", "text")
+        return cells.select("tag", "group", "parts", "cell").join(texts, "tag")
+
+    first_cells = with_texts(crowds.where(F.pmod("tag", "parts") == 0))
+    schema = "group bigint, parts bigint, grams binary"
+    pivots = (
+        tasks.settle(tasks.map_groups(first_cells, ["group"], majority, schema))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select(_cell("group", "part").alias("cell"), "grams")
+    )
+    schema = f"tag bigint, group bigint, member {_MEMBER}, copies bigint, slack double"
+    return tasks.settle(tasks.map_cogroups(with_texts(crowds), pivots, "cell", measure, schema))
+
+
+def _cores(texts: DataFrame, count_links: bool) -> DataFrame:
+    """The texts of each crowd that need not be compared with each other.
+
+    To be counted, they must all link with each other. To form a class, it is enough that they all
+    link with the one that has the most slack.
+    """
+    if count_links:
+        return texts.where(F.col("slack") > _ROUNDING)
+    most = tasks.settle(texts.groupBy("group").agg(F.max("slack").alias("most")))
+    linked = lookup(texts, most, "group").where(F.col("slack") + F.col("most") > _ROUNDING)
+    return tasks.settle(linked)
+
+
+def _tiles(candidates: DataFrame, cells: DataFrame) -> DataFrame:
+    """The texts of each tile, which is named by its ``low`` and ``high`` cell.
+
+    Buckets list groups and not their cells, so the lists stay short in a crowd of any size.
+    """
+    all_groups = F.array_distinct(F.flatten(F.collect_list("found")))
+    visits = _over_buckets(cells, F.collect_set(F.struct("group", "parts")), all_groups)
+    other = _cell("visited.group", "part")
     return (
-        candidates.join(cells.drop("bands"), "tag")
+        candidates.join(cells.select("tag", "group", "in_core", "cell"), "tag")
         .join(visits.drop("bands"), "tag")
-        .select("member", "copies", "bands", "text", "cell", F.explode("around").alias("other"))
-        .withColumns({"low": F.least("cell", "other"), "high": F.greatest("cell", "other")})
+        .withColumn("visited", F.explode("around"))
+        .where(~F.col("in_core") | (F.col("visited.group") != F.col("group")))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("visited.parts") - 1)))
+        .withColumns({"low": F.least("cell", other), "high": F.greatest("cell", other)})
+        .select("member", "copies", "bands", "text", "cell", "low", "high")
     )
 
 
@@ -290,7 +395,11 @@ def _verify(join: JaccardJoin, tile: pa.RecordBatch) -> tuple[np.ndarray, np.nda
 
 
 def _summarize(join: JaccardJoin, tile: pa.RecordBatch) -> tasks.Columns:
-    """For each linked text of a tile, the rows it links with and one text it is connected to."""
+    """For each linked text of a tile, the rows it links with and the lowest id it is connected to.
+
+    Tiles then tend to agree on their roots, which spares passes of connected components.
+    """
+    tile = tile.take(pc.sort_indices(tile["member"].field("id")))
     left, right, _ = _verify(join, tile)
     copies = tile["copies"].to_numpy()
     links = np.bincount(np.append(left, right), copies[np.append(right, left)])

@@ -46,6 +46,11 @@ def edited(text: str, edits: int, generator: random.Random) -> str:
     return " ".join(words)
 
 
+def rows_in_tiles(grouped: mock.Mock) -> int:
+    """How many rows the last call of ``map_groups``, which verifies the tiles, was given."""
+    return grouped.call_args.args[0].count()
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 0.95, 1.0])
 def test_the_banding_reaches_the_recall_within_its_hashes(threshold):
     join = JaccardJoin(threshold=threshold)
@@ -71,7 +76,27 @@ def test_texts_that_share_only_boilerplate_reach_no_tile():
     with mock.patch.object(tasks, "map_groups", wraps=tasks.map_groups) as grouped:
         pairs = similar_pairs(documents(rows))
     assert listed(pairs, "left_id right_id") == [(0, 300)]
-    assert grouped.call_args.args[0].count() == 2
+    assert rows_in_tiles(grouped) == 2
+
+
+def test_a_tight_crowd_is_counted_exactly_in_linear_work():
+    generator, text = random.Random(1), prose("tight", 120)
+    rows = [(n, edited(text, 1 if n < 800 else 2, generator)) for n in range(810)]
+    rows += rows[:20]
+    with mock.patch.object(tasks, "map_groups", wraps=tasks.map_groups) as grouped:
+        found = near_duplicate_classes(documents(rows), JaccardJoin(cell_texts=16))
+    assert bag(found) == all_pairs(rows)
+    assert rows_in_tiles(grouped) < 2 * len(rows)
+
+
+def test_a_loose_crowd_around_one_original_is_dropped_in_linear_work():
+    generator, text = random.Random(2), prose("loose", 100)
+    rows = [(n, edited(text, 2 if n < 600 else 4, generator)) for n in range(610)]
+    rows.append((999, text))
+    with mock.patch.object(tasks, "map_groups", wraps=tasks.map_groups) as grouped:
+        kept = drop_near_duplicates(documents(rows), JaccardJoin(cell_texts=16))
+    assert bag(kept, "doc_id") == Counter({(first,) for _, first, _ in all_pairs(rows)})
+    assert rows_in_tiles(grouped) < 2 * len(rows)
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked():
