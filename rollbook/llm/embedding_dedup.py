@@ -10,6 +10,10 @@ generic similarity measures" (2011). Every distinct vector has a short list of i
    few of its links, fresh buckets are added and the descent goes on.
 5. A vector that saturates the longest list lies in a crowd. The links of its component are then
    counted exactly, block by block, without ever being listed.
+
+Vectors within half the threshold's angle of one direction provably link with each other. So the
+blocks of such a *core* never meet, and a crowd costs work in proportion to its size times the
+number of its vectors outside the core.
 """
 
 from __future__ import annotations
@@ -33,6 +37,9 @@ from rollbook.operators.joins import lookup
 _PLANES = 40
 _AUDITED_AT_ONCE = 1 << 11
 
+# A difference of cosines that is too small to be told from a rounding error.
+_ROUNDING = 1e-9
+
 # The numeric columns of the vectors that are compared together.
 Tile = dict[str, np.ndarray]
 
@@ -74,6 +81,8 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
     """
     if not 0 < descent.neighbours <= descent.max_neighbours or descent.max_passes < 1:
         raise ValueError(f"Lists and passes must be positive, and lists able to grow: {descent}")
+    if descent.block_vectors < 2 * descent.max_neighbours:
+        raise ValueError(f"Half a block must be able to saturate the longest list: {descent}")
     rows = embeddings.select("vec_id", "embedding", *_identity("label", "embedding"))
     vectors = _distinct_vectors(rows)
     graph, bridges, recall = _descend(vectors, descent)
@@ -139,7 +148,7 @@ def _descend(vectors: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame
             offers = offers.union(graph.select("node", "neighbour", "cosine", F.lit(False)))
         return tasks.settle(_best_lists(offers, descent))
 
-    centred = tasks.settle(_with_centres(vectors))
+    centred = tasks.settle(_with_centres(vectors.select("node", "space", "embedding")))
     graph = improved(None, _buckets(centred, descent, 0))
     for number in range(1, descent.max_passes + 1):
         graph = improved(graph, _neighbourhoods(graph))
@@ -157,7 +166,7 @@ def _descend(vectors: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame
 
 
 def _with_centres(vectors: DataFrame) -> DataFrame:
-    """Each vector with the size and mean direction of its space, which the hyperplanes cut."""
+    """Each vector with the ``size`` of its ``space``, and its mean direction as ``centre``."""
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
         for rows in _spaces(batches):
@@ -176,7 +185,7 @@ def _with_centres(vectors: DataFrame) -> DataFrame:
             F.max("size").alias("size"),
         )
     )
-    return lookup(vectors.select("node", "space", "embedding"), tasks.settle(spaces), "space")
+    return lookup(vectors, tasks.settle(spaces), "space")
 
 
 def _buckets(centred: DataFrame, descent: Descent, seed: int) -> DataFrame:
@@ -267,22 +276,9 @@ def _compare(
     report: Callable[[Descent, Tile, np.ndarray], tasks.Columns],
     schema: str,
 ) -> DataFrame:
-    """What ``report`` makes of the cosines within each ``group`` of nodes.
-
-    A large group is cut into blocks, and every two blocks meet in a tile of their own.
-    """
-    blocks = F.ceil(F.count("*") / descent.block_vectors)
-    sizes = groups.groupBy("group").agg(blocks.alias("blocks"))
-    members = lookup(groups, tasks.settle(sizes.where(F.col("blocks") > 1)), "group")
-    blocks = F.coalesce("blocks", F.lit(1))
-    members = members.select(
-        "group",
-        "node",
-        F.pmod(F.xxhash64("node"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
-    )
-    tile = F.struct("group", F.least("block", "other"), F.greatest("block", "other")).alias("tile")
-    members = members.select("node", "block", "other", tile)
+    """What ``report`` makes of the cosines within each ``group`` of nodes, tile by tile."""
+    tile = F.struct("group", F.least("block", "other"), F.greatest("block", "other"))
+    members = _in_blocks(groups, vectors, descent).withColumn("tile", tile).drop("group")
     members = members.join(vectors.drop("key", "first_id", "space", "cosine"), "node")
 
     def in_tiles(rows: pa.RecordBatch, bounds: np.ndarray) -> tasks.Columns:
@@ -300,6 +296,68 @@ def _compare(
     return tasks.map_many_groups(members, "tile", in_tiles, schema)
 
 
+def _in_blocks(groups: DataFrame, vectors: DataFrame, descent: Descent) -> DataFrame:
+    """Each member of a group with its ``block``, once for each ``other`` block that it meets.
+
+    A block of a core meets only itself and those outside the core. In place of the rest, a member
+    has the core's lowest node as its ``anchor``, and the core's other rows as ``proven`` links.
+    """
+
+    def undivided(members: DataFrame) -> DataFrame:
+        alone = "0L AS block", "0L AS other", "node AS anchor", "0L AS proven"
+        return members.selectExpr("group", "node", *alone)
+
+    large = groups.groupBy("group").count().where(F.col("count") > descent.block_vectors)
+    large = tasks.settle(large.withColumn("space", F.monotonically_increasing_id()))
+    if large.isEmpty():
+        return undivided(groups)
+    members = lookup(groups, large, "group")
+    marked = _mark_cores(members.where(F.col("space").isNotNull()), vectors, descent)
+
+    in_core, outer, inner, step = map(F.col, ("in_core", "outer", "inner", "step"))
+    layouts = marked.groupBy("space").agg(
+        F.ceil(F.count_if(~in_core) / descent.block_vectors).alias("outer"),
+        F.ceil(F.count_if(in_core) / descent.block_vectors).alias("inner"),
+        F.min(F.when(in_core, F.col("node"))).alias("lowest"),
+        F.sum(F.when(in_core, F.col("copies"))).alias("rows"),
+    )
+    spread = F.xxhash64("node")
+    block = F.when(in_core, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
+    steps = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner - 1))
+    at_home = in_core & (step == outer)
+    divided = (
+        lookup(marked, tasks.settle(layouts.join(large, "space")), "space")
+        .withColumn("step", F.explode(steps))
+        .select(
+            "group",
+            "node",
+            block.alias("block"),
+            F.when(at_home, block).otherwise(step).alias("other"),
+            F.when(in_core, F.col("lowest")).otherwise(F.col("node")).alias("anchor"),
+            F.when(at_home, F.col("rows") - F.col("copies")).otherwise(0).alias("proven"),
+        )
+    )
+    return undivided(members.where(F.col("space").isNull())).union(divided)
+
+
+def _mark_cores(members: DataFrame, vectors: DataFrame, descent: Descent) -> DataFrame:
+    """Whether each member lies ``in_core``: near the mean direction of its group's ``space``."""
+    half_angle_cosine = math.sqrt((1 + descent.threshold) / 2) + _ROUNDING
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+        for rows in _spaces(batches):
+            centre = rows["centre"][0].values.to_numpy()
+            near = _units(rows["embedding"]) @ centre > half_angle_cosine * np.linalg.norm(centre)
+            yield {name: rows[name] for name in ("space", "node", "copies")} | {"in_core": near}
+
+    # Members of a group travel in runs of about a block, so that tasks can sum them.
+    run = F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / descent.block_vectors))
+    members = members.drop("group").join(vectors.select("node", "copies", "embedding"), "node")
+    members = tasks.settle(members.repartition("space", run).sortWithinPartitions("space"))
+    schema = "space bigint, node bigint, copies bigint, in_core boolean"
+    return tasks.settle(tasks.map_partitions(_with_centres(members), mark, schema))
+
+
 def _offers(descent: Descent, tile: Tile, cosines: np.ndarray) -> tasks.Columns:
     """Each member's best partners that beat its list, and a bridge to one it is connected to.
 
@@ -312,8 +370,8 @@ def _offers(descent: Descent, tile: Tile, cosines: np.ndarray) -> tasks.Columns:
     member, place = np.nonzero(wanted & (values > tile["floor"][:, None]))
 
     roots = arrays.component_roots(len(nodes), *np.nonzero(cosines >= descent.threshold))
-    lowest = nodes.copy()
-    np.minimum.at(lowest, roots, nodes)
+    lowest = tile["anchor"].copy()
+    np.minimum.at(lowest, roots, tile["anchor"])
     bridged = np.flatnonzero(lowest[roots] != nodes)
     return {
         "node": np.append(nodes[member], nodes[bridged]),
@@ -323,7 +381,8 @@ def _offers(descent: Descent, tile: Tile, cosines: np.ndarray) -> tasks.Columns:
 
 
 def _link_counts(descent: Descent, tile: Tile, cosines: np.ndarray) -> tasks.Columns:
-    return {"node": tile["node"], "links": (cosines >= descent.threshold) @ tile["copies"]}
+    compared = (cosines >= descent.threshold) @ tile["copies"]
+    return {"node": tile["node"], "links": np.maximum(compared, tile["proven"])}
 
 
 def _spaces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from rollbook.llm import queries
+from rollbook.llm import queries, tasks
 from rollbook.llm.embedding_dedup import Descent, near_duplicate_vectors
 from tests.helpers import bag, frame
 from tests.llm.corpus import stored, with_clashes
@@ -48,6 +49,16 @@ def test_pairs_groups_and_a_crowd_beyond_the_longest_list():
     assert bag(found, RESULT) == all_pairs(rows)
 
 
+def test_a_tight_crowd_is_counted_exactly_in_linear_work():
+    rows = clustered_rows([2000], noise=0.03)
+    rows += [(5000 + n, *row[1:]) for n, row in enumerate(clustered_rows([30], noise=0.25))]
+    rows += [(6000 + n, *row[1:]) for n, row in enumerate(rows[::100])]
+    with mock.patch.object(tasks, "map_many_groups", wraps=tasks.map_many_groups) as compared:
+        found = near_duplicate_vectors(embeddings(rows), Descent(block_vectors=64))
+    assert bag(found, RESULT) == all_pairs(rows)
+    assert compared.call_args.args[0].count() < 3 * len(rows)
+
+
 def test_a_poor_start_is_audited_and_mended():
     rows = clustered_rows([6] * 60 + [2] * 60, noise=0.18)
     descent = Descent(tables=2, bucket_vectors=4, target_recall=0.95, converged_share=0.2)
