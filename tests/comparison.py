@@ -11,17 +11,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rollbook.schemas import TABLES
-
 
 def connect(data_dir: str):
     """An in-process DuckDB with a view for each table of an extract."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
