@@ -27,7 +27,7 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm import arrays, tasks
@@ -47,6 +47,10 @@ _STRING_MAP = pa.map_(pa.string(), pa.string())
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 _HOST_AND_PATH = re.compile(r"(?:\w+://)?(?:www\.)?([^/?#]*)([^#]*)")
 
+# The base32 alphabet of RFC 4648, and the digits that have the same values in radix 32.
+_BASE32 = "abcdefghijklmnopqrstuvwxyz234567"
+_RADIX32 = "0123456789abcdefghijklmnopqrstuv"
+
 
 def write_archives(
     pages: DataFrame,
@@ -133,12 +137,15 @@ def archived_pages(records: DataFrame) -> DataFrame:
     """The responses and revisits among records, as pages.
 
     ``payload_bytes`` and the SHA-1 ``payload_digest`` describe the full payload, which a revisit
-    does not hold itself. ``refers_to`` is the ``page_id`` of a revisit's response.
+    does not hold itself. The digest is in lower-case hex, and null for a revisit that states no
+    SHA-1. ``refers_to`` is the ``page_id`` of a revisit's response, and ``response_id`` that
+    response's record id; each is null if the revisit does not name it.
     """
     header, kind = F.col("headers").getItem, F.col("headers")["warc-type"]
     payload = F.when(kind == "response", F.col("payload"))
     stated_bytes = F.col("http_headers")["content-length"].try_cast("long")
-    stated_digest = F.substring_index(header("warc-payload-digest"), ":", -1)
+    stated_digest = _sha1_in_hex(header("warc-payload-digest"))
+    record_id = F.when(kind == "response", header("warc-record-id"))
     return records.where(kind.isin("response", "revisit")).select(
         header("warc-page-id").try_cast("long").alias("page_id"),
         F.nullif(header("warc-target-uri"), F.lit(_NO_URL)).alias("url"),
@@ -146,20 +153,38 @@ def archived_pages(records: DataFrame) -> DataFrame:
         F.coalesce(F.sha1(payload), stated_digest).alias("payload_digest"),
         kind.alias("record_type"),
         header("warc-refers-to-page-id").try_cast("long").alias("refers_to"),
-        F.coalesce(header("warc-refers-to"), header("warc-record-id")).alias("response_id"),
+        record_id.otherwise(header("warc-refers-to")).alias("response_id"),
         payload.alias("payload"),
     )
 
 
 def resolve_revisits(pages: DataFrame) -> DataFrame:
-    """The ``archived_pages`` with the ``payload`` of each revisit whose response is among them."""
+    """The ``archived_pages`` with the ``payload`` of each revisit whose response is among them.
+
+    A revisit that names no record is given a response with the same payload digest.
+    """
     pages = tasks.settle(pages)
     responses = pages.where(F.col("record_type") == "response")
     payloads = responses.select("response_id", "payload").dropDuplicates(["response_id"])
+    holders = responses.groupBy("payload_digest").agg(F.min("response_id").alias("holder"))
     revisits = pages.where(F.col("record_type") == "revisit").drop("payload")
+    revisits = (
+        lookup(revisits, tasks.settle(holders), "payload_digest")
+        .withColumn("response_id", F.coalesce("response_id", "holder"))
+        .drop("holder")
+    )
     return responses.unionByName(lookup(revisits, tasks.settle(payloads), "response_id"))
 
 
+def _sha1_in_hex(labelled: Column) -> Column:
+    """The value of ``sha1:<value>``, which most crawlers write in base32, or else null."""
+    value = F.regexp_extract(F.lower(labelled), r"^sha-?1:([0-9a-f]{40}|[a-z2-7]{32})$", 1)
+    digits = F.translate(value, _BASE32, _RADIX32)
+    # Eight base32 digits hold the same 40 bits as ten hex digits.
+    parts = (F.lpad(F.conv(F.substring(digits, at, 8), 32, 16), 10, "0") for at in range(1, 32, 8))
+    return F.when(F.length(value) == 40, value).when(value != "", F.lower(F.concat(*parts)))
+
+
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
 

@@ -9,6 +9,7 @@ import gzip
 import io
 import json
 import zipfile
+from base64 import b32encode
 from collections import Counter
 from hashlib import sha1, sha256
 from unittest import mock
@@ -101,6 +102,28 @@ def test_only_the_chosen_records_are_read_and_unindexed_ones_are_not_lost(spark,
     assert sorted(listed(records, "payload")) == [(b"1",), (b"3",), (b"4",), (b"5",)]
 
 
+def test_revisits_of_other_crawlers_find_their_payload_by_digest(spark, tmp_path):
+    def record(kind: str, url: str, digest: str, payload: bytes = b"") -> bytes:
+        headers = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:{url}>", "WARC-Target-URI": url}
+        return format_record(headers | {"WARC-Payload-Digest": digest}, payload)
+
+    records = [record("revisit", "other", f"sha256:{sha256(b'0').hexdigest()}")]
+    wanted = Counter([("other", None, None)])
+    for number in range(40):
+        payload = str(number).encode()
+        digest = sha1(payload).digest()
+        in_base32, in_hex = f"sha1:{b32encode(digest).decode()}", f"SHA-1:{digest.hex().upper()}"
+        records.append(record("response", f"a{number}", in_base32, payload))
+        records.append(record("revisit", f"b{number}", in_base32))
+        records.append(record("revisit", f"c{number}", in_hex))
+        wanted.update((f"{letter}{number}", digest.hex(), payload) for letter in "abc")
+    with zipfile.ZipFile(tmp_path / "foreign.zip", "w") as package:
+        package.writestr("archive/plain.warc", b"".join(records))
+    located = archives.locate_records(archives.find_archives(spark, str(tmp_path)))
+    resolved = archives.resolve_revisits(archives.archived_pages(archives.read_records(located)))
+    assert bag(resolved, "url payload_digest payload") == wanted
+
+
 def test_headers_are_unfolded_and_damage_is_reported():
     record = b"WARC/1.0\r\nA: one\r\n two\r\nB: x\r\nb: y\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     (parsed,) = parse_records(io.BytesIO(record))
