@@ -1,11 +1,14 @@
 """Ready-made runs of the corpus operators over whole tables, as functions of (spark, data_dir).
 
 Each applies one operator with its production settings and reports counts and digests in place of
-the texts, spans or files that the operator itself returns.
+the texts, spans or files that the operator itself returns. A ``<NAME>_SQL`` constant beside a
+function states its result in DuckDB's SQL, by plain enumeration.
 """
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +32,36 @@ END_OF_DOCUMENT = 1
 
 PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
+# The ways in which the SQL below splits a text into symbols.
+_WORDS = r"regexp_extract_all(text, '[^ \t-\r]+')"
+_LOWER_WORDS = r"regexp_extract_all(lower(text), '[^ \t-\r]+')"
+_BARE_WORDS = (
+    f"regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), "
+    r"'[0-9a-z\x{80}-\x{10FFFF}]+')"
+)
+_HEX_BYTES = "regexp_extract_all(hex(encode(text)), '..')"
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Extract(spark, data_dir).table("documents")
 
 
+def _places_sql(table: str, id_column: str, symbols: str, width: int) -> str:
+    """Two named subqueries: ``<table>_rows`` with each row's list of ``symbols``, and
+    ``<table>_places`` with each ``symbol`` and the at most ``width`` that lie ``ahead`` from it."""
+    return f"""
+{table}_rows AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, {id_column}, coalesce({symbols}, []) AS symbols
+    FROM {table}),
+{table}_places AS (
+    SELECT *, list(symbol) OVER (
+        PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING
+    ) AS ahead
+    FROM (SELECT row_no, {id_column}, unnest(symbols) AS symbol,
+                 generate_subscripts(symbols, 1) AS place
+          FROM {table}_rows))"""
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
     tokenizer = read_tokenizer(TRAINING_TOKENIZER)
@@ -49,11 +77,44 @@ def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_WORD_REMOVAL_SQL = f"""
+WITH {_places_sql("documents", "doc_id", _WORDS, 35)},
+repeats AS (
+    SELECT row_no, place FROM documents_places WHERE len(ahead) = 35
+    QUALIFY count(*) OVER (PARTITION BY array_to_string(ahead, ' ')) > 1),
+removed AS (SELECT DISTINCT row_no, unnest(range(place, place + 35)) AS place FROM repeats),
+kept AS (
+    SELECT row_no, count(*) AS n_kept, string_agg(symbol, ' ' ORDER BY place) AS content
+    FROM documents_places ANTI JOIN removed USING (row_no, place) GROUP BY row_no)
+SELECT doc_id, len(symbols) AS n_words, len(symbols) - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(content, '')) AS kept_sha256
+FROM documents_rows LEFT JOIN kept USING (row_no)
+"""
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and how many documents it is similar to."""
     return near_duplicate_classes(_documents(spark, data_dir))
 
 
+SIMILAR_DOCUMENTS_SQL = f"""
+WITH RECURSIVE {_places_sql("documents", "doc_id", _LOWER_WORDS, 5)},
+grams AS (
+    SELECT *, count(*) OVER (PARTITION BY row_no) AS size
+    FROM (SELECT DISTINCT row_no, ahead FROM documents_places WHERE len(ahead) = 5 OR place = 1)),
+links AS MATERIALIZED (
+    SELECT a.row_no, b.row_no AS other FROM grams a JOIN grams b USING (ahead)
+    WHERE a.row_no <> b.row_no GROUP BY a.row_no, b.row_no, a.size, b.size
+    HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))),
+reachable AS (
+    SELECT row_no, doc_id AS reached FROM documents_rows
+    UNION SELECT other, reached FROM reachable JOIN links USING (row_no))
+SELECT doc_id, (SELECT min(reached) FROM reachable WHERE row_no = d.row_no) AS class_id,
+       (SELECT count(*) FROM links WHERE row_no = d.row_no) AS n_links
+FROM documents_rows d
+"""
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from benchmark items, and from which."""
     benchmark = Extract(spark, data_dir).table("benchmark")
@@ -68,6 +129,27 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH {_places_sql("documents", "doc_id", _BARE_WORDS, 10)},
+{_places_sql("benchmark", "item_id", _BARE_WORDS, 10)},
+item_windows AS (
+    SELECT item_id::VARCHAR AS item, ahead AS content FROM benchmark_places
+    WHERE len(ahead) = 10 OR place = 1),
+document_windows AS (
+    SELECT row_no, place, width, ahead[1:width] AS content FROM documents_places
+    JOIN (SELECT DISTINCT len(content) AS width FROM item_windows) ON width <= len(ahead)),
+hits AS (
+    SELECT row_no, item, unnest(range(place, place + width)) AS place
+    FROM document_windows JOIN item_windows USING (content))
+SELECT doc_id, len(symbols) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(found, 0) AS n_items,
+       sha256(coalesce(items, '')) AS items_sha256, hit IS NOT NULL AS contaminated
+FROM documents_rows LEFT JOIN (
+    SELECT row_no, count(DISTINCT place) AS hit, count(DISTINCT item) AS found,
+           string_agg(DISTINCT item, ',' ORDER BY item) AS items
+    FROM hits GROUP BY row_no) USING (row_no)
+"""
+
+
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's near duplicates of the same label, and whether it stands for them."""
     return near_duplicate_vectors(Extract(spark, data_dir).table("embeddings"))
@@ -102,6 +184,26 @@ def earlier_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+EARLIER_BYTE_REMOVAL_SQL = f"""
+WITH {_places_sql("documents", "doc_id", _HEX_BYTES, 50)},
+repeats AS (
+    SELECT row_no, place FROM documents_places WHERE len(ahead) = 50
+    QUALIFY doc_id IS DISTINCT FROM min(doc_id) OVER (PARTITION BY array_to_string(ahead, ''))),
+removed AS (SELECT DISTINCT row_no, unnest(range(place, place + 50)) AS place FROM repeats),
+spans AS (
+    SELECT row_no, count(*) AS covered, count(DISTINCT run) AS runs
+    FROM (SELECT row_no, place - row_number() OVER (PARTITION BY row_no ORDER BY place) AS run
+          FROM removed)
+    GROUP BY row_no),
+kept AS (
+    SELECT row_no, string_agg(symbol, '' ORDER BY place) AS content
+    FROM documents_places ANTI JOIN removed USING (row_no, place) GROUP BY row_no)
+SELECT doc_id, len(symbols) AS n_bytes, coalesce(covered, 0) AS n_removed,
+       coalesce(runs, 0) AS n_spans, sha256(unhex(coalesce(content, ''))) AS kept_sha256
+FROM documents_rows LEFT JOIN spans USING (row_no) LEFT JOIN kept USING (row_no)
+"""
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in each document: counts by pattern, and the places of all of them."""
 
@@ -126,6 +228,21 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ARCHIVE_ROUND_TRIP_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha1(coalesce(html, '')) AS payload_digest
+    FROM pages),
+referring AS (
+    SELECT *, CASE WHEN payload_bytes >= 1000
+        THEN nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
+    FROM payloads)
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
+FROM referring
+"""
+
+
 def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of each document's opening sentence and of each of its paragraphs."""
     return count_section_tokens(_documents(spark, data_dir), read_tokenizer(COUNTING_TOKENIZER))
