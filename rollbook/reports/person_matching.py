@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import strip_accents
+from rollbook.operators.alike_names import alike_names
 from rollbook.operators.components import connected_components
 from rollbook.operators.joins import lookup
 from rollbook.operators.near_matches import deletions
@@ -35,21 +36,18 @@ _MOST_TYPOS = 2
 _ROUNDING_SLACK = 0.001
 
 
-def match_people(
-    users: DataFrame, history: DataFrame, min_score: float = 0.5, placeholder_names: int = 20
-) -> DataFrame:
+def match_people(users: DataFrame, history: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Links ``user_a < user_b`` with their evidence, a ``score`` from 0 to 1, and their group.
 
     Users have the same ``group_id``, their smallest id, exactly if a chain of pairs with at least
     ``min_score`` connects them. Each user's best match is among the links.
 
     Nearly equal names reach the default score alone. A shared email or phone alone does not, since
-    families share them. One that is entered with more than ``placeholder_names`` different names
-    is a placeholder and says nothing.
+    families share them. It counts the same however many users have it.
     """
     if min_score <= _DETAIL_WEIGHTS["program"]:
         raise ValueError(f"A score of {min_score} would match everyone in a program.")
-    members = materialize(_circle_members(_records(users, history, placeholder_names)))
+    members = materialize(_circle_members(_records(users, history)))
     circles = materialize(members.groupBy("circle").agg(F.min("user_id").alias("earliest")))
     matching = materialize(_scored_pairs(circles, min_score).where(_score() >= min_score))
 
@@ -66,7 +64,7 @@ def match_people(
     return lookup(links, groups, "user_a")
 
 
-def _records(users: DataFrame, history: DataFrame, placeholder_names: int) -> DataFrame:
+def _records(users: DataFrame, history: DataFrame) -> DataFrame:
     """One row per user and distinct name, as an array of words, with their cleaned details."""
     people = users.select(
         "user_id",
@@ -78,18 +76,12 @@ def _records(users: DataFrame, history: DataFrame, placeholder_names: int) -> Da
     )
     former = history.select("student_sk", "external_ref", _words("full_name").alias("name"))
     aliases = lookup(former, people.drop("name"), "external_ref", "inner").drop("student_sk")
-    records = entered = materialize(people.unionByName(aliases).drop("external_ref").distinct())
-    for contact in _CONTACTS:
-        names = entered.groupBy(contact).agg(F.count_distinct("name").alias("names"))
-        marked = lookup(records, names.where(F.col("names") > placeholder_names), contact)
-        personal = F.when(F.col("names").isNull(), F.col(contact))
-        records = marked.withColumn(contact, personal).drop("names")
-    return records
+    return people.unionByName(aliases).drop("external_ref").distinct()
 
 
 def _words(name: str) -> Column:
     letters = F.regexp_extract_all(strip_accents(F.lower(name)), F.lit(r"[\p{L}\p{M}]+"), 0)
-    return F.array_distinct(letters)
+    return F.array_distinct(F.coalesce(letters, F.array()))
 
 
 def _circle_members(records: DataFrame) -> DataFrame:
@@ -109,9 +101,19 @@ def _scored_pairs(circles: DataFrame, min_score: float) -> DataFrame:
     circles = circles.select("circle.*", "earliest")
     others = circles.withColumnRenamed("name", "other")
     has_contact = F.coalesce(*(F.col("shared")[name] for name in _CONTACTS)).isNotNull()
-    # A contact that is no placeholder has only a few names, so all of them are compared.
-    with_contact = circles.where(has_contact).drop("earliest")
-    by_contact = with_contact.join(others.where(has_contact), "shared")
+    blocked = circles.where(has_contact).withColumn("block", F.col("shared").dropFields("program"))
+    names = blocked.where(F.col("shared.program").isNull()).select(
+        "block",
+        "name",
+        F.array_distinct(F.array(*_orders(F.col("name")))).alias("spellings"),
+        _edit_share(F.col("block"), min_score).alias("share"),
+    )
+    by_contact = (
+        blocked.drop("earliest")
+        .join(alike_names(names), ["block", "name"])
+        .join(others, ["other", "shared"])
+        .drop("block")
+    )
     by_spelling = (
         circles.where(~has_contact)
         .drop("earliest")
@@ -155,6 +157,16 @@ def _alike_names(names: DataFrame, min_score: float) -> DataFrame:
     return different.union(names.select("name", "name"))
 
 
+def _edit_share(contacts: Column, min_score: float) -> Column:
+    """The most edits per letter at which names match that share these contacts and a program."""
+    doubt = F.lit(1 - _DETAIL_WEIGHTS["program"])
+    for name in _CONTACTS:
+        doubt = doubt * (1 - _DETAIL_WEIGHTS[name] * contacts[name].isNotNull().cast("int"))
+    needed = (1 - (1 - min_score) / doubt) / _NAME_WEIGHT
+    share = F.greatest((1 - needed) * (1 - _CHANCE_SIMILARITY) + _ROUNDING_SLACK, F.lit(0.0))
+    return F.when(F.round(1 - doubt, 4) >= min_score, 1.0).otherwise(share)
+
+
 def _orders(name: Column) -> list[Column]:
     """The name as written, with its words reversed, and with them sorted."""
     return [F.concat_ws(" ", words) for words in (name, F.reverse(name), F.sort_array(name))]

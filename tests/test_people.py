@@ -158,12 +158,59 @@ def test_groups_and_best_matches_equal_a_comparison_of_all_pairs():
     assert dict(found_best) == pytest.approx(dict(best), abs=1e-3)
 
 
+def misspellings(name, count, most_edits, generator):
+    names = {name}
+    while len(names) < count:
+        text = name
+        for _ in range(generator.randint(1, most_edits)):
+            at = generator.randrange(len(text))
+            text = text[:at] + generator.choice(["", *"xyz"]) + text[at + generator.randrange(2) :]
+        names.add(" ".join(text.split()[:: generator.choice([1, -1])]))
+    return sorted(names)
+
+
+def assert_all_matching_pairs_are_linked(people, min_score=0.5):
+    """With every name different, the links are exactly the pairs that reach the score."""
+    expected = {}
+    for one, other in itertools.combinations(people, 2):
+        if (value := round(pair_score(one, other), 4)) >= min_score:
+            expected[one[0], other[0]] = value
+    tables = part_of(DIM_USER, PERSON, people), part_of(DIM_STUDENT_SCD2, FORMER_NAME, [])
+    links = listed(match_people(*tables, min_score), "user_a user_b score")
+    assert len(links) == len(expected) > 0
+    assert {(a, b): score for a, b, score in links} == pytest.approx(expected, abs=1e-3)
+
+
+def pair_score(one, other):
+    orders = [
+        {" ".join(order) for order in (words, words[::-1], sorted(words))}
+        for words in (one[2].split(), other[2].split())
+    ]
+    apart = min(itertools.starmap(edits, itertools.product(*orders)))
+    edits.cache_clear()
+    same = [a is not None and a == b for a, b in zip(one[3:], other[3:])]
+    similarity = round(1 - apart / max(len(one[2]), len(other[2])), 4)
+    doubt = 1 - 0.7 * max(0, similarity - 0.6) / 0.4
+    return 1 - doubt * math.prod(1 - w * s for w, s in zip((0.45, 0.4, 0.05), same))
+
+
+def test_a_contact_counts_however_many_spellings_it_has(at_any_size):
+    generator = random.Random(18)
+    names = misspellings("sam lee", 30, 3, generator)
+    names += misspellings("carmen de rossi", 40, 5, generator)
+    people = [
+        (n, f"C{n}", name, "sam@x" if n % 4 else None, "1" if n % 3 else None, n % 2)
+        for n, name in enumerate(names)
+    ]
+    assert_all_matching_pairs_are_linked(people)
+
+
 def test_no_matching_pair_of_the_extract_is_left_out_of_a_group(spark, data_dir):
     tables = [Extract(spark, data_dir).read(table) for table in (DIM_USER, DIM_STUDENT_SCD2)]
     links = listed(match_people(*tables), "user_a user_b group_id")
     groups = {user: group for *pair, group in links for user in pair}
 
-    one, other = (person_matching._records(*tables, 20).alias(side) for side in "ab")
+    one, other = (person_matching._records(*tables).alias(side) for side in "ab")
     letters = F.greatest(*(F.length(F.concat_ws(" ", f"{side}.name")) for side in "ab"))
     share = F.try_divide(person_matching._edits(F.col("a.name"), F.col("b.name")), letters)
     details = "email", "phone", "program"
