@@ -19,8 +19,6 @@ from rollbook.functions.text import strip_accents
 from rollbook.operators.alike_names import alike_names
 from rollbook.operators.components import connected_components
 from rollbook.operators.joins import lookup
-from rollbook.operators.near_matches import deletions
-from rollbook.operators.skew import parallelism
 from rollbook.reports.people import clean_email, clean_phone
 from rollbook.sources.scratch import materialize
 
@@ -30,8 +28,6 @@ _DETAIL_WEIGHTS = {"email": 0.45, "phone": 0.4, "program": 0.05}
 _CONTACTS = ("email", "phone")
 # Names of unrelated people reach this similarity just by sharing one of two words.
 _CHANCE_SIMILARITY = 0.6
-# Without a shared contact, names that are more edits apart than this are different names.
-_MOST_TYPOS = 2
 # Similarities and scores are rounded, which can lift a pair over the threshold.
 _ROUNDING_SLACK = 0.001
 
@@ -100,33 +96,21 @@ def _scored_pairs(circles: DataFrame, min_score: float) -> DataFrame:
     """Each ``circle`` with the ``earliest`` user of each one it could match, and the evidence."""
     circles = circles.select("circle.*", "earliest")
     others = circles.withColumnRenamed("name", "other")
-    has_contact = F.coalesce(*(F.col("shared")[name] for name in _CONTACTS)).isNotNull()
-    blocked = circles.where(has_contact).withColumn("block", F.col("shared").dropFields("program"))
-    names = blocked.where(F.col("shared.program").isNull()).select(
+    circles = circles.drop("earliest").withColumn("block", F.col("shared").dropFields("program"))
+    # A circle with a program lies within one without, so those have every name of a block once.
+    names = circles.where(F.col("shared.program").isNull()).select(
         "block",
         "name",
         F.array_distinct(F.array(*_orders(F.col("name")))).alias("spellings"),
         _edit_share(F.col("block"), min_score).alias("share"),
     )
-    by_contact = (
-        blocked.drop("earliest")
-        .join(alike_names(names), ["block", "name"])
-        .join(others, ["other", "shared"])
-        .drop("block")
-    )
-    by_spelling = (
-        circles.where(~has_contact)
-        .drop("earliest")
-        .join(_alike_names(circles.select("name").distinct(), min_score), "name")
-        .join(others.where(~has_contact), ["other", "shared"])
-    )
     name, other = F.col("name"), F.col("other")
     letters = F.greatest(F.length(F.concat_ws(" ", name)), F.length(F.concat_ws(" ", other)))
     similarity = F.round(F.coalesce(1 - F.try_divide("edits", letters), F.lit(0.0)), 4)
     return (
-        by_contact.unionByName(by_spelling)
+        circles.join(alike_names(names), ["block", "name"])
+        .join(others, ["other", "shared"])
         .withColumn("edits", _edits(name, other))
-        .where(has_contact | (F.col("edits") <= _MOST_TYPOS))
         .select(
             F.struct("name", "shared").alias("circle"),
             "earliest",
@@ -136,27 +120,6 @@ def _scored_pairs(circles: DataFrame, min_score: float) -> DataFrame:
     )
 
 
-def _alike_names(names: DataFrame, min_score: float) -> DataFrame:
-    """Each ``name`` with every ``other`` that could match it without a contact, itself included.
-
-    Texts that are k edits apart become equal when at most k letters are dropped from each.
-    """
-    needed = (1 - (1 - min_score) / (1 - _DETAIL_WEIGHTS["program"])) / _NAME_WEIGHT
-    edit_share = (1 - needed) * (1 - _CHANCE_SIMILARITY) + _ROUNDING_SLACK
-    typos, text = F.length(F.concat_ws(" ", "name")) * edit_share, F.col("spelling")
-    orders = F.explode(F.array_distinct(F.array(*_orders(F.col("name")))))
-    # Spark would size these tasks by the names, not by the hundreds of spellings that each gives.
-    names = names.repartition(parallelism(names.sparkSession), "name")
-    spellings = names.withColumn("spelling", orders)
-    for dropped in range(1, _MOST_TYPOS + 1):
-        shorter = F.when(typos >= dropped, deletions(text)).otherwise(F.array())
-        spellings = spellings.withColumn("spelling", F.explode(F.array_append(shorter, text)))
-    blocks = materialize(spellings.select("name", F.xxhash64(text).alias("block")).distinct())
-    pairs = blocks.join(blocks.toDF("other", "block"), "block")
-    different = pairs.where(F.col("name") != F.col("other")).select("name", "other").distinct()
-    return different.union(names.select("name", "name"))
-
-
 def _edit_share(contacts: Column, min_score: float) -> Column:
     """The most edits per letter at which names match that share these contacts and a program."""
     doubt = F.lit(1 - _DETAIL_WEIGHTS["program"])

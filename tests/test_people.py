@@ -118,18 +118,20 @@ def test_former_names_and_shared_details_count_as_evidence():
     assert scores[4, 5] > scores[3, 5]
 
 
-def test_groups_and_best_matches_equal_a_comparison_of_all_pairs():
-    def score(one, other):
-        orders = [
-            [" ".join(order) for order in (words, words[::-1], sorted(words))]
-            for words in (one[2].split(), other[2].split())
-        ]
-        apart = min(itertools.starmap(edits, itertools.product(*orders)))
-        same = [a is not None and a == b for a, b in zip(one[3:], other[3:])]
-        similarity = round(1 - apart / max(len(one[2]), len(other[2])), 4)
-        doubt = 1 - 0.7 * max(0, similarity - 0.6) / 0.4 * (apart <= 2 or any(same[:2]))
-        return 1 - doubt * math.prod(1 - w * s for w, s in zip((0.45, 0.4, 0.05), same))
+def pair_score(one, other):
+    orders = [
+        {" ".join(order) for order in (words, words[::-1], sorted(words))}
+        for words in (one[2].split(), other[2].split())
+    ]
+    apart = min(itertools.starmap(edits, itertools.product(*orders)))
+    edits.cache_clear()
+    same = [a is not None and a == b for a, b in zip(one[3:], other[3:])]
+    similarity = round(1 - apart / max(len(one[2]), len(other[2])), 4)
+    doubt = 1 - 0.7 * max(0, similarity - 0.6) / 0.4
+    return 1 - doubt * math.prod(1 - w * s for w, s in zip((0.45, 0.4, 0.05), same))
 
+
+def test_groups_and_best_matches_equal_a_comparison_of_all_pairs():
     def person(n):
         name = generator.choice(["al ng", "bea lund", "carmen rossi", "dominic van winterberg"])
         for _ in range(generator.randrange(5)):
@@ -142,7 +144,7 @@ def test_groups_and_best_matches_equal_a_comparison_of_all_pairs():
     generator = random.Random(17)
     people, best, groups = list(map(person, range(90))), Counter(), {}
     for one, other in itertools.combinations(people, 2):
-        if (value := score(one, other)) >= 0.5:
+        if (value := pair_score(one, other)) >= 0.5:
             a, b = one[0], other[0]
             best |= Counter({a: value, b: value})
             united = groups.get(a, {a}) | groups.get(b, {b})
@@ -151,7 +153,7 @@ def test_groups_and_best_matches_equal_a_comparison_of_all_pairs():
     found_best, found_groups = Counter(), {}
     tables = part_of(DIM_USER, PERSON, people), part_of(DIM_STUDENT_SCD2, FORMER_NAME, [])
     for a, b, value, group in listed(match_people(*tables), "user_a user_b score group_id"):
-        assert value == pytest.approx(score(people[a], people[b]), abs=1e-3)
+        assert value == pytest.approx(pair_score(people[a], people[b]), abs=1e-3)
         found_best |= Counter({a: value, b: value})
         found_groups |= {a: group, b: group}
     assert found_groups == {user: min(group) for user, group in groups.items()}
@@ -181,19 +183,6 @@ def assert_all_matching_pairs_are_linked(people, min_score=0.5):
     assert {(a, b): score for a, b, score in links} == pytest.approx(expected, abs=1e-3)
 
 
-def pair_score(one, other):
-    orders = [
-        {" ".join(order) for order in (words, words[::-1], sorted(words))}
-        for words in (one[2].split(), other[2].split())
-    ]
-    apart = min(itertools.starmap(edits, itertools.product(*orders)))
-    edits.cache_clear()
-    same = [a is not None and a == b for a, b in zip(one[3:], other[3:])]
-    similarity = round(1 - apart / max(len(one[2]), len(other[2])), 4)
-    doubt = 1 - 0.7 * max(0, similarity - 0.6) / 0.4
-    return 1 - doubt * math.prod(1 - w * s for w, s in zip((0.45, 0.4, 0.05), same))
-
-
 def test_a_contact_counts_however_many_spellings_it_has(at_any_size):
     generator = random.Random(18)
     names = misspellings("sam lee", 30, 3, generator)
@@ -205,6 +194,15 @@ def test_a_contact_counts_however_many_spellings_it_has(at_any_size):
     assert_all_matching_pairs_are_linked(people)
 
 
+@pytest.mark.parametrize("min_score", [0.5, 0.3])
+def test_the_longer_a_name_the_more_edits_it_may_have(min_score):
+    generator = random.Random(19)
+    names = misspellings("dominique van winterberg", 20, 4, generator)
+    names += misspellings("maximiliana theodora featherstonehaugh cholmondeley", 12, 8, generator)
+    people = [(n, f"C{n}", name, None, None, n % 2) for n, name in enumerate(names)]
+    assert_all_matching_pairs_are_linked(people, min_score)
+
+
 def test_no_matching_pair_of_the_extract_is_left_out_of_a_group(spark, data_dir):
     tables = [Extract(spark, data_dir).read(table) for table in (DIM_USER, DIM_STUDENT_SCD2)]
     links = listed(match_people(*tables), "user_a user_b group_id")
