@@ -6,10 +6,10 @@ generic similarity measures" (2011). Every distinct vector has a short list of i
 1. Buckets of random hyperplanes give the first lists.
 2. Each pass compares the neighbours and reverse neighbours of every vector with each other.
 3. A list that holds nothing but links is saturated, and doubles in length.
-4. Once a pass finds hardly any new link, a sample is searched by brute force. If the graph has too
-   few of its links, fresh buckets are added and the descent goes on.
-5. A vector that saturates the longest list lies in a crowd. The links of its component are then
-   counted exactly, block by block, without ever being listed.
+4. A vector that saturates the longest list lies in a crowd. Once a pass finds hardly any new link,
+   the links of its component are counted exactly, block by block, without ever being listed.
+5. Samples from within and outside those components are then searched by brute force. If either has
+   too few of its links, fresh buckets are added and the descent goes on.
 
 Vectors within half the threshold's angle of one direction provably link with each other. So the
 blocks of such a *core* never meet, and a crowd costs work in proportion to its size times the
@@ -35,7 +35,10 @@ from rollbook.operators.components import connected_components
 from rollbook.operators.joins import lookup
 
 _PLANES = 40
-_AUDITED_AT_ONCE = 1 << 11
+_COSINES_AT_ONCE = 1 << 22
+
+# How many times as large as an audit's first draw of probes each further one is.
+_FURTHER_DRAW = 4
 
 # A difference of cosines that is too small to be told from a rounding error.
 _ROUNDING = 1e-9
@@ -56,14 +59,21 @@ class Descent:
     bucket_vectors: int = 64
     block_vectors: int = 512
     audit_vectors: int = 2_000
+    linked_probes: int = 500
+    """Probes are drawn until so many have true links, or until every vector has been one."""
     target_recall: float = 0.99
     converged_share: float = 0.01
     """A pass that adds at most this share of all listed links leads to an audit."""
     max_passes: int = 12
 
-    def tables_for(self, planes: int) -> int:
-        """How many tables of that many planes miss a quarter of the links that may be missed."""
-        apart = 1 - (1 - math.acos(self.threshold) / math.pi) ** planes
+    def tables_for(self, planes: int, spread: float = 1.0) -> int:
+        """How many tables of that many planes miss a quarter of the links that may be missed.
+
+        ``spread`` is the mean squared distance of the unit vectors from where the planes meet. The
+        nearer they lie, the wider is the angle between the ends of a link.
+        """
+        angle = math.acos(1 - (1 - self.threshold) / spread)
+        apart = 1 - (1 - angle / math.pi) ** planes
         allowed = max(1 - self.target_recall, 1e-4) / 4
         return self.tables or (math.ceil(math.log(allowed, apart)) if apart else 1)
 
@@ -74,6 +84,8 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
     Each row gives one: ``vec_id``, its ``n_links`` to other rows, the smallest id that links lead
     to as ``component_id``, whether it is ``kept`` for having that id, and the ``audited_recall`` of
     the whole run. Cosines are computed in double precision, so no pair below the threshold links.
+    The recall is the mean share of its links to other vectors that a linked probe was given, among
+    the probes in crowds or among the others, whichever is lower.
 
     A row links with nothing if its label or vector is null, or the vector is empty, zero, or holds
     a null or non-finite number. Vectors of different lengths never link. Equal vectors always do,
@@ -83,24 +95,13 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
         raise ValueError(f"Lists and passes must be positive, and lists able to grow: {descent}")
     if descent.block_vectors < 2 * descent.max_neighbours:
         raise ValueError(f"Half a block must be able to saturate the longest list: {descent}")
+    if min(descent.audit_vectors, descent.linked_probes) < 1:
+        raise ValueError(f"An audit needs probes: {descent}")
     rows = embeddings.select("vec_id", "embedding", *_identity("label", "embedding"))
     vectors = _distinct_vectors(rows)
-    graph, bridges, recall = _descend(vectors, descent)
-
-    components = connected_components(bridges, "node", "neighbour")
-    placed = vectors.select("node", "key", "first_id", "copies").join(components, "node", "left")
-    placed = placed.join(_listed_links(graph, vectors, descent), "node", "left")
-    placed = tasks.settle(placed.withColumn("component", F.coalesce("component", "node")))
-    summary = placed.groupBy("component").agg(
-        F.min("first_id").alias("component_id"), F.max("crowded").alias("has_crowd")
-    )
-    placed = tasks.settle(lookup(placed, tasks.settle(summary), "component"))
-
-    crowds = placed.where("has_crowd").select(F.col("component").alias("group"), "node")
-    exact = _compare(crowds, vectors, descent, _link_counts, "node bigint, links bigint")
-    placed = placed.join(exact.groupBy("node").agg(F.sum("links").alias("exact")), "node", "left")
-    links = F.coalesce("exact", "listed", F.lit(0)) + F.col("copies") - 1
-    by_vector = tasks.settle(placed.select("key", "component_id", links.alias("links")))
+    placed, recall = _descend(vectors, descent)
+    links = F.col("links") + F.col("copies") - 1
+    by_vector = placed.select("key", "component_id", links.alias("links"))
 
     component_id = F.coalesce(tasks.restored_id("component_id"), "vec_id")
     return lookup(rows.select("vec_id", "key"), by_vector, "key").select(
@@ -131,8 +132,8 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
     return tasks.settle(vectors.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _descend(vectors: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float]:
-    """The neighbour lists, edges that connect the ends of every link seen, and the recall."""
+def _descend(vectors: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
+    """Each vector with its component and its number of links, and the recall of those numbers."""
     bridges = []
 
     def improved(graph: DataFrame | None, groups: DataFrame) -> DataFrame:
@@ -156,13 +157,34 @@ def _descend(vectors: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame
         new, listed = links.agg(F.count_if("fresh"), F.count("*")).first()
         is_last = number == descent.max_passes
         if new <= descent.converged_share * listed or is_last:
-            recall = _audit(vectors, links, descent)
+            placed = _placed(vectors, graph, reduce(DataFrame.union, bridges), descent)
+            recall = _audit(vectors, placed, descent)
             if recall >= descent.target_recall or is_last:
                 break
             graph = improved(graph, _buckets(centred, descent, number))
     if recall < descent.target_recall:
         warnings.warn(f"The recall is only {recall:.3f} after {number} passes.", stacklevel=3)
-    return graph, reduce(DataFrame.union, bridges), recall
+    return placed, recall
+
+
+def _placed(
+    vectors: DataFrame, graph: DataFrame, bridges: DataFrame, descent: Descent
+) -> DataFrame:
+    """Each vector's ``component_id``, if that ``has_crowd``, and its ``links`` to others' rows."""
+    components = connected_components(bridges, "node", "neighbour")
+    placed = vectors.select("node", "key", "first_id", "copies").join(components, "node", "left")
+    placed = placed.join(_listed_links(graph, vectors, descent), "node", "left")
+    placed = tasks.settle(placed.withColumn("component", F.coalesce("component", "node")))
+    summary = placed.groupBy("component").agg(
+        F.min("first_id").alias("component_id"), F.max("crowded").alias("has_crowd")
+    )
+    placed = tasks.settle(lookup(placed, tasks.settle(summary.fillna(False)), "component"))
+
+    crowds = placed.where("has_crowd").select(F.col("component").alias("group"), "node")
+    exact = _compare(crowds, vectors, descent, _link_counts, "node bigint, links bigint")
+    placed = placed.join(exact.groupBy("node").agg(F.sum("links").alias("exact")), "node", "left")
+    links = F.coalesce("exact", "listed", F.lit(0)).alias("links")
+    return tasks.settle(placed.select("node", "key", "copies", "component_id", "has_crowd", links))
 
 
 def _with_centres(vectors: DataFrame) -> DataFrame:
@@ -193,9 +215,13 @@ def _buckets(centred: DataFrame, descent: Descent, seed: int) -> DataFrame:
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
         for rows in _spaces(batches):
-            offsets = _units(rows["embedding"]) - rows["centre"][0].values.to_numpy()
+            centre = rows["centre"][0].values.to_numpy()
+            if centre @ centre >= descent.threshold:
+                # The average pair links, so planes through the centre would part links at random.
+                centre = np.zeros_like(centre)
+            offsets = _units(rows["embedding"]) - centre
             count = min(_PLANES, (rows["size"][0].as_py() // descent.bucket_vectors).bit_length())
-            for table in range(descent.tables_for(count)):
+            for table in range(descent.tables_for(count, 1 - centre @ centre)):
                 planes = np.random.default_rng([seed, table]).normal(size=(count, offsets.shape[1]))
                 sides = (offsets @ planes.T > 0) @ (1 << np.arange(count)) | table << _PLANES
                 yield {"node": rows["node"], "space": rows["space"], "sides": sides}
@@ -241,10 +267,31 @@ def _listed_links(graph: DataFrame, vectors: DataFrame, descent: Descent) -> Dat
     )
 
 
-def _audit(vectors: DataFrame, links: DataFrame, descent: Descent) -> float:
-    """The mean share of its true links, as far as a list can hold them, that a probe has."""
-    is_probe = tasks.draw("key") * vectors.count() < descent.audit_vectors
-    probes = vectors.where(is_probe).select("node", "space", "embedding").toArrow()
+def _audit(vectors: DataFrame, placed: DataFrame, descent: Descent) -> float:
+    """The lower of the recalls within and outside crowds, so that neither can hide the other."""
+    recalls = [
+        _recall(vectors, placed.where(F.col("has_crowd") == has_crowd), count, descent)
+        for has_crowd, count in placed.groupBy("has_crowd").count().collect()
+    ]
+    return min(recalls, default=1.0)
+
+
+def _recall(vectors: DataFrame, placed: DataFrame, count: int, descent: Descent) -> float:
+    """The mean share of its true links that a probe has; 1 if all were probed and none has any."""
+    turn = tasks.draw("key") * count
+    first, end, linked, shares = 0, descent.audit_vectors, 0, 0.0
+    while first < count and linked < descent.linked_probes:
+        drawn = placed.where((turn >= first) & (turn < end)).select("node", "links")
+        probed = _true_links(vectors, drawn, descent).join(drawn, "node")
+        number, total = probed.agg(F.count("*"), F.sum(F.col("links") / F.col("wanted"))).first()
+        linked, shares = linked + number, shares + (total or 0.0)
+        first, end = end, end + _FURTHER_DRAW * descent.audit_vectors
+    return shares / linked if linked else 1.0
+
+
+def _true_links(vectors: DataFrame, drawn: DataFrame, descent: Descent) -> DataFrame:
+    """Each drawn node that links with other vectors, and the rows of those as ``wanted``."""
+    probes = vectors.join(F.broadcast(drawn), "node").select("node", "space", "embedding").toArrow()
 
     def true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
         by_space = {
@@ -253,20 +300,17 @@ def _audit(vectors: DataFrame, links: DataFrame, descent: Descent) -> float:
         }
         for rows in (rows for rows in _spaces(batches) if rows["space"][0] in by_space):
             nodes, units = by_space[rows["space"][0]]
-            for first in range(0, len(rows), _AUDITED_AT_ONCE):
-                part = rows[first : first + _AUDITED_AT_ONCE]
+            step = max(_COSINES_AT_ONCE // len(nodes), 1)
+            for first in range(0, len(rows), step):
+                part = rows[first : first + step]
                 linked = units @ _units(part["embedding"]).T >= descent.threshold
-                counts = (linked & (nodes[:, None] != part["node"].to_numpy())).sum(axis=1)
+                linked &= nodes[:, None] != part["node"].to_numpy()
+                counts = linked @ part["copies"].to_numpy()
                 yield {"node": nodes[counts > 0], "links": counts[counts > 0]}
 
-    counted = tasks.map_partitions(
-        vectors.select("node", "space", "embedding"), true_links, "node bigint, links bigint"
-    )
-    wanted = F.least(F.sum("links"), F.lit(descent.max_neighbours)).alias("wanted")
-    truth = counted.groupBy("node").agg(wanted)
-    found = truth.join(links.where(F.col("place") == 1), "node", "left")
-    recall = F.avg(F.coalesce("links", F.lit(0)) / F.col("wanted"))
-    return found.agg(F.coalesce(recall, F.lit(1.0))).first()[0]
+    searched = vectors.select("node", "space", "copies", "embedding")
+    counted = tasks.map_partitions(searched, true_links, "node bigint, links bigint")
+    return counted.groupBy("node").agg(F.sum("links").alias("wanted"))
 
 
 def _compare(

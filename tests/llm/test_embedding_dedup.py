@@ -8,7 +8,7 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from rollbook.llm import queries, tasks
+from rollbook.llm import embedding_dedup, queries, tasks
 from rollbook.llm.embedding_dedup import Descent, near_duplicate_vectors
 from tests.helpers import bag, frame
 from tests.llm.corpus import stored, with_clashes
@@ -69,6 +69,36 @@ def test_a_poor_start_is_audited_and_mended():
     assert found[0].audited_recall == pytest.approx(np.mean(shares)) and np.mean(shares) >= 0.95
 
 
+def test_neither_a_crowd_nor_a_small_first_draw_hides_missed_links():
+    rows = clustered_rows([300] + [2] * 30 + [1] * 120, noise=0.1)
+    descent = Descent(tables=1, bucket_vectors=2, max_passes=1, audit_vectors=25)
+    with pytest.warns(UserWarning, match="recall is only"):
+        found = near_duplicate_vectors(embeddings(rows), descent).collect()
+    true_links = {vec_id: links for vec_id, links, *_ in all_pairs(rows)}
+    crowds = {row.component_id for row in found if row.n_links >= descent.max_neighbours}
+    shares = {True: [], False: []}
+    for row in (row for row in found if true_links[row.vec_id]):
+        shares[row.component_id in crowds].append(row.n_links / true_links[row.vec_id])
+    assert all(shares.values())
+    assert found[0].audited_recall == pytest.approx(min(map(np.mean, shares.values())))
+
+
+def test_the_first_buckets_hold_the_links_of_vectors_that_lean_one_way():
+    def unit(vectors):
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    generator = np.random.default_rng(1)
+    one, aside = unit(generator.normal(size=(1000, 64)) + 2), generator.normal(size=(1000, 64))
+    aside = unit(aside - (aside * one).sum(axis=1, keepdims=True) * one)
+    vectors = np.concatenate([one, 0.981 * one + np.sqrt(1 - 0.981**2) * aside])
+    rows = [(node, 0, vector) for node, vector in enumerate(vectors.tolist())]
+    nodes = frame("node bigint, space bigint, embedding array<float>", rows)
+    centred = embedding_dedup._with_centres(nodes)
+    buckets = embedding_dedup._buckets(centred, Descent(bucket_vectors=1), 0).collect()
+    ends = Counter((row.group, row.node % 1000) for row in buckets)
+    assert len({pair for (_, pair), count in ends.items() if count == 2}) >= 990
+
+
 def test_odd_vectors_link_with_nothing():
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(unusable)]
