@@ -212,7 +212,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     documents = _documents(spark, data_dir)
     by_pattern = F.filter("spans", lambda span: span.kind != LEARNED)
-    return documents.select("doc_id", fit_scanner(documents).spans().alias("spans")).select(
+    spans = fit_scanner(documents).spans(whole_matches=True)
+    return documents.select("doc_id", spans.alias("spans")).select(
         "doc_id",
         *(count_of(kind).alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(_listed(by_pattern, "kind"), 256).alias("base_sha256"),

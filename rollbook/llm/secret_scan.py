@@ -51,17 +51,23 @@ class SecretScanner:
     background: np.ndarray
     min_log_odds: float
 
-    def spans(self, text: Column | str = "text") -> Column:
+    def spans(self, text: Column | str = "text", whole_matches: bool = False) -> Column:
         """An array of structs with ``kind``, ``start`` and ``end`` in code points.
 
         It holds the leftmost matches of each of ``PATTERNS``, which other kinds may overlap, and as
         ``learned`` each token outside them whose log odds reach ``min_log_odds``. Spans are sorted
         by start, then by kind in that order. A null or empty text has none, and a text of any
         length is scanned whole.
+
+        A span covers the credential alone. With ``whole_matches`` it covers all that the pattern
+        matched, so that the span of an assignment starts at its keyword.
         """
+
+        def scan(texts: pa.Array) -> pa.Array:
+            return pa.array(self._scan(texts, whole_matches), pa.list_(_SPAN))
+
         returns = "array<struct<kind string, start bigint, end bigint>>"
-        scan = tasks.text_function(lambda t: pa.array(self._scan(t), pa.list_(_SPAN)), returns)
-        return scan(tasks.valid_text(text))
+        return tasks.text_function(scan, returns)(tasks.valid_text(text))
 
     def redacted(self, text: Column | str = "text", placeholder: str = "[REDACTED]") -> Column:
         """The text with a ``placeholder`` for each stretch that spans cover. Null stays null."""
@@ -78,8 +84,8 @@ class SecretScanner:
 
         return tasks.text_function(redact, "string")(F.make_valid_utf8(text))
 
-    def _scan(self, values: pa.Array) -> list[list[Span]]:
-        found = _pattern_spans(values)
+    def _scan(self, values: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
+        found = _pattern_spans(values, whole_matches)
         symbols, bounds, start, end = _candidates(values)
         best = np.full(len(start), -np.inf)
         for automaton in self.formats.values():
@@ -189,10 +195,10 @@ def _matches(texts: pa.Array) -> Iterator[tuple[int, str, re.Match[str]]]:
             yield from ((row, kind, match) for match in matches if len(match[1]) >= least)
 
 
-def _pattern_spans(texts: pa.Array) -> list[list[Span]]:
+def _pattern_spans(texts: pa.Array, whole_matches: bool) -> list[list[Span]]:
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     for row, kind, match in _matches(texts):
-        found[row].append((kind, *match.span(1)))
+        found[row].append((kind, *match.span(0 if whole_matches else 1)))
     return found
 
 

@@ -20,9 +20,9 @@ from tests.llm.corpus import documents, odd_rows, stored, with_clashes
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
 
-def by_patterns(text: str | None) -> list[tuple]:
+def by_patterns(text: str | None, group: int = 2) -> list[tuple]:
     text = text or ""
-    spans = [("assign", *m.span(2), 12) for m in re.finditer(ASSIGN, text, re.I | re.A)]
+    spans = [("assign", *m.span(group), 12) for m in re.finditer(ASSIGN, text, re.I | re.A)]
     spans += [("access", *m.span(), 18) for m in re.finditer("AKIA[A-Z0-9]+", text)]
     spans += [("hex", *m.span(), 16) for m in re.finditer("[0-9a-f]+", text)]
     return sorted(((k, a, b) for k, a, b, least in spans if b - a >= least), key=lambda s: s[1])
@@ -95,12 +95,27 @@ def test_redaction_changes_only_the_credentials():
     assert redact_secrets(documents([]), fit_scanner(documents([]))).collect() == []
 
 
+def test_the_query_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    cases = [
+        (f'🙂 Token = "{"0a" * 8}"', (1, 0, 1), "assign:2:27,hex:11:27"),
+        (f"APIKEY':AKIA{'Z' * 14}", (1, 1, 0), "assign:0:26,access:8:26"),
+        ("passwd=short", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    given = documents(enumerate(text for text, _, _ in cases))
+    given.write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(listed(queries.document_secrets(spark, str(tmp_path)))) == [
+        (doc_id, *counts, sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, spans) in enumerate(cases)
+    ]
+
+
 def test_the_query_digests_the_pattern_spans(spark, data_dir):
     texts = dict(stored(data_dir, "documents", "doc_id text"))
     found = listed(queries.document_secrets(spark, data_dir))
     assert len(found) == len(texts)
     for doc_id, *counts, digest, spans in found:
-        wanted = by_patterns(texts[doc_id])
+        wanted = by_patterns(texts[doc_id], group=0)
         written = [f"{kind}:{start}:{end}" for kind, start, end in wanted]
         assert counts == [sum(s[0] == kind for s in wanted) for kind in ("assign", "access", "hex")]
         assert digest == sha256(",".join(written).encode()).hexdigest()
