@@ -1,4 +1,8 @@
-"""Loading a table through its declared rules, so that a row that breaks one never shows."""
+"""Loading a table through its declared rules, so that a row that breaks one never shows.
+
+The rows are numbered and saved once. Rules that need other rows shuffle only keys and numbers, and
+their findings return to the saved rows as bitmaps. Whole rows move only to be written.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from rollbook.functions.text import json_image
 from rollbook.operators.constraints import (
@@ -19,7 +24,8 @@ from rollbook.operators.constraints import (
     Rule,
     Unique,
 )
-from rollbook.operators.joins import lookup, possibly_among
+from rollbook.operators.joins import lookup, possibly_among, with_flags
+from rollbook.operators.ordered import max_before, with_running
 from rollbook.plans.import_log import Attempt, logged_run, still_pending
 from rollbook.rules import warehouse_rules
 from rollbook.schemas import ROW_QUARANTINE, Table
@@ -38,6 +44,8 @@ REASONS = {
     Unique: "unique",
 }
 
+_QUARANTINED_PER_FILE = 1 << 22
+
 
 def load_checked(
     warehouse: Warehouse,
@@ -68,24 +76,46 @@ def load_checked(
         own = [r for r in (warehouse_rules() if rules is None else rules) if r.table == table.name]
         own.sort(key=lambda rule: list(REASONS).index(type(rule)))
         stored = warehouse.read_folders(table, [] if replace else warehouse.folders(table))
-        judged = materialize(_judge_alone(warehouse, table, rows, own))
-        judged = _judge_together(judged, stored, [rule for rule in own if isinstance(rule, Unique)])
-
-        refused = judged.dropna(subset="_broken").select(
-            F.lit(table.name).alias("table_name"),
-            F.lit(batch_id).alias("batch_id"),
-            F.col("_place.id").cast("string").try_cast("bigint").alias("row_id"),
-            "_broken.*",
-            json_image("_origin").alias("row_json"),
-        )
-        if strict and (example := refused.first()):
+        # Ids that the warehouse gives out differ from each other and from all stored ones.
+        new_id = None if table.id_column in rows.columns else table.id_column
+        unique = [rule for rule in own if isinstance(rule, Unique) and new_id not in rule.columns]
+        judged = _judge_alone(warehouse, table, rows, [r for r in own if isinstance(r, RowRule)])
+        for key in (rule for rule in own if isinstance(rule, ForeignKey)):
+            judged = _judge_reference(judged, warehouse.table(key.parent_table), key)
+        judged = _judge_together(judged, stored, unique)
+
+        refused = judged.where(F.col("_broken").isNotNull())
+        if strict and (example := _quarantined(refused, table, batch_id).first()):
             raise ConstraintViolation(f"{example.row_json} breaks the rule {example.rule_name}.")
-        passed = judged.where(F.col("_broken").isNull())
+        passed = judged.where(F.col("_broken").isNull()).drop(*_recomputable(table, rows))
         load = warehouse.write(table, passed, warehouse.folders(table) if replace else ())
-        run.complete({batch_id: load.row_count}, load, warehouse.write(ROW_QUARANTINE, refused))
+        # Neighbours are gathered together, and before they become JSON, which is far larger.
+        gathered = refused.withColumn("_run", F.shiftright("_row", 12)).hint("rebalance", "_run")
+        entries = _quarantined(gathered, table, batch_id)
+        quarantine = warehouse.write(ROW_QUARANTINE, entries, rows_per_file=_QUARANTINED_PER_FILE)
+        run.complete({batch_id: load.row_count}, load, quarantine)
         return run.attempts[0]
 
 
+def _quarantined(refused: DataFrame, table: Table, batch_id: str) -> DataFrame:
+    return refused.select(
+        F.lit(table.name).alias("table_name"),
+        F.lit(batch_id).alias("batch_id"),
+        F.col("_id").cast("string").try_cast("bigint").alias("row_id"),
+        "_broken.*",
+        json_image("_origin").alias("row_json"),
+    )
+
+
+def _recomputable(table: Table, rows: DataFrame) -> list[str]:
+    """The row hash, if the stored columns give it again. It outweighs the rest of a packed row."""
+    given = dict(rows.dtypes)
+    is_retyped = any(given[name] != table.columns[name] for name in given.keys() & table.hashed)
+    is_in_layout = "row_hash" in (table.partition_value or table.partition_by or "")
+    is_kept = not table.hashed or "row_hash" in given or is_retyped or is_in_layout
+    return [] if is_kept else ["row_hash"]
+
+
 def _first_broken(rules: Sequence[Rule], conditions: Sequence[Column]) -> Column:
     """The ``reason`` and ``rule_name`` of the first rule whose condition holds, or null."""
     findings = [
@@ -96,23 +126,46 @@ def _first_broken(rules: Sequence[Rule], conditions: Sequence[Column]) -> Column
 
 
 def _judge_alone(
-    warehouse: Warehouse, table: Table, rows: DataFrame, rules: Sequence[Rule]
+    warehouse: Warehouse, table: Table, rows: DataFrame, rules: Sequence[RowRule]
 ) -> DataFrame:
-    """Complete the rows, give each its ``_place``, and apply the rules that need no other row."""
-    origin = F.col(ORIGIN) if ORIGIN in rows.columns else F.struct(*rows.columns)
-    row_id = origin[rows.select(origin).schema[0].dataType.names[0]]
-    place = F.struct(row_id.alias("id"), F.monotonically_increasing_id().alias("tie"))
-    rows = rows.select(
-        *warehouse.stored_columns(table, rows), origin.alias("_origin"), place.alias("_place")
+    """Complete and save the rows, and apply the rules that need no other row.
+
+    Each gets its ``_origin``, the ``_id`` that it has there, and a ``_row`` number.
+    """
+    given = dict(rows.dtypes)
+    # Only those delivered values are saved twice that the table's columns do not hold as they are.
+    delivered = {
+        name: name if given[name] == table.columns.get(name) else f"_given_{name}"
+        for name in ([ORIGIN] if ORIGIN in given else given)
+    }
+    completed = rows.select(
+        *warehouse.stored_columns(table, rows),
+        *(F.col(name).alias(copy) for name, copy in delivered.items() if copy != name),
+        F.monotonically_increasing_id().alias("_row"),
     )
-    conditions = {rule: rule.is_broken() for rule in rules if isinstance(rule, RowRule)}
-    for number, key in enumerate(rule for rule in rules if isinstance(rule, ForeignKey)):
-        found = f"_parent_{number}"
-        parents = warehouse.table(key.parent_table).select(key.parent_column).distinct()
-        rows = lookup(rows, parents.toDF(key.column).withColumn(found, F.lit(True)), key.column)
-        conditions[key] = F.col(key.column).isNotNull() & F.col(found).isNull()
-    broken = _first_broken(list(conditions), list(conditions.values()))
-    return rows.select(*table.columns, "_origin", "_place", broken.alias("_broken"))
+    broken = _first_broken(rules, [rule.is_broken() for rule in rules])
+    judged = completed.withColumn("_broken", broken).drop(*_recomputable(table, rows))
+    saved = materialize(judged, compact=True)
+
+    fields = [F.col(copy).alias(name) for name, copy in delivered.items()]
+    origin = F.col(delivered[ORIGIN]) if ORIGIN in given else F.struct(*fields)
+    row_id = origin[saved.select(origin).schema[0].dataType.names[0]]
+    columns = warehouse.stored_columns(table, saved)
+    return saved.select(*columns, origin.alias("_origin"), row_id.alias("_id"), "_row", "_broken")
+
+
+def _judge_reference(rows: DataFrame, parents: DataFrame, key: ForeignKey) -> DataFrame:
+    """Refuse each row whose value no parent has."""
+    is_open = F.col("_broken").isNull() & F.col(key.column).isNotNull()
+    values = rows.where(is_open).select(key.column, "_row")
+    known = parents.select(F.col(key.parent_column).alias(key.column)).distinct()
+    missing = materialize(values.select(key.column).distinct().join(known, key.column, "left_anti"))
+    if missing.isEmpty():
+        return rows
+    orphans = lookup(values, missing, key.column, "inner")
+    marked = with_flags(rows, orphans.select("_row", F.lit(True).alias("_is_orphan")), "_row")
+    broken = F.coalesce("_broken", _first_broken([key], [F.col("_is_orphan")]))
+    return marked.withColumn("_broken", broken).select(rows.columns)
 
 
 def _judge_together(rows: DataFrame, stored: DataFrame, rules: Sequence[Unique]) -> DataFrame:
@@ -125,14 +178,14 @@ def _judge_together(rows: DataFrame, stored: DataFrame, rules: Sequence[Unique])
     while contests := {
         rule: contest
         for rule in rules
-        if not (contest := _contested(rule, rows.where(is_open), stored)).isEmpty()
+        if (contest := _contested(rule, rows.where(is_open), stored)) is not None
     }:
         marked, taken, behind = rows, [], []
-        for number, (rule, contest) in enumerate(contests.items()):
-            keyed, name = marked.withColumn("_key", _key(rule)), f"_contest_{number}"
-            marked = lookup(keyed, contest.toDF("_key", name), "_key")
-            taken.append(F.col(name)["is_stored"])
-            behind.append(F.col(name)["first"] < F.col("_place"))
+        for number, contest in enumerate(contests.values()):
+            flags = f"_is_taken_{number}", f"_is_behind_{number}"
+            marked = with_flags(marked, contest.toDF("_row", *flags), "_row")
+            taken.append(F.col(flags[0]))
+            behind.append(F.col(flags[1]))
         rules = list(contests)
         later = _first_broken(rules, behind)
         broken = F.coalesce("_broken", _first_broken(rules, taken))
@@ -146,15 +199,29 @@ def _judge_together(rows: DataFrame, stored: DataFrame, rules: Sequence[Unique])
     return reduce(DataFrame.unionByName, decided, rows)
 
 
-def _key(rule: Unique) -> Column:
-    return F.when(F.expr(rule.where), F.struct(*rule.columns))
+def _contested(rule: Unique, rows: DataFrame, stored: DataFrame) -> DataFrame | None:
+    """Each ``_row`` whose key ``is_taken`` by a stored row, or else ``is_behind`` a new one.
 
-
-def _contested(rule: Unique, rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The keys that several rows claim, with the ``first`` new one and if one ``is_stored``."""
-    claims = rows.select(_key(rule).alias("key"), "_place").union(
-        possibly_among(stored, rows, rule.columns).select(_key(rule), F.lit(None))
-    )
-    contest = F.struct(F.min("_place").alias("first"), F.max(F.isnull("_place")).alias("is_stored"))
-    keys = claims.dropna(subset="key").groupBy("key").agg(contest, F.count("*").alias("claims"))
-    return materialize(keys.where(F.col("claims") > 1).drop("claims").toDF("key", "contest"))
+    Returns None if there is no such row.
+    """
+    keys = list(dict.fromkeys(rule.columns))
+    claims = rows.where(rule.where).select(*keys, "_id", "_row")
+    if not stored.isEmpty():
+        held = possibly_among(stored.where(rule.where), claims, keys).select(keys)
+        claims = claims.unionByName(materialize(held, compact=True), allowMissingColumns=True)
+    if _are_distinct_integers(claims.select(keys)):
+        return None
+    is_new, is_taken = F.col("_row").isNotNull(), F.col("_is_taken")
+    ranked = with_running(claims, keys, [is_new, "_id", "_row"], _is_taken=max_before(~is_new))
+    later = ranked.where(is_new & is_taken.isNotNull()).select("_row", is_taken, ~is_taken)
+    later = materialize(later.toDF("_row", "is_taken", "is_behind"))
+    return None if later.isEmpty() else later
+
+
+def _are_distinct_integers(keys: DataFrame) -> bool:
+    """Whether the keys are single integers and none repeats. Neighbours travel as one word."""
+    if len(keys.columns) != 1 or not isinstance(keys.schema[0].dataType, IntegralType):
+        return False
+    bits = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(key & 63))"))).alias("bits")
+    words = keys.toDF("key").groupBy(F.shiftright("key", 6)).agg(bits, F.count("*").alias("rows"))
+    return words.where(~F.col("bits").eqNullSafe(F.col("rows"))).isEmpty()

@@ -170,9 +170,9 @@ def load_with_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
         loaded[table.name] = warehouse.read(table)
 
     holders = extract.read(DIM_USER).groupBy("external_ref").agg(F.min("user_id").alias("user_id"))
-    staged = resolve_cards(extract.read(PUNCH_RAW).withColumn(ORIGIN, F.struct("*")), holders)
+    staged = resolve_cards(extract.read(PUNCH_RAW), holders)
     is_staged = F.col("punch_id") > warehouse.last_id(FACT_PUNCH)
-    events = staged.select(*EVENT_KEY, "batch_id", ORIGIN)
+    events = staged.select(*EVENT_KEY, "batch_id", F.struct(*PUNCH_RAW.columns).alias(ORIGIN))
     load_checked(warehouse, FACT_PUNCH, events, PUNCH_RAW.name, rules)
     loaded[PUNCH_RAW.name] = warehouse.read(FACT_PUNCH).where(is_staged)
 

@@ -10,7 +10,7 @@ from decimal import Decimal
 from pathlib import Path
 from unittest import mock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.schemas import Table
@@ -72,6 +72,19 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_writes() -> Iterator[dict[str, DataFrame]]:
+    """The rows that a block writes as Parquet, by their path."""
+    write, written = DataFrameWriter.parquet, {}
+
+    def record_and_write(writer, path):
+        written[path] = writer._df
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield written
+
+
 @contextmanager
 def settings(values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a block."""

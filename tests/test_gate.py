@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 import random
+import re
+from hashlib import sha256
 
 import pytest
 
+from rollbook.operators import joins
 from rollbook.operators.constraints import (
     Check,
     ConstraintViolation,
@@ -16,8 +19,8 @@ from rollbook.operators.constraints import (
     Unique,
 )
 from rollbook.plans.gate import load_checked
-from rollbook.schemas import DIM_USER, ROW_QUARANTINE, Table
-from tests.helpers import frame, listed, part_of, reopen, store
+from rollbook.schemas import DIM_USER, FACT_PUNCH, ROW_QUARANTINE, Table
+from tests.helpers import frame, listed, part_of, recorded_writes, reopen, store
 
 COLUMNS = {"id": "bigint", "code": "string", "user_id": "bigint", "in_use": "boolean"}
 LOCKER = Table("locker", COLUMNS, key=("id",), defaults={"in_use": True})
@@ -81,3 +84,44 @@ def test_a_strict_load_and_a_misspelled_column_refuse_everything(warehouse):
     with pytest.raises(ConstraintViolation, match="cdoe"):
         load_checked(warehouse, LOCKER, frame("id bigint, cdoe string", [(1, "a")]), "B", RULES)
     assert reopen(warehouse).table_names() == ["import_log"]
+
+
+def test_whole_rows_are_shuffled_only_to_be_written(warehouse, as_if_large, capsys):
+    store(warehouse, DIM_USER, "user_id", [(1,), (2,)])
+    event = "2026-04-01 08:00:00", "RD-1", "IN"
+    punches = [(n, user_id, *event, "B") for n, user_id in enumerate([1, 2, 1, 3])]
+    rows = part_of(FACT_PUNCH, "punch_id user_id punch_at device_id direction batch_id", punches)
+    with recorded_writes() as written:
+        load_checked(warehouse, FACT_PUNCH, rows, "B")
+
+    for path, result in written.items():
+        result.explain("formatted")
+        shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out))
+        assert not re.search("row_hash|row_json", shuffled)
+        if "/fact_punch/" in path:
+            assert "batch_id" in shuffled
+        elif not path.startswith(warehouse.root):
+            assert "batch_id" not in shuffled
+    assert sorted(listed(warehouse.read(FACT_PUNCH), "punch_id")) == [(0,), (1,)]
+    refused = listed(warehouse.read(ROW_QUARANTINE), "row_id reason")
+    assert sorted(refused) == [(2, "unique"), (3, "foreign_key")]
+
+
+@pytest.mark.parametrize("kind, value", [("bigint", 7), ("string", "007")])
+def test_hashes_and_the_quarantine_hold_values_as_delivered(warehouse, kind, value):
+    table = Table("seat", {"id": "bigint", "no": "bigint", "row_hash": "binary"}, hashed=("no",))
+    rows = frame(f"id bigint, no {kind}", [(2, value), (1, value)])
+    load_checked(warehouse, table, rows, "B", [Unique("no_unique", "seat", ("no",))])
+    assert listed(warehouse.read(table)) == [(1, 7, sha256(f"{value}".encode("utf-16le")).digest())]
+    (row,) = warehouse.read(ROW_QUARANTINE).collect()
+    assert json.loads(row.row_json) == {"id": 2, "no": value}
+
+
+@pytest.mark.parametrize("most_words", [0, 1 << 20])
+def test_findings_reach_exactly_their_rows(as_if_large, monkeypatch, most_words):
+    monkeypatch.setattr(joins, "_MOST_BROADCAST_WORDS", most_words)
+    numbers = [*range(2100), *range(1 << 40, (1 << 40) + 70)]
+    wanted = [(n, n % 3 == 0 and n // 1024 != 1, n in (63, 2048)) for n in numbers]
+    flagged = frame("n bigint, a boolean, b boolean", [row for row in wanted if any(row[1:])])
+    rows = frame("n bigint", [(n,) for n in numbers])
+    assert sorted(listed(joins.with_flags(rows, flagged, "n"))) == wanted
