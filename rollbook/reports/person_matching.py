@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import strip_accents
 from rollbook.operators.alike_names import alike_names
 from rollbook.operators.components import connected_components
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, possibly_among
 from rollbook.reports.people import clean_email, clean_phone
 from rollbook.sources.scratch import materialize
 
@@ -44,7 +44,8 @@ def match_people(users: DataFrame, history: DataFrame, min_score: float = 0.5) -
     if min_score <= _DETAIL_WEIGHTS["program"]:
         raise ValueError(f"A score of {min_score} would match everyone in a program.")
     members = materialize(_circle_members(_records(users, history)))
-    circles = materialize(members.groupBy("circle").agg(F.min("user_id").alias("earliest")))
+    summary = F.min("user_id").alias("earliest"), F.count("*").alias("size")
+    circles = materialize(members.groupBy("circle").agg(*summary))
     matching = materialize(_scored_pairs(circles, min_score).where(_score() >= min_score))
 
     evidence = ["name_similarity", *(f"same_{name}" for name in _DETAIL_WEIGHTS)]
@@ -94,9 +95,10 @@ def _circle_members(records: DataFrame) -> DataFrame:
 
 def _scored_pairs(circles: DataFrame, min_score: float) -> DataFrame:
     """Each ``circle`` with the ``earliest`` user of each one it could match, and the evidence."""
+    # A circle of one has nobody to link within itself.
+    within = circles.where(F.col("size") > 1).select("circle.*", "earliest")
     circles = circles.select("circle.*", "earliest")
-    others = circles.withColumnRenamed("name", "other")
-    circles = circles.drop("earliest").withColumn("block", F.col("shared").dropFields("program"))
+    circles = circles.withColumn("block", F.col("shared").dropFields("program"))
     # A circle with a program lies within one without, so those have every name of a block once.
     names = circles.where(F.col("shared.program").isNull()).select(
         "block",
@@ -104,12 +106,18 @@ def _scored_pairs(circles: DataFrame, min_score: float) -> DataFrame:
         F.array_distinct(F.array(*_orders(F.col("name")))).alias("spellings"),
         _edit_share(F.col("block"), min_score).alias("share"),
     )
+    alike = materialize(alike_names(names))
+    paired = possibly_among(circles, alike, ["block", "name"])
+    others = paired.drop("block").withColumnRenamed("name", "other")
     name, other = F.col("name"), F.col("other")
     letters = F.greatest(F.length(F.concat_ws(" ", name)), F.length(F.concat_ws(" ", other)))
     similarity = F.round(F.coalesce(1 - F.try_divide("edits", letters), F.lit(0.0)), 4)
     return (
-        circles.join(alike_names(names), ["block", "name"])
+        paired.drop("earliest")
+        .join(alike, ["block", "name"])
         .join(others, ["other", "shared"])
+        .drop("block")
+        .unionByName(within.withColumn("other", name))
         .withColumn("edits", _edits(name, other))
         .select(
             F.struct("name", "shared").alias("circle"),

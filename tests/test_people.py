@@ -10,6 +10,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.operators import alike_names
 from rollbook.operators.components import connected_components
 from rollbook.operators.near_matches import nearest_within_one_edit
 from rollbook.plans.users import export_directory
@@ -18,7 +19,7 @@ from rollbook.reports.people import contact_clusters
 from rollbook.reports.person_matching import match_people
 from rollbook.schemas import DIM_STUDENT_SCD2, DIM_USER
 from rollbook.sources.extract import Extract
-from tests.helpers import bag, frame, listed, part_of
+from tests.helpers import bag, frame, listed, part_of, recorded_writes
 
 # The people below, with their addresses and numbers, are made up for the tests.
 PERSON = "user_id external_ref full_name email phone program_id"
@@ -203,6 +204,34 @@ def test_the_longer_a_name_the_more_edits_it_may_have(min_score):
     assert_all_matching_pairs_are_linked(people, min_score)
 
 
+@pytest.mark.parametrize("texts_per_salt", [2, 256])
+def test_names_that_meet_by_chance_are_not_returned(monkeypatch, texts_per_salt):
+    monkeypatch.setattr(alike_names, "_TEXTS_PER_SALT", texts_per_salt)
+    generator, shares = random.Random(20), [0.001, 0.13, 0.38, 1.0]
+    texts = {"".join(generator.choices("aé𠮷", k=generator.randrange(12))) for _ in range(50)}
+    texts |= set(misspellings("zoë 𠮷 de la rossi", 30, 4, generator))
+    rows = [(block, text, share) for block, share in enumerate(shares) for text in texts]
+    names = frame("block int, name string, share double", rows)
+    expected = [
+        (block, a, b)
+        for block, share in enumerate(shares)
+        for a, b in itertools.permutations(texts, 2)
+        if edits(a, b) <= share * max(len(a), len(b))
+    ]
+    found = alike_names.alike_names(names.withColumn("spellings", F.array("name")))
+    assert sorted(listed(found)) == sorted(expected)
+
+
+def test_the_signatures_of_unrelated_names_are_never_stored(spark):
+    generator = random.Random(21)
+    words = ["".join(generator.choices(string.ascii_lowercase, k=9)) for _ in range(200)]
+    people = [(n, f"C{n}", f"{words[n]} {words[~n]}", None, None, None) for n in range(100)]
+    tables = part_of(DIM_USER, PERSON, people), part_of(DIM_STUDENT_SCD2, FORMER_NAME, [])
+    with recorded_writes() as written:
+        assert match_people(*tables).isEmpty()
+    assert max(spark.read.parquet(path).count() for path in written) == len(people)
+
+
 def test_no_matching_pair_of_the_extract_is_left_out_of_a_group(spark, data_dir):
     tables = [Extract(spark, data_dir).read(table) for table in (DIM_USER, DIM_STUDENT_SCD2)]
     links = listed(match_people(*tables), "user_a user_b group_id")
